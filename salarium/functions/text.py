@@ -23,3 +23,9 @@ def col_of(c: str | Column) -> Column:
 def trim_spaces(c: str | Column) -> Column:
     """Strip leading and trailing space separators, keeping tabs; NULL stays NULL."""
     return F.trim(col_of(c), F.lit(SPACE_SEPARATORS))
+
+
+def header_name(field: str | Column) -> Column:
+    """A CSV header field as a comparable name: byte-order marks and double quotes
+    removed, edge spaces trimmed, lower case."""
+    return F.lower(trim_spaces(F.regexp_replace(col_of(field), r'[\uFEFF"]', "")))

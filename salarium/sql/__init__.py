@@ -1,0 +1,27 @@
+"""DuckDB SQL stating what each job returns, over the raw tables as views.
+
+Each ``<job>.sql`` file holds the query part; ``payroll.sql`` defines the
+shared ``emp`` (typed, keyed employees) and ``roles`` (one row per position
+piece) views it builds on. Used by the tests to check the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+PRELUDE = "payroll"
+
+
+def _text(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> complete DuckDB statement."""
+    prelude = _text(PRELUDE).strip()
+    out = {}
+    for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
+        if entry.name.endswith(".sql") and entry.name != f"{PRELUDE}.sql":
+            body = entry.read_text(encoding="utf-8").strip().rstrip(";")
+            out[entry.name[: -len(".sql")]] = f"{prelude},\n{body}"
+    return out
