@@ -28,7 +28,12 @@ from salarium.functions import (
 )
 from salarium.plans import expand_runs, quantile_buckets, running_totals
 
-EMPLOYEE_ORDER = (F.col("gross_pay").desc_nulls_last(), F.col("positions").asc_nulls_last())
+
+
+def employee_order() -> list:
+    """Key order of employees: pay descending, then position text, NULLs last in both."""
+    return [F.col("gross_pay").desc_nulls_last(), F.col("positions").asc_nulls_last()]
+
 PAY_SUM_TYPE = "decimal(38,2)"
 
 
@@ -57,7 +62,7 @@ def key_runs(runs: DataFrame, n_buckets: int | None = None) -> DataFrame:
     paid = F.coalesce(F.col("gross_pay"), F.lit(0)) * F.col("n")
     keyed = running_totals(
         bucketed,
-        list(EMPLOYEE_ORDER),
+        employee_order(),
         {"_ids_before": F.col("n"), "_pay_before": paid},
         bucket="_b",
     )

@@ -1,8 +1,10 @@
 """DuckDB SQL stating what each job returns, over the raw tables as views.
 
 Each ``<job>.sql`` file holds the query part; ``payroll.sql`` defines the
-shared ``emp`` (typed, keyed employees) and ``roles`` (one row per position
-piece) views it builds on. Used by the tests to check the Spark jobs.
+shared ``emp`` (typed, keyed employees), ``roles`` (one row per position
+piece), ``gold`` and ``sole`` views it builds on. A part starting with a comma
+adds views of its own. The publish job reports exactly what the checks do, so
+it shares their SQL. Used by the tests to check the Spark jobs.
 """
 
 from __future__ import annotations
@@ -23,5 +25,6 @@ def reference_sql() -> dict[str, str]:
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
         if entry.name.endswith(".sql") and entry.name != f"{PRELUDE}.sql":
             body = entry.read_text(encoding="utf-8").strip().rstrip(";")
-            out[entry.name[: -len(".sql")]] = f"{prelude},\n{body}"
+            out[entry.name[: -len(".sql")]] = f"{prelude}\n{body}"
+    out["gated_export"] = out["check_built_data"]
     return out

@@ -1,0 +1,2 @@
+-- build_layers
+SELECT employee_id, positions, contract_days, gross_pay FROM gold

@@ -1,0 +1,16 @@
+-- concentration_at_marks
+, t AS (SELECT count(*) AS n, sum(gross_pay) AS total FROM emp),
+curve AS (
+  SELECT e.employee_id AS rank,
+         CAST(100 * e.employee_id AS DOUBLE) / CAST(t.n AS DOUBLE) AS pct_employees,
+         CASE WHEN t.total <> 0 THEN
+           CAST(100 * sum(coalesce(e.gross_pay, 0)) OVER (ORDER BY e.employee_id ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+             / CAST(t.total AS DOUBLE) END AS pct_payroll
+  FROM emp e, t
+),
+marks AS (SELECT CAST(mark AS INTEGER) AS mark FROM (VALUES (25), (50)) m(mark))
+SELECT mark, rank, pct_employees, pct_payroll FROM (
+  SELECT m.mark, c.rank, c.pct_employees, c.pct_payroll,
+         row_number() OVER (PARTITION BY m.mark ORDER BY abs(c.pct_employees - m.mark), c.rank) AS k
+  FROM marks m, curve c
+) WHERE k = 1 ORDER BY mark

@@ -1,0 +1,8 @@
+-- concentration_curve
+, t AS (SELECT count(*) AS n, sum(gross_pay) AS total FROM emp)
+SELECT e.employee_id AS rank,
+       CAST(100 * e.employee_id AS DOUBLE) / CAST(t.n AS DOUBLE) AS pct_employees,
+       CASE WHEN t.total <> 0 THEN
+         CAST(100 * sum(coalesce(e.gross_pay, 0)) OVER (ORDER BY e.employee_id ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+           / CAST(t.total AS DOUBLE) END AS pct_payroll
+FROM emp e, t

@@ -1,0 +1,23 @@
+-- dataset_card_stats
+, per_emp AS (
+  SELECT employee_id, count(*) AS n, count(*) FILTER (WHERE role_suffix = '-0') AS dash0
+  FROM roles GROUP BY employee_id
+)
+SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM gold) AS employees,
+  (SELECT CAST(sum(gross_pay) AS DECIMAL(38, 2)) FROM gold) AS total_pay,
+  (SELECT CAST(trunc(quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5)) / 100 AS DECIMAL(12, 2)) FROM gold) AS median_pay,
+  (SELECT max(gross_pay) FROM gold) AS max_pay,
+  (SELECT CAST(count(*) AS BIGINT) FROM roles) AS role_rows,
+  (SELECT CAST(count(DISTINCT role) AS BIGINT) FROM roles) AS distinct_roles,
+  (SELECT CAST(count(*) AS BIGINT) FROM per_emp WHERE n > 1) AS multi_role,
+  (SELECT CAST(100 * count(*) AS DOUBLE) FROM per_emp WHERE n > 1) / (SELECT CAST(count(*) AS DOUBLE) FROM gold)
+    AS multi_role_pct,
+  (SELECT CAST(count(contract_days) AS BIGINT) FROM gold) AS with_days,
+  (SELECT CAST(count(*) AS BIGINT) FROM roles WHERE role_suffix = '-0') AS dash0_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM per_emp WHERE dash0 > 0) AS dash0_employees,
+  (SELECT CAST(count(*) AS BIGINT) FROM per_emp WHERE dash0 > 0 AND n > 1) AS dash0_with_others,
+  (SELECT CAST(trunc(quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5)) / 100 AS DECIMAL(12, 2))
+     FROM roles WHERE role = 'TEACHER-0') AS median_teacher_dash0,
+  (SELECT CAST(trunc(quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5)) / 100 AS DECIMAL(12, 2))
+     FROM roles WHERE role = 'TEACHER') AS median_teacher

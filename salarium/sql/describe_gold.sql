@@ -1,0 +1,10 @@
+-- describe_gold
+, long AS (
+  SELECT 'employee_id' AS name, 0 AS i, CAST(employee_id AS DOUBLE) AS v FROM gold
+  UNION ALL SELECT 'contract_days', 1, CAST(contract_days AS DOUBLE) FROM gold
+  UNION ALL SELECT 'gross_pay', 2, CAST(gross_pay AS DOUBLE) FROM gold
+)
+SELECT name AS "column", CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS std,
+       min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
+       quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM long GROUP BY name, i ORDER BY i

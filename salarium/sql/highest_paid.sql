@@ -1,0 +1,2 @@
+-- highest_paid
+SELECT employee_id, positions, contract_days, gross_pay FROM gold WHERE employee_id <= 10 ORDER BY employee_id

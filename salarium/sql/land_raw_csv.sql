@@ -1,0 +1,3 @@
+-- land_raw_csv
+SELECT file_id, nullif(Employer, '') AS Employer, nullif(Position, '') AS Position, nullif(Gross, '') AS Gross
+FROM payroll_raw

@@ -1,0 +1,4 @@
+-- layer_row_counts
+SELECT 'raw' AS layer, CAST(count(*) AS BIGINT) AS n_rows FROM payroll_raw
+UNION ALL SELECT 'employees', CAST(count(*) AS BIGINT) FROM emp
+UNION ALL SELECT 'roles', CAST(count(*) AS BIGINT) FROM roles

@@ -1,0 +1,5 @@
+-- pay_by_role_count
+SELECT CAST(n_roles AS BIGINT) AS n_roles, CAST(count(*) AS BIGINT) AS employees,
+       quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5) / 100 AS median_pay
+FROM (SELECT DISTINCT employee_id, n_roles, gross_pay FROM roles)
+GROUP BY n_roles ORDER BY n_roles

@@ -1,0 +1,16 @@
+-- pay_histogram
+, x AS (SELECT CAST(least(gross_pay, 165000) * 100 AS BIGINT) AS c FROM emp WHERE gross_pay IS NOT NULL),
+b AS (SELECT min(c) AS lo, max(c) AS hi FROM x),
+per_bin AS (
+  SELECT CAST(CASE WHEN b.hi = b.lo THEN 0 ELSE least(69, (x.c - b.lo) * 70 // (b.hi - b.lo)) END AS INTEGER) AS bin,
+         count(*) AS n
+  FROM x, b GROUP BY 1
+),
+bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(70) t(i))
+SELECT bins.bin,
+       CAST(b.lo AS DOUBLE) / 100 + bins.bin * ((CAST(b.hi AS DOUBLE) / 100 - CAST(b.lo AS DOUBLE) / 100) / 70) AS bin_lo,
+       CAST(b.lo AS DOUBLE) / 100 + (bins.bin + 1) * ((CAST(b.hi AS DOUBLE) / 100 - CAST(b.lo AS DOUBLE) / 100) / 70) AS bin_hi,
+       CAST(coalesce(per_bin.n, 0) AS BIGINT) AS n
+FROM bins CROSS JOIN b LEFT JOIN per_bin USING (bin)
+WHERE b.lo IS NOT NULL AND (b.hi <> b.lo OR bins.bin = 0)
+ORDER BY bins.bin

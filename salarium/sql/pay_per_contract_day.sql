@@ -1,0 +1,6 @@
+-- pay_per_contract_day
+SELECT contract_days, role_base, CAST(count(*) AS BIGINT) AS employees,
+       quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5) / 100 AS median_pay,
+       quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5) / 100 / nullif(contract_days, 0) AS per_day
+FROM roles WHERE contract_days IS NOT NULL
+GROUP BY contract_days, role_base ORDER BY contract_days, role_base

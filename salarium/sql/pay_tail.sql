@@ -1,0 +1,5 @@
+-- pay_tail
+SELECT CAST(count(*) FILTER (WHERE gross_pay > 165000) AS BIGINT) AS n_above,
+       CAST(max(gross_pay) AS DOUBLE) AS max_pay,
+       quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5) / 100 AS median_pay
+FROM emp

@@ -1,0 +1,6 @@
+-- pay_threshold_counts
+SELECT CAST(count(*) FILTER (WHERE gross_pay < 5000) AS BIGINT) AS under_5k,
+       CAST(count(*) FILTER (WHERE gross_pay < 25000) AS BIGINT) AS under_25k,
+       CAST(count(*) FILTER (WHERE gross_pay >= 100000) AS BIGINT) AS over_100k,
+       round(quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5) / 100) AS median_pay
+FROM emp

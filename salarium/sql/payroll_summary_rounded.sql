@@ -1,0 +1,6 @@
+-- payroll_summary_rounded
+SELECT CAST(count(*) AS BIGINT) AS employees,
+       CAST(round(sum(gross_pay)) AS DECIMAL(38, 0)) AS total_payroll,
+       round(quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5) / 100) AS median_pay,
+       max(gross_pay) AS max_pay
+FROM emp

@@ -1,0 +1,5 @@
+-- position_combinations
+SELECT positions, CAST(count(*) AS BIGINT) AS employees,
+       round(quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5) / 100) AS median_pay
+FROM emp WHERE contains(positions, ';')
+GROUP BY positions ORDER BY employees DESC, positions LIMIT 15

@@ -1,0 +1,6 @@
+-- primary_role_payroll
+SELECT role_base AS role, CAST(count(*) AS BIGINT) AS employees,
+       CAST(sum(gross_pay) AS DECIMAL(38, 2)) AS total_pay,
+       CAST(100 * sum(gross_pay) AS DOUBLE) / nullif((SELECT CAST(sum(gross_pay) AS DOUBLE) FROM emp), 0) AS pct_payroll
+FROM roles WHERE role_seq = 1
+GROUP BY role_base ORDER BY total_pay DESC NULLS LAST, role LIMIT 12

@@ -1,0 +1,2 @@
+-- published_csv_roundtrip
+SELECT employee_id, nullif(positions, '') AS positions, contract_days, gross_pay FROM gold

@@ -1,0 +1,2 @@
+-- role_base_frequency
+SELECT role_base, CAST(count(*) AS BIGINT) AS n FROM roles GROUP BY role_base ORDER BY n DESC, role_base

@@ -1,0 +1,2 @@
+-- role_frequency
+SELECT role, CAST(count(*) AS BIGINT) AS n FROM roles GROUP BY role ORDER BY n DESC, role LIMIT 15

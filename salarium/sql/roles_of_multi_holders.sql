@@ -1,0 +1,3 @@
+-- roles_of_multi_holders
+SELECT role_base, CAST(count(*) AS BIGINT) AS employees FROM roles WHERE n_roles >= 3
+GROUP BY role_base ORDER BY employees DESC, role_base LIMIT 6

@@ -1,0 +1,2 @@
+-- salary_roles
+SELECT employee_id, role_seq, role, role_base, contract_days, role_suffix FROM roles

@@ -1,0 +1,2 @@
+-- sole_role_pay
+SELECT gross_pay FROM sole

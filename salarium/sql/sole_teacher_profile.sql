@@ -1,0 +1,5 @@
+-- sole_teacher_profile
+SELECT 'gross_pay' AS "column", CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS std,
+       min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
+       quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM (SELECT CAST(gross_pay AS DOUBLE) AS v FROM sole)

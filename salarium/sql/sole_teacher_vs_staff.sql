@@ -1,0 +1,4 @@
+-- sole_teacher_vs_staff
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM sole) AS teachers,
+       (SELECT quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5) / 100 FROM sole) AS teacher_median,
+       (SELECT quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5) / 100 FROM emp) AS staff_median

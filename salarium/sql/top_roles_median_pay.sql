@@ -1,0 +1,5 @@
+-- top_roles_median_pay
+SELECT role_base, CAST(count(*) AS BIGINT) AS employees,
+       round(quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5) / 100) AS median_pay
+FROM roles WHERE role_suffix IS NULL
+GROUP BY role_base ORDER BY employees DESC, role_base LIMIT 15

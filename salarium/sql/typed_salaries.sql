@@ -1,0 +1,2 @@
+-- typed_salaries
+SELECT employee_id, positions, gross_pay FROM emp

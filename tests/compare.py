@@ -1,0 +1,54 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+from decimal import Decimal
+
+import duckdb
+
+TABLES = ("payroll_raw", "source_files", "column_docs")
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return ("f", v)
+    if isinstance(v, Decimal):
+        return ("d", v)
+    return ("v", v)
+
+
+def _sort_key(row):
+    return tuple(
+        (0, "") if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row
+    )
+
+
+def same_value(a, b, rel=1e-9) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, (float, Decimal)) or isinstance(b, (float, Decimal)):
+        fa, fb = float(a), float(b)
+        return math.isclose(fa, fb, rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same_rows(spark_rows, duck_rows, columns, ordered=False, rel=1e-9):
+    left = [tuple(r) for r in spark_rows]
+    right = [tuple(r) for r in duck_rows]
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs duckdb {len(right)}"
+    if not ordered:
+        left = sorted(left, key=_sort_key)
+        right = sorted(right, key=_sort_key)
+    for i, (a, b) in enumerate(zip(left, right)):
+        for c, x, y in zip(columns, a, b):
+            assert same_value(x, y, rel), f"row {i} column {c}: spark {x!r} vs duckdb {y!r}\n{a}\n{b}"

@@ -1,0 +1,29 @@
+"""Every job with reference SQL gives the same rows as DuckDB on the same tables.
+
+Run on the smallest table set and on the odd one, whose rows hold NULLs,
+repeated rows and repeated keys.
+"""
+
+import pytest
+
+from salarium import jobs
+from salarium.sql import reference_sql
+from tests.compare import assert_same_rows, duckdb_rows
+
+SQL = reference_sql()
+JOBS = {
+    name: getattr(jobs, name)
+    for name in SQL
+    if name != "land_raw_csv"
+}
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql(spark, data_root, tables, name):
+    tables_dir = f"{data_root}/{tables}"
+    df = JOBS[name](spark, tables_dir)
+    got = df.collect()
+    columns, expected = duckdb_rows(tables_dir, SQL[name])
+    assert df.columns == columns
+    assert_same_rows(got, expected, columns)
