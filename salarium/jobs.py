@@ -72,7 +72,7 @@ def build_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
     bronze_path = store.write(bronze, version, "bronze")
     model = Payroll(spark.read.parquet(bronze_path))
-    keyed = model.keyed.checkpoint()
+    keyed = model.keyed_staged()
     written = {
         "bronze": bronze_path,
         "salaries": store.write(employees(keyed), version, "salaries", order_by="employee_id"),
@@ -114,8 +114,15 @@ def payroll_summary_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gold_rows = payroll(spark, tables_dir).gold()
-    return dist.describe_numeric(gold_rows, ["employee_id", "contract_days", "gross_pay"])
+    """Profile of the gold number columns.
+
+    Employee ids are exactly 1..N, so their profile follows from N alone; the
+    other columns are profiled on the runs, weighted by head count.
+    """
+    runs = with_contract_days(payroll(spark, tables_dir).runs)
+    ids = dist.describe_dense_key(runs, "employee_id", weight="n")
+    rest = dist.describe_numeric(runs, ["contract_days", "gross_pay"], weight="n")
+    return ids.unionByName(rest)
 
 
 def _sole_teachers(p: Payroll) -> DataFrame:
@@ -253,7 +260,7 @@ def gated_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     if all(r["passed"] for r in report_rows):
         store = LayerStore(spark, f"{work_dir(spark)}/salarium/exports")
         version = new_version()
-        keyed = p.keyed.checkpoint()
+        keyed = p.keyed_staged()
         base = f"{store.root}/{version}"
         written = {
             "salaries_gold_csv": export_csv(gold(keyed), f"{base}/salaries_gold", order_by="employee_id"),
@@ -269,7 +276,7 @@ def gated_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def published_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export gold and roles as CSV (no gate), read both back typed; return gold as read."""
     p = payroll(spark, tables_dir)
-    keyed = p.keyed.checkpoint()
+    keyed = p.keyed_staged()
     base = f"{work_dir(spark)}/salarium/roundtrip/{new_version()}"
     export_csv(gold(keyed), f"{base}/salaries_gold", order_by="employee_id")
     export_csv(role_rows(keyed), f"{base}/salary_roles")

@@ -199,6 +199,32 @@ def describe_numeric(
     )
 
 
+def describe_dense_key(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
+    """The `describe_numeric` row of a key numbered 1..N without gaps, N = row count.
+
+    For the values 1..N: mean (N + 1) / 2, sample deviation sqrt(N (N + 1) / 12),
+    quantile q at 1 + q (N - 1) by linear interpolation.
+    """
+    n = df.agg(F.coalesce(F.sum(weight_of(weight)), F.lit(0)).cast("long").alias("count"))
+    big_n = F.col("count").cast("double")
+    some = F.col("count") > 0
+
+    def at(q: float):
+        return F.when(some, 1 + q * (big_n - 1))
+
+    return n.select(
+        F.lit(column).alias("column"),
+        "count",
+        F.when(some, (big_n + 1) / 2).alias("mean"),
+        F.when(F.col("count") >= 2, F.sqrt(big_n * (big_n + 1) / 12)).alias("std"),
+        F.when(some, F.lit(1.0)).alias("min"),
+        at(0.25).alias("p25"),
+        at(0.5).alias("p50"),
+        at(0.75).alias("p75"),
+        F.when(some, big_n).alias("max"),
+    )
+
+
 def concentration_curve(keyed: DataFrame) -> DataFrame:
     """One point per employee, highest paid first: (rank, pct_employees, pct_payroll).
 
@@ -286,6 +312,7 @@ __all__ = [
     "approx_pay_quartiles",
     "concentration_at",
     "concentration_curve",
+    "describe_dense_key",
     "describe_numeric",
     "highest_paid",
     "layer_row_counts",

@@ -27,6 +27,7 @@ from salarium.functions import (
     trim_spaces,
 )
 from salarium.plans import expand_runs, quantile_buckets, running_totals
+from salarium.plans.stage import spread, stage
 
 
 
@@ -138,9 +139,11 @@ def gold(keyed: DataFrame, block: int | None = None) -> DataFrame:
 class Payroll:
     """Raw payroll rows and the tables derived from them, built lazily once each.
 
-    ``runs`` is checkpointed into the session's checkpoint directory: it feeds
-    several passes (quantile cuts, bucket totals, the final plan), and the
-    checkpoint also cuts lineage back to the raw scan.
+    ``runs`` is staged as Parquet in the shared work folder (see
+    `salarium.plans.stage`): it feeds several passes (quantile cuts, bucket
+    totals, the final plan), and staging also cuts lineage back to the raw
+    scan. ``keyed_staged()`` does the same for the keyed runs when several
+    row-level tables are built from them.
     """
 
     def __init__(self, raw: DataFrame, position: str = "Position", pay: str = "Gross"):
@@ -153,13 +156,14 @@ class Payroll:
     @property
     def typed(self) -> DataFrame:
         if self._typed is None:
-            self._typed = type_payroll(self.raw, self._position, self._pay)
+            wanted = self.raw.select(self._position, self._pay)
+            self._typed = type_payroll(spread(wanted), self._position, self._pay)
         return self._typed
 
     @property
     def runs(self) -> DataFrame:
         if self._runs is None:
-            self._runs = collapse_runs(self.typed).checkpoint()
+            self._runs = stage(collapse_runs(self.typed), "runs")
         return self._runs
 
     @property
@@ -168,6 +172,11 @@ class Payroll:
             self._keyed = key_runs(self.runs)
         return self._keyed
 
+    def keyed_staged(self) -> DataFrame:
+        """The keyed runs written once, for building several tables from them."""
+        self._keyed = stage(self.keyed, "keyed")
+        return self._keyed
+
     def employees(self) -> DataFrame:
         return employees(self.keyed)
 

@@ -1,6 +1,7 @@
 """Distributed building blocks: ordered running totals, exact percentiles, run expansion."""
 
 from salarium.plans.expand import expand_runs
+from salarium.plans.stage import spread, stage
 from salarium.plans.ranking import (
     bucket_count,
     exact_percentiles,
@@ -14,4 +15,6 @@ __all__ = [
     "expand_runs",
     "quantile_buckets",
     "running_totals",
+    "spread",
+    "stage",
 ]

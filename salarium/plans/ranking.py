@@ -18,9 +18,16 @@ from decimal import Decimal
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 _INF = float("inf")
 
+# Inputs of at most this many rows may use Spark's exact in-memory percentile,
+# whose buffer holds each group's distinct values: the row count bounds the
+# buffers of a whole task (about 100 bytes per distinct value). Larger inputs
+# take the bucketed plan, whose per-task work is bounded by the bucket size.
+INLINE_ROWS = 2_000_000
+
 
 def bucket_count(df: DataFrame) -> int:
     """Buckets to cut an ordering into: one per shuffle partition."""
@@ -102,6 +109,14 @@ def running_totals(
     )
 
 
+def _result_type(df: DataFrame, value: str):
+    """Exact output type: decimals keep two more places (quarter steps), others double."""
+    dtype = df.schema[value].dataType
+    if isinstance(dtype, DecimalType):
+        return f"decimal(38,{min(dtype.scale + 2, 18)})"
+    return "double"
+
+
 def exact_percentiles(
     df: DataFrame,
     value: str,
@@ -110,21 +125,80 @@ def exact_percentiles(
     weight: str | None = None,
     names: Sequence[str] | None = None,
     n_buckets: int | None = None,
+    inline_rows: int | None = INLINE_ROWS,
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles per group, optionally weighted.
 
     For each group with n non-null values (counting weights), percentile q is
     interpolated at 0-based position q * (n - 1) of the ascending values, so
     q = 0.5 is the middle value or the mean of the two middle ones. Output:
-    `by` columns, `n`, and one column per quantile, holding exact decimals for
-    decimal input. Groups without a non-null value are absent.
+    `by` columns, `n`, and one column per quantile, exact (decimal input gives
+    decimals with two more places). Groups without a non-null value are absent.
 
-    Work is bounded per task: values are aggregated to (group, value, count),
-    bucketed at global quantile cuts, and only the buckets that hold a wanted
-    rank are sorted. A group holding most rows is split across its buckets.
+    When `df` has at most `inline_rows` rows, Spark's exact percentile
+    aggregate does it in one pass. Otherwise work is bounded per task: values
+    are aggregated to (group, value, count), bucketed at global quantile
+    cuts, and only the buckets that hold a wanted rank are sorted, so a group
+    holding most rows is split across its buckets.
     """
     names = list(names or [f"p{int(round(q * 100))}" for q in quantiles])
-    by = list(by)
+    if inline_rows is not None and df.count() <= inline_rows:
+        return _inline_percentiles(df, value, quantiles, list(by), weight, names)
+    return _bucketed_percentiles(df, value, quantiles, list(by), weight, names, n_buckets)
+
+
+def _inline_percentiles(
+    df: DataFrame,
+    value: str,
+    quantiles: Sequence[float],
+    by: list[str],
+    weight: str | None,
+    names: list[str],
+) -> DataFrame:
+    """One aggregate with Spark's exact percentile, on whole units for exactness.
+
+    Decimals are scaled to integers, so interpolated results are multiples of
+    a quarter unit and exact in a double; they are scaled back exactly.
+    """
+    dtype = df.schema[value].dataType
+    out_type = _result_type(df, value)
+    w = (F.col(weight) if weight else F.lit(1)).cast("long")
+    v = F.col(value)
+    if isinstance(dtype, DecimalType) and dtype.precision <= 18:
+        units = (v * F.lit(10**dtype.scale)).cast("long")
+
+        def back(c: Column) -> Column:
+            return (c.cast("decimal(38,2)") / F.lit(10**dtype.scale)).cast(out_type)
+    elif isinstance(dtype, IntegralType):
+        units = v.cast("long")
+
+        def back(c: Column) -> Column:
+            return c.cast(out_type)
+    else:
+        units = v.cast("double")
+
+        def back(c: Column) -> Column:
+            return c.cast(out_type)
+    rows = df.where(v.isNotNull())
+    agg = [
+        F.sum(w).cast("long").alias("n"),
+        F.percentile(units, [float(q) for q in quantiles], w).alias("_p"),
+    ]
+    grouped = rows.groupBy(*by).agg(*agg) if by else rows.agg(*agg).where(F.col("n").isNotNull())
+    return grouped.select(*by, "n", *[back(F.col("_p")[i]).alias(name) for i, name in enumerate(names)])
+
+
+def _bucketed_percentiles(
+    df: DataFrame,
+    value: str,
+    quantiles: Sequence[float],
+    by: list[str],
+    weight: str | None,
+    names: list[str],
+    n_buckets: int | None,
+) -> DataFrame:
+    """Distributed exact percentiles: bucket, locate the wanted ranks, sort only those buckets."""
+    out_type = _result_type(df, value)
     keys = by or ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
     w = F.col(weight) if weight else F.lit(1)
@@ -183,7 +257,10 @@ def exact_percentiles(
         "_val", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
     )
     out = picked.groupBy(*keys, "_n").agg(
-        *[F.max(F.when(F.col("_qi") == i, F.col("_val"))).alias(name) for i, name in enumerate(names)]
+        *[
+            F.max(F.when(F.col("_qi") == i, F.col("_val"))).cast(out_type).alias(name)
+            for i, name in enumerate(names)
+        ]
     )
     out = out.withColumnRenamed("_n", "n")
     return out.drop("_all") if not by else out

@@ -17,17 +17,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salarium.plans.stage import work_folder
+
 COMMIT_SCHEMA = "layer string, version string, path string, n_rows long, committed_at timestamp"
 
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return folder.rstrip("/")
+    return work_folder(spark.range(0))
 
 
 def new_version() -> str:
