@@ -26,7 +26,8 @@ from salarium.operators.model import (
     with_role_count,
 )
 from salarium.operators.model import salary_roles as role_rows
-from salarium.operators.quality import EXPORTED, check_report
+from salarium.operators.quality import EXPORTED, ROLE_COLUMNS, check_report
+from salarium.plans import expand_runs
 from salarium.sources import (
     LayerStore,
     export_csv,
@@ -50,7 +51,12 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def payroll(spark: SparkSession, tables_dir: str) -> Payroll:
-    return Payroll(table(spark, tables_dir, "payroll_raw"))
+    """The payroll model of a table folder, reusing runs stored for unchanged input."""
+    return Payroll(table(spark, tables_dir, "payroll_raw"), store=derived_store(spark))
+
+
+def derived_store(spark: SparkSession) -> LayerStore:
+    return LayerStore(spark, f"{work_dir(spark)}/salarium/derived")
 
 
 def layer_store(spark: SparkSession) -> LayerStore:
@@ -75,7 +81,7 @@ def build_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = model.keyed_staged()
     written = {
         "bronze": bronze_path,
-        "salaries": store.write(employees(keyed), version, "salaries", order_by="employee_id"),
+        "salaries": store.write(employees(keyed), version, "salaries"),
         "salary_roles": store.write(role_rows(keyed), version, "salary_roles"),
         "salaries_gold": store.write(gold(keyed), version, "salaries_gold", order_by="employee_id"),
     }
@@ -87,7 +93,8 @@ def typed_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver employee table (ids by pay descending), stored and read back."""
     store = layer_store(spark)
     version = new_version()
-    path = store.write(payroll(spark, tables_dir).employees(), version, "salaries", order_by="employee_id")
+    keyed = payroll(spark, tables_dir).keyed_staged()
+    path = store.write(employees(keyed), version, "salaries")
     store.commit(version, {"salaries": path})
     return spark.read.parquet(path)
 
@@ -96,7 +103,8 @@ def salary_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver role table (one row per position piece), stored and read back."""
     store = layer_store(spark)
     version = new_version()
-    path = store.write(payroll(spark, tables_dir).roles(), version, "salary_roles")
+    rows = expand_runs(payroll(spark, tables_dir).role_runs_staged()).select(*ROLE_COLUMNS)
+    path = store.write(rows, version, "salary_roles")
     store.commit(version, {"salary_roles": path})
     return spark.read.parquet(path)
 
@@ -110,7 +118,7 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payroll_summary_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.payroll_summary(payroll(spark, tables_dir).runs, weight="n")
+    return dist.payroll_summary(payroll(spark, tables_dir).keyed_staged(), weight="n")
 
 
 def describe_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,9 +127,15 @@ def describe_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     Employee ids are exactly 1..N, so their profile follows from N alone; the
     other columns are profiled on the runs, weighted by head count.
     """
-    runs = with_contract_days(payroll(spark, tables_dir).runs)
+    p = payroll(spark, tables_dir)
+    runs = with_contract_days(p.runs)
     ids = dist.describe_dense_key(runs, "employee_id", weight="n")
-    rest = dist.describe_numeric(runs, ["contract_days", "gross_pay"], weight="n")
+    pay_quartiles = dist.rank_percentiles(p.keyed_staged(), [0.25, 0.5, 0.75]).select(
+        F.lit("gross_pay").alias("column"), "p25", "p50", "p75"
+    )
+    rest = dist.describe_numeric(
+        runs, ["contract_days", "gross_pay"], weight="n", quartiles=pay_quartiles, quartile_columns=["gross_pay"]
+    )
     return ids.unionByName(rest)
 
 
@@ -142,19 +156,19 @@ def sole_teacher_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pay_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.pay_tail(payroll(spark, tables_dir).runs, cut=165000, weight="n")
+    return dist.pay_tail(payroll(spark, tables_dir).keyed_staged(), cut=165000, weight="n")
 
 
 def pay_threshold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.pay_threshold_counts(payroll(spark, tables_dir).runs, weight="n")
+    return dist.pay_threshold_counts(payroll(spark, tables_dir).keyed_staged(), weight="n")
 
 
 def concentration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.concentration_curve(payroll(spark, tables_dir).keyed)
+    return dist.concentration_curve(payroll(spark, tables_dir).keyed_staged())
 
 
 def concentration_at_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.concentration_at(payroll(spark, tables_dir).keyed, marks=(25, 50))
+    return dist.concentration_at(payroll(spark, tables_dir).keyed_staged(), marks=(25, 50))
 
 
 def sole_teacher_vs_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,12 +176,14 @@ def sole_teacher_vs_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     teachers = _sole_teachers(p)
     head = teachers.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("teachers"))
     tmed = dist.pay_median(teachers, "n").select(F.col("median").cast("double").alias("teacher_median"))
-    smed = dist.pay_median(p.runs, "n").select(F.col("median").cast("double").alias("staff_median"))
+    smed = dist.pay_median(p.keyed_staged(), "n").select(
+        F.col("median").cast("double").alias("staff_median")
+    )
     return one_row_left(one_row_left(head, tmed), smed)
 
 
 def highest_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.highest_paid(with_contract_days(payroll(spark, tables_dir).keyed), n=10)
+    return dist.highest_paid(with_contract_days(payroll(spark, tables_dir).keyed_staged()), n=10)
 
 
 def approx_pay_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,14 +191,14 @@ def approx_pay_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_card_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return card_stats(payroll(spark, tables_dir).runs, weight="n")
+    return card_stats(payroll(spark, tables_dir).keyed_staged(), weight="n")
 
 
 # ---------------------------------------------------------------- roles
 
 
 def _role_runs(p: Payroll) -> DataFrame:
-    return run_roles(p.runs)
+    return p.role_runs_staged()
 
 
 def role_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,7 +249,7 @@ def _report(spark: SparkSession, tables_dir: str, p: Payroll) -> DataFrame:
     gold_runs = with_contract_days(p.runs)
     return check_report(
         gold=gold_runs,
-        roles=run_roles(p.runs),
+        roles=p.role_runs_staged(),
         docs=table(spark, tables_dir, "column_docs"),
         source_files=table(spark, tables_dir, "source_files"),
         expected=p.raw,
@@ -269,7 +285,7 @@ def gated_export(spark: SparkSession, tables_dir: str) -> DataFrame:
                 table(spark, tables_dir, "column_docs"), EXPORTED, f"{base}/data_dictionary"
             ),
         }
-        store.commit(version, written, count_rows=False)
+        store.commit(version, written)
     return report
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salarium.functions import position_pieces, role_suffix, trim_spaces
 from salarium.operators.common import PAY_SUM_TYPE, counted, one_row_left, ratio_pct, truncated_cents
+from salarium.operators.distribution import pay_median
 from salarium.operators.model import run_roles, with_contract_days, with_role_count
 from salarium.plans import exact_percentiles
 
@@ -18,7 +19,8 @@ def dataset_card_stats(
     share, day-count coverage, ``-0`` figures, and the truncated median pay of two
     exact role labels side by side (``median_teacher_dash0``, ``median_teacher``).
 
-    `runs` are collapsed employees (gross_pay, positions, `weight`).
+    `runs` are collapsed employees (gross_pay, positions, `weight`); keyed
+    runs let the overall median be read by rank.
     """
     has_dash0 = F.exists(position_pieces("positions"), lambda p: role_suffix(trim_spaces(p)).isNotNull())
     emp = with_role_count(with_contract_days(runs)).withColumn("_dash0", F.coalesce(has_dash0, F.lit(False)))
@@ -38,9 +40,7 @@ def dataset_card_stats(
         F.count_distinct("role").alias("distinct_roles"),
         counted(F.col("role_suffix") == "-0", weight).alias("dash0_rows"),
     )
-    median = exact_percentiles(runs, "gross_pay", [0.5], weight=weight, names=["_m"]).select(
-        truncated_cents(F.col("_m")).alias("median_pay")
-    )
+    median = pay_median(runs, weight).select(truncated_cents(F.col("median")).alias("median_pay"))
     a, b = compare
     pair = exact_percentiles(
         roles.where(F.col("role").isin(a, b)), "gross_pay", [0.5], by=["role"], weight=weight, names=["_m"]

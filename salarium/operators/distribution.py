@@ -10,6 +10,7 @@ exact (see `salarium.plans.exact_percentiles`).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,54 @@ from salarium.plans import exact_percentiles, expand_runs
 PAY = "gross_pay"
 
 
+def rank_percentiles(
+    keyed: DataFrame, quantiles: Sequence[float], names: Sequence[str] | None = None
+) -> DataFrame:
+    """Exact pay percentiles read off keyed runs, with no sort.
+
+    Ids rank pay descending with NULL pay last, so ids 1..M hold the M
+    non-null pays and the value at 0-based ascending position r is the pay of
+    id M - r. Each percentile interpolates at q * (M - 1) between two such
+    lookups. One row with `n` (= M) and one column per quantile; no row
+    without pay.
+    """
+    spark = keyed.sparkSession
+    names = list(names or [f"p{int(round(q * 100))}" for q in quantiles])
+    paid = keyed.where(F.col(PAY).isNotNull())
+    m = paid.agg(F.sum("n").cast("long").alias("_m")).where(F.col("_m") > 0)
+    qs = spark.createDataFrame(
+        [(i, Decimal(repr(float(q)))) for i, q in enumerate(quantiles)], "_qi int, _q decimal(20,18)"
+    )
+    targets = (
+        m.crossJoin(qs)
+        .withColumn("_pos", F.col("_q") * (F.col("_m") - 1))
+        .withColumn("_lo", F.floor("_pos").cast("long"))
+        .withColumn("_hi", F.ceil("_pos").cast("long"))
+        .withColumn("_frac", F.col("_pos") - F.col("_lo"))
+    )
+    wanted = targets.select(F.explode(F.array("_lo", "_hi")).alias("_r"), "_m").distinct()
+    wanted = wanted.withColumn("_id", F.col("_m") - F.col("_r"))
+    hits = paid.join(
+        F.broadcast(wanted),
+        (F.col("_id") >= F.col("first_id")) & (F.col("_id") < F.col("first_id") + F.col("n")),
+    ).select("_r", F.col(PAY).alias("_v"))
+    lo = hits.select(F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = hits.select(F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
+    picked = targets.join(F.broadcast(lo), "_lo").join(F.broadcast(hi), "_hi")
+    value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
+    return picked.groupBy(F.col("_m").alias("n")).agg(
+        *[F.max(F.when(F.col("_qi") == i, value)).cast("decimal(38,4)").alias(nm) for i, nm in enumerate(names)]
+    )
+
+
 def pay_median(emp: DataFrame, weight: str | None = None, value: str = PAY) -> DataFrame:
-    """One row (or none without pay) with the exact median as column ``median``."""
+    """One row (or none without pay) with the exact median as column ``median``.
+
+    Keyed runs (with ``first_id``) are read by rank; other tables are
+    aggregated with `exact_percentiles`.
+    """
+    if value == PAY and weight == "n" and "first_id" in emp.columns:
+        return rank_percentiles(emp, [0.5], ["median"]).select("median")
     return exact_percentiles(emp, value, [0.5], weight=weight, names=["median"]).select("median")
 
 
@@ -152,13 +199,19 @@ def pay_histogram(
 
 
 def describe_numeric(
-    df: DataFrame, columns: Sequence[str], weight: str | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    weight: str | None = None,
+    quartiles: DataFrame | None = None,
+    quartile_columns: Sequence[str] = (),
 ) -> DataFrame:
     """count, mean, std (sample), min, interpolated quartiles and max per column.
 
     NULLs are ignored. std is NULL below two values; every statistic but
     count is NULL for a column without values. Quartiles interpolate at
-    q * (count - 1), as pandas does.
+    q * (count - 1), as pandas does. `quartiles` may supply (column, p25, p50,
+    p75) rows for `quartile_columns`, computed elsewhere (for instance by
+    `rank_percentiles`); the other columns' quartiles are computed here.
     """
     spark = df.sparkSession
     w = weight_of(weight)
@@ -181,10 +234,17 @@ def describe_numeric(
     spread = long.join(F.broadcast(first.select("column", "_mean")), "column").groupBy("column").agg(
         F.sum(dev * dev * F.col("_w")).alias("_ss")
     )
-    quart = exact_percentiles(long, "_v", [0.25, 0.5, 0.75], by=["column"], weight="_w")
+    given = list(quartile_columns) if quartiles is not None else []
+    rest = long.where(~F.col("column").isin(given)) if given else long
+    quart = exact_percentiles(rest, "_v", [0.25, 0.5, 0.75], by=["column"], weight="_w").drop("n")
+    if quartiles is not None:
+        quart = quart.unionByName(
+            quartiles.select("column", *[F.col(c).cast(common).alias(c) for c in ("p25", "p50", "p75")]),
+            allowMissingColumns=True,
+        )
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, _i int")
     out = names.join(first, "column", "left").join(spread, "column", "left").join(
-        quart.drop("n"), "column", "left"
+        quart, "column", "left"
     )
     return out.orderBy("_i").select(
         "column",
@@ -319,6 +379,7 @@ __all__ = [
     "median_truncated",
     "pay_histogram",
     "pay_median",
+    "rank_percentiles",
     "pay_tail",
     "pay_threshold_counts",
     "payroll_summary",

@@ -136,22 +136,53 @@ def gold(keyed: DataFrame, block: int | None = None) -> DataFrame:
     return rows.select("employee_id", "positions", "contract_days", "gross_pay")
 
 
+# Part of the fingerprint of stored runs: bump when typing or keying changes.
+MODEL_REVISION = "runs-v1"
+
+
 class Payroll:
     """Raw payroll rows and the tables derived from them, built lazily once each.
 
-    ``runs`` is staged as Parquet in the shared work folder (see
-    `salarium.plans.stage`): it feeds several passes (quantile cuts, bucket
-    totals, the final plan), and staging also cuts lineage back to the raw
-    scan. ``keyed_staged()`` does the same for the keyed runs when several
-    row-level tables are built from them.
+    ``runs`` is written once as Parquet and read back: it feeds several passes
+    (quantile cuts, bucket totals, the final plan), and storing it cuts
+    lineage back to the raw scan. With a `store`, runs and keyed runs are kept
+    there under a fingerprint of the raw files, so later jobs on the same,
+    unchanged input read them instead of parsing the input again. Without
+    one, they are staged in the work folder for this object only.
     """
 
-    def __init__(self, raw: DataFrame, position: str = "Position", pay: str = "Gross"):
+    def __init__(
+        self,
+        raw: DataFrame,
+        position: str = "Position",
+        pay: str = "Gross",
+        store=None,
+    ):
         self.raw = raw
         self._position, self._pay = position, pay
+        self._store = store
+        self._fingerprint: str | None = None
         self._typed: DataFrame | None = None
         self._runs: DataFrame | None = None
         self._keyed: DataFrame | None = None
+        self._keyed_stored = False
+        self._role_runs: DataFrame | None = None
+
+    def _stored(self, label: str, build) -> DataFrame:
+        """`build()` written once: reused from the store when the input is unchanged."""
+        if self._store is None:
+            return stage(build(), label)
+        from salarium.sources.layers import input_fingerprint, new_version
+
+        if self._fingerprint is None:
+            self._fingerprint = input_fingerprint(self.raw, self._position, self._pay, MODEL_REVISION)
+        name = f"{label}-{self._fingerprint}"
+        path = self._store.current_path(name)
+        if path is None:
+            version = new_version()
+            path = self._store.write(build(), version, name)
+            self._store.commit(version, {name: path})
+        return self.raw.sparkSession.read.parquet(path)
 
     @property
     def typed(self) -> DataFrame:
@@ -163,7 +194,7 @@ class Payroll:
     @property
     def runs(self) -> DataFrame:
         if self._runs is None:
-            self._runs = stage(collapse_runs(self.typed), "runs")
+            self._runs = self._stored("runs", lambda: collapse_runs(self.typed))
         return self._runs
 
     @property
@@ -174,9 +205,18 @@ class Payroll:
 
     def keyed_staged(self) -> DataFrame:
         """The keyed runs written once, for building several tables from them."""
-        self._keyed = stage(self.keyed, "keyed")
+        if not self._keyed_stored:
+            self._keyed = self._stored("keyed", lambda: self.keyed)
+            self._keyed_stored = True
         return self._keyed
 
+    def role_runs_staged(self) -> DataFrame:
+        """Role rows of the keyed runs (`run_roles`) written once for several analyses."""
+        if self._role_runs is None:
+            keyed = self.keyed_staged()
+            self._role_runs = self._stored("roles", lambda: run_roles(keyed))
+        return self._role_runs
+
     def employees(self) -> DataFrame:
         return employees(self.keyed)
 

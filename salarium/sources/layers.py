@@ -10,11 +10,12 @@ retry after an executor or driver is lost.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.plans.stage import work_folder
@@ -27,6 +28,31 @@ def work_dir(spark: SparkSession) -> str:
     return work_folder(spark.range(0))
 
 
+def input_fingerprint(df: DataFrame, *extra: str) -> str:
+    """A digest of the files behind `df` (path, size, modification time) and `extra`.
+
+    Computed on the executors from the scan's file metadata columns, so only
+    one row reaches the driver whatever the number of files. Any rewritten,
+    added or removed file changes it.
+    """
+    files = df.select(
+        F.col("_metadata.file_path").alias("p"),
+        F.col("_metadata.file_size").alias("s"),
+        F.col("_metadata.file_modification_time").alias("m"),
+    ).distinct()
+    row = files.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum(F.xxhash64("p", "s", "m")), F.lit(0)).alias("digest"),
+    ).first()
+    text = "|".join([str(row["files"]), str(row["digest"]), *extra])
+    return f"{row['files']}f{abs(hash_text(text)):016x}"
+
+
+def hash_text(text: str) -> int:
+    """A stable 64-bit hash of text (Python's own hash() changes per process)."""
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8"), digest_size=8).digest(), "big")
+
+
 def new_version() -> str:
     """A version name that sorts by creation time and never repeats."""
     now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -40,6 +66,7 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = f"{self.root}/_commits"
+        self.row_counts: dict[str, int] = {}
 
     def path(self, version: str, layer: str) -> str:
         return f"{self.root}/{version}/{layer}"
@@ -52,24 +79,25 @@ class LayerStore:
         With `order_by`, rows are range-partitioned and sorted on that column,
         so the part files read back in key order.
         """
+        observed = Observation(f"rows-{layer}")
+        df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
         if order_by is not None:
             df = df.repartitionByRange(order_by).sortWithinPartitions(order_by)
         target = self.path(version, layer)
         df.write.mode("errorifexists").parquet(target)
+        self.row_counts[target] = observed.get["rows"]
         return target
 
-    def commit(self, version: str, layers: Mapping[str, str], count_rows: bool = True) -> None:
+    def commit(self, version: str, layers: Mapping[str, str]) -> None:
         """Make the given layers of `version` the current ones, all at once.
 
         The commit rows are one small file appended to the log, written after
-        every layer is complete. Row counts are recorded for Parquet layers.
+        every layer is complete, with the row counts observed while writing.
         """
-        counts = {
-            name: (self.spark.read.parquet(path).count() if count_rows else None)
-            for name, path in layers.items()
-        }
         now = datetime.now(timezone.utc)
-        rows = [(name, version, path, counts[name], now) for name, path in layers.items()]
+        rows = [
+            (name, version, path, self.row_counts.get(path), now) for name, path in layers.items()
+        ]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log
         )
