@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salarium.operators import distribution as dist
 from salarium.operators import roles as rol
-from salarium.operators.card import dataset_card_stats as card_stats
+from salarium.operators import card
 from salarium.operators.common import one_row_left
 from salarium.operators.model import (
     Payroll,
@@ -191,7 +191,40 @@ def approx_pay_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_card_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return card_stats(payroll(spark, tables_dir).keyed_staged(), weight="n")
+    p = payroll(spark, tables_dir)
+    return card.dataset_card_stats(p.keyed_staged(), p.role_runs_staged(), weight="n")
+
+
+def payroll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees, exact total, median truncated to cents and maximum pay."""
+    return card.payroll_totals(payroll(spark, tables_dir).keyed_staged(), weight="n")
+
+
+def role_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rol.role_cardinality(payroll(spark, tables_dir).role_runs_staged(), weight="n")
+
+
+def multi_role_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card.multi_role_share(with_role_count(payroll(spark, tables_dir).runs), weight="n")
+
+
+def contract_days_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return card.contract_days_coverage(with_contract_days(payroll(spark, tables_dir).runs), weight="n")
+
+
+def suffix_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    roles = payroll(spark, tables_dir).role_runs_staged()
+    return card.suffix_counts(roles, id_cols=("first_id",), weight="n")
+
+
+def suffix_with_other_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    roles = payroll(spark, tables_dir).role_runs_staged()
+    return card.suffix_with_other_roles(roles, id_cols=("first_id",), weight="n")
+
+
+def compare_role_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    roles = payroll(spark, tables_dir).role_runs_staged()
+    return card.compare_role_medians(roles, "TEACHER-0", "TEACHER", weight="n")
 
 
 # ---------------------------------------------------------------- roles

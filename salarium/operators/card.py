@@ -1,67 +1,140 @@
-"""Headline figures for the published dataset card, in one row."""
+"""Headline figures of the published dataset card.
+
+Each figure is its own operator (so it can be reported alone); the card puts
+them side by side in one row. Role-grain operators group per employee on
+`id_cols` with a multiplicity `weight`, as the quality rules do, so they run
+on stored role rows (``employee_id``) or on role runs (``first_id`` and ``n``).
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salarium.functions import position_pieces, role_suffix, trim_spaces
-from salarium.operators.common import PAY_SUM_TYPE, counted, one_row_left, ratio_pct, truncated_cents
+from salarium.operators.common import (
+    PAY_SUM_TYPE,
+    counted,
+    one_row_left,
+    ratio_pct,
+    truncated_cents,
+    weight_of,
+)
 from salarium.operators.distribution import pay_median
-from salarium.operators.model import run_roles, with_contract_days, with_role_count
+from salarium.operators.model import with_contract_days, with_role_count
+from salarium.operators.roles import role_cardinality
 from salarium.plans import exact_percentiles
 
+DASH0 = "-0"
 
-def dataset_card_stats(
-    runs: DataFrame, weight: str = "n", compare: tuple[str, str] = ("TEACHER-0", "TEACHER")
-) -> DataFrame:
-    """Employees, pay totals and median (truncated to cents), role counts, multi-role
-    share, day-count coverage, ``-0`` figures, and the truncated median pay of two
-    exact role labels side by side (``median_teacher_dash0``, ``median_teacher``).
 
-    `runs` are collapsed employees (gross_pay, positions, `weight`); keyed
-    runs let the overall median be read by rank.
-    """
-    has_dash0 = F.exists(position_pieces("positions"), lambda p: role_suffix(trim_spaces(p)).isNotNull())
-    emp = with_role_count(with_contract_days(runs)).withColumn("_dash0", F.coalesce(has_dash0, F.lit(False)))
-    w = F.col(weight)
+def payroll_totals(emp: DataFrame, weight: str | None = None) -> DataFrame:
+    """Employees, exact total pay, median truncated toward zero to cents, maximum."""
+    w = weight_of(weight)
     head = emp.agg(
         F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("employees"),
         F.sum(F.col("gross_pay") * w).cast(PAY_SUM_TYPE).alias("total_pay"),
         F.max("gross_pay").alias("max_pay"),
-        F.coalesce(F.sum(w * F.col("n_roles")), F.lit(0)).cast("long").alias("role_rows"),
-        counted(F.col("n_roles") > 1, weight).alias("multi_role"),
-        counted(F.col("contract_days").isNotNull(), weight).alias("with_days"),
-        counted(F.col("_dash0"), weight).alias("dash0_employees"),
-        counted(F.col("_dash0") & (F.col("n_roles") > 1), weight).alias("dash0_with_others"),
     )
-    roles = run_roles(runs)
-    role_stats = roles.agg(
-        F.count_distinct("role").alias("distinct_roles"),
-        counted(F.col("role_suffix") == "-0", weight).alias("dash0_rows"),
+    median = pay_median(emp, weight).select(truncated_cents(F.col("median")).alias("median_pay"))
+    return one_row_left(head, median).select("employees", "total_pay", "median_pay", "max_pay")
+
+
+def multi_role_share(emp: DataFrame, weight: str | None = None) -> DataFrame:
+    """Employees with more than one role row, as a count and a percentage of all."""
+    stats = emp.agg(
+        counted(F.col("n_roles") > 1, weight).alias("multi"),
+        F.coalesce(F.sum(weight_of(weight)), F.lit(0)).alias("_all"),
     )
-    median = pay_median(runs, weight).select(truncated_cents(F.col("median")).alias("median_pay"))
-    a, b = compare
-    pair = exact_percentiles(
-        roles.where(F.col("role").isin(a, b)), "gross_pay", [0.5], by=["role"], weight=weight, names=["_m"]
-    ).agg(
-        F.max(F.when(F.col("role") == a, truncated_cents(F.col("_m")))).alias("median_teacher_dash0"),
-        F.max(F.when(F.col("role") == b, truncated_cents(F.col("_m")))).alias("median_teacher"),
+    return stats.select("multi", ratio_pct(F.col("multi"), F.col("_all")).alias("multi_pct"))
+
+
+def contract_days_coverage(gold: DataFrame, weight: str | None = None) -> DataFrame:
+    """Employees that have a contract-day count."""
+    return gold.agg(counted(F.col("contract_days").isNotNull(), weight).alias("with_days"))
+
+
+def _per_employee(roles: DataFrame, id_cols: Sequence[str], weight: str | None) -> DataFrame:
+    return roles.groupBy(*id_cols).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.when(F.col("role_suffix") == DASH0, 1)).alias("_dash0"),
+        F.max(weight_of(weight)).alias("_w"),
+    )
+
+
+def suffix_counts(
+    roles: DataFrame, id_cols: Sequence[str] = ("employee_id",), weight: str | None = None
+) -> DataFrame:
+    """Role rows ending in ``-0`` and the distinct employees holding them."""
+    rows = roles.agg(counted(F.col("role_suffix") == DASH0, weight).alias("suffix_rows"))
+    holders = _per_employee(roles, id_cols, weight).agg(
+        counted(F.col("_dash0") > 0, "_w").alias("suffix_employees")
+    )
+    return rows.crossJoin(holders)
+
+
+def suffix_with_other_roles(
+    roles: DataFrame, id_cols: Sequence[str] = ("employee_id",), weight: str | None = None
+) -> DataFrame:
+    """Employees with a ``-0`` row and more than one role row in all."""
+    return _per_employee(roles, id_cols, weight).agg(
+        counted((F.col("_dash0") > 0) & (F.col("_rows") > 1), "_w").alias("employees")
+    )
+
+
+def compare_role_medians(
+    role_pay: DataFrame, a: str = "TEACHER-0", b: str = "TEACHER", weight: str | None = None
+) -> DataFrame:
+    """Median pay (truncated to cents) over role rows labelled exactly `a`, and `b`.
+
+    One value per role row, so someone listing a label twice weighs twice.
+    NULL for a label nobody holds.
+    """
+    meds = exact_percentiles(
+        role_pay.where(F.col("role").isin(a, b)), "gross_pay", [0.5], by=["role"], weight=weight, names=["_m"]
+    )
+    return meds.agg(
+        F.max(F.when(F.col("role") == a, truncated_cents(F.col("_m")))).alias("median_a"),
+        F.max(F.when(F.col("role") == b, truncated_cents(F.col("_m")))).alias("median_b"),
+    )
+
+
+def dataset_card_stats(
+    runs: DataFrame,
+    role_runs: DataFrame,
+    weight: str = "n",
+    id_cols: Sequence[str] = ("first_id",),
+    compare: tuple[str, str] = ("TEACHER-0", "TEACHER"),
+) -> DataFrame:
+    """All card figures in one row: totals, role counts, multi-role share,
+    day-count coverage, ``-0`` figures and the two compared role medians.
+
+    `runs` are keyed employee runs and `role_runs` their role rows.
+    """
+    emp = with_role_count(with_contract_days(runs))
+    card = (
+        payroll_totals(runs, weight)
+        .crossJoin(role_cardinality(role_runs, weight))
+        .crossJoin(multi_role_share(emp, weight))
+        .crossJoin(contract_days_coverage(emp, weight))
+        .crossJoin(suffix_counts(role_runs, id_cols, weight))
+        .crossJoin(suffix_with_other_roles(role_runs, id_cols, weight).withColumnRenamed("employees", "_others"))
+        .crossJoin(compare_role_medians(role_runs, *compare, weight=weight))
     )
-    out = one_row_left(one_row_left(head.crossJoin(role_stats), median), pair)
-    return out.select(
+    return card.select(
         "employees",
         "total_pay",
         "median_pay",
         "max_pay",
         "role_rows",
         F.col("distinct_roles").cast("long").alias("distinct_roles"),
-        "multi_role",
-        ratio_pct(F.col("multi_role"), F.col("employees")).alias("multi_role_pct"),
+        F.col("multi").alias("multi_role"),
+        F.col("multi_pct").alias("multi_role_pct"),
         "with_days",
-        "dash0_rows",
-        "dash0_employees",
-        "dash0_with_others",
-        "median_teacher_dash0",
-        "median_teacher",
+        F.col("suffix_rows").alias("dash0_rows"),
+        F.col("suffix_employees").alias("dash0_employees"),
+        F.col("_others").alias("dash0_with_others"),
+        F.col("median_a").alias("median_teacher_dash0"),
+        F.col("median_b").alias("median_teacher"),
     )

@@ -56,8 +56,8 @@ def role_frequency(
 def role_cardinality(roles: DataFrame, weight: str | None = None) -> DataFrame:
     """Role rows and the exact number of distinct raw labels."""
     return roles.agg(
-        F.sum(weight_of(weight)).cast("long").alias("role_rows"),
-        F.count_distinct("role").alias("distinct_roles"),
+        F.coalesce(F.sum(weight_of(weight)), F.lit(0)).cast("long").alias("role_rows"),
+        F.count_distinct("role").cast("long").alias("distinct_roles"),
     )
 
 

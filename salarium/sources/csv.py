@@ -42,35 +42,42 @@ CSV_READ_OPTIONS = {
 }
 
 
-def land_raw_csv(
-    spark: SparkSession,
-    csv_dir: str,
-    source_files: DataFrame,
-    columns: Sequence[str] = RAW_COLUMNS,
-) -> DataFrame:
-    """All delivered CSV rows as text: file_id plus `columns`, nothing cleaned.
-
-    `source_files` lists each delivered file (file_id, file_name, header).
-    Header names match `columns` ignoring case, quotes, spaces and a leading
-    byte-order mark; a file lacking a column gives NULL there. Empty fields
-    land as NULL; every other value, spaces and quotes included, is kept.
-    """
-    catalogue = source_files.select(
+def delivery_catalogue(source_files: DataFrame) -> DataFrame:
+    """file_id, file_name and the comparable names of each file's header fields."""
+    return source_files.select(
         "file_id",
         "file_name",
         F.transform(F.split("header", ",", -1), header_name).alias("_names"),
     )
-    width = catalogue.agg(F.max(F.size("_names"))).first()[0] or len(columns)
-    positional = ", ".join(f"_c{i} string" for i in range(width))
-    lines = (
-        spark.read.options(**{k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"})
+
+
+def header_width(catalogue: DataFrame, at_least: int = len(RAW_COLUMNS)) -> int:
+    """The most fields any catalogued header has (one small aggregate)."""
+    widest = catalogue.agg(F.max(F.size("_names"))).first()[0]
+    return max(widest or 0, at_least)
+
+
+def positional_schema(width: int) -> str:
+    return ", ".join(f"_c{i} string" for i in range(width))
+
+
+def csv_lines_reader(reader, width: int):
+    """A CSV reader (batch or stream) that skips each file's header line and reads
+    `width` text fields by position, keeping spaces and quotes inside fields."""
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
+    return (
+        reader.options(**options)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "true")
-        .option("recursiveFileLookup", "true")
-        .schema(positional)
-        .csv(csv_dir)
-        .select("*", F.col("_metadata.file_name").alias("_file"))
+        .schema(positional_schema(width))
     )
+
+
+def map_to_columns(
+    lines: DataFrame, catalogue: DataFrame, width: int, columns: Sequence[str] = RAW_COLUMNS
+) -> DataFrame:
+    """Positional fields to named columns, using the header of the file each line came from."""
+    lines = lines.select("*", F.col("_metadata.file_name").alias("_file"))
     joined = lines.join(F.broadcast(catalogue), F.col("_file") == F.col("file_name"))
     fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
 
@@ -81,6 +88,25 @@ def land_raw_csv(
     return joined.select(F.col("file_id").cast("long"), *[pick(c).alias(c) for c in columns])
 
 
+def land_raw_csv(
+    spark: SparkSession,
+    csv_dir: str,
+    source_files: DataFrame,
+    columns: Sequence[str] = RAW_COLUMNS,
+) -> DataFrame:
+    """All delivered CSV rows as text: file_id plus `columns`, nothing cleaned.
+
+    `source_files` lists each delivered file (file_id, file_name, header).
+    Header names match `columns` ignoring case, quotes, spaces and a leading
+    byte-order mark; a file lacking a column gives NULL there. Empty fields
+    land as NULL; every other value, spaces and quotes included, is kept.
+    """
+    catalogue = delivery_catalogue(source_files)
+    width = header_width(catalogue)
+    lines = csv_lines_reader(spark.read, width).option("recursiveFileLookup", "true").csv(csv_dir)
+    return map_to_columns(lines, catalogue, width, columns)
+
+
 def export_csv(df: DataFrame, path: str, order_by: str | None = None) -> str:
     """Write `df` as headered CSV under `path` (a folder of part files)."""
     if order_by is not None:

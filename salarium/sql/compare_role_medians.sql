@@ -1,0 +1,6 @@
+-- compare_role_medians
+SELECT
+  (SELECT CAST(trunc(quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5)) / 100 AS DECIMAL(12, 2))
+     FROM roles WHERE role = 'TEACHER-0') AS median_a,
+  (SELECT CAST(trunc(quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5)) / 100 AS DECIMAL(12, 2))
+     FROM roles WHERE role = 'TEACHER') AS median_b

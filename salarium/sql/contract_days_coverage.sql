@@ -1,0 +1,2 @@
+-- contract_days_coverage
+SELECT CAST(count(contract_days) AS BIGINT) AS with_days FROM gold

@@ -1,0 +1,5 @@
+-- multi_role_share
+, multi AS (SELECT count(*) AS m FROM (SELECT employee_id FROM roles GROUP BY employee_id HAVING count(*) > 1))
+SELECT CAST(m AS BIGINT) AS multi,
+       CAST(100 * m AS DOUBLE) / nullif((SELECT CAST(count(*) AS DOUBLE) FROM emp), 0) AS multi_pct
+FROM multi

@@ -1,0 +1,6 @@
+-- payroll_summary
+SELECT CAST(count(*) AS BIGINT) AS employees,
+       CAST(sum(gross_pay) AS DECIMAL(38, 2)) AS total_pay,
+       CAST(trunc(quantile_cont(CAST(gross_pay * 100 AS BIGINT), 0.5)) / 100 AS DECIMAL(12, 2)) AS median_pay,
+       max(gross_pay) AS max_pay
+FROM emp

@@ -1,0 +1,2 @@
+-- role_cardinality
+SELECT CAST(count(*) AS BIGINT) AS role_rows, CAST(count(DISTINCT role) AS BIGINT) AS distinct_roles FROM roles

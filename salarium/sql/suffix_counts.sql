@@ -1,0 +1,3 @@
+-- suffix_counts
+SELECT CAST(count(*) AS BIGINT) AS suffix_rows, CAST(count(DISTINCT employee_id) AS BIGINT) AS suffix_employees
+FROM roles WHERE role_suffix = '-0'

@@ -39,7 +39,7 @@ def test_summary(golden):
 
 
 def test_card(golden):
-    row = dataset_card_stats(golden.runs).first()
+    row = dataset_card_stats(golden.keyed, run_roles(golden.keyed)).first()
     assert row["total_pay"] == Decimal("788800.51")
     assert row["median_pay"] == Decimal("50800.00")
     assert (row["role_rows"], row["distinct_roles"]) == (17, 12)
