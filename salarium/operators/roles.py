@@ -39,7 +39,11 @@ def attach_pay(roles: DataFrame, emp: DataFrame) -> DataFrame:
 def _group_medians(
     rows: DataFrame, keys: list[str], weight: str | None, groups: DataFrame
 ) -> DataFrame:
-    """Exact median pay of each group in `groups` (NULL when a group has no pay)."""
+    """Exact median pay of each group in `groups` (NULL when a group has no pay).
+
+    `groups` is a top-k list (at most k rows), so it is broadcast; with None,
+    every group of `rows` gets its median.
+    """
     wanted = rows.join(F.broadcast(groups.select(*keys)), keys, "left_semi") if groups is not None else rows
     med = exact_percentiles(wanted, PAY, [0.5], by=keys, weight=weight, names=["_median"])
     return med.drop("n")

@@ -78,7 +78,9 @@ def map_to_columns(
 ) -> DataFrame:
     """Positional fields to named columns, using the header of the file each line came from."""
     lines = lines.select("*", F.col("_metadata.file_name").alias("_file"))
-    joined = lines.join(F.broadcast(catalogue), F.col("_file") == F.col("file_name"))
+    # The catalogue has a row per delivered file: Spark broadcasts it only when
+    # its measured size is under the broadcast threshold, else it shuffles.
+    joined = lines.join(catalogue, F.col("_file") == F.col("file_name"))
     fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
 
     def pick(name: str) -> Column:
