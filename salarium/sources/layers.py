@@ -42,7 +42,8 @@ def input_fingerprint(df: DataFrame, *extra: str) -> str:
     ).distinct()
     row = files.agg(
         F.count(F.lit(1)).alias("files"),
-        F.coalesce(F.sum(F.xxhash64("p", "s", "m")), F.lit(0)).alias("digest"),
+        # Summed as a decimal: a sum of 64-bit hashes overflows a long.
+        F.coalesce(F.sum(F.xxhash64("p", "s", "m").cast("decimal(38,0)")), F.lit(0)).alias("digest"),
     ).first()
     text = "|".join([str(row["files"]), str(row["digest"]), *extra])
     return f"{row['files']}f{abs(hash_text(text)):016x}"

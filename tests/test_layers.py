@@ -87,3 +87,14 @@ def test_landing_maps_each_files_own_header(spark, folder):
         ],
         key=str,
     )
+
+
+def test_fingerprint_follows_the_files(spark, folder):
+    from salarium.sources.layers import input_fingerprint
+
+    spark.range(100).repartition(3).write.parquet(f"{folder}/t")
+    first = input_fingerprint(spark.read.parquet(f"{folder}/t"), "x")
+    assert input_fingerprint(spark.read.parquet(f"{folder}/t"), "x") == first
+    assert input_fingerprint(spark.read.parquet(f"{folder}/t"), "y") != first
+    spark.range(5).write.mode("append").parquet(f"{folder}/t")
+    assert input_fingerprint(spark.read.parquet(f"{folder}/t"), "x") != first
