@@ -14,6 +14,8 @@ ascending (code-point order), NULLs last in both. A run owns the id range
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from salarium.functions import (
     role_suffix,
     trim_spaces,
 )
+from salarium.functions.roles import ROLE_SEPARATOR
 from salarium.plans import expand_runs, quantile_buckets, running_totals
 from salarium.plans.stage import spread, stage
 
@@ -116,6 +119,55 @@ def with_contract_days(runs: DataFrame) -> DataFrame:
     return runs.withColumn("contract_days", days)
 
 
+def assign_employee_id(typed: DataFrame) -> DataFrame:
+    """Typed rows (positions, gross_pay) numbered 1..N by pay descending, then positions.
+
+    Tied rows are identical in every column, so which of them gets which id
+    does not matter; the result is the same table on every run.
+    """
+    return employees(key_runs(collapse_runs(typed)))
+
+
+def explode_roles(emp: DataFrame, sep: str = ROLE_SEPARATOR) -> DataFrame:
+    """Role rows of stored employee rows: employee_id, role_seq (from 1), trimmed role.
+
+    Pieces are split at every `sep`; empty and repeated pieces are kept and
+    NULL positions give no rows.
+    """
+    pieces = F.split(F.col("positions"), _literal(sep), -1)
+    rows = emp.select("employee_id", F.posexplode(pieces).alias("_pos", "_piece"))
+    return rows.select(
+        "employee_id", (F.col("_pos") + 1).cast("long").alias("role_seq"), trim_spaces("_piece").alias("role")
+    )
+
+
+def decompose_roles(roles: DataFrame) -> DataFrame:
+    """Add role_base, contract_days and role_suffix to role rows."""
+    return roles.select(
+        "*",
+        role_base("role").alias("role_base"),
+        contract_days("role").alias("contract_days"),
+        role_suffix("role").alias("role_suffix"),
+    )
+
+
+def model_gold(emp: DataFrame, roles: DataFrame) -> DataFrame:
+    """Gold rows from stored employee and role rows: each employee's largest day count.
+
+    The per-employee maximum is aggregated before the join (partial aggregation
+    on the role side), and employees without roles are kept by the left join.
+    """
+    days = roles.groupBy("employee_id").agg(F.max("contract_days").alias("contract_days"))
+    return emp.join(days, "employee_id", "left").select(
+        "employee_id", "positions", "contract_days", "gross_pay"
+    )
+
+
+def _literal(sep: str) -> str:
+    """`sep` as a regular expression matching itself (split takes a pattern)."""
+    return re.escape(sep)
+
+
 def employees(keyed: DataFrame, block: int | None = None) -> DataFrame:
     """Silver employee rows: employee_id, positions, gross_pay."""
     rows = expand_runs(keyed, **({"block": block} if block else {}))

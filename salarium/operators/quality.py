@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salarium.functions import trim_spaces
@@ -71,9 +71,10 @@ def row_rules(
 
 
 def count_rules(
-    gold: DataFrame, role_rows: Column, expected: DataFrame | int | None, weight: str | None = None
+    gold: DataFrame, expected: DataFrame | int | None, weight: str | None = None
 ) -> DataFrame:
-    """employee_count and roles_outnumber; `role_rows` is a column of the joined counts."""
+    """Gold rows and employee_count against `expected` (a table whose rows to
+    count, a number, or None to skip the rule)."""
     n = gold.agg(F.coalesce(F.sum(weight_of(weight)), F.lit(0)).cast("long").alias("_gold_rows"))
     if isinstance(expected, DataFrame):
         n = n.crossJoin(expected.agg(F.count(F.lit(1)).alias("_expected")))
@@ -142,15 +143,23 @@ def check_report(
     id_cols: Sequence[str] = ("employee_id",),
     weight: str | None = None,
     exported: Mapping[str, Sequence[str]] = EXPORTED,
+    require_multi: bool = True,
 ) -> DataFrame:
-    """All rules as rows (check, violations, passed), in a fixed order."""
+    """All rules as rows (check, violations, passed), in a fixed order.
+
+    With `expected` None the employee count is not checked (reported as 0);
+    with `require_multi` False neither is the role-rows rule, for data where
+    nobody need hold several roles.
+    """
     rows = row_rules(gold, roles, days, weight)
-    counts = count_rules(gold, F.col("_role_rows"), expected, weight)
+    counts = count_rules(gold, expected, weight)
     allrules = (
         rows.crossJoin(counts)
         .withColumn(
             "roles_outnumber",
-            F.when(F.col("_role_rows") > F.col("_gold_rows"), F.lit(0)).otherwise(F.lit(1)).cast("long"),
+            F.when(F.col("_role_rows") > F.col("_gold_rows"), F.lit(0))
+            .otherwise(F.lit(1 if require_multi else 0))
+            .cast("long"),
         )
         .crossJoin(at_most_one_rules(roles, id_cols, weight))
         .crossJoin(documentation_rule(docs, exported))

@@ -6,10 +6,19 @@ from salarium.sources.csv import (
     read_published_csv,
     write_data_dictionary,
 )
-from salarium.sources.layers import LayerStore, work_dir
+from salarium.sources.layers import (
+    LayerStore,
+    export_parquet,
+    replace_table,
+    scan_parquet,
+    work_dir,
+)
 
 __all__ = [
     "LayerStore",
+    "export_parquet",
+    "replace_table",
+    "scan_parquet",
     "export_csv",
     "land_raw_csv",
     "read_published_csv",

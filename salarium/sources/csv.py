@@ -117,18 +117,15 @@ def export_csv(df: DataFrame, path: str, order_by: str | None = None) -> str:
     return path
 
 
-def read_published_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an export back with declared column types.
+def read_published_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read an export back with declared column types (inferred when no schema is given).
 
     Quoted fields may span lines, so files are parsed whole (each part file is
     still read by its own task).
     """
-    return (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("multiLine", "true")
-        .schema(schema)
-        .csv(path)
-    )
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true")
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
+    return reader.csv(path)
 
 
 def write_data_dictionary(

@@ -123,3 +123,35 @@ class LayerStore:
         if path is None:
             raise FileNotFoundError(f"no committed version of layer {layer!r} under {self.root}")
         return self.spark.read.parquet(path)
+
+
+def scan_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """A stored table by path, optionally only some columns (pruned at the scan)."""
+    df = spark.read.parquet(path)
+    return df.select(*columns) if columns else df
+
+
+def replace_table(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Replace the table `name` under `root` in full and open it by name in SQL.
+
+    The new version is written, committed, read back and registered as the
+    temporary view `name`, so later steps can query it with ``spark.sql``.
+    """
+    store = LayerStore(df.sparkSession, root)
+    version = new_version()
+    store.commit(version, {name: store.write(df, version, name)})
+    stored = store.read(name)
+    stored.createOrReplaceTempView(name)
+    return stored
+
+
+def export_parquet(df: DataFrame, root: str, name: str, order_by: str = "employee_id") -> str:
+    """Publish `df` as Parquet in key order: range-partitioned, each part sorted.
+
+    Part files follow one another in key order. Returns the committed folder.
+    """
+    store = LayerStore(df.sparkSession, root)
+    version = new_version()
+    path = store.write(df, version, name, order_by=order_by)
+    store.commit(version, {name: path})
+    return path

@@ -125,3 +125,19 @@ def test_no_pay_gives_null_medians_and_no_bins(spark):
     assert (row["employees"], row["total_payroll"], row["median_pay"], row["max_pay"]) == (2, None, None, None)
     assert dist.pay_histogram(p.runs, weight="n").count() == 0
     assert [tuple(r) for r in p.gold().orderBy("employee_id").collect()] == [(1, "A", None, None), (2, None, None, None)]
+
+
+def test_row_level_operators_agree_with_runs(spark, golden):
+    from salarium.operators.model import assign_employee_id, decompose_roles, explode_roles, model_gold
+
+    emp = assign_employee_id(golden.typed)
+    roles = decompose_roles(explode_roles(emp))
+    assert sorted(map(tuple, model_gold(emp, roles).collect())) == sorted(map(tuple, golden.gold().collect()))
+    assert sorted(map(tuple, roles.collect())) == sorted(map(tuple, golden.roles().collect()))
+
+
+def test_explode_roles_other_separator(spark):
+    from salarium.operators.model import explode_roles
+
+    emp = spark.createDataFrame([(1, "A|B||C")], "employee_id long, positions string")
+    assert [r["role"] for r in explode_roles(emp, sep="|").orderBy("role_seq").collect()] == ["A", "B", "", "C"]

@@ -98,3 +98,21 @@ def test_fingerprint_follows_the_files(spark, folder):
     assert input_fingerprint(spark.read.parquet(f"{folder}/t"), "y") != first
     spark.range(5).write.mode("append").parquet(f"{folder}/t")
     assert input_fingerprint(spark.read.parquet(f"{folder}/t"), "x") != first
+
+
+def test_replace_table_opens_by_name(spark, folder):
+    from salarium.sources import export_parquet, replace_table, scan_parquet
+
+    replace_table(spark.range(3).withColumnRenamed("id", "employee_id"), "small", folder)
+    replace_table(spark.range(4).withColumnRenamed("id", "employee_id"), "small", folder)
+    assert spark.sql("SELECT count(*) AS n FROM small").first()["n"] == 4
+    path = export_parquet(spark.range(50).withColumnRenamed("id", "employee_id").repartition(4), folder, "ordered")
+    parts = (
+        scan_parquet(spark, path, ["employee_id"])
+        .groupBy(F.col("_metadata.file_name").alias("f"))
+        .agg(F.min("employee_id").alias("lo"), F.max("employee_id").alias("hi"), F.count("*").alias("n"))
+        .orderBy("f")
+        .collect()
+    )
+    assert sum(p["n"] for p in parts) == 50
+    assert all(a["hi"] < b["lo"] for a, b in zip(parts, parts[1:]))
