@@ -21,7 +21,6 @@ from salarium.operators.model import (
     Payroll,
     employees,
     gold,
-    run_roles,
     with_contract_days,
     with_role_count,
 )
@@ -43,7 +42,6 @@ ROLES_SCHEMA = (
     "employee_id bigint, role_seq bigint, role string, role_base string, "
     "contract_days int, role_suffix string"
 )
-EMPLOYEES_SCHEMA = "employee_id bigint, positions string, gross_pay decimal(12,2)"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -103,12 +101,16 @@ def salary_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver role table (one row per position piece), stored and read back."""
     store = layer_store(spark)
     version = new_version()
-    rows = expand_runs(payroll(spark, tables_dir).role_runs_staged()).select(*ROLE_COLUMNS)
-    path = store.write(rows, version, "salary_roles")
+    path = store.write(_role_table(payroll(spark, tables_dir)), version, "salary_roles")
     store.commit(version, {"salary_roles": path})
     return spark.read.parquet(path)
 
 
+def _role_table(p: Payroll) -> DataFrame:
+    """Silver role rows expanded from the stored role runs."""
+    return expand_runs(p.role_runs_staged()).select(*ROLE_COLUMNS)
+
+
 # ---------------------------------------------------------------- distribution
 
 
@@ -230,20 +232,16 @@ def compare_role_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- roles
 
 
-def _role_runs(p: Payroll) -> DataFrame:
-    return p.role_runs_staged()
-
-
 def role_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rol.role_frequency(_role_runs(payroll(spark, tables_dir)), by="role", k=15, weight="n")
+    return rol.role_frequency(payroll(spark, tables_dir).role_runs_staged(), by="role", k=15, weight="n")
 
 
 def role_base_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rol.role_frequency(_role_runs(payroll(spark, tables_dir)), by="role_base", k=None, weight="n")
+    return rol.role_frequency(payroll(spark, tables_dir).role_runs_staged(), by="role_base", k=None, weight="n")
 
 
 def top_roles_median_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rol.top_roles_median_pay(_role_runs(payroll(spark, tables_dir)), k=15, weight="n")
+    return rol.top_roles_median_pay(payroll(spark, tables_dir).role_runs_staged(), k=15, weight="n")
 
 
 def position_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,7 +250,7 @@ def position_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def primary_role_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = payroll(spark, tables_dir)
-    return rol.primary_role_payroll(_role_runs(p), p.runs, k=12, weight="n")
+    return rol.primary_role_payroll(p.role_runs_staged(), p.runs, k=12, weight="n")
 
 
 def pay_by_role_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,11 +258,11 @@ def pay_by_role_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roles_of_multi_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rol.roles_of_multi_holders(_role_runs(payroll(spark, tables_dir)), min_roles=3, k=6, weight="n")
+    return rol.roles_of_multi_holders(payroll(spark, tables_dir).role_runs_staged(), min_roles=3, k=6, weight="n")
 
 
 def pay_per_contract_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rol.pay_per_contract_day(_role_runs(payroll(spark, tables_dir)), weight="n")
+    return rol.pay_per_contract_day(payroll(spark, tables_dir).role_runs_staged(), weight="n")
 
 
 def segment_day_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +284,7 @@ def _report(spark: SparkSession, tables_dir: str, p: Payroll) -> DataFrame:
         docs=table(spark, tables_dir, "column_docs"),
         source_files=table(spark, tables_dir, "source_files"),
         expected=p.raw,
-        id_cols=("gross_pay", "positions"),
+        id_cols=("first_id",),
         weight="n",
     )
 
@@ -313,7 +311,7 @@ def gated_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         base = f"{store.root}/{version}"
         written = {
             "salaries_gold_csv": export_csv(gold(keyed), f"{base}/salaries_gold", order_by="employee_id"),
-            "salary_roles_csv": export_csv(role_rows(keyed), f"{base}/salary_roles"),
+            "salary_roles_csv": export_csv(_role_table(p), f"{base}/salary_roles"),
             "data_dictionary_csv": write_data_dictionary(
                 table(spark, tables_dir, "column_docs"), EXPORTED, f"{base}/data_dictionary"
             ),
@@ -328,7 +326,7 @@ def published_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = p.keyed_staged()
     base = f"{work_dir(spark)}/salarium/roundtrip/{new_version()}"
     export_csv(gold(keyed), f"{base}/salaries_gold", order_by="employee_id")
-    export_csv(role_rows(keyed), f"{base}/salary_roles")
+    export_csv(_role_table(p), f"{base}/salary_roles")
     roles_back = read_published_csv(spark, f"{base}/salary_roles", ROLES_SCHEMA)
     roles_back.count()  # the role export must read back under its declared types too
     return read_published_csv(spark, f"{base}/salaries_gold", GOLD_SCHEMA)

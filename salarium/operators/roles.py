@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from salarium.functions import role_count
 from salarium.operators.common import (
     PAY_SUM_TYPE,
-    counted,
     ratio_pct,
     top_k,
     weight_of,
@@ -190,20 +189,13 @@ def sole_role_pay(emp_runs: DataFrame, role: str = "TEACHER", weight: str = "n")
     return expand_runs(runs, count=weight, first="_first", out="_i").select(PAY)
 
 
-def role_counts_by_run(emp: DataFrame) -> DataFrame:
-    """Add ``n_roles`` to an employee-grain table from its position text."""
-    return emp.withColumn("n_roles", role_count("positions"))
-
-
 __all__ = [
     "attach_pay",
-    "counted",
     "pay_by_role_count",
     "pay_per_contract_day",
     "position_combinations",
     "primary_role_payroll",
     "role_cardinality",
-    "role_counts_by_run",
     "role_frequency",
     "roles_of_multi_holders",
     "segment_day_rates",

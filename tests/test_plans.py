@@ -4,7 +4,6 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from salarium.operators.distribution import concentration_curve
 from salarium.operators.model import Payroll, collapse_runs, key_runs, type_payroll
