@@ -26,7 +26,7 @@ from salarium.operators.model import (
 )
 from salarium.operators.model import salary_roles as role_rows
 from salarium.operators.quality import EXPORTED, ROLE_COLUMNS, check_report
-from salarium.plans import expand_runs
+from salarium.plans import expand_runs, spread
 from salarium.sources import (
     LayerStore,
     export_csv,
@@ -73,7 +73,7 @@ def build_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = table(spark, tables_dir, "payroll_raw")
     store = layer_store(spark)
     version = new_version()
-    bronze = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
+    bronze = spread(raw).select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
     bronze_path = store.write(bronze, version, "bronze")
     model = Payroll(spark.read.parquet(bronze_path))
     keyed = model.keyed_staged()
