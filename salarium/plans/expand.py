@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 16
+# Rows each task should emit for long runs; their blocks get as many tasks as needed.
+ROWS_PER_TASK = 4_000_000
 
 
 def expand_runs(
@@ -22,13 +24,23 @@ def expand_runs(
     out: str = "employee_id",
     block: int = DEFAULT_BLOCK,
     partitions: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """One row per member of each run, numbered `first` .. `first + count - 1` in `out`."""
+    """One row per member of each run, numbered `first` .. `first + count - 1` in `out`.
+
+    Whether long runs exist, and how many rows they hold, is read with one
+    small aggregate; their blocks are spread over enough tasks that each emits
+    about `rows_per_task` rows (at least `partitions`, default the shuffle
+    partitions).
+    """
     n, start = F.col(count), F.col(first)
     keep = list(df.columns)
     small = df.where(n <= block).select(
         *keep, F.explode(F.sequence(start, start + n - 1)).alias(out)
     )
+    long_rows = df.where(n > block).agg(F.sum(n)).first()[0] or 0
+    if long_rows == 0:
+        return small
 
     big = df.where(n > block)
     span = block * block
@@ -47,7 +59,10 @@ def expand_runs(
     )
     big = big.withColumn("_blo", F.col("_lo") + F.col("_k") * F.lit(block))
     big = big.withColumn("_bhi", F.least(F.col("_hi"), F.col("_blo") + F.lit(block - 1)))
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(
+        partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        -(-long_rows // rows_per_task),
+    )
     # An explicit partition count keeps adaptive execution from merging the
     # (small) block rows back into one task before they are exploded.
     big = big.repartition(parts, "_blo")

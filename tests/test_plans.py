@@ -44,6 +44,14 @@ def test_expand_long_runs_in_blocks(spark):
     assert sorted(r["employee_id"] for r in out if r["v"] == 5) == list(range(1, 24))
 
 
+def test_long_runs_get_tasks_by_size(spark):
+    df = spark.createDataFrame([(1, 1, 1000), (2, 1001, 3)], "v int, first_id long, n long")
+    expanded = expand_runs(df, block=10, partitions=2, rows_per_task=100)
+    assert expanded.rdd.getNumPartitions() >= 10
+    assert sorted(r["employee_id"] for r in expanded.collect()) == list(range(1, 1004))
+    assert expand_runs(df.where("v = 2"), block=10).count() == 3
+
+
 def _interp(values, q):
     values = sorted(values)
     pos = q * (len(values) - 1)
