@@ -29,7 +29,7 @@ from salarium.functions import (
     trim_spaces,
 )
 from salarium.functions.roles import ROLE_SEPARATOR
-from salarium.plans import expand_runs, quantile_buckets, running_totals
+from salarium.plans import expand_runs, range_buckets, running_totals
 from salarium.plans.stage import spread, stage
 
 
@@ -59,10 +59,12 @@ def collapse_runs(typed: DataFrame) -> DataFrame:
 def key_runs(runs: DataFrame, n_buckets: int | None = None) -> DataFrame:
     """Give each run its id range (``first_id``) and the pay of all earlier ids.
 
-    The ordering is cut into pay ranges at approximate quantiles; each range is
-    sorted in its own task and offset by the totals of the ranges before it.
+    Runs are range-partitioned on the full employee order (pay, then position
+    text), each range is sorted in its own task and offset by the totals of
+    the ranges before it. Runs are unique on that order, so a pay value held
+    by many different position texts is still split over many ranges.
     """
-    bucketed = quantile_buckets(runs, -F.col("gross_pay"), "_b", n_buckets)
+    bucketed = range_buckets(runs, employee_order(), "_b", n_buckets)
     paid = F.coalesce(F.col("gross_pay"), F.lit(0)) * F.col("n")
     keyed = running_totals(
         bucketed,

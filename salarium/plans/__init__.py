@@ -5,7 +5,7 @@ from salarium.plans.stage import spread, stage
 from salarium.plans.ranking import (
     bucket_count,
     exact_percentiles,
-    quantile_buckets,
+    range_buckets,
     running_totals,
 )
 
@@ -13,7 +13,7 @@ __all__ = [
     "bucket_count",
     "exact_percentiles",
     "expand_runs",
-    "quantile_buckets",
+    "range_buckets",
     "running_totals",
     "spread",
     "stage",

@@ -1,10 +1,11 @@
 """Global order statistics without a single-partition window.
 
 A window with no PARTITION BY sends every row to one task. The operators here
-instead cut the ordering key into value ranges (buckets) at approximate
-quantiles, sort each bucket in its own task, and add the totals of all earlier
-buckets, which form a table of at most a few thousand rows. The cut points only
-decide how evenly work is spread; results are exact whatever they are.
+instead cut the ordering into contiguous key ranges (buckets) with Spark's
+range partitioner, sort each bucket in its own task, and add the totals of all
+earlier buckets, which form a table of at most a few thousand rows. The range
+bounds only decide how evenly work is spread; results are exact whatever they
+are.
 
 Callers pre-aggregate identical keys first (a value and its multiplicity), so a
 value held by a third of all rows is still a single row here.
@@ -15,13 +16,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-_INF = float("inf")
-
 # Inputs of at most this many rows may use Spark's exact in-memory percentile,
 # whose buffer holds each group's distinct values: the row count bounds the
 # buffers of a whole task (about 100 bytes per distinct value). Larger inputs
@@ -37,33 +35,19 @@ def bucket_count(df: DataFrame) -> int:
         return 200
 
 
-def quantile_buckets(
-    df: DataFrame, key: Column, out: str, n_buckets: int | None = None
+def range_buckets(
+    df: DataFrame, order: Sequence[Column], out: str, n_buckets: int | None = None
 ) -> DataFrame:
-    """Add integer column `out`, non-decreasing in the numeric `key`.
+    """Add integer column `out`, non-decreasing along `order` (any sortable keys).
 
-    Cut points are approximate quantiles of `key` (one small job; at most
-    `n_buckets` doubles reach the driver). Rows with a NULL key get the bucket
-    after the last one. Equal keys always share a bucket.
+    Rows are range-partitioned on the whole ordering by Spark's range
+    partitioner, whose bounds come from a sample of the keys, so even keys
+    that share a leading column (many texts at one pay) are split evenly.
+    The partition index is the bucket: ranges are contiguous and in order.
+    An explicit partition count keeps adaptive execution from merging them.
     """
     n_buckets = n_buckets or bucket_count(df)
-    tmp = f"{out}__key"
-    keyed = df.withColumn(tmp, key.cast("double"))
-    cuts: list[float] = []
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        found = keyed.approxQuantile(tmp, probs, 1.0 / (4 * n_buckets))
-        cuts = sorted({c for c in found if c is not None})
-    if not cuts:
-        bucket = F.when(F.col(tmp).isNull(), F.lit(1)).otherwise(F.lit(0))
-        return keyed.withColumn(out, bucket).drop(tmp)
-    splits = [-_INF, *cuts, _INF]
-    raw = f"{out}__raw"
-    keyed = Bucketizer(splits=splits, inputCol=tmp, outputCol=raw, handleInvalid="keep").transform(
-        keyed
-    )
-    bucket = F.when(F.col(tmp).isNull(), F.lit(len(splits) - 1)).otherwise(F.col(raw).cast("int"))
-    return keyed.withColumn(out, bucket).drop(tmp, raw)
+    return df.repartitionByRange(n_buckets, *order).withColumn(out, F.spark_partition_id())
 
 
 def running_totals(
@@ -82,27 +66,26 @@ def running_totals(
     partition (pre-aggregate duplicates), else ties are summed in any order.
     """
     partition = list(partition)
-    inner = Window.partitionBy(*partition, bucket).orderBy(*order).rowsBetween(
+    keys = [*partition, bucket]
+    inner = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     within = df.select(
         "*", *[(F.sum(expr).over(inner) - expr).alias(f"{name}__in") for name, expr in sums.items()]
     )
-    totals = df.groupBy(*partition, bucket).agg(
-        *[F.sum(expr).alias(f"{name}__bt") for name, expr in sums.items()]
-    )
+    # Bucket totals by partial aggregation: each task sends one row per bucket.
+    totals = df.groupBy(*keys).agg(*[F.sum(expr).alias(f"{name}__bt") for name, expr in sums.items()])
     across = Window.partitionBy(*partition).orderBy(bucket).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     starts = totals.select(
-        *partition,
-        bucket,
+        *keys,
         *[
             (F.sum(f"{name}__bt").over(across) - F.col(f"{name}__bt")).alias(f"{name}__start")
             for name in sums
         ],
     )
-    joined = within.join(starts, [*partition, bucket])
+    joined = within.join(starts, keys)
     return joined.select(
         *df.columns,
         *[(F.col(f"{name}__start") + F.col(f"{name}__in")).alias(name) for name in sums],
@@ -137,9 +120,9 @@ def exact_percentiles(
 
     When `df` has at most `inline_rows` rows, Spark's exact percentile
     aggregate does it in one pass. Otherwise work is bounded per task: values
-    are aggregated to (group, value, count), bucketed at global quantile
-    cuts, and only the buckets that hold a wanted rank are sorted, so a group
-    holding most rows is split across its buckets.
+    are aggregated to (group, value, count), range-partitioned on (group,
+    value), and only the ranges that hold a wanted rank are sorted, so a group
+    holding most rows is split across many ranges.
     """
     names = list(names or [f"p{int(round(q * 100))}" for q in quantiles])
     if inline_rows is not None and df.count() <= inline_rows:
@@ -197,7 +180,7 @@ def _bucketed_percentiles(
     names: list[str],
     n_buckets: int | None,
 ) -> DataFrame:
-    """Distributed exact percentiles: bucket, locate the wanted ranks, sort only those buckets."""
+    """Distributed exact percentiles: range buckets, locate the wanted ranks, sort only those buckets."""
     out_type = _result_type(df, value)
     keys = by or ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
@@ -207,7 +190,7 @@ def _bucketed_percentiles(
         .groupBy(*keys, F.col(value).alias("_v"))
         .agg(F.sum(w).cast("long").alias("_w"))
     )
-    vals = quantile_buckets(vals, F.col("_v"), "_b", n_buckets)
+    vals = range_buckets(vals, [*[F.col(k) for k in keys], F.col("_v")], "_b", n_buckets)
 
     per_bucket = vals.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
     across = Window.partitionBy(*keys).orderBy("_b").rowsBetween(

@@ -97,3 +97,20 @@ def test_concentration_matches_serial_running_sum(spark):
     for r in emp:
         running += r["gross_pay"] or 0
         assert curve[r["employee_id"]] == pytest.approx(float(100 * running / total), rel=1e-12)
+
+
+def test_one_pay_with_many_positions_spreads_over_buckets(spark):
+    from salarium.operators.model import employee_order
+    from salarium.plans import range_buckets
+
+    # Invented: 400 distinct position texts all paid the same, plus a few others.
+    rows = [(f"ROLE {i:04d}", "$1,500.00") for i in range(400)] + [("TEACHER", "$90,000.00"), ("AIDE", None)]
+    runs = collapse_runs(type_payroll(raw_frame(spark, rows)))
+    buckets = range_buckets(runs, employee_order(), "_b", 8)
+    sizes = [r["count"] for r in buckets.groupBy("_b").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 120
+    keyed = key_runs(runs, n_buckets=8).collect()
+    order = sorted(keyed, key=lambda r: r["first_id"])
+    assert [r["positions"] for r in order][:2] == ["TEACHER", "ROLE 0000"]
+    assert order[-1]["positions"] == "AIDE"
+    assert [r["first_id"] for r in order] == list(range(1, len(rows) + 1))
