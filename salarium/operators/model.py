@@ -56,14 +56,18 @@ def collapse_runs(typed: DataFrame) -> DataFrame:
     return typed.groupBy("gross_pay", "positions").agg(F.count(F.lit(1)).alias("n"))
 
 
-def key_runs(runs: DataFrame, n_buckets: int | None = None) -> DataFrame:
+def key_runs(runs: DataFrame, n_buckets: int | None = None, stored: bool = False) -> DataFrame:
     """Give each run its id range (``first_id``) and the pay of all earlier ids.
 
     Runs are range-partitioned on the full employee order (pay, then position
     text), each range is sorted in its own task and offset by the totals of
     the ranges before it. Runs are unique on that order, so a pay value held
-    by many different position texts is still split over many ranges.
+    by many different position texts is still split over many ranges. Unless
+    `stored` says `runs` already is a stored table, it is staged first, so
+    the sampled range bounds are the same in every branch of the plan.
     """
+    if not stored:
+        runs = stage(runs, "runs")
     bucketed = range_buckets(runs, employee_order(), "_b", n_buckets)
     paid = F.coalesce(F.col("gross_pay"), F.lit(0)) * F.col("n")
     keyed = running_totals(
@@ -254,7 +258,7 @@ class Payroll:
     @property
     def keyed(self) -> DataFrame:
         if self._keyed is None:
-            self._keyed = key_runs(self.runs)
+            self._keyed = key_runs(self.runs, stored=True)
         return self._keyed
 
     def keyed_staged(self) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
+from salarium.plans.stage import stage
+
 # Inputs of at most this many rows may use Spark's exact in-memory percentile,
 # whose buffer holds each group's distinct values: the row count bounds the
 # buffers of a whole task (about 100 bytes per distinct value). Larger inputs
@@ -45,6 +47,11 @@ def range_buckets(
     that share a leading column (many texts at one pay) are split evenly.
     The partition index is the bucket: ranges are contiguous and in order.
     An explicit partition count keeps adaptive execution from merging them.
+
+    Every plan branch reading the result must see the same bounds. Spark
+    reuses the one range exchange within a query; pass a stored table (a
+    file scan, read in a fixed order) so that even a re-sampled exchange
+    draws the same sample and the same bounds.
     """
     n_buckets = n_buckets or bucket_count(df)
     return df.repartitionByRange(n_buckets, *order).withColumn(out, F.spark_partition_id())
@@ -190,7 +197,7 @@ def _bucketed_percentiles(
         .groupBy(*keys, F.col(value).alias("_v"))
         .agg(F.sum(w).cast("long").alias("_w"))
     )
-    vals = range_buckets(vals, [*[F.col(k) for k in keys], F.col("_v")], "_b", n_buckets)
+    vals = range_buckets(stage(vals, "values"), [*[F.col(k) for k in keys], F.col("_v")], "_b", n_buckets)
 
     per_bucket = vals.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
     across = Window.partitionBy(*keys).orderBy("_b").rowsBetween(

@@ -114,3 +114,21 @@ def test_one_pay_with_many_positions_spreads_over_buckets(spark):
     assert [r["positions"] for r in order][:2] == ["TEACHER", "ROLE 0000"]
     assert order[-1]["positions"] == "AIDE"
     assert [r["first_id"] for r in order] == list(range(1, len(rows) + 1))
+
+
+def test_ids_and_percentiles_without_exchange_reuse(spark):
+    rows = _rows(21, 500)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        keyed = key_runs(collapse_runs(type_payroll(raw_frame(spark, rows))), n_buckets=6)
+        ids = sorted(r["employee_id"] for r in expand_runs(keyed).collect())
+        df = spark.createDataFrame(
+            [(Decimal(i % 97) / 4, i % 3) for i in range(400)], "v decimal(12,2), g int"
+        )
+        got = exact_percentiles(df, "v", [0.5], by=["g"], inline_rows=None, n_buckets=5).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert ids == list(range(1, len(rows) + 1))
+    for r in got:
+        values = [Decimal(i % 97) / 4 for i in range(400) if i % 3 == r["g"]]
+        assert r["p50"] == _interp(values, 0.5)
