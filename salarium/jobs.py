@@ -120,7 +120,7 @@ def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payroll_summary_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.payroll_summary(payroll(spark, tables_dir).keyed_staged(), weight="n")
+    return dist.payroll_summary(payroll(spark, tables_dir).keyed_staged(), weight="n", ranked=True)
 
 
 def describe_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,11 +158,11 @@ def sole_teacher_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pay_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.pay_tail(payroll(spark, tables_dir).keyed_staged(), cut=165000, weight="n")
+    return dist.pay_tail(payroll(spark, tables_dir).keyed_staged(), cut=165000, weight="n", ranked=True)
 
 
 def pay_threshold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.pay_threshold_counts(payroll(spark, tables_dir).keyed_staged(), weight="n")
+    return dist.pay_threshold_counts(payroll(spark, tables_dir).keyed_staged(), weight="n", ranked=True)
 
 
 def concentration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def sole_teacher_vs_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     teachers = _sole_teachers(p)
     head = teachers.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("teachers"))
     tmed = dist.pay_median(teachers, "n").select(F.col("median").cast("double").alias("teacher_median"))
-    smed = dist.pay_median(p.keyed_staged(), "n").select(
+    smed = dist.pay_median(p.keyed_staged(), "n", ranked=True).select(
         F.col("median").cast("double").alias("staff_median")
     )
     return one_row_left(one_row_left(head, tmed), smed)
@@ -199,7 +199,7 @@ def dataset_card_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payroll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees, exact total, median truncated to cents and maximum pay."""
-    return card.payroll_totals(payroll(spark, tables_dir).keyed_staged(), weight="n")
+    return card.payroll_totals(payroll(spark, tables_dir).keyed_staged(), weight="n", ranked=True)
 
 
 def role_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,15 +29,18 @@ from salarium.plans import exact_percentiles
 DASH0 = "-0"
 
 
-def payroll_totals(emp: DataFrame, weight: str | None = None) -> DataFrame:
-    """Employees, exact total pay, median truncated toward zero to cents, maximum."""
+def payroll_totals(emp: DataFrame, weight: str | None = None, ranked: bool = False) -> DataFrame:
+    """Employees, exact total pay, median truncated toward zero to cents, maximum.
+
+    `ranked`: `emp` is complete keyed runs, so the median is read by rank.
+    """
     w = weight_of(weight)
     head = emp.agg(
         F.coalesce(F.sum(w), F.lit(0)).cast("long").alias("employees"),
         F.sum(F.col("gross_pay") * w).cast(PAY_SUM_TYPE).alias("total_pay"),
         F.max("gross_pay").alias("max_pay"),
     )
-    median = pay_median(emp, weight).select(truncated_cents(F.col("median")).alias("median_pay"))
+    median = pay_median(emp, weight, ranked=ranked).select(truncated_cents(F.col("median")).alias("median_pay"))
     return one_row_left(head, median).select("employees", "total_pay", "median_pay", "max_pay")
 
 
@@ -110,11 +113,11 @@ def dataset_card_stats(
     """All card figures in one row: totals, role counts, multi-role share,
     day-count coverage, ``-0`` figures and the two compared role medians.
 
-    `runs` are keyed employee runs and `role_runs` their role rows.
+    `runs` are the complete keyed employee runs and `role_runs` their role rows.
     """
     emp = with_role_count(with_contract_days(runs))
     card = (
-        payroll_totals(runs, weight)
+        payroll_totals(runs, weight, ranked=True)
         .crossJoin(role_cardinality(role_runs, weight))
         .crossJoin(multi_role_share(emp, weight))
         .crossJoin(contract_days_coverage(emp, weight))

@@ -69,13 +69,16 @@ def rank_percentiles(
     )
 
 
-def pay_median(emp: DataFrame, weight: str | None = None, value: str = PAY) -> DataFrame:
+def pay_median(
+    emp: DataFrame, weight: str | None = None, value: str = PAY, ranked: bool = False
+) -> DataFrame:
     """One row (or none without pay) with the exact median as column ``median``.
 
-    Keyed runs (with ``first_id``) are read by rank; other tables are
-    aggregated with `exact_percentiles`.
+    With `ranked`, `emp` must be the complete keyed runs of a payroll (every
+    employee, ids 1..N, weight ``n``) and the median is read by rank; any other
+    table is aggregated with `exact_percentiles`.
     """
-    if value == PAY and weight == "n" and "first_id" in emp.columns:
+    if ranked:
         return rank_percentiles(emp, [0.5], ["median"]).select("median")
     return exact_percentiles(emp, value, [0.5], weight=weight, names=["median"]).select("median")
 
@@ -100,15 +103,18 @@ def layer_row_counts(raw: DataFrame, emp: DataFrame, weight: str | None = None)
     return sizes.select(F.inline(rows))
 
 
-def payroll_summary(emp: DataFrame, weight: str | None = None) -> DataFrame:
-    """Head count, total, whole-dollar median and maximum pay, in one row."""
+def payroll_summary(emp: DataFrame, weight: str | None = None, ranked: bool = False) -> DataFrame:
+    """Head count, total, whole-dollar median and maximum pay, in one row.
+
+    `ranked`: `emp` is complete keyed runs, so the median is read by rank.
+    """
     w = weight_of(weight)
     totals = emp.agg(
         F.sum(w).cast("long").alias("employees"),
         F.sum(F.col(PAY) * w).alias("_total"),
         F.max(PAY).alias("max_pay"),
     )
-    out = one_row_left(totals, pay_median(emp, weight))
+    out = one_row_left(totals, pay_median(emp, weight, ranked=ranked))
     return out.select(
         "employees",
         F.round(F.col("_total"), 0).cast("decimal(38,0)").alias("total_payroll"),
@@ -123,27 +129,36 @@ def pay_threshold_counts(
     low: float = 5000,
     mid: float = 25000,
     high: float = 100000,
+    ranked: bool = False,
 ) -> DataFrame:
-    """Employees under `low`, under `mid` (overlapping) and at or over `high`, plus the median."""
+    """Employees under `low`, under `mid` (overlapping) and at or over `high`, plus the median.
+
+    `ranked`: `emp` is complete keyed runs, so the median is read by rank.
+    """
     pay = F.col(PAY)
     counts = emp.agg(
         counted(pay < low, weight).alias("under_5k"),
         counted(pay < mid, weight).alias("under_25k"),
         counted(pay >= high, weight).alias("over_100k"),
     )
-    out = one_row_left(counts, pay_median(emp, weight))
+    out = one_row_left(counts, pay_median(emp, weight, ranked=ranked))
     return out.select(
         "under_5k", "under_25k", "over_100k", whole_dollars(F.col("median")).alias("median_pay")
     )
 
 
-def pay_tail(emp: DataFrame, cut: float = 165000, weight: str | None = None) -> DataFrame:
-    """Employees paid strictly above `cut`, with the uncapped maximum and median pay."""
+def pay_tail(
+    emp: DataFrame, cut: float = 165000, weight: str | None = None, ranked: bool = False
+) -> DataFrame:
+    """Employees paid strictly above `cut`, with the uncapped maximum and median pay.
+
+    `ranked`: `emp` is complete keyed runs, so the median is read by rank.
+    """
     stats = emp.agg(
         counted(F.col(PAY) > cut, weight).alias("n_above"),
         F.max(PAY).cast("double").alias("max_pay"),
     )
-    out = one_row_left(stats, pay_median(emp, weight))
+    out = one_row_left(stats, pay_median(emp, weight, ranked=ranked))
     return out.select("n_above", "max_pay", F.col("median").cast("double").alias("median_pay"))
 
 
@@ -362,9 +377,11 @@ def approx_pay_quartiles(emp: DataFrame, accuracy: int = 10000, value: str = PAY
     )
 
 
-def median_truncated(emp: DataFrame, weight: str | None = None, value: str = PAY) -> DataFrame:
+def median_truncated(
+    emp: DataFrame, weight: str | None = None, value: str = PAY, ranked: bool = False
+) -> DataFrame:
     """Exact median truncated toward zero to whole cents (one row, or none)."""
-    return pay_median(emp, weight, value).select(truncated_cents(F.col("median")).alias("median"))
+    return pay_median(emp, weight, value, ranked).select(truncated_cents(F.col("median")).alias("median"))
 
 
 __all__ = [

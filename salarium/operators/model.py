@@ -31,15 +31,15 @@ from salarium.functions import (
 from salarium.functions.roles import ROLE_SEPARATOR
 from salarium.plans import expand_runs, range_buckets, running_totals
 from salarium.plans.stage import spread, stage
+from salarium.sources.layers import LayerStore, input_fingerprint, new_version
 
+PAY_SUM_TYPE = "decimal(38,2)"
 
 
 def employee_order() -> list:
     """Key order of employees: pay descending, then position text, NULLs last in both."""
     return [F.col("gross_pay").desc_nulls_last(), F.col("positions").asc_nulls_last()]
 
-PAY_SUM_TYPE = "decimal(38,2)"
-
 
 def type_payroll(raw: DataFrame, position: str = "Position", pay: str = "Gross") -> DataFrame:
     """Trimmed position text and pay parsed to exact cents; other columns dropped.
@@ -214,7 +214,7 @@ class Payroll:
         raw: DataFrame,
         position: str = "Position",
         pay: str = "Gross",
-        store=None,
+        store: LayerStore | None = None,
     ):
         self.raw = raw
         self._position, self._pay = position, pay
@@ -230,8 +230,6 @@ class Payroll:
         """`build()` written once: reused from the store when the input is unchanged."""
         if self._store is None:
             return stage(build(), label)
-        from salarium.sources.layers import input_fingerprint, new_version
-
         if self._fingerprint is None:
             self._fingerprint = input_fingerprint(self.raw, self._position, self._pay, MODEL_REVISION)
         name = f"{label}-{self._fingerprint}"

@@ -140,3 +140,11 @@ def test_explode_roles_other_separator(spark):
 
     emp = spark.createDataFrame([(1, "A|B||C")], "employee_id long, positions string")
     assert [r["role"] for r in explode_roles(emp, sep="|").orderBy("role_seq").collect()] == ["A", "B", "", "C"]
+
+
+def test_ranked_median_equals_aggregated(golden):
+    by_rank = dist.payroll_summary(golden.keyed, "n", ranked=True).first()
+    aggregated = dist.payroll_summary(golden.runs, "n").first()
+    assert by_rank == aggregated
+    q = dist.rank_percentiles(golden.keyed, [0.25, 0.5, 0.75]).first()
+    assert (q["p25"], q["p50"], q["p75"]) == (Decimal("4125"), Decimal("50800"), Decimal("101125.125"))
