@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,8 +108,10 @@ class LayerStore:
         """Folder of the newest committed version of `layer`, or None."""
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
-        except Exception:  # no commit has been written yet
-            return None
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+                return None  # nothing committed yet
+            raise
         newest = (
             log.where(F.col("layer") == layer)
             .orderBy(F.col("version").desc())
