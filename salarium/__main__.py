@@ -11,7 +11,6 @@ spark.checkpoint.dir must name storage every executor can reach.
 from __future__ import annotations
 
 import argparse
-import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -20,13 +19,7 @@ from pyspark.sql import SparkSession
 def job_names() -> list[str]:
     from salarium import jobs
 
-    return sorted(
-        name
-        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]
-    )
+    return sorted(jobs.JOB_NAMES)
 
 
 def main(argv: list[str] | None = None) -> int:

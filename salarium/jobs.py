@@ -344,3 +344,45 @@ def land_bronze(spark: SparkSession, csv_dir: str, source_files: DataFrame) -> D
     path = store.write(landed, version, "bronze")
     store.commit(version, {"bronze": path})
     return spark.read.parquet(path)
+
+
+# The runnable jobs, each a function of (spark, tables_dir) returning a DataFrame.
+JOB_NAMES = (
+    "build_layers",
+    "typed_salaries",
+    "salary_roles",
+    "layer_row_counts",
+    "payroll_summary",
+    "payroll_summary_rounded",
+    "dataset_card_stats",
+    "role_cardinality",
+    "multi_role_share",
+    "contract_days_coverage",
+    "suffix_counts",
+    "suffix_with_other_roles",
+    "compare_role_medians",
+    "describe_gold",
+    "sole_teacher_profile",
+    "pay_histogram",
+    "sole_teacher_histogram",
+    "pay_tail",
+    "pay_threshold_counts",
+    "concentration_curve",
+    "concentration_at_marks",
+    "sole_teacher_vs_staff",
+    "highest_paid",
+    "approx_pay_quartiles",
+    "role_frequency",
+    "role_base_frequency",
+    "top_roles_median_pay",
+    "position_combinations",
+    "primary_role_payroll",
+    "pay_by_role_count",
+    "roles_of_multi_holders",
+    "pay_per_contract_day",
+    "segment_day_rates",
+    "sole_role_pay",
+    "check_built_data",
+    "gated_export",
+    "published_csv_roundtrip",
+)

@@ -16,3 +16,9 @@ def test_main_writes_result(spark, data_root):
     assert main(["role_frequency", f"{data_root}/sf0.001", "--out", out]) == 0
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 15 and rows[0]["n"] >= rows[-1]["n"]
+
+
+def test_every_listed_job_exists():
+    from salarium import jobs
+
+    assert all(callable(getattr(jobs, name)) for name in jobs.JOB_NAMES)
