@@ -58,10 +58,14 @@ def row_rules(
     days: tuple[int, int] = (150, 300),
     weight: str | None = None,
 ) -> DataFrame:
-    """null_pay, empty_role_base and contract_days_range as one row of counts."""
+    """null_pay, empty_role_base and contract_days_range as one row of counts,
+    with the gold and role row counts the other rules use (one pass over each)."""
     lo, hi = days
     d = F.col("contract_days")
-    g = gold.agg(counted(F.col("gross_pay").isNull(), weight).alias("null_pay"))
+    g = gold.agg(
+        counted(F.col("gross_pay").isNull(), weight).alias("null_pay"),
+        F.coalesce(F.sum(weight_of(weight)), F.lit(0)).cast("long").alias("_gold_rows"),
+    )
     r = roles.agg(
         counted(F.col("role_base") == "", weight).alias("empty_role_base"),
         counted(d.isNotNull() & ~d.between(lo, hi), weight).alias("contract_days_range"),
@@ -70,18 +74,17 @@ def row_rules(
     return g.crossJoin(r)
 
 
-def count_rules(
-    gold: DataFrame, expected: DataFrame | int | None, weight: str | None = None
-) -> DataFrame:
-    """Gold rows and employee_count against `expected` (a table whose rows to
-    count, a number, or None to skip the rule)."""
-    n = gold.agg(F.coalesce(F.sum(weight_of(weight)), F.lit(0)).cast("long").alias("_gold_rows"))
+def count_rule(rows: DataFrame, expected: DataFrame | int | None) -> DataFrame:
+    """employee_count: |gold rows - expected|, on `rows` holding ``_gold_rows``.
+
+    `expected` is a table whose rows to count, a number, or None to skip the rule.
+    """
     if isinstance(expected, DataFrame):
-        n = n.crossJoin(expected.agg(F.count(F.lit(1)).alias("_expected")))
+        rows = rows.crossJoin(expected.agg(F.count(F.lit(1)).alias("_expected")))
         expect = F.col("_expected")
     else:
         expect = F.lit(expected).cast("long") if expected is not None else F.col("_gold_rows")
-    return n.withColumn("employee_count", F.abs(F.col("_gold_rows") - expect).cast("long")).drop(
+    return rows.withColumn("employee_count", F.abs(F.col("_gold_rows") - expect).cast("long")).drop(
         "_expected"
     )
 
@@ -151,11 +154,9 @@ def check_report(
     with `require_multi` False neither is the role-rows rule, for data where
     nobody need hold several roles.
     """
-    rows = row_rules(gold, roles, days, weight)
-    counts = count_rules(gold, expected, weight)
+    rows = count_rule(row_rules(gold, roles, days, weight), expected)
     allrules = (
-        rows.crossJoin(counts)
-        .withColumn(
+        rows.withColumn(
             "roles_outnumber",
             F.when(F.col("_role_rows") > F.col("_gold_rows"), F.lit(0))
             .otherwise(F.lit(1 if require_multi else 0))
