@@ -36,4 +36,5 @@ def test_published_tables_answer_like_runs(spark):
     assert rows(dist.pay_histogram(emp)) == rows(dist.pay_histogram(runs, weight="n"))
     (flat,) = rows(dist.describe_numeric(emp, ["gross_pay"]))
     (weighted,) = rows(dist.describe_numeric(runs, ["gross_pay"], weight="n"))
-    assert flat == pytest.approx(weighted, rel=1e-12)  # sums of doubles in another order
+    assert flat[:2] == weighted[:2]
+    assert flat[2:] == pytest.approx(weighted[2:], rel=1e-12)  # sums of doubles in another order
