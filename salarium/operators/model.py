@@ -196,6 +196,8 @@ def gold(keyed: DataFrame, block: int | None = None) -> DataFrame:
 
 # Part of the fingerprint of stored runs: bump when typing or keying changes.
 MODEL_REVISION = "runs-v1"
+# Tables the model may store per input.
+STORED_PARTS = ("runs", "keyed", "roles")
 
 
 class Payroll:
@@ -220,6 +222,7 @@ class Payroll:
         self._position, self._pay = position, pay
         self._store = store
         self._fingerprint: str | None = None
+        self._known: dict[str, str] = {}
         self._typed: DataFrame | None = None
         self._runs: DataFrame | None = None
         self._keyed: DataFrame | None = None
@@ -232,12 +235,15 @@ class Payroll:
             return stage(build(), label)
         if self._fingerprint is None:
             self._fingerprint = input_fingerprint(self.raw, self._position, self._pay, MODEL_REVISION)
+            names = [f"{part}-{self._fingerprint}" for part in STORED_PARTS]
+            self._known = self._store.current_paths(names)
         name = f"{label}-{self._fingerprint}"
-        path = self._store.current_path(name)
+        path = self._known.get(name)
         if path is None:
             version = new_version()
             path = self._store.write(build(), version, name)
             self._store.commit(version, {name: path})
+            self._known[name] = path
         return self.raw.sparkSession.read.parquet(path)
 
     @property

@@ -104,22 +104,30 @@ class LayerStore:
             self.log
         )
 
-    def current_path(self, layer: str) -> str | None:
-        """Folder of the newest committed version of `layer`, or None."""
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return None  # nothing committed yet
             raise
+
+    def current_path(self, layer: str) -> str | None:
+        """Folder of the newest committed version of `layer`, or None."""
+        return self.current_paths([layer]).get(layer)
+
+    def current_paths(self, layers: list[str]) -> dict[str, str]:
+        """Newest committed folder of each of `layers` that has one (one small read)."""
+        log = self._log()
+        if log is None:
+            return {}
         newest = (
-            log.where(F.col("layer") == layer)
-            .orderBy(F.col("version").desc())
-            .select("path")
-            .limit(1)
+            log.where(F.col("layer").isin(layers))
+            .groupBy("layer")
+            .agg(F.max_by("path", "version").alias("path"))
             .collect()
         )
-        return newest[0]["path"] if newest else None
+        return {row["layer"]: row["path"] for row in newest}
 
     def read(self, layer: str) -> DataFrame:
         path = self.current_path(layer)
