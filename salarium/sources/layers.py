@@ -32,19 +32,23 @@ def work_dir(spark: SparkSession) -> str:
 def input_fingerprint(df: DataFrame, *extra: str) -> str:
     """A digest of the files behind `df` (path, size, modification time) and `extra`.
 
-    Computed on the executors from the scan's file metadata columns, so only
-    one row reaches the driver whatever the number of files. Any rewritten,
-    added or removed file changes it.
+    The files come from the scan's own file index and are listed through the
+    binary-file source without reading their content: one row per file, not
+    per record. The digest is summed on the executors, so one row reaches the
+    driver. Any rewritten, added or removed file changes it.
     """
-    files = df.select(
-        F.col("_metadata.file_path").alias("p"),
-        F.col("_metadata.file_size").alias("s"),
-        F.col("_metadata.file_modification_time").alias("m"),
-    ).distinct()
-    row = files.agg(
+    files = df.inputFiles()
+    listing = (
+        df.sparkSession.read.format("binaryFile")
+        .load(files)
+        .select("path", "length", "modificationTime")
+    )
+    row = listing.agg(
         F.count(F.lit(1)).alias("files"),
         # Summed as a decimal: a sum of 64-bit hashes overflows a long.
-        F.coalesce(F.sum(F.xxhash64("p", "s", "m").cast("decimal(38,0)")), F.lit(0)).alias("digest"),
+        F.coalesce(
+            F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")), F.lit(0)
+        ).alias("digest"),
     ).first()
     text = "|".join([str(row["files"]), str(row["digest"]), *extra])
     return f"{row['files']}f{abs(hash_text(text)):016x}"
