@@ -117,13 +117,17 @@ def export_csv(df: DataFrame, path: str, order_by: str | None = None) -> str:
     return path
 
 
-def read_published_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_published_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read an export back with declared column types (inferred when no schema is given).
 
-    Quoted fields may span lines, so files are parsed whole (each part file is
-    still read by its own task).
+    With `multi_line` (the default), quoted fields may span lines and each
+    file is parsed whole by one task; exports are part files of bounded size,
+    so that still reads in parallel. Turn it off for large single files
+    without line breaks inside values, so they can be split.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true")
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     return reader.csv(path)
 
