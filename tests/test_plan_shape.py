@@ -40,5 +40,7 @@ def test_scan_prunes_columns(spark, data_root, plan_text):
 
 def test_ids_window_is_partitioned_by_bucket(spark, data_root, plan_text):
     text = plan_text(jobs.payroll(spark, f"{data_root}/sf0.001").keyed)
-    # The only single-partition exchange carries the per-bucket totals, never runs.
+    # Runs are range-partitioned on the employee order and the window runs per range;
+    # the only single-partition exchange carries the per-range totals, never runs.
+    assert "rangepartitioning(gross_pay" in text
     assert "hashpartitioning(_b" in text
