@@ -185,7 +185,7 @@ def sole_teacher_vs_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def highest_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.highest_paid(with_contract_days(payroll(spark, tables_dir).keyed_staged()), n=10)
+    return dist.highest_paid_runs(with_contract_days(payroll(spark, tables_dir).keyed_staged()), n=10)
 
 
 def approx_pay_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:

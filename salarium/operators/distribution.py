@@ -14,6 +14,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from salarium.operators.common import (
     PAY_SUM_TYPE,
@@ -215,7 +216,7 @@ def pay_histogram(
 
 def describe_numeric(
     df: DataFrame,
-    columns: Sequence[str],
+    columns: Sequence[str] | None = None,
     weight: str | None = None,
     quartiles: DataFrame | None = None,
     quartile_columns: Sequence[str] = (),
@@ -358,8 +359,15 @@ def concentration_at(keyed: DataFrame, marks: Sequence[int] = (25, 50)) -> DataF
     ).orderBy("mark")
 
 
-def highest_paid(keyed_gold: DataFrame, n: int = 10) -> DataFrame:
-    """Gold rows with employee_id 1..n: the n highest paid, in key order."""
+def highest_paid(gold: DataFrame, n: int = 10) -> DataFrame:
+    """Stored gold rows with employee_id 1..n: the n highest paid, in key order."""
+    return gold.where(F.col("employee_id") <= n).select(
+        "employee_id", "positions", "contract_days", PAY
+    ).orderBy("employee_id")
+
+
+def highest_paid_runs(keyed_gold: DataFrame, n: int = 10) -> DataFrame:
+    """The same rows from keyed gold runs: only runs starting at or before id n are expanded."""
     head = keyed_gold.where(F.col("first_id") <= n)
     rows = expand_runs(head).where(F.col("employee_id") <= n)
     return rows.select("employee_id", "positions", "contract_days", PAY).orderBy("employee_id")
@@ -392,6 +400,7 @@ __all__ = [
     "describe_dense_key",
     "describe_numeric",
     "highest_paid",
+    "highest_paid_runs",
     "layer_row_counts",
     "median_truncated",
     "pay_histogram",

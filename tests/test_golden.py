@@ -107,9 +107,15 @@ def test_histogram_sums_to_count(golden):
 
 
 def test_highest_paid(golden):
-    rows = dist.highest_paid(with_contract_days(golden.keyed), n=3).collect()
+    rows = dist.highest_paid_runs(with_contract_days(golden.keyed), n=3).collect()
     assert [r["employee_id"] for r in rows] == [1, 2, 3]
     assert rows[1]["contract_days"] == 197
+    assert rows == dist.highest_paid(golden.gold(), n=3).collect()
+
+
+def test_describe_defaults_to_numeric_columns(golden):
+    described = [r["column"] for r in dist.describe_numeric(golden.gold()).collect()]
+    assert described == ["employee_id", "contract_days", "gross_pay"]
 
 
 def test_histogram_single_value(spark):
