@@ -228,8 +228,13 @@ def describe_numeric(
     q * (count - 1), as pandas does. `quartiles` may supply (column, p25, p50,
     p75) rows for `quartile_columns`, computed elsewhere (for instance by
     `rank_percentiles`); the other columns' quartiles are computed here.
+    Without `columns`, every numeric column but `weight` is described.
     """
     spark = df.sparkSession
+    if columns is None:
+        columns = [
+            f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name != weight
+        ]
     w = weight_of(weight)
     common = "decimal(38,6)"
     long = df.select(
