@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salarium.operators import distribution as dist
 from salarium.operators import roles as rol
-from salarium.operators import card
+from salarium.operators import card, employers
 from salarium.operators.common import one_row_left
 from salarium.operators.model import (
     Payroll,
@@ -273,6 +273,12 @@ def sole_role_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rol.sole_role_pay(with_role_count(payroll(spark, tables_dir).runs), "TEACHER", weight="n")
 
 
+def employer_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head count, total and median pay and payroll share per delivering employer."""
+    raw = table(spark, tables_dir, "payroll_raw")
+    return employers.employer_payroll(spread(raw.select("file_id", "Gross")), table(spark, tables_dir, "source_files"))
+
+
 # ---------------------------------------------------------------- quality and publishing
 
 
@@ -382,6 +388,7 @@ JOB_NAMES = (
     "pay_per_contract_day",
     "segment_day_rates",
     "sole_role_pay",
+    "employer_payroll",
     "check_built_data",
     "gated_export",
     "published_csv_roundtrip",

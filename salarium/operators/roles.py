@@ -22,7 +22,7 @@ from salarium.operators.common import (
     weight_of,
     whole_dollars,
 )
-from salarium.plans import exact_percentiles, expand_runs
+from salarium.plans import exact_percentiles, expand_runs, join_keys
 
 PAY = "gross_pay"
 GUIDANCE = "Guidance counsellors"
@@ -43,7 +43,7 @@ def _group_medians(
     `groups` is a top-k list (at most k rows), so it is broadcast; with None,
     every group of `rows` gets its median.
     """
-    wanted = rows.join(F.broadcast(groups.select(*keys)), keys, "left_semi") if groups is not None else rows
+    wanted = join_keys(rows, F.broadcast(groups.select(*keys)), keys, "left_semi") if groups is not None else rows
     med = exact_percentiles(wanted, PAY, [0.5], by=keys, weight=weight, names=["_median"])
     return med.drop("n")
 
@@ -73,7 +73,7 @@ def top_roles_median_pay(
     top = top_k(counts, "employees", "role_base", k)
     med = _group_medians(rows, ["role_base"], weight, top)
     return top_k(
-        top.join(med, "role_base", "left").select(
+        join_keys(top, med, ["role_base"], "left").select(
             "role_base", "employees", whole_dollars(F.col("_median")).alias("median_pay")
         ),
         "employees",
@@ -94,7 +94,7 @@ def position_combinations(
     top = top_k(counts, "employees", "positions", k)
     med = _group_medians(rows, ["positions"], weight, top)
     return top_k(
-        top.join(med, "positions", "left").select(
+        join_keys(top, med, ["positions"], "left").select(
             "positions", "employees", whole_dollars(F.col("_median")).alias("median_pay")
         ),
         "employees",
@@ -132,7 +132,7 @@ def pay_by_role_count(emp: DataFrame, weight: str | None = None) -> DataFrame:
     rows = emp.where(F.col("n_roles") > 0).withColumn("n_roles", F.col("n_roles").cast("long"))
     counts = rows.groupBy("n_roles").agg(F.sum(weight_of(weight)).cast("long").alias("employees"))
     med = _group_medians(rows, ["n_roles"], weight, None)
-    return counts.join(med, "n_roles", "left").select(
+    return join_keys(counts, med, ["n_roles"], "left").select(
         "n_roles", "employees", F.col("_median").cast("double").alias("median_pay")
     ).orderBy("n_roles")
 
@@ -152,7 +152,7 @@ def pay_per_contract_day(role_pay: DataFrame, weight: str | None = None) -> Data
     keys = ["contract_days", "role_base"]
     counts = rows.groupBy(*keys).agg(F.sum(weight_of(weight)).cast("long").alias("employees"))
     med = _group_medians(rows, keys, weight, None)
-    out = counts.join(med, keys, "left")
+    out = join_keys(counts, med, keys, "left")
     median = F.col("_median").cast("double")
     return out.select(
         *keys,

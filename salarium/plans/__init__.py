@@ -5,6 +5,7 @@ from salarium.plans.stage import spread, stage
 from salarium.plans.ranking import (
     bucket_count,
     exact_percentiles,
+    join_keys,
     range_buckets,
     running_totals,
 )
@@ -13,6 +14,7 @@ __all__ = [
     "bucket_count",
     "exact_percentiles",
     "expand_runs",
+    "join_keys",
     "range_buckets",
     "running_totals",
     "spread",

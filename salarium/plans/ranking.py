@@ -29,6 +29,24 @@ from salarium.plans.stage import stage
 INLINE_ROWS = 2_000_000
 
 
+def join_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on `keys` present in both, treating NULL keys as equal (as grouping does).
+
+    The right side's keys are renamed first, so inputs derived from one
+    another join without ambiguity; the result keeps the left side's keys.
+    """
+    renamed = right.select(
+        *[F.col(c).alias(f"{c}__r") if c in keys else F.col(c) for c in right.columns]
+    )
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"{k}__r"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"{k}__r" for k in keys])
+
+
 def bucket_count(df: DataFrame) -> int:
     """Buckets to cut an ordering into: one per shuffle partition."""
     try:
@@ -92,7 +110,7 @@ def running_totals(
             for name in sums
         ],
     )
-    joined = within.join(starts, keys)
+    joined = join_keys(within, starts, keys)
     return joined.select(
         *df.columns,
         *[(F.col(f"{name}__start") + F.col(f"{name}__in")).alias(name) for name in sums],
@@ -223,17 +241,17 @@ def _bucketed_percentiles(
     )
     ranks = targets.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_t")).distinct()
     located = (
-        ranks.join(per_bucket, keys)
+        join_keys(ranks, per_bucket, keys)
         .where((F.col("_t") >= F.col("_bstart")) & (F.col("_t") < F.col("_bstart") + F.col("_bw")))
         .select(*keys, "_t", "_b", "_bstart")
     )
-    wanted = vals.join(located.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
+    wanted = join_keys(vals, located.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
     inner = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     wanted = wanted.withColumn("_upto", F.sum("_w").over(inner))
     hits = (
-        wanted.join(located, [*keys, "_b"])
+        join_keys(wanted, located, [*keys, "_b"])
         .where(
             (F.col("_bstart") + F.col("_upto") - F.col("_w") <= F.col("_t"))
             & (F.col("_t") < F.col("_bstart") + F.col("_upto"))
@@ -242,7 +260,7 @@ def _bucketed_percentiles(
     )
     lo = hits.select(*keys, F.col("_t").alias("_lo"), F.col("_v").alias("_vlo"))
     hi = hits.select(*keys, F.col("_t").alias("_hi"), F.col("_v").alias("_vhi"))
-    picked = targets.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"])
+    picked = join_keys(join_keys(targets, lo, [*keys, "_lo"]), hi, [*keys, "_hi"])
     picked = picked.withColumn(
         "_val", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
     )

@@ -132,3 +132,12 @@ def test_ids_and_percentiles_without_exchange_reuse(spark):
     for r in got:
         values = [Decimal(i % 97) / 4 for i in range(400) if i % 3 == r["g"]]
         assert r["p50"] == _interp(values, 0.5)
+
+
+@pytest.mark.parametrize("inline_rows", [None, 10**9])
+def test_percentiles_keep_a_null_group(spark, inline_rows):
+    df = spark.createDataFrame(
+        [(None, Decimal("1.00")), (None, Decimal("3.00")), ("a", Decimal("2.00"))], "g string, v decimal(12,2)"
+    )
+    got = {r["g"]: r["p50"] for r in exact_percentiles(df, "v", [0.5], by=["g"], inline_rows=inline_rows).collect()}
+    assert got == {None: Decimal("2.0000"), "a": Decimal("2.0000")}
