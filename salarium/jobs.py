@@ -276,7 +276,11 @@ def sole_role_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
 def employer_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Head count, total and median pay and payroll share per delivering employer."""
     raw = table(spark, tables_dir, "payroll_raw")
-    return employers.employer_payroll(spread(raw.select("file_id", "Gross")), table(spark, tables_dir, "source_files"))
+    return employers.employer_payroll(
+        spread(raw.select("file_id", "Gross")),
+        table(spark, tables_dir, "source_files"),
+        raw_rows=raw.count(),  # read from the Parquet footers
+    )
 
 
 # ---------------------------------------------------------------- quality and publishing

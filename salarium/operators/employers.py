@@ -16,7 +16,9 @@ from salarium.operators.common import PAY_SUM_TYPE, ratio_pct
 from salarium.plans import exact_percentiles, join_keys
 
 
-def employer_payroll(raw: DataFrame, source_files: DataFrame, pay: str = "Gross") -> DataFrame:
+def employer_payroll(
+    raw: DataFrame, source_files: DataFrame, pay: str = "Gross", raw_rows: int | None = None
+) -> DataFrame:
     """Per delivering employer: employees, total pay, exact median pay, share of all payroll.
 
     Lines are first counted per (file, pay), with map-side partial aggregation,
@@ -24,7 +26,8 @@ def employer_payroll(raw: DataFrame, source_files: DataFrame, pay: str = "Gross"
     one row per distinct pay of each file; an employer holding a large share
     of all lines is split over many tasks by the percentile plan. Lines from
     files missing from the catalogue form the NULL employer. Pay is typed as in
-    the employee table, so malformed pay fails the job.
+    the employee table, so malformed pay fails the job. `raw_rows`, when known,
+    bounds the rows the medians see and saves counting them.
     """
     per_file = (
         raw.select("file_id", parse_money(pay).alias("gross_pay"))
@@ -37,7 +40,9 @@ def employer_payroll(raw: DataFrame, source_files: DataFrame, pay: str = "Gross"
         F.sum("n").cast("long").alias("employees"),
         F.sum(F.col("gross_pay") * F.col("n")).cast(PAY_SUM_TYPE).alias("total_pay"),
     )
-    medians = exact_percentiles(rows, "gross_pay", [0.5], by=["employer"], weight="n", names=["_m"])
+    medians = exact_percentiles(
+        rows, "gross_pay", [0.5], by=["employer"], weight="n", names=["_m"], row_bound=raw_rows
+    )
     whole = rows.agg(F.sum(F.col("gross_pay") * F.col("n")).alias("_all"))
     out = join_keys(totals, medians.drop("n"), ["employer"], "left").crossJoin(F.broadcast(whole))
     return out.select(

@@ -134,6 +134,7 @@ def exact_percentiles(
     names: Sequence[str] | None = None,
     n_buckets: int | None = None,
     inline_rows: int | None = INLINE_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles per group, optionally weighted.
 
@@ -144,13 +145,14 @@ def exact_percentiles(
     decimals with two more places). Groups without a non-null value are absent.
 
     When `df` has at most `inline_rows` rows, Spark's exact percentile
-    aggregate does it in one pass. Otherwise work is bounded per task: values
+    aggregate does it in one pass. The rows are counted unless the caller
+    passes `row_bound`, a known upper bound on them. Otherwise work is bounded per task: values
     are aggregated to (group, value, count), range-partitioned on (group,
     value), and only the ranges that hold a wanted rank are sorted, so a group
     holding most rows is split across many ranges.
     """
     names = list(names or [f"p{int(round(q * 100))}" for q in quantiles])
-    if inline_rows is not None and df.count() <= inline_rows:
+    if inline_rows is not None and (row_bound if row_bound is not None else df.count()) <= inline_rows:
         return _inline_percentiles(df, value, quantiles, list(by), weight, names)
     return _bucketed_percentiles(df, value, quantiles, list(by), weight, names, n_buckets)
 
