@@ -18,7 +18,7 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql() -> dict[str, str]:
+def job_sql() -> dict[str, str]:
     """Job name -> complete DuckDB statement."""
     prelude = _text(PRELUDE).strip()
     out = {}

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from salarium import jobs
-from salarium.sql import reference_sql
+from salarium.sql import job_sql
 from tests.compare import duckdb_rows
 
 
@@ -13,7 +13,7 @@ from tests.compare import duckdb_rows
 def test_quartiles_within_one_percent_of_rank(spark, data_root, tables):
     tables_dir = f"{data_root}/{tables}"
     got = jobs.approx_pay_quartiles(spark, tables_dir).first()
-    _, rows = duckdb_rows(tables_dir, reference_sql()["typed_salaries"])
+    _, rows = duckdb_rows(tables_dir, job_sql()["typed_salaries"])
     values = sorted(r[2] for r in rows if r[2] is not None)
     n = len(values)
     for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):

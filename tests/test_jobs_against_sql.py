@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as DuckDB on the same tables.
+"""Every job with SQL stating its result gives the same rows as DuckDB on the same tables.
 
 Run on the smallest table set and on the odd one, whose rows hold NULLs,
 repeated rows and repeated keys.
@@ -7,10 +7,10 @@ repeated rows and repeated keys.
 import pytest
 
 from salarium import jobs
-from salarium.sql import reference_sql
+from salarium.sql import job_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
-SQL = reference_sql()
+SQL = job_sql()
 JOBS = {
     name: getattr(jobs, name)
     for name in SQL
