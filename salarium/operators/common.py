@@ -24,10 +24,12 @@ def whole_dollars(amount: Column) -> Column:
     return F.round(amount, 0).cast("double")
 
 
-def truncated_cents(amount: Column) -> Column:
+def truncated_cents(amount: Column | str) -> Column:
     """Truncate an exact decimal amount toward zero to whole cents."""
-    cents = F.abs(amount) * 100
-    return (F.signum(amount) * F.floor(cents) / 100).cast(PAY_TYPE)
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    cents = amount * 100
+    whole_cents = F.when(amount >= 0, F.floor(cents)).otherwise(F.ceil(cents))
+    return (whole_cents / 100).cast(PAY_TYPE)
 
 
 def ratio_pct(part: Column, whole: Column) -> Column:

@@ -103,3 +103,14 @@ def test_position_pieces(spark, positions, pieces):
 )
 def test_header_name(spark, field, name):
     assert one(spark, header_name("v"), field) == name
+
+
+@pytest.mark.parametrize(
+    "value,cents",
+    [("1.015", "1.01"), ("-1.015", "-1.01"), ("90000.005", "90000.00"), ("33164.395", "33164.39"), ("7", "7.00")],
+)
+def test_truncated_cents(spark, value, cents):
+    from salarium.operators.common import truncated_cents
+
+    got = spark.createDataFrame([(Decimal(value),)], "v decimal(38,4)").select(truncated_cents("v")).first()[0]
+    assert got == Decimal(cents)
