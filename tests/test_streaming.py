@@ -35,3 +35,18 @@ def test_late_file_lands_on_the_next_run(spark):
 
     land_new_deliveries(spark, inbox, catalogue, bronze, ckpt).awaitTermination(120)
     assert spark.read.parquet(bronze).count() == 3
+
+
+def test_one_file_per_batch_lands_every_file_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, bronze, ckpt = (os.path.join(root, d) for d in ("in", "bronze", "ckpt"))
+    os.makedirs(inbox)
+    # Invented deliveries, three files with one line each.
+    rows = [(i, f"f{i}.csv", "Employer,Position,Gross") for i in range(1, 4)]
+    catalogue = spark.createDataFrame(rows, "file_id long, file_name string, header string")
+    for i in range(1, 4):
+        _write(inbox, f"f{i}.csv", "Employer,Position,Gross", [f"E{i},TEACHER,${i}.00"])
+    query = land_new_deliveries(spark, inbox, catalogue, bronze, ckpt, max_files_per_batch=1)
+    query.awaitTermination(120)
+    assert sorted(r["file_id"] for r in spark.read.parquet(bronze).collect()) == [1, 2, 3]
+    assert query.lastProgress is not None
