@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salarium.plans.stage import shuffle_partitions
+
 DEFAULT_BLOCK = 1 << 16
 # Rows each task should emit for long runs; their blocks get as many tasks as needed.
 ROWS_PER_TASK = 4_000_000
@@ -60,7 +62,7 @@ def expand_runs(
     big = big.withColumn("_blo", F.col("_lo") + F.col("_k") * F.lit(block))
     big = big.withColumn("_bhi", F.least(F.col("_hi"), F.col("_blo") + F.lit(block - 1)))
     parts = max(
-        partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        partitions or shuffle_partitions(df),
         -(-long_rows // rows_per_task),
     )
     # An explicit partition count keeps adaptive execution from merging the

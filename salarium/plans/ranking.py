@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from salarium.plans.stage import stage
+from salarium.plans.stage import shuffle_partitions, stage
 
 # Inputs of at most this many rows may use Spark's exact in-memory percentile,
 # whose buffer holds each group's distinct values: the row count bounds the
@@ -49,10 +49,7 @@ def join_keys(
 
 def bucket_count(df: DataFrame) -> int:
     """Buckets to cut an ordering into: one per shuffle partition."""
-    try:
-        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    except (TypeError, ValueError):
-        return 200
+    return shuffle_partitions(df)
 
 
 def range_buckets(

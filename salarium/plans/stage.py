@@ -16,6 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffle_partitions(df: DataFrame, fallback: int = 200) -> int:
+    """The session's shuffle partition count (`fallback` when it is not a number)."""
+    try:
+        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    except (TypeError, ValueError):
+        return fallback
+
+
 def work_folder(df: DataFrame) -> str:
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -42,7 +50,7 @@ def spread(df: DataFrame) -> DataFrame:
     no sort and keeps retries deterministic. Large inputs already come in
     many splits and are left untouched.
     """
-    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    target = shuffle_partitions(df)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *[F.col(c) for c in df.columns])
