@@ -35,7 +35,7 @@ from salarium.sources import (
     work_dir,
     write_data_dictionary,
 )
-from salarium.sources.layers import new_version
+from salarium.sources.layers import hash_text, new_version
 
 GOLD_SCHEMA = "employee_id bigint, positions string, contract_days int, gross_pay decimal(12,2)"
 ROLES_SCHEMA = (
@@ -57,8 +57,21 @@ def derived_store(spark: SparkSession) -> LayerStore:
     return LayerStore(spark, f"{work_dir(spark)}/salarium/derived")
 
 
-def layer_store(spark: SparkSession) -> LayerStore:
-    return LayerStore(spark, f"{work_dir(spark)}/salarium/layers")
+def dataset_name(tables_dir: str) -> str:
+    """A folder name for the dataset in `tables_dir`: its base name and a hash of the path."""
+    path = tables_dir.rstrip("/")
+    base = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in path.rsplit("/", 1)[-1])
+    return f"{base}-{hash_text(path):016x}"
+
+
+def layer_store(spark: SparkSession, tables_dir: str) -> LayerStore:
+    """The store of bronze, silver and gold layers built from `tables_dir`."""
+    return LayerStore(spark, f"{work_dir(spark)}/salarium/layers/{dataset_name(tables_dir)}")
+
+
+def export_store(spark: SparkSession, tables_dir: str) -> LayerStore:
+    """The store of published exports built from `tables_dir`."""
+    return LayerStore(spark, f"{work_dir(spark)}/salarium/exports/{dataset_name(tables_dir)}")
 
 
 # ---------------------------------------------------------------- modelling
@@ -71,7 +84,7 @@ def build_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     value fails the silver step and nothing is replaced. Returns gold as stored.
     """
     raw = table(spark, tables_dir, "payroll_raw")
-    store = layer_store(spark)
+    store = layer_store(spark, tables_dir)
     version = new_version()
     bronze = spread(raw).select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
     bronze_path = store.write(bronze, version, "bronze")
@@ -89,7 +102,7 @@ def build_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver employee table (ids by pay descending), stored and read back."""
-    store = layer_store(spark)
+    store = layer_store(spark, tables_dir)
     version = new_version()
     keyed = payroll(spark, tables_dir).keyed_staged()
     path = store.write(employees(keyed), version, "salaries")
@@ -99,7 +112,7 @@ def typed_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salary_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver role table (one row per position piece), stored and read back."""
-    store = layer_store(spark)
+    store = layer_store(spark, tables_dir)
     version = new_version()
     path = store.write(_role_table(payroll(spark, tables_dir)), version, "salary_roles")
     store.commit(version, {"salary_roles": path})
@@ -308,14 +321,14 @@ def gated_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every check; only when all pass, export gold, roles and the data dictionary.
 
     The report is computed (and kept) before anything is written. Exports go
-    to a new folder under ``<work>/salarium/exports`` and are committed as one
+    to a new folder under ``<work>/salarium/exports/<dataset>`` and are committed as one
     version; a failed gate writes nothing at all.
     """
     p = payroll(spark, tables_dir)
     report_rows = _report(spark, tables_dir, p).collect()
     report = spark.createDataFrame(report_rows, "check string, violations long, passed boolean")
     if all(r["passed"] for r in report_rows):
-        store = LayerStore(spark, f"{work_dir(spark)}/salarium/exports")
+        store = export_store(spark, tables_dir)
         version = new_version()
         keyed = p.keyed_staged()
         base = f"{store.root}/{version}"
@@ -345,11 +358,11 @@ def published_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_bronze(spark: SparkSession, csv_dir: str, source_files: DataFrame) -> DataFrame:
     """Land every delivered CSV under `csv_dir` as the all-text bronze table.
 
-    The bronze layer is committed as a new version (replacing the earlier one)
-    and returned as stored.
+    The bronze layer is committed as a new version (replacing the earlier one
+    landed from the same folder) and returned as stored.
     """
     landed = land_raw_csv(spark, csv_dir, source_files)
-    store = layer_store(spark)
+    store = layer_store(spark, csv_dir)
     version = new_version()
     path = store.write(landed, version, "bronze")
     store.commit(version, {"bronze": path})

@@ -1,10 +1,8 @@
 """The publish gate: exports appear only when every rule passes."""
 
-import os
 import tempfile
 
 from salarium import jobs
-from salarium.sources import LayerStore, work_dir
 from tests.fixtures import GOLDEN
 from tests.test_quality import DOCS
 
@@ -24,8 +22,8 @@ def _tables(spark, rows, header="Employer,Position,Gross"):
     return folder
 
 
-def _exports(spark):
-    store = LayerStore(spark, f"{work_dir(spark)}/salarium/exports")
+def _exports(spark, tables):
+    store = jobs.export_store(spark, tables)
     return store.current_path("salaries_gold_csv"), store
 
 
@@ -33,7 +31,7 @@ def test_clean_tables_are_exported(spark):
     tables = _tables(spark, GOLDEN)
     report = {r["check"]: r["passed"] for r in jobs.gated_export(spark, tables).collect()}
     assert all(report.values())
-    gold_path, store = _exports(spark)
+    gold_path, store = _exports(spark, tables)
     assert gold_path is not None
     back = spark.read.option("header", "true").csv(gold_path)
     assert back.columns == ["employee_id", "positions", "contract_days", "gross_pay"]
@@ -44,25 +42,24 @@ def test_clean_tables_are_exported(spark):
 
 
 def test_failing_rule_exports_nothing(spark):
-    before, _ = _exports(spark)
     tables = _tables(spark, GOLDEN + [("COACH", None)])
     report = {r["check"]: r["violations"] for r in jobs.gated_export(spark, tables).collect()}
     assert report["null_pay"] == 1
-    after, _ = _exports(spark)
-    assert after == before
-    if after is not None:
-        assert os.path.basename(after) == "salaries_gold"
+    after, _ = _exports(spark, tables)
+    assert after is None
 
 
 def test_malformed_pay_fails_build_and_keeps_layers(spark):
-    good = _tables(spark, GOLDEN)
-    jobs.build_layers(spark, good)
-    store = jobs.layer_store(spark)
+    tables = _tables(spark, GOLDEN)
+    jobs.build_layers(spark, tables)
+    store = jobs.layer_store(spark, tables)
     before = {name: store.current_path(name) for name in ("bronze", "salaries", "salary_roles", "salaries_gold")}
-    # An invented malformed pay value.
-    bad = _tables(spark, GOLDEN + [("COACH", "N/A")])
+    # An invented malformed pay value, delivered again to the same table folder.
+    spark.createDataFrame(
+        [(1, "NORTH DISTRICT", "COACH", "N/A")], "file_id long, Employer string, Position string, Gross string"
+    ).write.mode("append").parquet(f"{tables}/payroll_raw.parquet")
     try:
-        jobs.build_layers(spark, bad)
+        jobs.build_layers(spark, tables)
         raised = False
     except Exception as err:
         raised = "malformed pay text" in str(err)
