@@ -149,7 +149,12 @@ def describe_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("gross_pay").alias("column"), "p25", "p50", "p75"
     )
     rest = dist.describe_numeric(
-        runs, ["contract_days", "gross_pay"], weight="n", quartiles=pay_quartiles, quartile_columns=["gross_pay"]
+        runs,
+        ["contract_days", "gross_pay"],
+        weight="n",
+        quartiles=pay_quartiles,
+        quartile_columns=["gross_pay"],
+        row_bound=p.runs.count(),  # the stored runs: counted from file metadata
     )
     return ids.unionByName(rest)
 
@@ -159,7 +164,8 @@ def _sole_teachers(p: Payroll) -> DataFrame:
 
 
 def sole_teacher_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dist.describe_numeric(_sole_teachers(payroll(spark, tables_dir)), ["gross_pay"], weight="n")
+    p = payroll(spark, tables_dir)
+    return dist.describe_numeric(_sole_teachers(p), ["gross_pay"], weight="n", row_bound=p.runs.count())
 
 
 def pay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

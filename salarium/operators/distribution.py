@@ -220,6 +220,7 @@ def describe_numeric(
     weight: str | None = None,
     quartiles: DataFrame | None = None,
     quartile_columns: Sequence[str] = (),
+    row_bound: int | None = None,
 ) -> DataFrame:
     """count, mean, std (sample), min, interpolated quartiles and max per column.
 
@@ -229,6 +230,8 @@ def describe_numeric(
     p75) rows for `quartile_columns`, computed elsewhere (for instance by
     `rank_percentiles`); the other columns' quartiles are computed here.
     Without `columns`, every numeric column but `weight` is described.
+    `row_bound`, a known upper bound on the rows of `df`, saves counting them
+    when choosing how to compute the quartiles.
     """
     spark = df.sparkSession
     if columns is None:
@@ -257,7 +260,10 @@ def describe_numeric(
     )
     given = list(quartile_columns) if quartiles is not None else []
     rest = long.where(~F.col("column").isin(given)) if given else long
-    quart = exact_percentiles(rest, "_v", [0.25, 0.5, 0.75], by=["column"], weight="_w").drop("n")
+    bound = row_bound * len(columns) if row_bound is not None else None
+    quart = exact_percentiles(
+        rest, "_v", [0.25, 0.5, 0.75], by=["column"], weight="_w", row_bound=bound
+    ).drop("n")
     if quartiles is not None:
         quart = quart.unionByName(
             quartiles.select("column", *[F.col(c).cast(common).alias(c) for c in ("p25", "p50", "p75")]),
