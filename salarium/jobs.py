@@ -260,11 +260,13 @@ def role_base_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_roles_median_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rol.top_roles_median_pay(payroll(spark, tables_dir).role_runs_staged(), k=15, weight="n")
+    roles = payroll(spark, tables_dir).role_runs_staged()
+    return rol.top_roles_median_pay(roles, k=15, weight="n", row_bound=roles.count())
 
 
 def position_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rol.position_combinations(payroll(spark, tables_dir).runs, k=15, weight="n")
+    runs = payroll(spark, tables_dir).runs
+    return rol.position_combinations(runs, k=15, weight="n", row_bound=runs.count())
 
 
 def primary_role_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +275,8 @@ def primary_role_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pay_by_role_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rol.pay_by_role_count(with_role_count(payroll(spark, tables_dir).runs), weight="n")
+    runs = payroll(spark, tables_dir).runs
+    return rol.pay_by_role_count(with_role_count(runs), weight="n", row_bound=runs.count())
 
 
 def roles_of_multi_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,7 +284,8 @@ def roles_of_multi_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pay_per_contract_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rol.pay_per_contract_day(payroll(spark, tables_dir).role_runs_staged(), weight="n")
+    roles = payroll(spark, tables_dir).role_runs_staged()
+    return rol.pay_per_contract_day(roles, weight="n", row_bound=roles.count())
 
 
 def segment_day_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
