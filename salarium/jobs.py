@@ -213,7 +213,8 @@ def approx_pay_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_card_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = payroll(spark, tables_dir)
-    return card.dataset_card_stats(p.keyed_staged(), p.role_runs_staged(), weight="n")
+    roles = p.role_runs_staged()
+    return card.dataset_card_stats(p.keyed_staged(), roles, weight="n", row_bound=roles.count())
 
 
 def payroll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,7 +246,7 @@ def suffix_with_other_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_role_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     roles = payroll(spark, tables_dir).role_runs_staged()
-    return card.compare_role_medians(roles, "TEACHER-0", "TEACHER", weight="n")
+    return card.compare_role_medians(roles, "TEACHER-0", "TEACHER", weight="n", row_bound=roles.count())
 
 
 # ---------------------------------------------------------------- roles

@@ -103,15 +103,26 @@ def suffix_with_other_roles(
 
 
 def compare_role_medians(
-    role_pay: DataFrame, a: str = "TEACHER-0", b: str = "TEACHER", weight: str | None = None
+    role_pay: DataFrame,
+    a: str = "TEACHER-0",
+    b: str = "TEACHER",
+    weight: str | None = None,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Median pay (truncated to cents) over role rows labelled exactly `a`, and `b`.
 
     One value per role row, so someone listing a label twice weighs twice.
-    NULL for a label nobody holds.
+    NULL for a label nobody holds. `row_bound`, a known upper bound on the
+    rows of `role_pay`, saves counting them.
     """
     meds = exact_percentiles(
-        role_pay.where(F.col("role").isin(a, b)), "gross_pay", [0.5], by=["role"], weight=weight, names=["_m"]
+        role_pay.where(F.col("role").isin(a, b)),
+        "gross_pay",
+        [0.5],
+        by=["role"],
+        weight=weight,
+        names=["_m"],
+        row_bound=row_bound,
     )
     return meds.agg(
         F.max(F.when(F.col("role") == a, truncated_cents(F.col("_m")))).alias("median_a"),
@@ -125,11 +136,13 @@ def dataset_card_stats(
     weight: str = "n",
     id_cols: Sequence[str] = ("first_id",),
     compare: tuple[str, str] = ("TEACHER-0", "TEACHER"),
+    row_bound: int | None = None,
 ) -> DataFrame:
     """All card figures in one row: totals, role counts, multi-role share,
     day-count coverage, ``-0`` figures and the two compared role medians.
 
-    `runs` are the complete keyed employee runs and `role_runs` their role rows.
+    `runs` are the complete keyed employee runs and `role_runs` their role rows;
+    `row_bound` is a known upper bound on the role rows.
     """
     emp = with_role_count(with_contract_days(runs))
     # One pass over the employees, one over the role rows, one per-employee
@@ -153,7 +166,7 @@ def dataset_card_stats(
         one_row_left(head, median)
         .crossJoin(roles)
         .crossJoin(_holders(_per_employee(role_runs, id_cols, weight)))
-        .crossJoin(compare_role_medians(role_runs, *compare, weight=weight))
+        .crossJoin(compare_role_medians(role_runs, *compare, weight=weight, row_bound=row_bound))
         .withColumn("multi_pct", ratio_pct(F.col("multi"), F.col("employees")))
     )
     return card.select(
