@@ -45,6 +45,7 @@ ROLES_SCHEMA = (
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table `name` in `tables_dir`."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -54,6 +55,7 @@ def payroll(spark: SparkSession, tables_dir: str) -> Payroll:
 
 
 def derived_store(spark: SparkSession) -> LayerStore:
+    """The store of runs kept per input fingerprint, shared by all reports."""
     return LayerStore(spark, f"{work_dir(spark)}/salarium/derived")
 
 
@@ -128,11 +130,13 @@ def _role_table(p: Payroll) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the raw, employee and role layers; raw and employees always agree."""
     p = payroll(spark, tables_dir)
     return dist.layer_row_counts(p.raw, with_role_count(p.runs), weight="n")
 
 
 def payroll_summary_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees, total and median pay rounded to whole dollars, and the exact maximum."""
     return dist.payroll_summary(payroll(spark, tables_dir).keyed_staged(), weight="n", ranked=True)
 
 
@@ -160,39 +164,48 @@ def describe_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sole_teachers(p: Payroll) -> DataFrame:
+    """Runs of employees whose only role is exactly TEACHER."""
     return rol.sole_role_rows(with_role_count(p.runs), "TEACHER")
 
 
 def sole_teacher_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation, quartiles and range of the pay of sole-role teachers."""
     p = payroll(spark, tables_dir)
     return dist.describe_numeric(_sole_teachers(p), ["gross_pay"], weight="n", row_bound=p.runs.count())
 
 
 def pay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seventy equal-width pay bins, the sparse tail above 165,000 dollars capped into the last."""
     return dist.pay_histogram(payroll(spark, tables_dir).runs, bins=70, clip=165000, weight="n")
 
 
 def sole_teacher_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fifty-five equal-width bins of sole-role teacher pay, uncapped."""
     return dist.pay_histogram(_sole_teachers(payroll(spark, tables_dir)), bins=55, clip=None, weight="n")
 
 
 def pay_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees paid above 165,000 dollars, with the uncapped maximum and the median."""
     return dist.pay_tail(payroll(spark, tables_dir).keyed_staged(), cut=165000, weight="n", ranked=True)
 
 
 def pay_threshold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees under 5,000 and 25,000 dollars and at or over 100,000, with the median."""
     return dist.pay_threshold_counts(payroll(spark, tables_dir).keyed_staged(), weight="n", ranked=True)
 
 
 def concentration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative payroll share against staff share, highest paid first, one point per employee."""
     return dist.concentration_curve(payroll(spark, tables_dir).keyed_staged())
 
 
 def concentration_at_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payroll share held by the top 25% and top 50% of staff, read off the curve."""
     return dist.concentration_at(payroll(spark, tables_dir).keyed_staged(), marks=(25, 50))
 
 
 def sole_teacher_vs_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sole-role teacher head count and median pay against the all-staff median."""
     p = payroll(spark, tables_dir)
     teachers = _sole_teachers(p)
     head = teachers.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("teachers"))
@@ -204,14 +217,17 @@ def sole_teacher_vs_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def highest_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest-paid employees: gold rows with ids 1 to 10."""
     return dist.highest_paid_runs(with_contract_days(payroll(spark, tables_dir).keyed_staged()), n=10)
 
 
 def approx_pay_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate pay quartiles in one pass, for payrolls too large for exact medians."""
     return dist.approx_pay_quartiles(payroll(spark, tables_dir).typed)
 
 
 def dataset_card_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every headline figure of the published dataset card, in one row."""
     p = payroll(spark, tables_dir)
     roles = p.role_runs_staged()
     return card.dataset_card_stats(p.keyed_staged(), roles, weight="n", row_bound=roles.count())
@@ -223,28 +239,34 @@ def payroll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def role_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Role rows and the number of distinct raw role labels."""
     return rol.role_cardinality(payroll(spark, tables_dir).role_runs_staged(), weight="n")
 
 
 def multi_role_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees holding more than one role, as a count and a share."""
     return card.multi_role_share(with_role_count(payroll(spark, tables_dir).runs), weight="n")
 
 
 def contract_days_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose roles carry a contract-day count."""
     return card.contract_days_coverage(with_contract_days(payroll(spark, tables_dir).runs), weight="n")
 
 
 def suffix_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Role rows ending in -0 and the employees holding them."""
     roles = payroll(spark, tables_dir).role_runs_staged()
     return card.suffix_counts(roles, id_cols=("first_id",), weight="n")
 
 
 def suffix_with_other_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees with a -0 role who hold other roles too."""
     roles = payroll(spark, tables_dir).role_runs_staged()
     return card.suffix_with_other_roles(roles, id_cols=("first_id",), weight="n")
 
 
 def compare_role_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median pay over TEACHER-0 role rows against TEACHER role rows."""
     roles = payroll(spark, tables_dir).role_runs_staged()
     return card.compare_role_medians(roles, "TEACHER-0", "TEACHER", weight="n", row_bound=roles.count())
 
@@ -253,47 +275,57 @@ def compare_role_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def role_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen most frequent raw role labels."""
     return rol.role_frequency(payroll(spark, tables_dir).role_runs_staged(), by="role", k=15, weight="n")
 
 
 def role_base_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Role rows per base role, day-count and -0 variants folded together."""
     return rol.role_frequency(payroll(spark, tables_dir).role_runs_staged(), by="role_base", k=None, weight="n")
 
 
 def top_roles_median_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen most held base roles (-0 rows left out) with their median pay."""
     roles = payroll(spark, tables_dir).role_runs_staged()
     return rol.top_roles_median_pay(roles, k=15, weight="n", row_bound=roles.count())
 
 
 def position_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen most common multi-role position strings with their median pay."""
     runs = payroll(spark, tables_dir).runs
     return rol.position_combinations(runs, k=15, weight="n", row_bound=runs.count())
 
 
 def primary_role_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve base roles taking most payroll when pay goes to each first role."""
     p = payroll(spark, tables_dir)
     return rol.primary_role_payroll(p.role_runs_staged(), p.runs, k=12, weight="n")
 
 
 def pay_by_role_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head count and median pay by number of roles held."""
     runs = payroll(spark, tables_dir).runs
     return rol.pay_by_role_count(with_role_count(runs), weight="n", row_bound=runs.count())
 
 
 def roles_of_multi_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six base roles most held by employees with three or more roles."""
     return rol.roles_of_multi_holders(payroll(spark, tables_dir).role_runs_staged(), min_roles=3, k=6, weight="n")
 
 
 def pay_per_contract_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median pay and pay per contracted day per day count and base role."""
     roles = payroll(spark, tables_dir).role_runs_staged()
     return rol.pay_per_contract_day(roles, weight="n", row_bound=roles.count())
 
 
 def segment_day_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-rate rows labelled as guidance counsellors or other contracted staff."""
     return rol.segment_day_rates(pay_per_contract_day(spark, tables_dir), prefix="GUIDANCE")
 
 
 def sole_role_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pay of every employee whose only role is exactly TEACHER."""
     return rol.sole_role_pay(with_role_count(payroll(spark, tables_dir).runs), "TEACHER", weight="n")
 
 
@@ -311,6 +343,7 @@ def employer_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, tables_dir: str, p: Payroll) -> DataFrame:
+    """The quality report on the runs of `p`, the column docs and the file catalogue."""
     gold_runs = with_contract_days(p.runs)
     return check_report(
         gold=gold_runs,
