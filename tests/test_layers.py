@@ -116,3 +116,13 @@ def test_replace_table_opens_by_name(spark, folder):
     )
     assert sum(p["n"] for p in parts) == 50
     assert all(a["hi"] < b["lo"] for a, b in zip(parts, parts[1:]))
+
+
+def test_read_back_infers_types_without_schema(spark, folder):
+    keyed = Payroll(raw_frame(spark, GOLDEN)).keyed
+    path = export_csv(gold(keyed), f"{folder}/gold_inferred", order_by="employee_id")
+    back = read_published_csv(spark, path)
+    types = dict(back.dtypes)
+    assert types["employee_id"] in ("int", "bigint") and types["positions"] == "string"
+    assert types["gross_pay"] in ("double", "decimal(8,2)", "decimal(9,2)")
+    assert back.count() == len(GOLDEN)
