@@ -209,7 +209,9 @@ def sole_teacher_vs_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = payroll(spark, tables_dir)
     teachers = _sole_teachers(p)
     head = teachers.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("teachers"))
-    tmed = dist.pay_median(teachers, "n").select(F.col("median").cast("double").alias("teacher_median"))
+    tmed = dist.pay_median(teachers, "n", row_bound=p.runs.count()).select(
+        F.col("median").cast("double").alias("teacher_median")
+    )
     smed = dist.pay_median(p.keyed_staged(), "n", ranked=True).select(
         F.col("median").cast("double").alias("staff_median")
     )

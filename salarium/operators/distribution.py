@@ -71,17 +71,24 @@ def rank_percentiles(
 
 
 def pay_median(
-    emp: DataFrame, weight: str | None = None, value: str = PAY, ranked: bool = False
+    emp: DataFrame,
+    weight: str | None = None,
+    value: str = PAY,
+    ranked: bool = False,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """One row (or none without pay) with the exact median as column ``median``.
 
     With `ranked`, `emp` must be the complete keyed runs of a payroll (every
     employee, ids 1..N, weight ``n``) and the median is read by rank; any other
-    table is aggregated with `exact_percentiles`.
+    table is aggregated with `exact_percentiles` (`row_bound`: a known upper
+    bound on its rows, which saves counting them).
     """
     if ranked:
         return rank_percentiles(emp, [0.5], ["median"]).select("median")
-    return exact_percentiles(emp, value, [0.5], weight=weight, names=["median"]).select("median")
+    return exact_percentiles(
+        emp, value, [0.5], weight=weight, names=["median"], row_bound=row_bound
+    ).select("median")
 
 
 def layer_row_counts(raw: DataFrame, emp: DataFrame, weight: str | None = None) -> DataFrame:
