@@ -307,6 +307,20 @@ def similar_documents(
     )
 
 
+def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """`docs` (``doc_id, text`` and more) with one document of each component, the one with the smallest id.
+
+    Rows that repeat an id count as copies of one document. Those without an id or
+    without words stay.
+    """
+    found = similar_documents(docs, width, percent)
+    dropped = found.where("component_id < doc_id").select("doc_id").distinct()
+    repeated = stage(found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1"), "repeated-ids")
+    kept = docs.join(stage(dropped, "similar"), "doc_id", "left_anti").select(docs.columns)
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+
+
 def similarity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     return similar_documents(corpus_table(spark, tables_dir, "documents"), width=3, percent=90)

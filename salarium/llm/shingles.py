@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +22,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=3)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64."""
     up, down = (np.full(size, b, dtype=np.uint64) for b in (_BASE, _INVERSE))
@@ -29,6 +30,14 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
+def byte_hashes(data: bytes) -> Callable[[np.ndarray, int | np.ndarray], np.ndarray]:
+    """A function that hashes the substrings of `data` with given starts and lengths."""
+    codes = _CODES[np.frombuffer(data, dtype=np.uint8)]
+    up, down = _powers(1 << max(17, len(data).bit_length()))
+    sums = np.r_[np.uint64(0), np.cumsum(codes * up[: len(data)])]
+    return lambda starts, lengths: mix((sums[starts + lengths] - sums[starts]) * down[starts])
+
+
 def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of each run of non-space bytes, with A-Z in lower case."""
     inside = np.r_[False, ~_SPACES[data], False]
