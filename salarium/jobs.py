@@ -10,7 +10,7 @@ Analytics run on collapsed runs of identical employees (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.operators import distribution as dist
@@ -37,6 +37,7 @@ from salarium.sources import (
 )
 from salarium.sources.layers import hash_text, new_version
 
+LAYER_NAMES = ("salaries", "salary_roles", "salaries_gold")
 GOLD_SCHEMA = "employee_id bigint, positions string, contract_days int, gross_pay decimal(12,2)"
 ROLES_SCHEMA = (
     "employee_id bigint, role_seq bigint, role string, role_base string, "
@@ -157,8 +158,7 @@ def describe_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["contract_days", "gross_pay"],
         weight="n",
         quartiles=pay_quartiles,
-        quartile_columns=["gross_pay"],
-        row_bound=p.runs.count(),  # the stored runs: counted from file metadata
+        quartile_columns=["gross_pay"],  # the stored runs: counted from file metadata
     )
     return ids.unionByName(rest)
 
@@ -171,7 +171,7 @@ def _sole_teachers(p: Payroll) -> DataFrame:
 def sole_teacher_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, quartiles and range of the pay of sole-role teachers."""
     p = payroll(spark, tables_dir)
-    return dist.describe_numeric(_sole_teachers(p), ["gross_pay"], weight="n", row_bound=p.runs.count())
+    return dist.describe_numeric(_sole_teachers(p), ["gross_pay"], weight="n")
 
 
 def pay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def sole_teacher_vs_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = payroll(spark, tables_dir)
     teachers = _sole_teachers(p)
     head = teachers.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("teachers"))
-    tmed = dist.pay_median(teachers, "n", row_bound=p.runs.count()).select(
+    tmed = dist.pay_median(teachers, "n").select(
         F.col("median").cast("double").alias("teacher_median")
     )
     smed = dist.pay_median(p.keyed_staged(), "n", ranked=True).select(
@@ -232,7 +232,7 @@ def dataset_card_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every headline figure of the published dataset card, in one row."""
     p = payroll(spark, tables_dir)
     roles = p.role_runs_staged()
-    return card.dataset_card_stats(p.keyed_staged(), roles, weight="n", row_bound=roles.count())
+    return card.dataset_card_stats(p.keyed_staged(), roles, weight="n")
 
 
 def payroll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +270,7 @@ def suffix_with_other_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_role_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median pay over TEACHER-0 role rows against TEACHER role rows."""
     roles = payroll(spark, tables_dir).role_runs_staged()
-    return card.compare_role_medians(roles, "TEACHER-0", "TEACHER", weight="n", row_bound=roles.count())
+    return card.compare_role_medians(roles, "TEACHER-0", "TEACHER", weight="n")
 
 
 # ---------------------------------------------------------------- roles
@@ -289,13 +289,13 @@ def role_base_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_roles_median_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen most held base roles (-0 rows left out) with their median pay."""
     roles = payroll(spark, tables_dir).role_runs_staged()
-    return rol.top_roles_median_pay(roles, k=15, weight="n", row_bound=roles.count())
+    return rol.top_roles_median_pay(roles, k=15, weight="n")
 
 
 def position_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifteen most common multi-role position strings with their median pay."""
     runs = payroll(spark, tables_dir).runs
-    return rol.position_combinations(runs, k=15, weight="n", row_bound=runs.count())
+    return rol.position_combinations(runs, k=15, weight="n")
 
 
 def primary_role_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,7 +307,7 @@ def primary_role_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pay_by_role_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Head count and median pay by number of roles held."""
     runs = payroll(spark, tables_dir).runs
-    return rol.pay_by_role_count(with_role_count(runs), weight="n", row_bound=runs.count())
+    return rol.pay_by_role_count(with_role_count(runs), weight="n")
 
 
 def roles_of_multi_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,7 +318,7 @@ def roles_of_multi_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pay_per_contract_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median pay and pay per contracted day per day count and base role."""
     roles = payroll(spark, tables_dir).role_runs_staged()
-    return rol.pay_per_contract_day(roles, weight="n", row_bound=roles.count())
+    return rol.pay_per_contract_day(roles, weight="n")
 
 
 def segment_day_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,7 +337,6 @@ def employer_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employers.employer_payroll(
         spread(raw.select("file_id", "Gross")),
         table(spark, tables_dir, "source_files"),
-        raw_rows=raw.count(),  # read from the Parquet footers
     )
 
 
@@ -390,25 +389,100 @@ def gated_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def published_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export gold and roles as CSV (no gate), read both back typed; return gold as read."""
+    """Export gold and roles as CSV (no gate), read both back typed; return gold as read.
+
+    Fails when the role table doesn't read back as it was, but for empty strings,
+    which CSV can't tell from NULL.
+    """
     p = payroll(spark, tables_dir)
     keyed = p.keyed_staged()
     base = f"{work_dir(spark)}/salarium/roundtrip/{new_version()}"
     export_csv(gold(keyed), f"{base}/salaries_gold", order_by="employee_id")
     export_csv(_role_table(p), f"{base}/salary_roles")
-    roles_back = read_published_csv(spark, f"{base}/salary_roles", ROLES_SCHEMA)
-    roles_back.count()  # the role export must read back under its declared types too
+    check_same_rows(_role_table(p), read_published_csv(spark, f"{base}/salary_roles", ROLES_SCHEMA), "salary_roles")
     return read_published_csv(spark, f"{base}/salaries_gold", GOLD_SCHEMA)
 
 
-def land_bronze(spark: SparkSession, csv_dir: str, source_files: DataFrame) -> DataFrame:
+def check_same_rows(expected: DataFrame, actual: DataFrame, name: str) -> None:
+    """Fail unless both tables hold the same rows, in any order, an empty string counting as NULL."""
+
+    def digest(df: DataFrame) -> tuple:
+        columns = [
+            F.when(F.col(c) != "", F.col(c)) if kind == "string" else F.col(c) for c, kind in df.dtypes
+        ]
+        # Placeholders keep a NULL from hashing like a missing column.
+        parts = [x for c in columns for x in (c.isNull(), c)]
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*parts).cast("decimal(38,0)"))).first())
+
+    if digest(expected) != digest(actual):
+        raise ValueError(f"{name} does not read back as it was written")
+
+
+def open_layers(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Register the layers last built from `tables_dir` as views, for SQL by name.
+
+    Opens ``salaries``, ``salary_roles`` and ``salaries_gold``, in any session that
+    uses the same work folder. Fails when one was never built.
+    """
+    store = layer_store(spark, tables_dir)
+    for name in LAYER_NAMES:
+        store.read(name).createOrReplaceTempView(name)
+    return list(LAYER_NAMES)
+
+
+def layers_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the layers, open them by name in a new session and describe their columns.
+
+    One row per column: its place and type, the table's rows, non-null values and
+    distinct values.
+    """
+    build_layers(spark, tables_dir)
+    session = spark.newSession()
+    described = None
+    for name in open_layers(session, tables_dir):
+        layer = session.table(name)
+        figures = layer.agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            *[F.count(c).alias(f"filled_{c}") for c in layer.columns],
+            *[F.count_distinct(c).alias(f"distinct_{c}") for c in layer.columns],
+        )
+        rows = figures.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(name).alias("table_name"),
+                            F.lit(c).alias("column_name"),
+                            F.lit(place).alias("place"),
+                            F.lit(kind).alias("data_type"),
+                            F.col("n_rows"),
+                            F.col(f"filled_{c}").alias("filled"),
+                            F.col(f"distinct_{c}").alias("distinct_values"),
+                        )
+                        for place, (c, kind) in enumerate(layer.dtypes, 1)
+                    ]
+                )
+            )
+        )
+        described = rows if described is None else described.union(rows)
+    return described
+
+
+def land_bronze(
+    spark: SparkSession,
+    csv_dir: str,
+    source_files: DataFrame,
+    dataset: str | None = None,
+    delivery: Column | None = None,
+) -> DataFrame:
     """Land every delivered CSV under `csv_dir` as the all-text bronze table.
 
-    The bronze layer is committed as a new version (replacing the earlier one
-    landed from the same folder) and returned as stored.
+    The bronze layer is committed as a new version and returned as stored. It
+    replaces the earlier one of the same `dataset` (default: the delivery folder).
+    `delivery` names the file that a line came from; see `land_raw_csv`.
     """
-    landed = land_raw_csv(spark, csv_dir, source_files)
-    store = layer_store(spark, csv_dir)
+    landed = land_raw_csv(spark, csv_dir, source_files, delivery=delivery)
+    store = layer_store(spark, dataset or csv_dir)
     version = new_version()
     path = store.write(landed, version, "bronze")
     store.commit(version, {"bronze": path})
@@ -455,4 +529,5 @@ JOB_NAMES = (
     "check_built_data",
     "gated_export",
     "published_csv_roundtrip",
+    "layers_by_name",
 )

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from salarium.functions import parse_money
 from salarium.operators.common import PAY_SUM_TYPE, ratio_pct
-from salarium.plans import exact_percentiles, join_keys
+from salarium.plans import exact_percentiles, join_keys, stage
 
 
 def employer_payroll(
-    raw: DataFrame, source_files: DataFrame, pay: str = "Gross", raw_rows: int | None = None
+    raw: DataFrame, source_files: DataFrame, pay: str = "Gross"
 ) -> DataFrame:
     """Per delivering employer: employees, total pay, exact median pay, share of all payroll.
 
@@ -26,13 +26,14 @@ def employer_payroll(
     one row per distinct pay of each file; an employer holding a large share
     of all lines is split over many tasks by the percentile plan. Lines from
     files missing from the catalogue form the NULL employer. Pay is typed as in
-    the employee table, so malformed pay fails the job. `raw_rows`, when known,
-    bounds the rows the medians see and saves counting them.
+    the employee table, so malformed pay fails the job.
+    The counts per file and pay are stored once and feed every figure.
     """
-    per_file = (
+    per_file = stage(
         raw.select("file_id", parse_money(pay).alias("gross_pay"))
         .groupBy("file_id", "gross_pay")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n")),
+        "file-pay",
     )
     catalogue = source_files.select("file_id", "employer")
     rows = per_file.join(catalogue, "file_id", "left").select("employer", "gross_pay", "n")
@@ -40,9 +41,7 @@ def employer_payroll(
         F.sum("n").cast("long").alias("employees"),
         F.sum(F.col("gross_pay") * F.col("n")).cast(PAY_SUM_TYPE).alias("total_pay"),
     )
-    medians = exact_percentiles(
-        rows, "gross_pay", [0.5], by=["employer"], weight="n", names=["_m"], row_bound=raw_rows
-    )
+    medians = exact_percentiles(rows, "gross_pay", [0.5], by=["employer"], weight="n", names=["_m"])
     whole = rows.agg(F.sum(F.col("gross_pay") * F.col("n")).alias("_all"))
     out = join_keys(totals, medians.drop("n"), ["employer"], "left").crossJoin(F.broadcast(whole))
     return out.select(

@@ -64,7 +64,7 @@ def key_runs(runs: DataFrame, n_buckets: int | None = None, stored: bool = False
     the ranges before it. Runs are unique on that order, so a pay value held
     by many different position texts is still split over many ranges. Unless
     `stored` says `runs` already is a stored table, it is staged first, so
-    the sampled range bounds are the same in every branch of the plan.
+    that sampling the ranges doesn't compute it twice.
     """
     if not stored:
         runs = stage(runs, "runs")

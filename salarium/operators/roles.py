@@ -7,8 +7,6 @@ use `attach_pay`). As in the employee operators, `weight` names a multiplicity
 column when a row stands for several identical role rows. A person holding two
 rows of one base role counts twice and weighs twice in that role's median.
 Top-k lists break ties by the group key ascending (code-point order).
-Operators with medians take an optional `row_bound`, a known upper bound on
-their input rows (for a stored table, its count from file metadata).
 """
 
 from __future__ import annotations
@@ -42,18 +40,13 @@ def _group_medians(
     keys: list[str],
     weight: str | None,
     groups: DataFrame | None,
-    row_bound: int | None = None,
 ) -> DataFrame:
     """Exact median pay of each group in `groups` (NULL when a group has no pay).
 
-    `groups` is a top-k list (at most k rows), so it is broadcast; with None,
-    every group of `rows` gets its median. `row_bound`, a known upper bound on
-    the rows, saves counting them to choose the percentile plan.
+    With None, every group of `rows` gets its median.
     """
-    wanted = join_keys(rows, F.broadcast(groups.select(*keys)), keys, "left_semi") if groups is not None else rows
-    med = exact_percentiles(
-        wanted, PAY, [0.5], by=keys, weight=weight, names=["_median"], row_bound=row_bound
-    )
+    wanted = join_keys(rows, groups.select(*keys), keys, "left_semi") if groups is not None else rows
+    med = exact_percentiles(wanted, PAY, [0.5], by=keys, weight=weight, names=["_median"])
     return med.drop("n")
 
 
@@ -74,13 +67,13 @@ def role_cardinality(roles: DataFrame, weight: str | None = None) -> DataFrame:
 
 
 def top_roles_median_pay(
-    role_pay: DataFrame, k: int | None = 15, weight: str | None = None, row_bound: int | None = None
+    role_pay: DataFrame, k: int | None = 15, weight: str | None = None
 ) -> DataFrame:
     """Base roles with most role rows, ``-0`` rows left out, with whole-dollar median pay."""
     rows = role_pay.where(F.col("role_suffix").isNull())
     counts = rows.groupBy("role_base").agg(F.sum(weight_of(weight)).cast("long").alias("employees"))
     top = top_k(counts, "employees", "role_base", k)
-    med = _group_medians(rows, ["role_base"], weight, top, row_bound)
+    med = _group_medians(rows, ["role_base"], weight, top)
     return top_k(
         join_keys(top, med, ["role_base"], "left").select(
             "role_base", "employees", whole_dollars(F.col("_median")).alias("median_pay")
@@ -92,7 +85,7 @@ def top_roles_median_pay(
 
 
 def position_combinations(
-    emp: DataFrame, k: int | None = 15, weight: str | None = None, row_bound: int | None = None
+    emp: DataFrame, k: int | None = 15, weight: str | None = None
 ) -> DataFrame:
     """Most common position strings holding a ``;``, with whole-dollar median pay.
 
@@ -101,7 +94,7 @@ def position_combinations(
     rows = emp.where(F.col("positions").contains(";"))
     counts = rows.groupBy("positions").agg(F.sum(weight_of(weight)).cast("long").alias("employees"))
     top = top_k(counts, "employees", "positions", k)
-    med = _group_medians(rows, ["positions"], weight, top, row_bound)
+    med = _group_medians(rows, ["positions"], weight, top)
     return top_k(
         join_keys(top, med, ["positions"], "left").select(
             "positions", "employees", whole_dollars(F.col("_median")).alias("median_pay")
@@ -134,7 +127,7 @@ def primary_role_payroll(
 
 
 def pay_by_role_count(
-    emp: DataFrame, weight: str | None = None, row_bound: int | None = None
+    emp: DataFrame, weight: str | None = None
 ) -> DataFrame:
     """Head count and exact median pay (half cent kept) by number of roles held.
 
@@ -142,7 +135,7 @@ def pay_by_role_count(
     """
     rows = emp.where(F.col("n_roles") > 0).withColumn("n_roles", F.col("n_roles").cast("long"))
     counts = rows.groupBy("n_roles").agg(F.sum(weight_of(weight)).cast("long").alias("employees"))
-    med = _group_medians(rows, ["n_roles"], weight, None, row_bound)
+    med = _group_medians(rows, ["n_roles"], weight, None)
     return join_keys(counts, med, ["n_roles"], "left").select(
         "n_roles", "employees", F.col("_median").cast("double").alias("median_pay")
     ).orderBy("n_roles")
@@ -158,13 +151,13 @@ def roles_of_multi_holders(
 
 
 def pay_per_contract_day(
-    role_pay: DataFrame, weight: str | None = None, row_bound: int | None = None
+    role_pay: DataFrame, weight: str | None = None
 ) -> DataFrame:
     """Per (contract_days, role_base): role rows, median pay and median pay per day."""
     rows = role_pay.where(F.col("contract_days").isNotNull())
     keys = ["contract_days", "role_base"]
     counts = rows.groupBy(*keys).agg(F.sum(weight_of(weight)).cast("long").alias("employees"))
-    med = _group_medians(rows, keys, weight, None, row_bound)
+    med = _group_medians(rows, keys, weight, None)
     out = join_keys(counts, med, keys, "left")
     median = F.col("_median").cast("double")
     return out.select(

@@ -18,16 +18,10 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType
+from pyspark.sql.types import DecimalType
 
 from salarium.plans.stage import shuffle_partitions, stage
 
-# Inputs of at most this many rows may use Spark's exact in-memory percentile,
-# whose buffer holds each group's distinct values: the row count bounds the
-# buffers of a whole task (about 100 bytes per distinct value). Larger inputs
-# take the bucketed plan, whose per-task work is bounded by the bucket size.
-INLINE_ROWS = 2_000_000
-
 
 def join_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -63,13 +57,11 @@ def range_buckets(
     The partition index is the bucket: ranges are contiguous and in order.
     An explicit partition count keeps adaptive execution from merging them.
 
-    Every plan branch reading the result must see the same bounds. Spark
-    reuses the one range exchange within a query; pass a stored table (a
-    file scan, read in a fixed order) so that even a re-sampled exchange
-    draws the same sample and the same bounds.
+    The bounds differ each time Spark samples them, so the rows are written with
+    their bucket and read back: every later branch of a plan sees the same ones.
     """
     n_buckets = n_buckets or bucket_count(df)
-    return df.repartitionByRange(n_buckets, *order).withColumn(out, F.spark_partition_id())
+    return stage(df.repartitionByRange(n_buckets, *order).withColumn(out, F.spark_partition_id()), "buckets")
 
 
 def running_totals(
@@ -130,8 +122,6 @@ def exact_percentiles(
     weight: str | None = None,
     names: Sequence[str] | None = None,
     n_buckets: int | None = None,
-    inline_rows: int | None = INLINE_ROWS,
-    row_bound: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles per group, optionally weighted.
 
@@ -141,60 +131,14 @@ def exact_percentiles(
     `by` columns, `n`, and one column per quantile, exact (decimal input gives
     decimals with two more places). Groups without a non-null value are absent.
 
-    When `df` has at most `inline_rows` rows, Spark's exact percentile
-    aggregate does it in one pass. The rows are counted unless the caller
-    passes `row_bound`, a known upper bound on them. Otherwise work is bounded per task: values
-    are aggregated to (group, value, count), range-partitioned on (group,
-    value), and only the ranges that hold a wanted rank are sorted, so a group
-    holding most rows is split across many ranges.
+    Values are aggregated to (group, value, count) and range-partitioned on
+    (group, value), and only the ranges that hold a wanted rank are sorted, so a
+    group holding most rows is split across many ranges.
     """
     names = list(names or [f"p{int(round(q * 100))}" for q in quantiles])
-    if inline_rows is not None and (row_bound if row_bound is not None else df.count()) <= inline_rows:
-        return _inline_percentiles(df, value, quantiles, list(by), weight, names)
     return _bucketed_percentiles(df, value, quantiles, list(by), weight, names, n_buckets)
 
 
-def _inline_percentiles(
-    df: DataFrame,
-    value: str,
-    quantiles: Sequence[float],
-    by: list[str],
-    weight: str | None,
-    names: list[str],
-) -> DataFrame:
-    """One aggregate with Spark's exact percentile, on whole units for exactness.
-
-    Decimals are scaled to integers, so interpolated results are multiples of
-    a quarter unit and exact in a double; they are scaled back exactly.
-    """
-    dtype = df.schema[value].dataType
-    out_type = _result_type(df, value)
-    w = (F.col(weight) if weight else F.lit(1)).cast("long")
-    v = F.col(value)
-    if isinstance(dtype, DecimalType) and dtype.precision <= 18:
-        units = (v * F.lit(10**dtype.scale)).cast("long")
-
-        def back(c: Column) -> Column:
-            return (c.cast("decimal(38,2)") / F.lit(10**dtype.scale)).cast(out_type)
-    elif isinstance(dtype, IntegralType):
-        units = v.cast("long")
-
-        def back(c: Column) -> Column:
-            return c.cast(out_type)
-    else:
-        units = v.cast("double")
-
-        def back(c: Column) -> Column:
-            return c.cast(out_type)
-    rows = df.where(v.isNotNull())
-    agg = [
-        F.sum(w).cast("long").alias("n"),
-        F.percentile(units, [float(q) for q in quantiles], w).alias("_p"),
-    ]
-    grouped = rows.groupBy(*by).agg(*agg) if by else rows.agg(*agg).where(F.col("n").isNotNull())
-    return grouped.select(*by, "n", *[back(F.col("_p")[i]).alias(name) for i, name in enumerate(names)])
-
-
 def _bucketed_percentiles(
     df: DataFrame,
     value: str,
@@ -214,7 +158,7 @@ def _bucketed_percentiles(
         .groupBy(*keys, F.col(value).alias("_v"))
         .agg(F.sum(w).cast("long").alias("_w"))
     )
-    vals = range_buckets(stage(vals, "values"), [*[F.col(k) for k in keys], F.col("_v")], "_b", n_buckets)
+    vals = range_buckets(vals, [*[F.col(k) for k in keys], F.col("_v")], "_b", n_buckets)
 
     per_bucket = vals.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
     across = Window.partitionBy(*keys).orderBy("_b").rowsBetween(

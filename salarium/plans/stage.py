@@ -13,7 +13,6 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def shuffle_partitions(df: DataFrame, fallback: int = 200) -> int:
@@ -46,11 +45,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the session's parallelism when it arrived in fewer splits.
 
     Inputs made of a few large files (or one row group) would otherwise be
-    parsed by a few tasks. Rows are hashed on all their columns, which needs
-    no sort and keeps retries deterministic. Large inputs already come in
-    many splits and are left untouched.
+    parsed by a few tasks. Rows are dealt in turn, not by their values, so a common
+    value is spread as well. Large inputs already come in
+    many splits and are left untouched; the rows are the same either way.
     """
     target = shuffle_partitions(df)
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *[F.col(c) for c in df.columns])
+    return df.repartition(target)

@@ -23,6 +23,13 @@ from salarium.functions.text import header_name
 
 RAW_COLUMNS = ("Employer", "Position", "Gross")
 
+# Where the reader keeps lines whose number of fields is unexpected.
+ODD_LINE = "_odd_line"
+# A comma outside quotes.
+FIELD_END = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Rows in one exported file, at most: a reader parses a file with quoted line breaks whole.
+ROWS_PER_FILE = 1_000_000
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -61,33 +68,56 @@ def positional_schema(width: int) -> str:
     return ", ".join(f"_c{i} string" for i in range(width))
 
 
-def csv_lines_reader(reader, width: int):
+def csv_lines_reader(reader, width: int, multi_line: bool = False):
     """A CSV reader (batch or stream) that skips each file's header line and reads
-    `width` text fields by position, keeping spaces and quotes inside fields."""
+    `width` text fields by position, keeping spaces and quotes inside fields.
+
+    Lines with another number of fields are also kept whole, for `map_to_columns` to
+    judge. With `multi_line`, quoted fields may hold line breaks."""
     options = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
     return (
         reader.options(**options)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "true")
-        .schema(positional_schema(width))
+        .option("columnPruning", "false")
+        .option("multiLine", str(multi_line).lower())
+        .option("columnNameOfCorruptRecord", ODD_LINE)
+        .schema(f"{positional_schema(width)}, {ODD_LINE} string")
     )
 
 
 def map_to_columns(
-    lines: DataFrame, catalogue: DataFrame, width: int, columns: Sequence[str] = RAW_COLUMNS
+    lines: DataFrame,
+    catalogue: DataFrame,
+    width: int,
+    columns: Sequence[str] = RAW_COLUMNS,
+    delivery: Column | None = None,
 ) -> DataFrame:
-    """Positional fields to named columns, using the header of the file each line came from."""
-    lines = lines.select("*", F.col("_metadata.file_name").alias("_file"))
+    """Positional fields to named columns, using the header of the file each line came from.
+
+    Fails on a line of an uncatalogued file, and on one whose fields don't fit its
+    header, so that nothing is lost or misread in silence.
+    """
+    source = F.col("_metadata.file_name") if delivery is None else delivery
+    lines = lines.select("*", source.alias("_file"))
     # The catalogue has a row per delivered file: Spark broadcasts it only when
     # its measured size is under the broadcast threshold, else it shuffles.
-    joined = lines.join(catalogue, F.col("_file") == F.col("file_name"))
+    joined = lines.join(catalogue, F.col("_file") == F.col("file_name"), "left")
+    unknown = F.raise_error(F.concat(F.lit("delivered file is not in the catalogue: "), "_file"))
+    unfit = F.raise_error(F.concat(F.lit("a line doesn't fit the header of "), "_file", F.lit(": "), ODD_LINE))
+    fits = F.size(F.split(ODD_LINE, FIELD_END, -1)) == F.size("_names")
+    file_id = (
+        F.when(F.col("file_name").isNull(), unknown.cast("long"))
+        .when(F.col(ODD_LINE).isNotNull() & ~fits, unfit.cast("long"))
+        .otherwise(F.col("file_id").cast("long"))
+    )
     fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
 
     def pick(name: str) -> Column:
         at = F.array_position(F.col("_names"), name.lower())
         return F.when(at > 0, F.element_at(fields, at.cast("int")))
 
-    return joined.select(F.col("file_id").cast("long"), *[pick(c).alias(c) for c in columns])
+    return joined.select(file_id.alias("file_id"), *[pick(c).alias(c) for c in columns])
 
 
 def land_raw_csv(
@@ -95,6 +125,8 @@ def land_raw_csv(
     csv_dir: str,
     source_files: DataFrame,
     columns: Sequence[str] = RAW_COLUMNS,
+    multi_line: bool = False,
+    delivery: Column | None = None,
 ) -> DataFrame:
     """All delivered CSV rows as text: file_id plus `columns`, nothing cleaned.
 
@@ -102,18 +134,21 @@ def land_raw_csv(
     Header names match `columns` ignoring case, quotes, spaces and a leading
     byte-order mark; a file lacking a column gives NULL there. Empty fields
     land as NULL; every other value, spaces and quotes included, is kept.
+    Uncatalogued files and lines that don't fit their header fail the job; set
+    `multi_line` for quoted line breaks. `delivery`, an expression over the file
+    source's ``_metadata``, gives the catalogued name (default: the file's own).
     """
     catalogue = delivery_catalogue(source_files)
     width = header_width(catalogue)
-    lines = csv_lines_reader(spark.read, width).option("recursiveFileLookup", "true").csv(csv_dir)
-    return map_to_columns(lines, catalogue, width, columns)
+    lines = csv_lines_reader(spark.read, width, multi_line).option("recursiveFileLookup", "true").csv(csv_dir)
+    return map_to_columns(lines, catalogue, width, columns, delivery)
 
 
 def export_csv(df: DataFrame, path: str, order_by: str | None = None) -> str:
     """Write `df` as headered CSV under `path` (a folder of part files)."""
     if order_by is not None:
         df = df.repartitionByRange(order_by).sortWithinPartitions(order_by)
-    df.write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(path)
+    df.write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).mode("errorifexists").csv(path)
     return path
 
 

@@ -85,10 +85,11 @@ class LayerStore:
         With `order_by`, rows are range-partitioned and sorted on that column,
         so the part files read back in key order.
         """
-        observed = Observation(f"rows-{layer}")
-        df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
         if order_by is not None:
             df = df.repartitionByRange(order_by).sortWithinPartitions(order_by)
+        # Observed after the shuffle: sampling its ranges would count the rows again.
+        observed = Observation(f"rows-{layer}")
+        df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
         target = self.path(version, layer)
         df.write.mode("errorifexists").parquet(target)
         self.row_counts[target] = observed.get["rows"]

@@ -5,16 +5,14 @@ from decimal import Decimal
 import pytest
 
 from salarium import jobs
-from salarium.sql import job_sql
-from tests.compare import duckdb_rows
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_quartiles_within_one_percent_of_rank(spark, data_root, tables):
     tables_dir = f"{data_root}/{tables}"
     got = jobs.approx_pay_quartiles(spark, tables_dir).first()
-    _, rows = duckdb_rows(tables_dir, job_sql()["typed_salaries"])
-    values = sorted(r[2] for r in rows if r[2] is not None)
+    rows = jobs.typed_salaries(spark, tables_dir).select("gross_pay").collect()
+    values = sorted(r[0] for r in rows if r[0] is not None)
     n = len(values)
     for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
         v = Decimal(repr(got[name])).quantize(Decimal("0.01"))

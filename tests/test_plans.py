@@ -1,9 +1,11 @@
 """Distributed ordering, exact percentiles and run expansion against brute force."""
 
 import random
+import zlib
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from salarium.operators.distribution import concentration_curve
 from salarium.operators.model import Payroll, collapse_runs, key_runs, type_payroll
@@ -59,8 +61,7 @@ def _interp(values, q):
     return values[lo] + (values[hi] - values[lo]) * Decimal(str(pos - lo))
 
 
-@pytest.mark.parametrize("inline_rows", [None, 10**9])
-def test_exact_percentiles_match_brute_force(spark, inline_rows):
+def test_exact_percentiles_match_brute_force(spark):
     rnd = random.Random(3)
     data = [
         (rnd.choice("abc"), Decimal(rnd.randint(-500, 5000)) / 100, rnd.randint(1, 4))
@@ -70,7 +71,7 @@ def test_exact_percentiles_match_brute_force(spark, inline_rows):
     got = {
         r["g"]: r
         for r in exact_percentiles(
-            df, "v", [0.25, 0.5, 0.75], by=["g"], weight="w", n_buckets=5, inline_rows=inline_rows
+            df, "v", [0.25, 0.5, 0.75], by=["g"], weight="w", n_buckets=5
         ).collect()
     }
     assert set(got) == {"a", "b", "c"}
@@ -83,8 +84,7 @@ def test_exact_percentiles_match_brute_force(spark, inline_rows):
 
 def test_ungrouped_median_of_two(spark):
     df = spark.createDataFrame([(Decimal("1.01"),), (Decimal("1.02"),)], "v decimal(12,2)")
-    for inline in (None, 10**9):
-        assert exact_percentiles(df, "v", [0.5], inline_rows=inline).first()["p50"] == Decimal("1.015")
+    assert exact_percentiles(df, "v", [0.5]).first()["p50"] == Decimal("1.015")
 
 
 def test_concentration_matches_serial_running_sum(spark):
@@ -116,28 +116,32 @@ def test_one_pay_with_many_positions_spreads_over_buckets(spark):
     assert [r["first_id"] for r in order] == list(range(1, len(rows) + 1))
 
 
-def test_ids_and_percentiles_without_exchange_reuse(spark):
-    rows = _rows(21, 500)
-    spark.conf.set("spark.sql.exchange.reuse", "false")
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ids_and_percentiles_over_many_runs(spark, reuse):
+    """More distinct runs than range sampling looks at, so that bounds differ between samples."""
+    runs = spark.range(60_000).selectExpr(
+        "cast(id * 7919 % 50000 / 4 AS decimal(12,2)) gross_pay", "concat('ROLE ', id) positions", "1 + id % 3 n"
+    )
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
-        keyed = key_runs(collapse_runs(type_payroll(raw_frame(spark, rows))), n_buckets=6)
-        ids = sorted(r["employee_id"] for r in expand_runs(keyed).collect())
-        df = spark.createDataFrame(
-            [(Decimal(i % 97) / 4, i % 3) for i in range(400)], "v decimal(12,2), g int"
-        )
-        got = exact_percentiles(df, "v", [0.5], by=["g"], inline_rows=None, n_buckets=5).collect()
+        keyed = key_runs(runs, n_buckets=40).orderBy("first_id").collect()
+        medians = exact_percentiles(runs.withColumn("g", F.expr("crc32(positions) % 5")), "gross_pay", [0.5], by=["g"], weight="n", n_buckets=40)
+        medians = {r["g"]: (r["n"], r["p50"]) for r in medians.collect()}
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
-    assert ids == list(range(1, len(rows) + 1))
-    for r in got:
-        values = [Decimal(i % 97) / 4 for i in range(400) if i % 3 == r["g"]]
-        assert r["p50"] == _interp(values, 0.5)
+    following = 1
+    for r in keyed:
+        assert r["first_id"] == following
+        following += r["n"]
+    values = {g: [] for g in range(5)}
+    for r in keyed:
+        values[zlib.crc32(r["positions"].encode()) % 5] += [r["gross_pay"]] * r["n"]
+    assert medians == {g: (len(v), _interp(v, 0.5)) for g, v in values.items()}
 
 
-@pytest.mark.parametrize("inline_rows", [None, 10**9])
-def test_percentiles_keep_a_null_group(spark, inline_rows):
+def test_percentiles_keep_a_null_group(spark):
     df = spark.createDataFrame(
         [(None, Decimal("1.00")), (None, Decimal("3.00")), ("a", Decimal("2.00"))], "g string, v decimal(12,2)"
     )
-    got = {r["g"]: r["p50"] for r in exact_percentiles(df, "v", [0.5], by=["g"], inline_rows=inline_rows).collect()}
+    got = {r["g"]: r["p50"] for r in exact_percentiles(df, "v", [0.5], by=["g"]).collect()}
     assert got == {None: Decimal("2.0000"), "a": Decimal("2.0000")}
