@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from itertools import chain
 from pathlib import Path
 
@@ -36,8 +35,9 @@ class Vocabulary:
     """Tokens by rank, and the token that each mergeable pair of ranks gives."""
 
     tokens: list[bytes]
-    byte_ranks: list[int]
     pairs: dict[int, int]
+    byte_ranks: np.ndarray
+    byte_pairs: np.ndarray
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -55,64 +55,63 @@ class Vocabulary:
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << _SHIFT | right] = rank
-        return cls(tokens, [ranks[bytes([b])] for b in range(256)], pairs)
+        byte_ranks = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+        byte_pairs = np.full((byte_ranks.max() + 1,) * 2, -1, dtype=np.int32)
+        for left in byte_ranks.tolist():
+            for right in byte_ranks.tolist():
+                byte_pairs[left, right] = pairs.get(left << _SHIFT | right, -1)
+        return cls(tokens, pairs, byte_ranks, byte_pairs)
 
 
-def replay_merges(words: Iterable[bytes], vocabulary: Vocabulary) -> list[list[int]]:
+def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
     """The token ids of each word, by one replay of the merges over all of them."""
-    pairs, byte_ranks = vocabulary.pairs, vocabulary.byte_ranks
-    symbols: list[int] = []
-    ends = []
-    for word in words:
-        symbols.extend(byte_ranks[b] for b in word)
-        symbols.append(-1)  # no pair crosses it
-        ends.append(len(symbols) - 1)
-    after = list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(symbols) - 1))
-    index: dict[int, list[int]] = {}
-    for at in range(len(symbols) - 1):
-        if symbols[at] >= 0 and symbols[at + 1] >= 0:
-            rank = pairs.get(symbols[at] << _SHIFT | symbols[at + 1])
-            if rank is not None:
-                index.setdefault(rank, []).append(at)
-    waiting = list(index)
-    heapify(waiting)
-
-    def note(at: int, left: int, right: int) -> int | None:
-        if left < 0 or right < 0:
-            return None
-        rank = pairs.get(left << _SHIFT | right)
-        if rank is not None:
-            if rank not in index:
-                index[rank] = []
-                heappush(waiting, rank)
-            index[rank].append(at)
-        return rank
-
+    if not words:
+        return []
+    merged = vocabulary.pairs.get
+    # The words lie end to end; -1 behind each keeps pairs from crossing.
+    ends = np.cumsum([len(w) + 1 for w in words]) - 1
+    flat = vocabulary.byte_ranks[np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)]
+    flat[ends] = -1
+    ranks = np.where(flat[1:] < 0, -1, vocabulary.byte_pairs[flat[:-1], flat[1:]])
+    ranks[flat[:-1] < 0] = -1
+    places = np.flatnonzero(ranks >= 0)
+    places = places[np.argsort(ranks[places], kind="stable")]
+    found, first = np.unique(ranks[places], return_index=True)
+    index = dict(zip(found.tolist(), [x.tolist() for x in np.split(places, first[1:])])) if len(found) else {}
+    waiting = list(index)  # sorted, so a heap already
+    symbols = flat.tolist()
+    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
     while waiting:
         rank = heappop(waiting)
-        positions = sorted(index.pop(rank))
+        positions = index.pop(rank)
+        positions.sort()
         for done, at in enumerate(positions, 1):
-            left = symbols[at]
-            right = symbols[after[at]] if left >= 0 else -1
-            if left < 0 or right < 0 or pairs.get(left << _SHIFT | right) != rank:
+            left, gone = symbols[at], after[at]
+            if left < 0 or symbols[gone] < 0 or merged(left << _SHIFT | symbols[gone]) != rank:
                 continue  # an earlier merge took one of the two
-            gone = after[at]
             symbols[at], symbols[gone] = rank, -2
-            after[at] = after[gone]
-            before[after[at]] = at
-            new = [note(at, rank, symbols[after[at]])]
-            if before[at] >= 0:
-                new.append(note(before[at], symbols[before[at]], rank))
-            if any(r is not None and r < rank for r in new):
-                # A lower rank came up: it goes first, then the rest of these.
+            following, previous = after[gone], before[at]
+            after[at], before[following] = following, at
+            lower = False
+            for start, left, right in (
+                (at, rank, symbols[following]),
+                (previous, symbols[previous] if previous >= 0 else -1, rank),
+            ):
+                if left >= 0 and right >= 0 and (new := merged(left << _SHIFT | right)) is not None:
+                    if new in index:
+                        index[new].append(start)
+                    else:
+                        index[new] = [start]
+                        heappush(waiting, new)
+                    lower = lower or new < rank
+            if lower:  # the lower rank goes first, then the rest of these
                 if rank not in index:
                     index[rank] = []
                     heappush(waiting, rank)
                 index[rank].extend(positions[done:])
                 break
     out, start = [], 0
-    for end in ends:
+    for end in ends.tolist():
         out.append([s for s in symbols[start:end] if s >= 0])
         start = end + 1
     return out
@@ -125,17 +124,12 @@ def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", into: str
     known: dict[str, list[int]] = {}
 
     def work(texts: list[str]) -> list[list]:
-        ids = []
-        for start in range(0, len(texts), 500):
-            words = [split.findall(t) for t in texts[start : start + 500]]
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = [w for w in set(chain.from_iterable(words)) if w not in known]
-            known.update(zip(new, replay_merges((w.encode() for w in new), shared.value), strict=True))
-            ids += [
-                np.fromiter(chain.from_iterable(map(known.__getitem__, w)), dtype=np.int32) for w in words
-            ]
-        return [ids]
+        words = [split.findall(t) for t in texts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = [w for w in set(chain.from_iterable(words)) if w not in known]
+        known.update(zip(new, replay_merges([w.encode() for w in new], shared.value), strict=True))
+        return [[np.fromiter(chain.from_iterable(map(known.__getitem__, w)), dtype=np.int32) for w in words]]
 
     return add_from_text(docs, text, f"`{into}` array<int>", work)
 

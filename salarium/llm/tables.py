@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+BATCH_ROWS = 1000
+
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -32,7 +34,7 @@ def add_from_text(
     `work` gets the texts of a batch, "" for null, and returns one list of
     values per new column. Other columns pass through untouched; those with the
     name of a new one are replaced. Nothing is shuffled, and a task holds one
-    Arrow batch at a time.
+    Arrow batch and the results of `BATCH_ROWS` rows at a time.
     """
     added = StructType.fromDDL(columns)
     kept = [f for f in docs.schema.fields if f.name not in added.names]
@@ -40,7 +42,7 @@ def add_from_text(
     names = [f.name for f in kept] + added.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
             values = work([t or "" for t in batch.column(text).to_pylist()])
             new = [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + new, names=names)

@@ -122,17 +122,12 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", into: str
     known: dict[str, int] = {}
 
     def work(texts: list[str]) -> list[list]:
-        counts = []
-        for start in range(0, len(texts), 500):
-            tokens = [
-                _PRE_TOKEN.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts[start : start + 500]
-            ]
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = [t for t in set(chain.from_iterable(tokens)) if t not in known]
-            known.update(zip(new, surviving_symbols(new, shared.value).tolist(), strict=True))
-            counts += [sum(map(known.__getitem__, t)) for t in tokens]
-        return [counts]
+        tokens = [_PRE_TOKEN.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = [t for t in set(chain.from_iterable(tokens)) if t not in known]
+        known.update(zip(new, surviving_symbols(new, shared.value).tolist(), strict=True))
+        return [[sum(map(known.__getitem__, t)) for t in tokens]]
 
     return add_from_text(docs, text, f"`{into}` long", work)
 
