@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from salarium.llm.components import connected_components
 from salarium.llm.shingles import mix, shingle_sets
-from salarium.llm.tables import add_from_text, corpus_table
+from salarium.llm.tables import add_from_text, corpus_table, whole_groups
 from salarium.plans import stage
 
 SKETCH_WORDS = 16
@@ -144,25 +144,6 @@ def links(
     return found
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], limit: int | None = None) -> Iterator[pa.Table]:
-    """Sorted rows regrouped so that no group (first column) is cut, but for those beyond `limit`."""
-    held: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([held, table]) if held is not None else table
-        if not table.num_rows:
-            continue
-        keys = table.column(0).to_numpy()
-        last = int(np.flatnonzero(keys == keys[-1])[0])
-        if limit and table.num_rows - last > limit:
-            last = table.num_rows
-        if last:
-            yield table.slice(0, last).combine_chunks()
-        held = table.slice(last) if last < table.num_rows else None
-    if held is not None and held.num_rows:
-        yield held.combine_chunks()
-
-
 def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def work(texts: list[str]) -> list[list]:
         out: list[list] = [[], [], [], [], []]
@@ -214,13 +195,16 @@ def _near_by_sketch(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` that connect all sets which share a signature and may be linked."""
 
     def same_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, SAME_GROUP_LIMIT):
+        cut = None  # the signature whose group came in parts last
+        for table in whole_groups(batches, SAME_GROUP_LIMIT):
             key, ids = table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
             first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             size = np.diff(np.r_[first, len(key)])
             # Signatures with the same members give the same group. Very large groups keep their signature.
             members = np.add.reduceat(mix(ids.view(np.uint64)), first)
-            name = np.where(size >= SAME_GROUP_LIMIT, key[first], members)
+            large = (size >= SAME_GROUP_LIMIT) | (key[first] == cut if cut is not None else False)
+            cut = key[-1] if large[-1] else None
+            name = np.where(large, key[first], members)
             many = np.repeat(size > 1, size)
             out = [np.repeat(name, size)[many].view(np.int64), ids[many]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names=["grp", "id"])
@@ -231,7 +215,7 @@ def _near_by_sketch(sets: DataFrame, percent: int) -> DataFrame:
     blocks = members.groupBy("grp").agg(F.ceil(F.count("id") / BLOCK_DOCUMENTS).cast("long").alias("blocks"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in whole_groups(batches):
             cell, ids, sizes = (table.column(n).to_numpy() for n in ("cell", "id", "n_shingles"))
             rows = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64)
             found = links(cell, sizes, rows.reshape(-1, SKETCH_WORDS), percent)
@@ -247,7 +231,7 @@ def _linked(texts: DataFrame, groups: DataFrame, width: int, percent: int) -> Da
     """Pairs ``a, b`` that connect exactly the linked sets within each group (``node, root``)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in whole_groups(batches):
             cell, ids = table.column("cell").to_numpy(), table.column("id").to_numpy()
             sets = []
             for part in _slices(table.column("text").to_pylist()):

@@ -20,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salarium.llm.shingles import byte_hashes
-from salarium.llm.tables import add_from_text, corpus_table
+from salarium.llm.shingles import byte_hashes, mix
+from salarium.llm.tables import add_from_text, corpus_table, whole_groups
 from salarium.plans import stage
 
 LENGTH = 400
@@ -52,7 +52,7 @@ def _ranges(starts: np.ndarray) -> np.ndarray:
 
 
 def runs_of(data: bytes) -> tuple[np.ndarray, ...]:
-    """The runs of a text: start, number of strings, file mark, hash of their bytes.
+    """The runs of a text: start, number of strings, the hash they are filed under, a hash of it all.
 
     Last come the ranges of strings that the text itself holds twice or more.
     """
@@ -75,7 +75,8 @@ def runs_of(data: bytes) -> tuple[np.ndarray, ...]:
     if len(own):
         _, group, members = np.unique(hashes(own, LENGTH), return_inverse=True, return_counts=True)
         own = own[members[group] > 1]
-    return start, size, mark.view(np.int64), hashes(start, size + LENGTH - 1).view(np.int64), _ranges(own)
+    run = mix(hashes(start, size + LENGTH - 1) + mix(mark) + size.astype(np.uint64))
+    return start, size, mark.view(np.int64), run.view(np.int64), _ranges(own)
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,6 +94,15 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["string", "run", "at"])
 
 
+def _twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of strings sorted by hash (``string, run, at``), the run and offset of those that stand in several runs."""
+    for table in whole_groups(batches, 100_000):
+        string = table.column("string").to_numpy()
+        same = string[1:] == string[:-1]
+        chosen = table.select(["run", "at"]).filter(pa.array(np.r_[False, same] | np.r_[same, False]))
+        yield from chosen.to_batches()
+
+
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """Where strings of ``LENGTH`` bytes start that also start elsewhere, for texts ``id, text``.
 
@@ -103,24 +113,22 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     def work(batch: list[str]) -> list[list]:
         return list(map(list, zip(*(runs_of(t.encode()) for t in batch)))) if batch else [[]] * 5
 
-    columns = "start array<long>, size array<long>, mark array<long>, content array<long>, own array<long>"
+    columns = "start array<int>, size array<int>, mark array<long>, run array<long>, own array<long>"
     found = stage(add_from_text(texts, "text", columns, work).drop("text").where("size(start) > 0"), "text-runs")
-    runs = found.select("id", F.explode(F.arrays_zip("start", "size", "mark", "content")).alias("r")).select(
-        "id", "r.start", "r.size", "r.mark", F.xxhash64("r.mark", "r.content", "r.size").alias("run")
-    )
-    distinct = runs.groupBy("run", "mark", "size").agg(
+    runs = found.select("id", F.explode(F.arrays_zip("start", "size", "mark", "run")).alias("r")).select("id", "r.*")
+    # Most runs stand once and are filed alone; they need no further look.
+    kinds = F.count("run").over(Window.partitionBy("mark")).alias("kinds")
+    distinct = runs.repartition("mark").groupBy("mark", "run", "size").agg(
         F.count("id").alias("n"), F.min(F.struct("id", "start")).alias("sample")
     )
-    distinct = stage(distinct, "distinct-runs")
-    disputed = distinct.groupBy("mark").agg(F.count("run").alias("kinds")).where("kinds > 1").select("mark")
-    samples = distinct.join(disputed, "mark").select(
+    distinct = stage(distinct.select("run", "size", "n", "sample", kinds).where("n > 1 OR kinds > 1"), "shared-runs")
+    samples = distinct.where("kinds > 1").select(
         F.col("sample.id").alias("id"), F.struct(F.col("sample.start").alias("start"), "size", "run").alias("r")
     )
     samples = samples.groupBy("id").agg(F.collect_list("r").alias("runs"))
     strings = texts.join(samples, "id").select("text", "runs").mapInArrow(_strings, "string long, run long, at long")
-    strings = stage(strings, "strings")
-    twice = strings.groupBy("string").agg(F.count("run").alias("n")).where("n > 1").select("string")
-    single = strings.join(twice, "string").groupBy("run").agg(F.collect_list("at").alias("offsets"))
+    twice = strings.repartition("string").sortWithinPartitions("string").mapInArrow(_twice, "run long, at long")
+    single = twice.groupBy("run").agg(F.collect_list("at").alias("offsets"))
     settled = distinct.where("n > 1").select("run", F.lit(True).alias("whole"))
     verdict = settled.join(single, "run", "full")
     across = runs.join(verdict, "run").select(
@@ -141,7 +149,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     a null id only repeats within their own text would be judged, so they are kept whole.
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    ranges = repeated_ranges(texts.where("id IS NOT NULL"))
+    known = texts.where("id IS NOT NULL")
+    ranges = repeated_ranges(known)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +173,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"`{doc_id}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(ranges, "id", "left").select("id", "text", "ranges").mapInArrow(cut, schema)
+    unknown = texts.where("id IS NULL").withColumn("ranges", F.lit(None).cast("array<long>"))
+    return known.join(ranges, "id", "left").select("id", "text", "ranges").union(unknown).mapInArrow(cut, schema)
 
 
 def repeated_text_report(spark: SparkSession, tables_dir: str) -> DataFrame:

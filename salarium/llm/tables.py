@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,3 +49,25 @@ def add_from_text(
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + new, names=names)
 
     return docs.mapInArrow(run, StructType(kept + added.fields))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], limit: int | None = None) -> Iterator[pa.Table]:
+    """Sorted rows regrouped so that no group (equal values in the first column) is cut.
+
+    With `limit`, a group beyond so many rows comes in parts of at least two rows.
+    """
+    held: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held is not None else table
+        if not table.num_rows:
+            continue
+        keys = table.column(0).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if limit and table.num_rows - last > limit + 2:
+            last = table.num_rows - 2
+        if last:
+            yield table.slice(0, last).combine_chunks()
+        held = table.slice(last)
+    if held is not None and held.num_rows:
+        yield held.combine_chunks()
