@@ -35,12 +35,12 @@ def test_no_python_udf(spark, data_root, plan_text, name):
 def test_scan_prunes_columns(spark, data_root, plan_text):
     df = jobs.approx_pay_quartiles(spark, f"{data_root}/sf0.001")
     text = plan_text(df)
-    assert "ReadSchema: struct<Position:string,Gross:string>" in text
+    assert "ReadSchema: struct<Gross:string>" in text
 
 
 def test_ids_window_is_partitioned_by_bucket(spark, data_root, plan_text):
     text = plan_text(jobs.payroll(spark, f"{data_root}/sf0.001").keyed)
-    # Runs are range-partitioned on the employee order and the window runs per range;
-    # the only single-partition exchange carries the per-range totals, never runs.
-    assert "rangepartitioning(gross_pay" in text
+    # The ranges of the employee order are stored with the runs, never sampled again, and
+    # the window runs per range; the only single-partition exchange carries their totals.
+    assert "rangepartitioning" not in text
     assert "hashpartitioning(_b" in text
