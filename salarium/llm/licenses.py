@@ -55,7 +55,7 @@ SENTENCES = {
         "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission",
     ),
-}
+}
 
 #: Licence, whether it is given in full, and the identifiers that follow each other.
 RULES = (

@@ -42,7 +42,7 @@ def test_odd_texts(spark):
     texts = [
         None, "", "!!", PASSAGE, "x " * 500 + PASSAGE.upper(), " ".join(PASSAGE.split()[:12]),
         " ".join(PASSAGE.split()[5:18]) + " gap " + " ".join(PASSAGE.split()[5:19]), "two, WORDS two words É é", "a" * 50000,
-    ]
+    ]
     docs = spark.createDataFrame([(None if i == 3 else 7, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, item_id string")
     table = spark.createDataFrame(items, "item_id long, text string")
     got = dc.contamination(docs, table).collect()

@@ -16,7 +16,7 @@ ODD = [
     None, "", " ", "   ", "a", "  two  spaces ", "tab\t\nnew\r\n\n line", "don't we'll I'D", "é😀ẞ你好 ½²Ⅷ",
     "<s> </s> <unk> <|endoftext|> <0x0A>", "▁▁ ▁x", "aaaa" * 3000, "ab" * 2001, "  x\u0000y", "=" * 999 + " " * 999,
     "".join(random.Random(1).choices("abcdeXYZ019+/", k=6000)),
-]
+]
 
 
 @pytest.fixture(scope="module")

@@ -33,7 +33,7 @@ def test_odd_pages(spark):
     rows = [
         (3, "http://a/", "same"), (2, "http://b/", "same"), (5, None, None), (6, "http://c\r\nX: y", ""),
         (7, "u", "WARC/1.1\r\n\r\nWARC-Type: response\r\n\r\n"), (8, "é", "é😀\u0000\n\r\n\r\n"), (9, "v", "x" * 300000), (9, "v", "x" * 300000),
-    ]
+    ]
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archives"
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
     captures = warc.assemble_captures(warc.read_records(spark, folder)).collect()
