@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salarium.operators import distribution as dist
 from salarium.operators import roles as rol
-from salarium.operators import card, employers
+from salarium.operators import card, contributions, corrections, employers, populations
 from salarium.operators.common import one_row_left
 from salarium.operators.model import (
     Payroll,
@@ -26,7 +26,7 @@ from salarium.operators.model import (
 )
 from salarium.operators.model import salary_roles as role_rows
 from salarium.operators.quality import EXPORTED, ROLE_COLUMNS, check_report
-from salarium.plans import expand_runs, spread
+from salarium.plans import expand_runs, spread, stage
 from salarium.sources import (
     LayerStore,
     export_csv,
@@ -43,6 +43,7 @@ ROLES_SCHEMA = (
     "employee_id bigint, role_seq bigint, role string, role_base string, "
     "contract_days int, role_suffix string"
 )
+LANDED_SCHEMA = "file_id bigint, Employer string, Position string, Gross string, run int"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,10 +87,16 @@ def build_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     Layers are committed together only after all are written; a malformed pay
     value fails the silver step and nothing is replaced. Returns gold as stored.
     """
-    raw = table(spark, tables_dir, "payroll_raw")
+    return _replace_layers(spark, tables_dir, spread(table(spark, tables_dir, "payroll_raw")))
+
+
+def _replace_layers(
+    spark: SparkSession, tables_dir: str, raw: DataFrame, aside: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Build all layers of a dataset from `raw` and commit them, with the tables in `aside`, at once."""
     store = layer_store(spark, tables_dir)
     version = new_version()
-    bronze = spread(raw).select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
+    bronze = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
     bronze_path = store.write(bronze, version, "bronze")
     model = Payroll(spark.read.parquet(bronze_path))
     keyed = model.keyed_staged()
@@ -99,10 +106,33 @@ def build_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
         "salary_roles": store.write(role_rows(keyed), version, "salary_roles"),
         "salaries_gold": store.write(gold(keyed), version, "salaries_gold", order_by="employee_id"),
     }
+    for name, rows in (aside or {}).items():
+        written[name] = store.write(rows, version, name)
     store.commit(version, written)
     return spark.read.parquet(written["salaries_gold"])
 
 
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full refresh in which files delivered again replace their first delivery.
+
+    A file delivered again with unreadable pay is rejected: its first delivery stays,
+    and the unreadable lines go to the layer ``quarantine``. Returns gold as stored.
+    """
+    resent = table(spark, tables_dir, "payroll_resent")
+    corrected = corrections.corrected_payroll(table(spark, tables_dir, "payroll_raw"), resent)
+    return _replace_layers(spark, tables_dir, corrected, {"quarantine": corrections.unreadable_lines(resent)})
+
+
+def release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee records that the corrected release adds to or removes from the one before."""
+    raw = table(spark, tables_dir, "payroll_raw")
+    corrected = corrections.corrected_payroll(raw, table(spark, tables_dir, "payroll_resent"))
+    after = Payroll(stage(corrected.select("Position", "Gross"), "corrected"))
+    return corrections.release_changes(
+        with_contract_days(payroll(spark, tables_dir).runs), with_contract_days(after.runs)
+    )
+
+
 def typed_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver employee table (ids by pay descending), stored and read back."""
     store = layer_store(spark, tables_dir)
@@ -340,6 +370,37 @@ def employer_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _employer_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of identical employees per employer, stored once for several passes."""
+    raw = spread(table(spark, tables_dir, "payroll_raw").select("file_id", "Position", "Gross"))
+    return stage(employers.employer_runs(raw, table(spark, tables_dir, "source_files")), "employer-runs")
+
+
+def employer_role_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median pay of each role at each employer against the role's median everywhere."""
+    return employers.employer_role_pay(_employer_runs(spark, tables_dir))
+
+
+def identifiable_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whom their set of roles singles out at their employer."""
+    return employers.identifiable_employees(_employer_runs(spark, tables_dir))
+
+
+def pay_populations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplemental and full-time staff, parted at the thousand dollars that divide them best."""
+    return populations.pay_populations(payroll(spark, tables_dir).runs, weight="n")
+
+
+def role_pay_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dollars that each base role adds to an employee's pay, other roles considered."""
+    return contributions.role_pay_contributions(payroll(spark, tables_dir).runs, weight="n")
+
+
+def role_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base roles by job family, with their role rows and share of pay."""
+    return contributions.role_families(payroll(spark, tables_dir).role_runs_staged(), weight="n")
+
+
 # ---------------------------------------------------------------- quality and publishing
 
 
@@ -489,6 +550,39 @@ def land_bronze(
     return spark.read.parquet(path)
 
 
+def land_new_files(
+    spark: SparkSession,
+    csv_dir: str,
+    source_files: DataFrame,
+    dataset: str | None = None,
+    delivery: Column | None = None,
+) -> DataFrame:
+    """Append the catalogued files that no earlier run landed; return the whole bronze table.
+
+    A run's lines and the list of its files are committed together, so a stopped run
+    counts for nothing and can be started again. Lines carry the number of their
+    run. Only new files are read, each at its ``file_name`` under `csv_dir`; one that
+    is missing there fails the run. Runs on one dataset must not overlap.
+    """
+    store = LayerStore(spark, f"{work_dir(spark)}/salarium/landings/{dataset_name(dataset or csv_dir)}")
+    earlier = store.parts("landed_files")
+    run = F.lit(len(earlier) + 1).alias("run")
+    new = source_files
+    if earlier:
+        new = new.join(spark.read.parquet(*earlier).select("file_id"), "file_id", "left_anti")
+    new = stage(new, "new-files")
+    version = new_version()
+    written = {"landed_files": store.write(new.select("file_id", run), version, "landed_files")}
+    # One name per file delivered since the last run.
+    paths = [f"{csv_dir}/{row['file_name']}" for row in new.select("file_name").collect()]
+    if paths:
+        lines = land_raw_csv(spark, paths, new, delivery=delivery).select("*", run)
+        written["bronze"] = store.write(lines, version, "bronze")
+    store.commit(version, written)
+    bronze = store.parts("bronze")
+    return spark.read.parquet(*bronze) if bronze else spark.createDataFrame([], LANDED_SCHEMA)
+
+
 # The runnable jobs, each a function of (spark, tables_dir) returning a DataFrame.
 JOB_NAMES = (
     "build_layers",
@@ -526,6 +620,13 @@ JOB_NAMES = (
     "segment_day_rates",
     "sole_role_pay",
     "employer_payroll",
+    "employer_role_pay",
+    "identifiable_employees",
+    "pay_populations",
+    "role_pay_contributions",
+    "role_families",
+    "apply_corrections",
+    "release_changes",
     "check_built_data",
     "gated_export",
     "published_csv_roundtrip",

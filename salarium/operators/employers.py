@@ -2,8 +2,9 @@
 
 Every landed line belongs to a delivered file, and the file catalogue names the
 employer that delivered it. The typed employee table drops the employer text
-(as typed, it varies in case and spacing), so this report reads it from the
-catalogue instead.
+(as typed, it varies in case and spacing), so these reports read it from the
+catalogue instead. Lines from files missing from the catalogue form the NULL
+employer.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salarium.functions import parse_money
+from salarium.functions import parse_money, position_pieces, role_base, role_count, role_suffix, trim_spaces
 from salarium.operators.common import PAY_SUM_TYPE, ratio_pct
 from salarium.plans import exact_percentiles, join_keys, stage
 
@@ -24,9 +25,8 @@ def employer_payroll(
     Lines are first counted per (file, pay), with map-side partial aggregation,
     so the join to the file catalogue and the per-employer medians see at most
     one row per distinct pay of each file; an employer holding a large share
-    of all lines is split over many tasks by the percentile plan. Lines from
-    files missing from the catalogue form the NULL employer. Pay is typed as in
-    the employee table, so malformed pay fails the job.
+    of all lines is split over many tasks by the percentile plan. Pay is typed
+    as in the employee table, so malformed pay fails the job.
     The counts per file and pay are stored once and feed every figure.
     """
     per_file = stage(
@@ -51,3 +51,56 @@ def employer_payroll(
         F.col("_m").cast("double").alias("median_pay"),
         ratio_pct(F.col("total_pay"), F.col("_all")).alias("pct_payroll"),
     ).orderBy(F.col("total_pay").desc_nulls_last(), F.col("employer").asc_nulls_last())
+
+
+def employer_runs(
+    raw: DataFrame, source_files: DataFrame, position: str = "Position", pay: str = "Gross"
+) -> DataFrame:
+    """Identical employees of an employer as one row with their head count ``n``.
+
+    Lines are counted per file before the join to the catalogue, so a file with
+    a large share of all lines joins as its distinct lines only.
+    """
+    typed = raw.select(
+        "file_id", trim_spaces(position).alias("positions"), parse_money(pay).alias("gross_pay")
+    )
+    per_file = typed.groupBy("file_id", "positions", "gross_pay").agg(F.count(F.lit(1)).alias("n"))
+    named = per_file.join(source_files.select("file_id", "employer"), "file_id", "left")
+    return named.groupBy("employer", "positions", "gross_pay").agg(F.sum("n").cast("long").alias("n"))
+
+
+def employer_role_pay(runs: DataFrame) -> DataFrame:
+    """Median pay of each role at each employer, against that role's median everywhere.
+
+    Only employees with a single role without ``-0`` count, as others' pay can't
+    be told apart by role. `runs` come from `employer_runs`, stored by the caller.
+    """
+    sole = (role_count("positions") == 1) & role_suffix("positions").isNull()
+    rows = runs.where(sole).select("employer", role_base("positions").alias("role_base"), "gross_pay", "n")
+    keys = ["employer", "role_base"]
+    counts = rows.groupBy(*keys).agg(F.sum("n").cast("long").alias("employees"))
+    here = exact_percentiles(rows, "gross_pay", [0.5], by=keys, weight="n", names=["_here"]).drop("n")
+    everywhere = exact_percentiles(rows, "gross_pay", [0.5], by=["role_base"], weight="n", names=["_all"]).drop("n")
+    out = join_keys(join_keys(counts, here, keys, "left"), everywhere, ["role_base"], "left")
+    return out.select(
+        *keys,
+        "employees",
+        F.col("_here").cast("double").alias("median_pay"),
+        F.col("_all").cast("double").alias("all_median"),
+        ratio_pct(F.col("_here").cast("double"), F.col("_all").cast("double")).alias("pct_of_all"),
+    )
+
+
+def identifiable_employees(runs: DataFrame) -> DataFrame:
+    """Employees whose set of roles nobody else at their employer holds.
+
+    Order, repetition and empty pieces of the position text don't matter; case, day
+    counts and ``-0`` do. Employees without a role are left out.
+    """
+    roles = F.transform(position_pieces("positions"), trim_spaces)
+    held = F.array_sort(F.array_distinct(F.filter(roles, lambda role: role != "")))
+    sets = runs.withColumn("_roles", held).where(F.size("_roles") > 0)
+    alone = sets.groupBy("employer", "_roles").agg(
+        F.sum("n").alias("_n"), F.first("positions").alias("positions"), F.first("gross_pay").alias("gross_pay")
+    )
+    return alone.where("_n = 1").select("employer", "positions", "gross_pay")

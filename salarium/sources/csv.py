@@ -122,7 +122,7 @@ def map_to_columns(
 
 def land_raw_csv(
     spark: SparkSession,
-    csv_dir: str,
+    csv_dir: str | list[str],
     source_files: DataFrame,
     columns: Sequence[str] = RAW_COLUMNS,
     multi_line: bool = False,
@@ -130,6 +130,7 @@ def land_raw_csv(
 ) -> DataFrame:
     """All delivered CSV rows as text: file_id plus `columns`, nothing cleaned.
 
+    `csv_dir` is the delivery folder, or a list of files or folders.
     `source_files` lists each delivered file (file_id, file_name, header).
     Header names match `columns` ignoring case, quotes, spaces and a leading
     byte-order mark; a file lacking a column gives NULL there. Empty fields

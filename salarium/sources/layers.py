@@ -134,6 +134,12 @@ class LayerStore:
         )
         return {row["layer"]: row["path"] for row in newest}
 
+    def parts(self, layer: str) -> list[str]:
+        """Every committed folder of `layer`, oldest first, for tables that grow by appending."""
+        log = self._log()
+        rows = log.where(F.col("layer") == layer).orderBy("version").collect() if log is not None else []
+        return [row["path"] for row in rows]
+
     def read(self, layer: str) -> DataFrame:
         path = self.current_path(layer)
         if path is None:
