@@ -104,7 +104,7 @@ def _replace_layers(
         "bronze": bronze_path,
         "salaries": store.write(employees(keyed), version, "salaries"),
         "salary_roles": store.write(role_rows(keyed), version, "salary_roles"),
-        "salaries_gold": store.write(gold(keyed), version, "salaries_gold", order_by="employee_id"),
+        "salaries_gold": store.write(gold(keyed), version, "salaries_gold"),
     }
     for name, rows in (aside or {}).items():
         written[name] = store.write(rows, version, name)
@@ -358,7 +358,7 @@ def segment_day_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sole_role_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pay of every employee whose only role is exactly TEACHER."""
-    return rol.sole_role_pay(with_role_count(payroll(spark, tables_dir).runs), "TEACHER", weight="n")
+    return rol.sole_role_pay(with_role_count(payroll(spark, tables_dir).keyed_staged()), "TEACHER", weight="n")
 
 
 def employer_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:

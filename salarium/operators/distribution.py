@@ -375,10 +375,10 @@ def highest_paid(gold: DataFrame, n: int = 10) -> DataFrame:
 
 
 def highest_paid_runs(keyed_gold: DataFrame, n: int = 10) -> DataFrame:
-    """The same rows from keyed gold runs: only runs starting at or before id n are expanded."""
+    """The same rows from keyed gold runs: only ids up to n are expanded."""
     head = keyed_gold.where(F.col("first_id") <= n)
-    rows = expand_runs(head).where(F.col("employee_id") <= n)
-    return rows.select("employee_id", "positions", "contract_days", PAY).orderBy("employee_id")
+    head = head.withColumn("n", F.least(F.col("n"), F.lit(n) - F.col("first_id") + 1))
+    return expand_runs(head).select("employee_id", "positions", "contract_days", PAY).orderBy("employee_id")
 
 
 def approx_pay_quartiles(emp: DataFrame, accuracy: int = 10000, value: str = PAY) -> DataFrame:

@@ -174,23 +174,23 @@ def _literal(sep: str) -> str:
     return re.escape(sep)
 
 
-def employees(keyed: DataFrame, block: int | None = None) -> DataFrame:
+def employees(keyed: DataFrame) -> DataFrame:
     """Silver employee rows: employee_id, positions, gross_pay."""
-    rows = expand_runs(keyed, **({"block": block} if block else {}))
+    rows = expand_runs(keyed)
     return rows.select("employee_id", "positions", "gross_pay")
 
 
-def salary_roles(keyed: DataFrame, block: int | None = None) -> DataFrame:
+def salary_roles(keyed: DataFrame) -> DataFrame:
     """Silver role rows: one per employee and position piece."""
-    rows = expand_runs(run_roles(keyed), **({"block": block} if block else {}))
+    rows = expand_runs(run_roles(keyed))
     return rows.select(
         "employee_id", "role_seq", "role", "role_base", "contract_days", "role_suffix"
     )
 
 
-def gold(keyed: DataFrame, block: int | None = None) -> DataFrame:
-    """Gold employee rows: ids, positions, the employee's contract days and pay."""
-    rows = expand_runs(with_contract_days(keyed), **({"block": block} if block else {}))
+def gold(keyed: DataFrame) -> DataFrame:
+    """Gold employee rows in id order: ids, positions, the employee's contract days and pay."""
+    rows = expand_runs(with_contract_days(keyed))
     return rows.select("employee_id", "positions", "contract_days", "gross_pay")
 
 

@@ -189,10 +189,9 @@ def sole_role_rows(emp: DataFrame, role: str = "TEACHER") -> DataFrame:
     return emp.where((F.col("n_roles") == 1) & (F.col("positions") == F.lit(role)))
 
 
-def sole_role_pay(emp_runs: DataFrame, role: str = "TEACHER", weight: str = "n") -> DataFrame:
-    """Pay of every sole-`role` employee, one row each, NULL pay included."""
-    runs = sole_role_rows(emp_runs, role).withColumn("_first", F.lit(1).cast("long"))
-    return expand_runs(runs, count=weight, first="_first", out="_i").select(PAY)
+def sole_role_pay(keyed: DataFrame, role: str = "TEACHER", weight: str = "n") -> DataFrame:
+    """Pay of every sole-`role` employee of keyed runs, one row each, NULL pay included."""
+    return expand_runs(sole_role_rows(keyed, role), count=weight).select(PAY)
 
 
 __all__ = [

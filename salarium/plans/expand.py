@@ -1,10 +1,10 @@
 """Turn runs of identical rows back into one row per member, with ids.
 
 A run is a row standing for `count` identical members whose ids are the
-consecutive range starting at `first`. Short runs are exploded where they are.
-Long runs (one may hold a third of a table) are first cut into blocks that are
-spread over all tasks by a hash of the block start, so no task has to emit more
-than a block of any run.
+consecutive range starting at `first`. The whole range of ids is cut into as many
+equal parts as there are tasks, and runs are cut where the parts meet. Each task gets
+the pieces of one part and expands them in place, so only runs are shuffled, all
+tasks emit equally many ids, and their outputs follow one another in id order.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from salarium.plans.stage import shuffle_partitions
 
-DEFAULT_BLOCK = 1 << 16
-# Rows each task should emit for long runs; their blocks get as many tasks as needed.
-ROWS_PER_TASK = 4_000_000
+# Ids that are listed at a time while a piece is expanded.
+STEP = 1 << 16
 
 
 def expand_runs(
@@ -24,49 +23,27 @@ def expand_runs(
     count: str = "n",
     first: str = "first_id",
     out: str = "employee_id",
-    block: int = DEFAULT_BLOCK,
     partitions: int | None = None,
-    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """One row per member of each run, numbered `first` .. `first + count - 1` in `out`.
 
-    Whether long runs exist, and how many rows they hold, is read with one
-    small aggregate; their blocks are spread over enough tasks that each emits
-    about `rows_per_task` rows (at least `partitions`, default the shuffle
-    partitions).
+    Ids start at 1. The work is even when few ids are missing and each stands in
+    about as many runs as any other. `partitions` defaults to the session's
+    shuffle partitions.
     """
-    n, start = F.col(count), F.col(first)
-    keep = list(df.columns)
-    small = df.where(n <= block).select(
-        *keep, F.explode(F.sequence(start, start + n - 1)).alias(out)
+    partitions = partitions or shuffle_partitions(df)
+    last = F.col(first) + F.col(count) - 1
+    # Ids per task, from one row that holds the largest id.
+    share = df.agg(F.ceil(F.max(last) / partitions).cast("long").alias("_share"))
+    pieces = (
+        df.where(F.col(count) > 0)
+        .crossJoin(F.broadcast(share))
+        .withColumn("_part", F.explode(F.sequence(F.expr(f"(`{first}` - 1) div _share"), F.expr(f"(`{first}` + `{count}` - 2) div _share"))))
+        .withColumn("_from", F.greatest(F.col(first), F.col("_part") * F.col("_share") + 1))
+        .withColumn("_to", F.least(last, (F.col("_part") + 1) * F.col("_share")))
+        .repartitionById(partitions, F.col("_part").cast("int"))
+        .sortWithinPartitions("_from")
     )
-    long_rows = df.where(n > block).agg(F.sum(n)).first()[0] or 0
-    if long_rows == 0:
-        return small
-
-    big = df.where(n > block)
-    span = block * block
-    # Level one: spans of block*block ids (a handful even for huge runs).
-    big = big.select(
-        *keep, F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(span)))).alias("_s")
-    )
-    big = big.withColumn("_lo", start + F.col("_s") * F.lit(span))
-    big = big.withColumn("_hi", F.least(start + n - 1, F.col("_lo") + F.lit(span - 1)))
-    # Level two: blocks of `block` ids within the span.
-    big = big.select(
-        *keep,
-        "_lo",
-        "_hi",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_hi") - F.col("_lo")) / F.lit(block)))).alias("_k"),
-    )
-    big = big.withColumn("_blo", F.col("_lo") + F.col("_k") * F.lit(block))
-    big = big.withColumn("_bhi", F.least(F.col("_hi"), F.col("_blo") + F.lit(block - 1)))
-    parts = max(
-        partitions or shuffle_partitions(df),
-        -(-long_rows // rows_per_task),
-    )
-    # An explicit partition count keeps adaptive execution from merging the
-    # (small) block rows back into one task before they are exploded.
-    big = big.repartition(parts, "_blo")
-    big = big.select(*keep, F.explode(F.sequence(F.col("_blo"), F.col("_bhi"))).alias(out))
-    return small.unionByName(big)
+    steps = pieces.select(*df.columns, "_to", F.explode(F.sequence("_from", "_to", F.lit(STEP).cast("long"))).alias("_at"))
+    ids = F.sequence(F.col("_at"), F.least(F.col("_to"), F.col("_at") + (STEP - 1)))
+    return steps.select(*df.columns, F.explode(ids).alias(out))

@@ -76,7 +76,7 @@ def test_concentration_curve_ends_at_100(golden):
 
 
 def test_sole_teachers(golden):
-    pays = sorted(r["gross_pay"] for r in rol.sole_role_pay(with_role_count(golden.runs)).collect())
+    pays = sorted(r["gross_pay"] for r in rol.sole_role_pay(with_role_count(golden.keyed)).collect())
     assert pays == [Decimal("80000.01"), Decimal("100000.00")]
     med = dist.pay_median(rol.sole_role_rows(with_role_count(golden.runs)), "n").first()["median"]
     assert med == Decimal("90000.005")

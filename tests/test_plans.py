@@ -39,19 +39,22 @@ def test_ids_are_gapless_and_ordered_at_any_bucket_count(spark, buckets):
     assert by_id == sorted(emp, key=key)
 
 
-def test_expand_long_runs_in_blocks(spark):
-    df = spark.createDataFrame([(5, 1, 23), (40, 24, 1)], "v int, first_id long, n long")
-    out = expand_runs(df, block=4, partitions=3).collect()
-    assert sorted(r["employee_id"] for r in out) == list(range(1, 25))
-    assert sorted(r["employee_id"] for r in out if r["v"] == 5) == list(range(1, 24))
-
-
-def test_long_runs_get_tasks_by_size(spark):
-    df = spark.createDataFrame([(1, 1, 1000), (2, 1001, 3)], "v int, first_id long, n long")
-    expanded = expand_runs(df, block=10, partitions=2, rows_per_task=100)
-    assert expanded.rdd.getNumPartitions() >= 10
-    assert sorted(r["employee_id"] for r in expanded.collect()) == list(range(1, 1004))
-    assert expand_runs(df.where("v = 2"), block=10).count() == 3
+def test_runs_are_cut_where_tasks_meet(spark):
+    df = spark.createDataFrame([(5, 1, 23), (40, 24, 1), (7, 25, 0)], "v int, first_id long, n long")
+    out = expand_runs(df, partitions=3).withColumn("task", F.spark_partition_id()).collect()
+    assert [r["employee_id"] for r in out] == list(range(1, 25))  # in id order
+    assert [r["v"] for r in out] == [5] * 23 + [40]
+    assert [r["task"] for r in out] == [0] * 8 + [1] * 8 + [2] * 8
+    assert expand_runs(df.where("v = 0"), partitions=3).count() == 0
+
+
+def test_long_and_short_runs_give_even_tasks(spark):
+    """Many runs of 60,000 members beside many of one, as common pay steps stand beside rare ones."""
+    long = spark.range(20).selectExpr("id * 60000 + 1 first_id", "60000L n")
+    short = spark.range(300_000).selectExpr("1200001 + id first_id", "1L n")
+    ids = expand_runs(long.union(short), partitions=10)
+    tasks = ids.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_distinct("employee_id").alias("ids"))
+    assert [(r["n"], r["ids"]) for r in tasks.collect()] == [(150_000, 150_000)] * 10
 
 
 def _interp(values, q):
