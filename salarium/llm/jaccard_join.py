@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from salarium.llm.components import connected_components
 from salarium.llm.shingles import mix, shingle_sets
-from salarium.llm.tables import add_from_text, corpus_table, whole_groups
+from salarium.llm.tables import add_from_text, corpus_table, free_shuffles, whole_groups
 from salarium.plans import stage
 
 SKETCH_WORDS = 16
@@ -212,6 +212,7 @@ def _near_by_sketch(sets: DataFrame, percent: int) -> DataFrame:
     dealt = sets.select(F.explode("signatures").alias("signature"), "id").repartition("signature")
     members = dealt.sortWithinPartitions("signature").mapInArrow(same_signature, "grp long, id long")
     members = stage(members.distinct(), "signature-groups")
+    free_shuffles(sets.sparkSession)
     blocks = members.groupBy("grp").agg(F.ceil(F.count("id") / BLOCK_DOCUMENTS).cast("long").alias("blocks"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,8 +276,10 @@ def similar_documents(
     same = stage(worded.groupBy(*keys).agg(F.min("id").alias("id")), "distinct-sets")
     sets = features.join(same, ["id", *keys], "left_semi").dropDuplicates(["id", *keys])
     near = connected_components(_near_by_sketch(sets, percent))
+    free_shuffles(docs.sparkSession)
     texts = docs.join(near.select(F.col("node").alias("id")), "id", "left_semi")
     roots = connected_components(_linked(texts, near, width, percent))
+    free_shuffles(docs.sparkSession)
     component = same.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         *keys, F.coalesce("root", "id").alias("component_id")
     )
