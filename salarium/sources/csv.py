@@ -104,11 +104,14 @@ def map_to_columns(
     # its measured size is under the broadcast threshold, else it shuffles.
     joined = lines.join(catalogue, F.col("_file") == F.col("file_name"), "left")
     unknown = F.raise_error(F.concat(F.lit("delivered file is not in the catalogue: "), "_file"))
-    unfit = F.raise_error(F.concat(F.lit("a line doesn't fit the header of "), "_file", F.lit(": "), ODD_LINE))
-    fits = F.size(F.split(ODD_LINE, FIELD_END, -1)) == F.size("_names")
+    # The reader keeps a line whole only if it has another number of fields than the
+    # schema, so a line that isn't kept has `width` of them.
+    shown = F.coalesce(F.col(ODD_LINE), F.lit(f"it has {width} fields"))
+    unfit = F.raise_error(F.concat(F.lit("a line doesn't fit the header of "), "_file", F.lit(": "), shown))
+    found = F.when(F.col(ODD_LINE).isNull(), F.lit(width)).otherwise(F.size(F.split(ODD_LINE, FIELD_END, -1)))
     file_id = (
         F.when(F.col("file_name").isNull(), unknown.cast("long"))
-        .when(F.col(ODD_LINE).isNotNull() & ~fits, unfit.cast("long"))
+        .when(found != F.size("_names"), unfit.cast("long"))
         .otherwise(F.col("file_id").cast("long"))
     )
     fields = F.array(*[F.col(f"_c{i}") for i in range(width)])

@@ -4,6 +4,7 @@ import pytest
 
 from salarium import jobs
 from salarium.sources import land_raw_csv
+from salarium.streaming import land_new_deliveries
 
 HEADER = "Employer,Position,Gross"
 
@@ -13,7 +14,7 @@ def land(spark, folder, files, catalogued=None, **options):
     folder.mkdir(exist_ok=True)
     for name, text in files.items():
         (folder / name).write_text(text)
-    rows = [(i, name, HEADER) for i, name in enumerate(catalogued or files)]
+    rows = [(i, name, files[name].split("\n")[0]) for i, name in enumerate(catalogued or files)]
     catalogue = spark.createDataFrame(rows, "file_id long, file_name string, header string")
     return land_raw_csv(spark, str(folder), catalogue, **options)
 
@@ -30,6 +31,45 @@ def test_a_line_that_does_not_fit_its_header_fails(spark, tmp_path, line):
         land(spark, tmp_path / "in", {"a.csv": f"{HEADER}\nX,A,$5\n{line}\n"}).collect()
 
 
+# Made-up deliveries in which another file is wider, or this one is narrower than usual.
+UNEQUAL = [
+    {"a.csv": "Position,Gross\nTEACHER,$1,000\n"},
+    {"a.csv": f"{HEADER}\nY,COOK,$3,000\n", "wide.csv": f"{HEADER},Note\nX,AIDE,$5,late\n"},
+    {"a.csv": f"{HEADER}\nY,COOK\n", "wide.csv": f"{HEADER},Note\nX,AIDE,$5,late\n"},
+]
+
+
+@pytest.mark.parametrize("files", UNEQUAL)
+def test_unquoted_separators_fail_beside_files_of_other_widths(spark, tmp_path, files):
+    with pytest.raises(Exception, match="fit the header of a.csv"):
+        land(spark, tmp_path / "in", files).collect()
+
+
+def test_files_of_other_widths_land_side_by_side(spark, tmp_path):
+    files = {
+        "a.csv": 'Position,Gross\nTEACHER,"$1,000"\n',
+        "b.csv": f"{HEADER},Note\nX,AIDE,$5,late\n",
+        "c.csv": f'{HEADER}\nY,COOK,"$3,000"\n',
+    }
+    rows = land(spark, tmp_path / "in", files).collect()
+    assert sorted(map(tuple, rows)) == [(0, None, "TEACHER", "$1,000"), (1, "X", "AIDE", "$5"), (2, "Y", "COOK", "$3,000")]
+
+
+@pytest.mark.parametrize("files", UNEQUAL)
+def test_incremental_and_streaming_landing_fail_likewise(spark, tmp_path, files):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    for name, text in files.items():
+        (inbox / name).write_text(text)
+    rows = [(i, name, text.split("\n")[0]) for i, (name, text) in enumerate(files.items())]
+    catalogue = spark.createDataFrame(rows, "file_id long, file_name string, header string")
+    with pytest.raises(Exception, match="fit the header of a.csv"):
+        jobs.land_new_files(spark, str(inbox), catalogue).collect()
+    query = land_new_deliveries(spark, str(inbox), catalogue, str(tmp_path / "bronze"), str(tmp_path / "marks"))
+    with pytest.raises(Exception, match="fit the header of a.csv"):
+        query.awaitTermination(120)
+
+
 def test_quoted_line_breaks_when_asked_for(spark, tmp_path):
     text = f'{HEADER}\nX,"TEACHER\nCOACH","$1,000"\nX,,\n'
     rows = land(spark, tmp_path / "in", {"a.csv": text}, multi_line=True).collect()
