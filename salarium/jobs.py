@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the tables
 (``payroll_raw``, ``source_files``, ``column_docs`` as Parquet) and returns a
-DataFrame. Jobs that publish tables or files write them under the session's
-shared work folder (``spark.checkpoint.dir``) through a versioned store, so a
+DataFrame. Jobs that build layers or exports enter them in the session's current
+database, with files in the shared work folder (``spark.checkpoint.dir``). A
 rerun replaces the previous output in full and a failed run replaces nothing.
 
 Analytics run on collapsed runs of identical employees (see
@@ -28,14 +28,18 @@ from salarium.operators.model import salary_roles as role_rows
 from salarium.operators.quality import EXPORTED, ROLE_COLUMNS, check_report
 from salarium.plans import expand_runs, spread, stage
 from salarium.sources import (
-    LayerStore,
+    append_rows,
     export_csv,
     land_raw_csv,
+    publish_csv,
     read_published_csv,
+    replace_table,
+    save_version,
+    switch_layers,
     work_dir,
     write_data_dictionary,
 )
-from salarium.sources.layers import hash_text, new_version
+from salarium.sources.layers import new_version
 
 LAYER_NAMES = ("salaries", "salary_roles", "salaries_gold")
 GOLD_SCHEMA = "employee_id bigint, positions string, contract_days int, gross_pay decimal(12,2)"
@@ -44,6 +48,7 @@ ROLES_SCHEMA = (
     "contract_days int, role_suffix string"
 )
 LANDED_SCHEMA = "file_id bigint, Employer string, Position string, Gross string, run int"
+DICTIONARY_SCHEMA = "table_name string, column_name string, description string"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,29 +58,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def payroll(spark: SparkSession, tables_dir: str) -> Payroll:
     """The payroll model of a table folder, reusing runs stored for unchanged input."""
-    return Payroll(table(spark, tables_dir, "payroll_raw"), store=derived_store(spark))
-
-
-def derived_store(spark: SparkSession) -> LayerStore:
-    """The store of runs kept per input fingerprint, shared by all reports."""
-    return LayerStore(spark, f"{work_dir(spark)}/salarium/derived")
-
-
-def dataset_name(tables_dir: str) -> str:
-    """A folder name for the dataset in `tables_dir`: its base name and a hash of the path."""
-    path = tables_dir.rstrip("/")
-    base = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in path.rsplit("/", 1)[-1])
-    return f"{base}-{hash_text(path):016x}"
-
-
-def layer_store(spark: SparkSession, tables_dir: str) -> LayerStore:
-    """The store of bronze, silver and gold layers built from `tables_dir`."""
-    return LayerStore(spark, f"{work_dir(spark)}/salarium/layers/{dataset_name(tables_dir)}")
-
-
-def export_store(spark: SparkSession, tables_dir: str) -> LayerStore:
-    """The store of published exports built from `tables_dir`."""
-    return LayerStore(spark, f"{work_dir(spark)}/salarium/exports/{dataset_name(tables_dir)}")
+    return Payroll(table(spark, tables_dir, "payroll_raw"), reuse=True)
 
 
 # ---------------------------------------------------------------- modelling
@@ -84,32 +67,24 @@ def export_store(spark: SparkSession, tables_dir: str) -> LayerStore:
 def build_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh: bronze (all text), silver employees and roles, gold in key order.
 
-    Layers are committed together only after all are written; a malformed pay
-    value fails the silver step and nothing is replaced. Returns gold as stored.
+    Afterwards ``bronze``, ``salaries``, ``salary_roles`` and ``salaries_gold`` can be
+    queried by name. They change only after all are written; a malformed pay value
+    fails the silver step and changes none. Returns gold as stored.
     """
-    return _replace_layers(spark, tables_dir, spread(table(spark, tables_dir, "payroll_raw")))
+    return _replace_layers(spark, spread(table(spark, tables_dir, "payroll_raw")))
 
 
-def _replace_layers(
-    spark: SparkSession, tables_dir: str, raw: DataFrame, aside: dict[str, DataFrame] | None = None
-) -> DataFrame:
-    """Build all layers of a dataset from `raw` and commit them, with the tables in `aside`, at once."""
-    store = layer_store(spark, tables_dir)
-    version = new_version()
-    bronze = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
-    bronze_path = store.write(bronze, version, "bronze")
-    model = Payroll(spark.read.parquet(bronze_path))
-    keyed = model.keyed_staged()
-    written = {
-        "bronze": bronze_path,
-        "salaries": store.write(employees(keyed), version, "salaries"),
-        "salary_roles": store.write(role_rows(keyed), version, "salary_roles"),
-        "salaries_gold": store.write(gold(keyed), version, "salaries_gold"),
-    }
+def _replace_layers(spark: SparkSession, raw: DataFrame, aside: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Build all layers from `raw` and make them current, with the tables in `aside`."""
+    written = {"bronze": save_version(raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns]), "bronze")}
+    keyed = Payroll(spark.table(written["bronze"])).keyed_staged()
+    written["salaries"] = save_version(employees(keyed), "salaries")
+    written["salary_roles"] = save_version(role_rows(keyed), "salary_roles")
+    written["salaries_gold"] = save_version(gold(keyed), "salaries_gold")
     for name, rows in (aside or {}).items():
-        written[name] = store.write(rows, version, name)
-    store.commit(version, written)
-    return spark.read.parquet(written["salaries_gold"])
+        written[name] = save_version(rows, name)
+    switch_layers(spark, written)
+    return spark.table(written["salaries_gold"])
 
 
 def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +95,7 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     resent = table(spark, tables_dir, "payroll_resent")
     corrected = corrections.corrected_payroll(table(spark, tables_dir, "payroll_raw"), resent)
-    return _replace_layers(spark, tables_dir, corrected, {"quarantine": corrections.unreadable_lines(resent)})
+    return _replace_layers(spark, corrected, {"quarantine": corrections.unreadable_lines(resent)})
 
 
 def release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,21 +110,12 @@ def release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver employee table (ids by pay descending), stored and read back."""
-    store = layer_store(spark, tables_dir)
-    version = new_version()
-    keyed = payroll(spark, tables_dir).keyed_staged()
-    path = store.write(employees(keyed), version, "salaries")
-    store.commit(version, {"salaries": path})
-    return spark.read.parquet(path)
+    return replace_table(employees(payroll(spark, tables_dir).keyed_staged()), "salaries")
 
 
 def salary_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver role table (one row per position piece), stored and read back."""
-    store = layer_store(spark, tables_dir)
-    version = new_version()
-    path = store.write(_role_table(payroll(spark, tables_dir)), version, "salary_roles")
-    store.commit(version, {"salary_roles": path})
-    return spark.read.parquet(path)
+    return replace_table(_role_table(payroll(spark, tables_dir)), "salary_roles")
 
 
 def _role_table(p: Payroll) -> DataFrame:
@@ -426,26 +392,28 @@ def check_built_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gated_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every check; only when all pass, export gold, roles and the data dictionary.
 
-    The report is computed (and kept) before anything is written. Exports go
-    to a new folder under ``<work>/salarium/exports/<dataset>`` and are committed as one
-    version; a failed gate writes nothing at all.
+    The report is computed (and kept) before anything is written. The files of an
+    export lie in a folder of their own. Once all are complete, the tables
+    ``published_gold``, ``published_roles`` and ``published_dictionary`` show them
+    (``inputFiles()`` lists them); a failed gate writes nothing at all.
     """
     p = payroll(spark, tables_dir)
     report_rows = _report(spark, tables_dir, p).collect()
     report = spark.createDataFrame(report_rows, "check string, violations long, passed boolean")
     if all(r["passed"] for r in report_rows):
-        store = export_store(spark, tables_dir)
-        version = new_version()
-        keyed = p.keyed_staged()
-        base = f"{store.root}/{version}"
-        written = {
-            "salaries_gold_csv": export_csv(gold(keyed), f"{base}/salaries_gold", order_by="employee_id"),
-            "salary_roles_csv": export_csv(_role_table(p), f"{base}/salary_roles"),
-            "data_dictionary_csv": write_data_dictionary(
-                table(spark, tables_dir, "column_docs"), EXPORTED, f"{base}/data_dictionary"
+        base = f"{work_dir(spark)}/salarium/exports/{new_version()}"
+        docs = table(spark, tables_dir, "column_docs")
+        export_csv(gold(p.keyed_staged()), f"{base}/salaries_gold", order_by="employee_id")
+        export_csv(_role_table(p), f"{base}/salary_roles")
+        write_data_dictionary(docs, EXPORTED, f"{base}/data_dictionary")
+        published = {
+            "published_gold": publish_csv(spark, f"{base}/salaries_gold", "published_gold", GOLD_SCHEMA),
+            "published_roles": publish_csv(spark, f"{base}/salary_roles", "published_roles", ROLES_SCHEMA),
+            "published_dictionary": publish_csv(
+                spark, f"{base}/data_dictionary", "published_dictionary", DICTIONARY_SCHEMA
             ),
         }
-        store.commit(version, written)
+        switch_layers(spark, published)
     return report
 
 
@@ -479,28 +447,17 @@ def check_same_rows(expected: DataFrame, actual: DataFrame, name: str) -> None:
         raise ValueError(f"{name} does not read back as it was written")
 
 
-def open_layers(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Register the layers last built from `tables_dir` as views, for SQL by name.
-
-    Opens ``salaries``, ``salary_roles`` and ``salaries_gold``, in any session that
-    uses the same work folder. Fails when one was never built.
-    """
-    store = layer_store(spark, tables_dir)
-    for name in LAYER_NAMES:
-        store.read(name).createOrReplaceTempView(name)
-    return list(LAYER_NAMES)
-
-
 def layers_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the layers, open them by name in a new session and describe their columns.
+    """Build the layers and describe their columns, read by name in a session that didn't build them.
 
     One row per column: its place and type, the table's rows, non-null values and
     distinct values.
     """
     build_layers(spark, tables_dir)
     session = spark.newSession()
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
     described = None
-    for name in open_layers(session, tables_dir):
+    for name in LAYER_NAMES:
         layer = session.table(name)
         figures = layer.agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -530,57 +487,53 @@ def layers_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_bronze(
-    spark: SparkSession,
-    csv_dir: str,
-    source_files: DataFrame,
-    dataset: str | None = None,
-    delivery: Column | None = None,
+    spark: SparkSession, csv_dir: str, source_files: DataFrame, delivery: Column | None = None
 ) -> DataFrame:
-    """Land every delivered CSV under `csv_dir` as the all-text bronze table.
+    """Land every delivered CSV under `csv_dir` as the all-text bronze table, replacing the earlier one.
 
-    The bronze layer is committed as a new version and returned as stored. It
-    replaces the earlier one of the same `dataset` (default: the delivery folder).
     `delivery` names the file that a line came from; see `land_raw_csv`.
     """
-    landed = land_raw_csv(spark, csv_dir, source_files, delivery=delivery)
-    store = layer_store(spark, dataset or csv_dir)
-    version = new_version()
-    path = store.write(landed, version, "bronze")
-    store.commit(version, {"bronze": path})
-    return spark.read.parquet(path)
+    return replace_table(land_raw_csv(spark, csv_dir, source_files, delivery=delivery), "bronze")
 
 
 def land_new_files(
     spark: SparkSession,
     csv_dir: str,
     source_files: DataFrame,
-    dataset: str | None = None,
+    into: str = "landed",
     delivery: Column | None = None,
 ) -> DataFrame:
-    """Append the catalogued files that no earlier run landed; return the whole bronze table.
+    """Append the catalogued files that no earlier run landed; return all landed lines.
 
-    A run's lines and the list of its files are committed together, so a stopped run
-    counts for nothing and can be started again. Lines carry the number of their
-    run. Only new files are read, each at its ``file_name`` under `csv_dir`; one that
-    is missing there fails the run. Runs on one dataset must not overlap.
+    The catalogue table `into` grows by the lines of each run, and ``<into>_files`` by the
+    files. Lines carry the number of their run and count only once its files are
+    entered, so a stopped run leaves nothing behind and can be started again. Only new files
+    are read, each at its ``file_name`` under `csv_dir`; one that is missing there
+    fails the run. Runs on one table must not overlap.
     """
-    store = LayerStore(spark, f"{work_dir(spark)}/salarium/landings/{dataset_name(dataset or csv_dir)}")
-    earlier = store.parts("landed_files")
-    run = F.lit(len(earlier) + 1).alias("run")
-    new = source_files
-    if earlier:
-        new = new.join(spark.read.parquet(*earlier).select("file_id"), "file_id", "left_anti")
+    files, number, new = f"{into}_files", 1, source_files
+    if spark.catalog.tableExists(files):
+        entered = spark.table(files)
+        number += entered.agg(F.max("run")).first()[0]
+        new = new.join(entered.select("file_id"), "file_id", "left_anti")
     new = stage(new, "new-files")
-    version = new_version()
-    written = {"landed_files": store.write(new.select("file_id", run), version, "landed_files")}
+    mark = [F.lit(number).alias("run"), F.lit(new_version()).alias("attempt")]
     # One name per file delivered since the last run.
     paths = [f"{csv_dir}/{row['file_name']}" for row in new.select("file_name").collect()]
     if paths:
-        lines = land_raw_csv(spark, paths, new, delivery=delivery).select("*", run)
-        written["bronze"] = store.write(lines, version, "bronze")
-    store.commit(version, written)
-    bronze = store.parts("bronze")
-    return spark.read.parquet(*bronze) if bronze else spark.createDataFrame([], LANDED_SCHEMA)
+        append_rows(land_raw_csv(spark, paths, new, delivery=delivery).select("*", *mark), into)
+    # A row without a file counts runs that find none.
+    run = spark.range(1).select(F.lit(None).cast("long").alias("file_id"))
+    append_rows(new.select("file_id").union(run).select("*", *mark), files)
+    return landed_lines(spark, into)
+
+
+def landed_lines(spark: SparkSession, into: str = "landed") -> DataFrame:
+    """The lines that `land_new_files` has landed, without those of runs that were stopped."""
+    if not spark.catalog.tableExists(into):
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    complete = spark.table(f"{into}_files").select("attempt").distinct()
+    return spark.table(into).join(complete, "attempt", "left_semi").drop("attempt")
 
 
 # The runnable jobs, each a function of (spark, tables_dir) returning a DataFrame.

@@ -31,7 +31,7 @@ from salarium.functions import (
 from salarium.functions.roles import ROLE_SEPARATOR
 from salarium.plans import expand_runs, range_buckets, running_totals
 from salarium.plans.stage import spread, stage
-from salarium.sources.layers import LayerStore, input_fingerprint, new_version
+from salarium.sources.layers import input_fingerprint, replace_table
 
 PAY_SUM_TYPE = "decimal(38,2)"
 
@@ -196,8 +196,6 @@ def gold(keyed: DataFrame) -> DataFrame:
 
 # Part of the fingerprint of stored runs: bump when typing or keying changes.
 MODEL_REVISION = "runs-v1"
-# Tables the model may store per input.
-STORED_PARTS = ("runs", "keyed", "roles")
 
 
 class Payroll:
@@ -205,10 +203,10 @@ class Payroll:
 
     ``runs`` is written once as Parquet and read back: it feeds several passes
     (quantile cuts, bucket totals, the final plan), and storing it cuts
-    lineage back to the raw scan. With a `store`, runs and keyed runs are kept
-    there under a fingerprint of the raw files, so later jobs on the same,
+    lineage back to the raw scan. With `reuse`, these tables are entered in the
+    catalogue under a fingerprint of the raw files, so later jobs on the same,
     unchanged input read them instead of parsing the input again. Without
-    one, they are staged in the work folder for this object only.
+    it, they are staged in the work folder for this object only.
     """
 
     def __init__(
@@ -216,13 +214,12 @@ class Payroll:
         raw: DataFrame,
         position: str = "Position",
         pay: str = "Gross",
-        store: LayerStore | None = None,
+        reuse: bool = False,
     ):
         self.raw = raw
         self._position, self._pay = position, pay
-        self._store = store
+        self._reuse = reuse
         self._fingerprint: str | None = None
-        self._known: dict[str, str] = {}
         self._typed: DataFrame | None = None
         self._runs: DataFrame | None = None
         self._keyed: DataFrame | None = None
@@ -230,21 +227,14 @@ class Payroll:
         self._role_runs: DataFrame | None = None
 
     def _stored(self, label: str, build) -> DataFrame:
-        """`build()` written once: reused from the store when the input is unchanged."""
-        if self._store is None:
+        """`build()` written once: reused from the catalogue when the input is unchanged."""
+        if not self._reuse:
             return stage(build(), label)
         if self._fingerprint is None:
             self._fingerprint = input_fingerprint(self.raw, self._position, self._pay, MODEL_REVISION)
-            names = [f"{part}-{self._fingerprint}" for part in STORED_PARTS]
-            self._known = self._store.current_paths(names)
-        name = f"{label}-{self._fingerprint}"
-        path = self._known.get(name)
-        if path is None:
-            version = new_version()
-            path = self._store.write(build(), version, name)
-            self._store.commit(version, {name: path})
-            self._known[name] = path
-        return self.raw.sparkSession.read.parquet(path)
+        name = f"{label}_{self._fingerprint}"
+        spark = self.raw.sparkSession
+        return spark.table(name) if spark.catalog.tableExists(name) else replace_table(build(), name)
 
     @property
     def typed(self) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from salarium.functions import trim_spaces
 from salarium.functions.text import header_name
+from salarium.sources.layers import new_version
 
 RAW_COLUMNS = ("Employer", "Position", "Gross")
 
@@ -156,6 +157,15 @@ def export_csv(df: DataFrame, path: str, order_by: str | None = None) -> str:
     return path
 
 
+def publish_csv(spark: SparkSession, path: str, name: str, schema: str) -> str:
+    """Enter the exported files at `path` in the catalogue as a new table of `name`; return the table's own name."""
+    table = f"{name}_{new_version()}".lower()
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"} | {"multiLine": "true"}
+    types = spark.createDataFrame([], schema).schema
+    spark.catalog.createTable(table, path=path, source="csv", schema=types, **options)
+    return table
+
+
 def read_published_csv(
     spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True
 ) -> DataFrame:

@@ -1,11 +1,14 @@
-"""A versioned table store with an append-only commit log.
-
-Each write goes to a folder of its own (``<root>/<version>/<layer>``) and is
-invisible until a commit row naming it is appended to ``<root>/_commits``.
-Readers take the newest committed version of a layer. So a run that fails or
-is stopped part-way replaces nothing, a rerun simply commits a newer version,
-and nothing is ever deleted or overwritten in place: every step is safe to
-retry after an executor or driver is lost.
+"""Layers as tables of the session's catalogue, replaced by switching a view.
+
+Every write makes a table of its own, named after the layer and the time. A view
+with the layer's plain name points at the current one and is switched once all
+tables of a build are complete. So a session on the same catalogue queries layers by
+name, a run that fails or is stopped changes none, and a reader keeps the table
+that it has opened. Earlier tables stay until they are dropped.
+
+Tables belong to the session's current database, so datasets that are kept side by
+side have one each (``spark.catalog.setCurrentDatabase``). Their files lie in the
+shared work folder.
 """
 
 from __future__ import annotations
@@ -15,14 +18,11 @@ import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salarium.plans.stage import work_folder
 
-COMMIT_SCHEMA = "layer string, version string, path string, n_rows long, committed_at timestamp"
-
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``."""
@@ -51,129 +51,57 @@ def input_fingerprint(df: DataFrame, *extra: str) -> str:
         ).alias("digest"),
     ).first()
     text = "|".join([str(row["files"]), str(row["digest"]), *extra])
-    return f"{row['files']}f{abs(hash_text(text)):016x}"
-
-
-def hash_text(text: str) -> int:
-    """A stable 64-bit hash of text (Python's own hash() changes per process)."""
-    return int.from_bytes(hashlib.blake2b(text.encode("utf-8"), digest_size=8).digest(), "big")
+    return hashlib.blake2b(text.encode(), digest_size=8).hexdigest()
 
 
 def new_version() -> str:
     """A version name that sorts by creation time and never repeats."""
     now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    return f"{now}-{uuid.uuid4().hex[:10]}"
-
-
-class LayerStore:
-    """Named tables under `root`, replaced in full by committing a new version."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = f"{self.root}/_commits"
-        self.row_counts: dict[str, int] = {}
-
-    def path(self, version: str, layer: str) -> str:
-        return f"{self.root}/{version}/{layer}"
-
-    def write(
-        self, df: DataFrame, version: str, layer: str, order_by: str | None = None
-    ) -> str:
-        """Write `df` as Parquet into this version's folder (not yet visible).
-
-        With `order_by`, rows are range-partitioned and sorted on that column,
-        so the part files read back in key order.
-        """
-        if order_by is not None:
-            df = df.repartitionByRange(order_by).sortWithinPartitions(order_by)
-        # Observed after the shuffle: sampling its ranges would count the rows again.
-        observed = Observation(f"rows-{layer}")
-        df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-        target = self.path(version, layer)
-        df.write.mode("errorifexists").parquet(target)
-        self.row_counts[target] = observed.get["rows"]
-        return target
-
-    def commit(self, version: str, layers: Mapping[str, str]) -> None:
-        """Make the given layers of `version` the current ones, all at once.
-
-        The commit rows are one small file appended to the log, written after
-        every layer is complete, with the row counts observed while writing.
-        """
-        now = datetime.now(timezone.utc)
-        rows = [
-            (name, version, path, self.row_counts.get(path), now) for name, path in layers.items()
-        ]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log
-        )
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return None  # nothing committed yet
-            raise
-
-    def current_path(self, layer: str) -> str | None:
-        """Folder of the newest committed version of `layer`, or None."""
-        return self.current_paths([layer]).get(layer)
-
-    def current_paths(self, layers: list[str]) -> dict[str, str]:
-        """Newest committed folder of each of `layers` that has one (one small read)."""
-        log = self._log()
-        if log is None:
-            return {}
-        newest = (
-            log.where(F.col("layer").isin(layers))
-            .groupBy("layer")
-            .agg(F.max_by("path", "version").alias("path"))
-            .collect()
-        )
-        return {row["layer"]: row["path"] for row in newest}
-
-    def parts(self, layer: str) -> list[str]:
-        """Every committed folder of `layer`, oldest first, for tables that grow by appending."""
-        log = self._log()
-        rows = log.where(F.col("layer") == layer).orderBy("version").collect() if log is not None else []
-        return [row["path"] for row in rows]
-
-    def read(self, layer: str) -> DataFrame:
-        path = self.current_path(layer)
-        if path is None:
-            raise FileNotFoundError(f"no committed version of layer {layer!r} under {self.root}")
-        return self.spark.read.parquet(path)
+    return f"{now}_{uuid.uuid4().hex[:10]}"
 
 
-def scan_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """A stored table by path, optionally only some columns (pruned at the scan)."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def _new_files(df: DataFrame, table: str) -> str:
+    return f"{work_folder(df)}/salarium/tables/{table}"
 
 
-def replace_table(df: DataFrame, name: str, root: str) -> DataFrame:
-    """Replace the table `name` under `root` in full and open it by name in SQL.
+def save_version(df: DataFrame, name: str) -> str:
+    """Write `df` as a new table of the layer `name`, not yet visible by that name; return the table's own name."""
+    table = f"{name}_{new_version()}".lower()
+    df.write.option("path", _new_files(df, table)).saveAsTable(table)
+    return table
 
-    The new version is written, committed, read back and registered as the
-    temporary view `name`, so later steps can query it with ``spark.sql``.
-    """
-    store = LayerStore(df.sparkSession, root)
-    version = new_version()
-    store.commit(version, {name: store.write(df, version, name)})
-    stored = store.read(name)
-    stored.createOrReplaceTempView(name)
-    return stored
+
+def append_rows(df: DataFrame, name: str) -> None:
+    """Append `df` to the table `name`, which is made when missing."""
+    writer = df.write.mode("append")
+    if not df.sparkSession.catalog.tableExists(name):
+        writer = writer.option("path", _new_files(df, f"{name}_{new_version()}".lower()))
+    writer.saveAsTable(name)
 
 
-def export_parquet(df: DataFrame, root: str, name: str, order_by: str = "employee_id") -> str:
-    """Publish `df` as Parquet in key order: range-partitioned, each part sorted.
+def switch_layers(spark: SparkSession, tables: Mapping[str, str]) -> None:
+    """Point each layer's view at its new table."""
+    for name, table in tables.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM `{table}`")
 
-    Part files follow one another in key order. Returns the committed folder.
+
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the layer `name` in full; later steps query it by name in SQL.
+
+    Returns the new table itself, which a later replacement doesn't change.
     """
-    store = LayerStore(df.sparkSession, root)
-    version = new_version()
-    path = store.write(df, version, name, order_by=order_by)
-    store.commit(version, {name: path})
+    table = save_version(df, name)
+    switch_layers(df.sparkSession, {name: table})
+    return df.sparkSession.table(table)
+
+
+def scan_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """A stored table by path, optionally only some columns (pruned at the scan)."""
+    df = spark.read.parquet(path)
+    return df.select(*columns) if columns else df
+
+
+def export_parquet(df: DataFrame, path: str, order_by: str = "employee_id") -> str:
+    """Publish `df` as Parquet files under `path` that follow one another in key order, each sorted."""
+    df.repartitionByRange(order_by).sortWithinPartitions(order_by).write.parquet(path)
     return path

@@ -1,5 +1,7 @@
 """Landing loses no line in silence, and exports read back as they were written."""
 
+import uuid
+
 import pytest
 
 from salarium import jobs
@@ -64,7 +66,7 @@ def test_incremental_and_streaming_landing_fail_likewise(spark, tmp_path, files)
     rows = [(i, name, text.split("\n")[0]) for i, (name, text) in enumerate(files.items())]
     catalogue = spark.createDataFrame(rows, "file_id long, file_name string, header string")
     with pytest.raises(Exception, match="fit the header of a.csv"):
-        jobs.land_new_files(spark, str(inbox), catalogue).collect()
+        jobs.land_new_files(spark, str(inbox), catalogue, into=f"landed_{uuid.uuid4().hex}").collect()
     query = land_new_deliveries(spark, str(inbox), catalogue, str(tmp_path / "bronze"), str(tmp_path / "marks"))
     with pytest.raises(Exception, match="fit the header of a.csv"):
         query.awaitTermination(120)
@@ -82,8 +84,8 @@ def test_a_second_landing_replaces_the_first(spark, tmp_path):
         folder = tmp_path / f"in{n}"
         folder.mkdir()
         (folder / "a.csv").write_text(f"{HEADER}\n" + "X,A,$5\n" * n)
-        jobs.land_bronze(spark, str(folder), catalogue, dataset=str(tmp_path))
-    assert jobs.layer_store(spark, str(tmp_path)).read("bronze").count() == 2
+        jobs.land_bronze(spark, str(folder), catalogue)
+    assert spark.table("bronze").count() == 2
 
 
 def test_damaged_rows_are_noticed(spark):
@@ -106,7 +108,6 @@ def test_layers_open_by_name(spark, data_root):
     columns = jobs.layers_by_name(spark, f"{data_root}/sf0.001").collect()
     assert len(columns) == 13
     session = spark.newSession()
-    jobs.open_layers(session, f"{data_root}/sf0.001")
     counts = {r["table_name"]: r["n_rows"] for r in columns}
     for name in jobs.LAYER_NAMES:
         assert session.sql(f"SELECT count(*) FROM {name}").first()[0] == counts[name]

@@ -1,4 +1,4 @@
-"""Stored layers: atomic replacement, failed runs, CSV export and landing."""
+"""Layers in the catalogue, failed runs, CSV export and landing."""
 
 import os
 import tempfile
@@ -7,8 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from salarium.operators.model import Payroll, gold
-from salarium.sources import LayerStore, export_csv, land_raw_csv, read_published_csv
-from salarium.sources.layers import new_version
+from salarium.sources import (
+    export_csv,
+    export_parquet,
+    land_raw_csv,
+    read_published_csv,
+    replace_table,
+    save_version,
+    scan_parquet,
+    switch_layers,
+)
 from tests.fixtures import GOLDEN, raw_frame
 
 GOLD_SCHEMA = "employee_id bigint, positions string, contract_days int, gross_pay decimal(12,2)"
@@ -19,25 +27,22 @@ def folder():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_commit_makes_a_version_current(spark, folder):
-    store = LayerStore(spark, folder)
-    assert store.current_path("t") is None
-    v1 = new_version()
-    store.commit(v1, {"t": store.write(spark.range(3), v1, "t")})
-    v2 = new_version()
-    store.commit(v2, {"t": store.write(spark.range(5), v2, "t")})
-    assert store.read("t").count() == 5
+def test_a_layer_changes_when_its_view_is_switched(spark):
+    first = replace_table(spark.range(3), "small")
+    table = save_version(spark.range(5).toDF("other"), "small")
+    session = spark.newSession()
+    assert session.sql("SELECT count(*) FROM small").first()[0] == 3
+    switch_layers(spark, {"small": table})
+    assert session.sql("SELECT count(other) FROM small").first()[0] == 5
+    assert first.count() == 3
 
 
-def test_failed_write_replaces_nothing(spark, folder):
-    store = LayerStore(spark, folder)
-    v1 = new_version()
-    store.commit(v1, {"salaries": store.write(spark.range(2), v1, "salaries")})
+def test_failed_write_replaces_nothing(spark):
+    replace_table(spark.range(2), "kept")
     bad = Payroll(raw_frame(spark, GOLDEN + [("COACH", "$12,abc")]))
-    v2 = new_version()
     with pytest.raises(Exception, match="malformed pay text"):
-        store.write(bad.employees(), v2, "salaries")
-    assert store.read("salaries").count() == 2
+        replace_table(bad.employees(), "kept")
+    assert spark.table("kept").count() == 2
 
 
 def test_rerun_gives_identical_gold(spark):
@@ -100,13 +105,8 @@ def test_fingerprint_follows_the_files(spark, folder):
     assert input_fingerprint(spark.read.parquet(f"{folder}/t"), "x") != first
 
 
-def test_replace_table_opens_by_name(spark, folder):
-    from salarium.sources import export_parquet, replace_table, scan_parquet
-
-    replace_table(spark.range(3).withColumnRenamed("id", "employee_id"), "small", folder)
-    replace_table(spark.range(4).withColumnRenamed("id", "employee_id"), "small", folder)
-    assert spark.sql("SELECT count(*) AS n FROM small").first()["n"] == 4
-    path = export_parquet(spark.range(50).withColumnRenamed("id", "employee_id").repartition(4), folder, "ordered")
+def test_exported_parquet_follows_the_key(spark, folder):
+    path = export_parquet(spark.range(50).toDF("employee_id").repartition(4), f"{folder}/ordered")
     parts = (
         scan_parquet(spark, path, ["employee_id"])
         .groupBy(F.col("_metadata.file_name").alias("f"))

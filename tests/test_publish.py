@@ -1,6 +1,9 @@
 """The publish gate: exports appear only when every rule passes."""
 
 import tempfile
+import uuid
+
+import pytest
 
 from salarium import jobs
 from tests.fixtures import GOLDEN
@@ -22,47 +25,46 @@ def _tables(spark, rows, header="Employer,Position,Gross"):
     return folder
 
 
-def _exports(spark, tables):
-    store = jobs.export_store(spark, tables)
-    return store.current_path("salaries_gold_csv"), store
+@pytest.fixture
+def database(spark):
+    """A database of its own, empty at first."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tempfile.mkdtemp(prefix='run-', dir='/tmp')}'")
+    spark.catalog.setCurrentDatabase(name)
+    yield name
+    spark.catalog.setCurrentDatabase("default")
 
 
-def test_clean_tables_are_exported(spark):
+def test_clean_tables_are_exported(spark, database):
     tables = _tables(spark, GOLDEN)
     report = {r["check"]: r["passed"] for r in jobs.gated_export(spark, tables).collect()}
     assert all(report.values())
-    gold_path, store = _exports(spark, tables)
-    assert gold_path is not None
-    back = spark.read.option("header", "true").csv(gold_path)
+    files = spark.table("published_gold").inputFiles()
+    back = spark.read.option("header", "true").csv(files)
     assert back.columns == ["employee_id", "positions", "contract_days", "gross_pay"]
     assert back.count() == len(GOLDEN)
-    dictionary = spark.read.option("header", "true").csv(store.current_path("data_dictionary_csv"))
+    assert spark.table("published_roles").agg({"role_seq": "max"}).first()[0] == 3
+    dictionary = spark.table("published_dictionary")
     assert dictionary.count() == 10
     assert dictionary.where("description IS NULL").count() == 0
 
 
-def test_failing_rule_exports_nothing(spark):
+def test_failing_rule_exports_nothing(spark, database):
     tables = _tables(spark, GOLDEN + [("COACH", None)])
     report = {r["check"]: r["violations"] for r in jobs.gated_export(spark, tables).collect()}
     assert report["null_pay"] == 1
-    after, _ = _exports(spark, tables)
-    assert after is None
+    assert not spark.catalog.tableExists("published_gold")
 
 
-def test_malformed_pay_fails_build_and_keeps_layers(spark):
+def test_malformed_pay_fails_build_and_keeps_layers(spark, database):
     tables = _tables(spark, GOLDEN)
     jobs.build_layers(spark, tables)
-    store = jobs.layer_store(spark, tables)
-    before = {name: store.current_path(name) for name in ("bronze", "salaries", "salary_roles", "salaries_gold")}
     # An invented malformed pay value, delivered again to the same table folder.
     spark.createDataFrame(
         [(1, "NORTH DISTRICT", "COACH", "N/A")], "file_id long, Employer string, Position string, Gross string"
     ).write.mode("append").parquet(f"{tables}/payroll_raw.parquet")
-    try:
+    with pytest.raises(Exception, match="malformed pay text"):
         jobs.build_layers(spark, tables)
-        raised = False
-    except Exception as err:
-        raised = "malformed pay text" in str(err)
-    assert raised
-    assert {name: store.current_path(name) for name in before} == before
-    assert spark.read.parquet(before["salaries_gold"]).count() == len(GOLDEN)
+    session = spark.newSession()
+    for name in ("bronze", "salaries", "salaries_gold"):
+        assert session.table(f"{database}.{name}").count() == len(GOLDEN)
