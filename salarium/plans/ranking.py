@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,6 +116,13 @@ def _result_type(df: DataFrame, value: str):
     return "double"
 
 
+def _magnitude(value: Column) -> Column:
+    """A class for each value, 64 to a doubling and never lower for a larger value; 0 for zero."""
+    # Exponents of doubles start at -1074, so the sum is positive.
+    steps = F.floor(F.log2(F.abs(value)) * 64) + 70_000
+    return F.coalesce(F.signum(value) * steps, F.lit(0)).cast("int")
+
+
 def exact_percentiles(
     df: DataFrame,
     value: str,
@@ -121,7 +130,6 @@ def exact_percentiles(
     by: Sequence[str] = (),
     weight: str | None = None,
     names: Sequence[str] | None = None,
-    n_buckets: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles per group, optionally weighted.
 
@@ -131,24 +139,12 @@ def exact_percentiles(
     `by` columns, `n`, and one column per quantile, exact (decimal input gives
     decimals with two more places). Groups without a non-null value are absent.
 
-    Values are aggregated to (group, value, count) and range-partitioned on
-    (group, value), and only the ranges that hold a wanted rank are sorted, so a
-    group holding most rows is split across many ranges.
+    Values are aggregated to (group, value, count), and counted by classes of
+    about one percent in width. Only the classes that hold a wanted rank are sorted,
+    each in a task of its own, so a group holding most rows is split across many.
     """
     names = list(names or [f"p{int(round(q * 100))}" for q in quantiles])
-    return _bucketed_percentiles(df, value, quantiles, list(by), weight, names, n_buckets)
-
-
-def _bucketed_percentiles(
-    df: DataFrame,
-    value: str,
-    quantiles: Sequence[float],
-    by: list[str],
-    weight: str | None,
-    names: list[str],
-    n_buckets: int | None,
-) -> DataFrame:
-    """Distributed exact percentiles: range buckets, locate the wanted ranks, sort only those buckets."""
+    by = list(by)
     out_type = _result_type(df, value)
     keys = by or ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
@@ -157,61 +153,34 @@ def _bucketed_percentiles(
         base.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("_v"))
         .agg(F.sum(w).cast("long").alias("_w"))
+        .withColumn("_b", _magnitude(F.col("_v").cast("double")))
     )
-    vals = range_buckets(vals, [*[F.col(k) for k in keys], F.col("_v")], "_b", n_buckets)
 
-    per_bucket = vals.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"))
-    across = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    per_bucket = per_bucket.select(
+    # Each wanted position, and the 0-based ranks on both sides of it, given a group's size `_n`.
+    positions = [F.lit(Decimal(repr(float(q)))) * (F.col("_n") - F.lit(1)) for q in quantiles]
+    ranks = [f"_{side}{i}" for i in range(len(positions)) for side in ("lo", "hi")]
+    at = [f(p).cast("long") for p in positions for f in (F.floor, F.ceil)]
+
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = vals.groupBy(*keys, "_b").agg(F.sum("_w").alias("_size")).select(
         *keys,
         "_b",
-        "_bw",
-        (F.sum("_bw").over(across) - F.col("_bw")).alias("_bstart"),
-        F.sum("_bw").over(Window.partitionBy(*keys)).alias("_n"),
-    )
-
-    qs = F.array(*[F.lit(Decimal(repr(float(q)))) for q in quantiles])
-    targets = (
-        per_bucket.select(*keys, "_n")
-        .dropDuplicates(keys)
-        .select(*keys, "_n", F.posexplode(qs).alias("_qi", "_q"))
-        .withColumn("_pos", F.col("_q") * (F.col("_n") - F.lit(1)))
-        .withColumn("_lo", F.floor("_pos").cast("long"))
-        .withColumn("_hi", F.ceil("_pos").cast("long"))
-        .withColumn("_frac", F.col("_pos") - F.col("_lo"))
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"),
+        "_size",
+        F.sum("_size").over(group).alias("_n"),
     )
-    ranks = targets.select(*keys, F.explode(F.array("_lo", "_hi")).alias("_t")).distinct()
-    located = (
-        join_keys(ranks, per_bucket, keys)
-        .where((F.col("_t") >= F.col("_bstart")) & (F.col("_t") < F.col("_bstart") + F.col("_bw")))
-        .select(*keys, "_t", "_b", "_bstart")
-    )
-    wanted = join_keys(vals, located.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
-    inner = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    wanted = wanted.withColumn("_upto", F.sum("_w").over(inner))
-    hits = (
-        join_keys(wanted, located, [*keys, "_b"])
-        .where(
-            (F.col("_bstart") + F.col("_upto") - F.col("_w") <= F.col("_t"))
-            & (F.col("_t") < F.col("_bstart") + F.col("_upto"))
-        )
-        .select(*keys, "_t", "_v")
-    )
-    lo = hits.select(*keys, F.col("_t").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = hits.select(*keys, F.col("_t").alias("_hi"), F.col("_v").alias("_vhi"))
-    picked = join_keys(join_keys(targets, lo, [*keys, "_lo"]), hi, [*keys, "_hi"])
-    picked = picked.withColumn(
-        "_val", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
-    )
-    out = picked.groupBy(*keys, "_n").agg(
-        *[
-            F.max(F.when(F.col("_qi") == i, F.col("_val"))).cast(out_type).alias(name)
-            for i, name in enumerate(names)
-        ]
+    buckets = buckets.withColumns(dict(zip(ranks, at)))
+    wanted = [(F.col(r) >= F.col("_start")) & (F.col(r) < F.col("_start") + F.col("_size")) for r in ranks]
+    rows = join_keys(vals, buckets.where(reduce(or_, wanted)).drop("_size"), [*keys, "_b"])
+    inner = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_end", F.col("_start") + F.sum("_w").over(inner))
+    held = {r: (F.col(r) < F.col("_end")) & (F.col(r) >= F.col("_end") - F.col("_w")) for r in ranks}
+    found = rows.where(reduce(or_, held.values())).groupBy(*keys, "_n").agg(
+        *[F.max(F.when(here, F.col("_v"))).alias(r) for r, here in held.items()]
     )
-    out = out.withColumnRenamed("_n", "n")
-    return out.drop("_all") if not by else out
+    values = [
+        (F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * (p - F.floor(p))).cast(out_type).alias(name)
+        for i, (p, name) in enumerate(zip(positions, names))
+    ]
+    return found.select(*by, F.col("_n").alias("n"), *values)

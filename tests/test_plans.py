@@ -74,7 +74,7 @@ def test_exact_percentiles_match_brute_force(spark):
     got = {
         r["g"]: r
         for r in exact_percentiles(
-            df, "v", [0.25, 0.5, 0.75], by=["g"], weight="w", n_buckets=5
+            df, "v", [0.25, 0.5, 0.75], by=["g"], weight="w"
         ).collect()
     }
     assert set(got) == {"a", "b", "c"}
@@ -128,7 +128,7 @@ def test_ids_and_percentiles_over_many_runs(spark, reuse):
     spark.conf.set("spark.sql.exchange.reuse", reuse)
     try:
         keyed = key_runs(runs, n_buckets=40).orderBy("first_id").collect()
-        medians = exact_percentiles(runs.withColumn("g", F.expr("crc32(positions) % 5")), "gross_pay", [0.5], by=["g"], weight="n", n_buckets=40)
+        medians = exact_percentiles(runs.withColumn("g", F.expr("crc32(positions) % 5")), "gross_pay", [0.5], by=["g"], weight="n")
         medians = {r["g"]: (r["n"], r["p50"]) for r in medians.collect()}
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
