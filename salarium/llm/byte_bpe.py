@@ -5,7 +5,8 @@ are merged pair by pair, lowest rank first. Words repeat, so the distinct new
 words of a batch are encoded together: an index lists, for every mergeable
 pair, the positions where it stands. Merges are then replayed in rank order over
 the whole batch, and each touches only the neighbours of the merged pair.
-Encoded words are remembered within a task, up to ``REMEMBERED`` of them.
+A worker remembers the words that it has met lately, also from one task to the next,
+so words that are common in the corpus are merged once.
 """
 
 from __future__ import annotations
@@ -18,15 +19,18 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salarium.llm.tables import add_from_text, corpus_table
+from salarium.llm.tables import add_columns, add_from_text, corpus_table
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.tiktoken"
-REMEMBERED = 300_000
+#: Encoded words in each of the two halves of a worker's memory.
+REMEMBERED = 250_000
 _SHIFT = 20
 
 
@@ -117,19 +121,45 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]
     return out
 
 
+class Memory:
+    """Encoded words, each as the bytes of its 32-bit ids; the older half goes when the newer one is full."""
+
+    def __init__(self) -> None:
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def learn(self, words: set[str], vocabulary: Vocabulary) -> dict[str, bytes]:
+        """A table that holds all of `words`."""
+        if len(self.new) > REMEMBERED:
+            self.new, self.old = {}, self.new
+        known, old = self.new, self.old
+        missing = [w for w in words if w not in known]
+        known.update((w, old[w]) for w in missing if w in old)
+        missing = [w for w in missing if w not in known]
+        found = replay_merges([w.encode() for w in missing], vocabulary)
+        ids = np.fromiter(chain.from_iterable(found), dtype=np.int32).tobytes()
+        ends = (4 * np.cumsum([0, *map(len, found)])).tolist()
+        known.update((w, ids[a:b]) for w, a, b in zip(missing, ends, ends[1:]))
+        return known
+
+
+_memories: dict[str, Memory] = {}
+
+
+def _memory(vocabulary_path: str) -> Memory:
+    """What this worker remembers of a vocabulary."""
+    return _memories.setdefault(vocabulary_path, Memory())
+
+
 def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add `into`: the token ids of `text`, without special tokens; none for null or empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_path))
     split = regex.compile(SPLIT_PATTERN)
-    known: dict[str, list[int]] = {}
 
     def work(texts: list[str]) -> list[list]:
         words = [split.findall(t) for t in texts]
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = [w for w in set(chain.from_iterable(words)) if w not in known]
-        known.update(zip(new, replay_merges([w.encode() for w in new], shared.value), strict=True))
-        return [[np.fromiter(chain.from_iterable(map(known.__getitem__, w)), dtype=np.int32) for w in words]]
+        known = _memory(vocabulary_path).learn(set(chain.from_iterable(words)), shared.value)
+        return [[np.frombuffer(b"".join(map(known.__getitem__, w)), dtype=np.int32) for w in words]]
 
     return add_from_text(docs, text, f"`{into}` array<int>", work)
 
@@ -138,10 +168,13 @@ def decode(docs: DataFrame, vocabulary_path: str, token_ids: str = "token_ids",
     """Add `into`: the bytes that the ids in `token_ids` stand for; none for null."""
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_path).tokens)
 
-    def work(ids: list) -> list[list]:
-        return [[b"".join(map(shared.value.__getitem__, x)) for x in ids]]
+    def work(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids = batch.column(token_ids)
+        ends = np.cumsum(np.r_[0, pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+        tokens = pa.array(shared.value, type=pa.binary()).take(ids.flatten())
+        return [pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), tokens), b"")]
 
-    return add_from_text(docs, token_ids, f"`{into}` binary", work)
+    return add_columns(docs, f"`{into}` binary", work)
 
 
 def round_trip_report(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:

@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 
 from salarium.llm.components import connected_components
 from salarium.llm.shingles import mix, shingle_sets
-from salarium.llm.tables import add_from_text, corpus_table, free_shuffles, whole_groups
+from salarium.llm.tables import add_from_text, corpus_table, whole_groups
 from salarium.plans import stage
 
+#: The shortest sketch, in words of 64 bits.
 SKETCH_WORDS = 16
 #: Documents in a block of sketches, and word characters in a block of texts, on average.
 BLOCK_DOCUMENTS = 2000
@@ -97,10 +98,27 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """A bit string in which each shingle flips one bit."""
-    bit = (shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64)
-    odd = (np.bincount(bit, minlength=64 * SKETCH_WORDS) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.uint64)
+    """A bit string in which each shingle flips one bit; with a bit for every shingle at least, and a power of two."""
+    bits = max(64 * SKETCH_WORDS, 1 << (len(shingles) - 1).bit_length() if len(shingles) else 0)
+    bit = (shingles & np.uint64(bits - 1)).astype(np.int64)
+    odd = (np.bincount(bit, minlength=bits) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.uint64)
+
+
+def _alike_length(group: np.ndarray, sketches: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows whose groups have equally long sketches, with these sketches: places and a matrix.
+
+    The longer sketches of a group are folded to its shortest, which gives the shorter
+    sketch of the same set.
+    """
+    if not len(group):
+        return
+    lengths = np.fromiter(map(len, sketches), dtype=np.int64, count=len(sketches))
+    first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    shortest = np.repeat(np.minimum.reduceat(lengths, first), np.diff(np.r_[first, len(group)]))
+    for length in np.unique(shortest).tolist():
+        rows = np.flatnonzero(shortest == length)
+        yield rows, np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, length), axis=0) for i in rows.tolist()])
 
 
 def links(
@@ -144,23 +162,43 @@ def links(
     return found
 
 
-def _features(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _features(docs: DataFrame, width: int) -> DataFrame:
+    """The size of each document's set, two keys that tell sets apart, and its sketch."""
+
     def work(texts: list[str]) -> list[list]:
-        out: list[list] = [[], [], [], [], []]
-        for part in _slices(texts):
-            hashes, begins = shingle_sets(part, width)
-            for start, end in zip(begins[:-1], begins[1:]):
-                own = hashes[start:end]
-                out[0].append(len(own))
-                out[1].append(int(mix(own).sum().view(np.int64)))
-                out[2].append(int(mix(own ^ np.uint64(_SECOND)).sum().view(np.int64)))
-                out[3].append(sketch(own).tobytes())
-                out[4].append(signatures(own, percent).view(np.int64))
+        out: list[list] = [[], [], [], []]
+        for own in _sets(texts, width):
+            out[0].append(len(own))
+            out[1].append(_set_key(own))
+            out[2].append(int(mix(own ^ np.uint64(_SECOND)).sum().view(np.int64)))
+            out[3].append(sketch(own).tobytes())
         return out
 
-    return add_from_text(
-        docs, "text", "n_shingles long, key1 long, key2 long, sketch binary, signatures array<long>", work
-    ).drop("text")
+    return add_from_text(docs, "text", "n_shingles long, key1 long, key2 long, sketch binary", work).drop("text")
+
+
+def _set_key(shingles: np.ndarray) -> int:
+    return int(mix(shingles).sum().view(np.int64))
+
+
+def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows ``signature, key1`` of all sets in `docs`, made anew from the texts.
+
+    They outweigh the texts, so they go straight to those that share them instead of
+    being stored. A task gives a set's signatures once, however many copies it holds.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            for own in _sets([t or "" for t in batch.column(0).to_pylist()], width):
+                if len(own) and (key := _set_key(own)) not in seen:
+                    seen.add(key)
+                    found = signatures(own, percent).view(np.int64)
+                    columns = [pa.array(found), pa.array(np.full(len(found), key))]
+                    yield pa.RecordBatch.from_arrays(columns, names=["signature", "key1"])
+
+    return docs.select("text").mapInArrow(sign, "signature long, key1 long")
 
 
 _SECOND = 0x5DEECE66D1234567
@@ -179,6 +217,13 @@ def _slices(texts: list[str], characters: int = 500_000) -> Iterator[list[str]]:
         yield part
 
 
+def _sets(texts: list[str], width: int) -> Iterator[np.ndarray]:
+    """The shingle set of each text."""
+    for part in _slices(texts):
+        hashes, begins = shingle_sets(part, width)
+        yield from (hashes[s:e] for s, e in zip(begins[:-1], begins[1:]))
+
+
 def _in_cells(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """Rows of each group dealt to cells, so that any two rows of a group meet in one.
 
@@ -191,7 +236,7 @@ def _in_cells(members: DataFrame, blocks: DataFrame) -> DataFrame:
     ).drop("__own", "__other", "blocks")
 
 
-def _near_by_sketch(sets: DataFrame, percent: int) -> DataFrame:
+def _near_by_sketch(signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` that connect all sets which share a signature and may be linked."""
 
     def same_signature(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,29 +244,33 @@ def _near_by_sketch(sets: DataFrame, percent: int) -> DataFrame:
         for table in whole_groups(batches, SAME_GROUP_LIMIT):
             key, ids = table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
             first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            sent = np.diff(np.r_[first, len(key)])
+            large = (sent >= SAME_GROUP_LIMIT) | (key[first] == cut if cut is not None else False)
+            cut = key[-1] if large[-1] else None
+            # Tasks with copies of a set have sent the same row.
+            new = np.r_[True, (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])]
+            key, ids = key[new], ids[new]
+            first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             size = np.diff(np.r_[first, len(key)])
             # Signatures with the same members give the same group. Very large groups keep their signature.
-            members = np.add.reduceat(mix(ids.view(np.uint64)), first)
-            large = (size >= SAME_GROUP_LIMIT) | (key[first] == cut if cut is not None else False)
-            cut = key[-1] if large[-1] else None
-            name = np.where(large, key[first], members)
-            many = np.repeat(size > 1, size)
+            name = np.where(large, key[first], np.add.reduceat(mix(ids.view(np.uint64)), first))
+            many = np.repeat((size > 1) | large, size)
             out = [np.repeat(name, size)[many].view(np.int64), ids[many]]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names=["grp", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names=["grp", "key1"])
 
-    dealt = sets.select(F.explode("signatures").alias("signature"), "id").repartition("signature")
-    members = dealt.sortWithinPartitions("signature").mapInArrow(same_signature, "grp long, id long")
-    members = stage(members.distinct(), "signature-groups")
-    free_shuffles(sets.sparkSession)
+    dealt = signed.repartition("signature").sortWithinPartitions("signature", "key1")
+    members = dealt.mapInArrow(same_signature, "grp long, key1 long").distinct()
+    members = stage(members.join(sets.select("key1", "id"), "key1").drop("key1"), "signature-groups")
     blocks = members.groupBy("grp").agg(F.ceil(F.count("id") / BLOCK_DOCUMENTS).cast("long").alias("blocks"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             cell, ids, sizes = (table.column(n).to_numpy() for n in ("cell", "id", "n_shingles"))
-            rows = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64)
-            found = links(cell, sizes, rows.reshape(-1, SKETCH_WORDS), percent)
-            a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+            own = [np.frombuffer(x, dtype=np.uint64) for x in table.column("sketch").to_pylist()]
+            for rows, sketches in _alike_length(cell, own):
+                found = links(cell[rows], sizes[rows], sketches, percent)
+                a, b = rows[np.array(found, dtype=np.int64).reshape(-1, 2).T]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
     cells = _in_cells(members, blocks).join(sets.select("id", "n_shingles", "sketch"), "id")
     cells = cells.select("cell", "id", "n_shingles", "sketch").repartition("cell").sortWithinPartitions("cell")
@@ -234,19 +283,18 @@ def _linked(texts: DataFrame, groups: DataFrame, width: int, percent: int) -> Da
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
             cell, ids = table.column("cell").to_numpy(), table.column("id").to_numpy()
-            sets = []
-            for part in _slices(table.column("text").to_pylist()):
-                hashes, begins = shingle_sets(part, width)
-                sets += [hashes[s:e] for s, e in zip(begins[:-1], begins[1:])]
+            sets = list(_sets(table.column("text").to_pylist(), width))
+            sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
+            for rows, sketches in _alike_length(cell, [sketch(s) for s in sets]):
 
-            def confirm(x: int, y: int) -> bool:
-                both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                return 100 * both >= percent * (len(sets[x]) + len(sets[y]) - both)
+                def confirm(x: int, y: int) -> bool:
+                    one, other = sets[rows[x]], sets[rows[y]]
+                    both = len(np.intersect1d(one, other, assume_unique=True))
+                    return 100 * both >= percent * (len(one) + len(other) - both)
 
-            sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
-            found = links(cell, sizes, np.stack([sketch(s) for s in sets]), percent, confirm)
-            a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
-            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+                found = links(cell[rows], sizes[rows], sketches, percent, confirm)
+                a, b = rows[np.array(found, dtype=np.int64).reshape(-1, 2).T]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
     members = texts.join(groups.select(F.col("node").alias("id"), F.col("root").alias("grp")), "id")
     size = groups.join(texts.select(F.col("id").alias("node"), F.length("text").alias("size")), "node")
@@ -269,17 +317,15 @@ def similar_documents(
     with nothing and have a null component.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    features = stage(_features(docs, width, percent), "shingle-features")
+    features = stage(_features(docs, width), "shingle-features")
     keys = ["n_shingles", "key1", "key2"]
     worded = features.where("n_shingles > 0 AND id IS NOT NULL")
     # One document stands for all with the same set.
     same = stage(worded.groupBy(*keys).agg(F.min("id").alias("id")), "distinct-sets")
     sets = features.join(same, ["id", *keys], "left_semi").dropDuplicates(["id", *keys])
-    near = connected_components(_near_by_sketch(sets, percent))
-    free_shuffles(docs.sparkSession)
+    near = connected_components(_near_by_sketch(_signed(docs, width, percent), sets, percent))
     texts = docs.join(near.select(F.col("node").alias("id")), "id", "left_semi")
     roots = connected_components(_linked(texts, near, width, percent))
-    free_shuffles(docs.sparkSession)
     component = same.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         *keys, F.coalesce("root", "id").alias("component_id")
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,16 +18,6 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished queries now.
-
-    Spark deletes them once the driver has collected the plans they belong to. With
-    memory to spare that can take half an hour, while the files fill the executors' disks.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` applied to `value`, which is computed once.
 
@@ -38,30 +27,40 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def add_from_text(
-    docs: DataFrame, text: str, columns: str, work: Callable[[list[str]], list[list]]
-) -> DataFrame:
-    """Add `columns` (a DDL schema), which `work` computes from batches of texts in Python.
+def add_columns(docs: DataFrame, columns: str, work: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
+    """Add `columns` (a DDL schema), which `work` computes from batches of rows in Python.
 
-    `work` gets the texts of a batch, "" for null, and returns one list of
-    values per new column. Other columns pass through untouched; those with the
-    name of a new one are replaced. Nothing is shuffled, and a task holds one
-    Arrow batch and the results of `BATCH_ROWS` rows at a time.
+    Other columns pass through untouched; those with the name of a new one are replaced.
+    Nothing is shuffled, and a task holds one batch of rows at a time.
     """
     added = StructType.fromDDL(columns)
     kept = [f for f in docs.schema.fields if f.name not in added.names]
-    types = [to_arrow_type(f.dataType) for f in added]
     names = [f.name for f in kept] + added.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
-            values = work([t or "" for t in batch.column(text).to_pylist()])
-            new = [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + new, names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + work(batch), names=names)
 
     return docs.mapInArrow(run, StructType(kept + added.fields))
 
 
+def add_from_text(
+    docs: DataFrame, text: str, columns: str, work: Callable[[list[str]], list[list]]
+) -> DataFrame:
+    """`add_columns` for functions of one text.
+
+    `work` gets the texts of a batch, "" for null, and returns one list of
+    values per new column.
+    """
+    types = [to_arrow_type(f.dataType) for f in StructType.fromDDL(columns)]
+
+    def from_texts(batch: pa.RecordBatch) -> list[pa.Array]:
+        values = work([t or "" for t in batch.column(text).to_pylist()])
+        return [pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
+
+    return add_columns(docs, columns, from_texts)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], limit: int | None = None) -> Iterator[pa.Table]:
     """Sorted rows regrouped so that no group (equal values in the first column) is cut.
 
