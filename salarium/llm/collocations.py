@@ -27,20 +27,18 @@ from salarium.plans.stage import shuffle_partitions
 
 NO_LANGUAGE = "und"
 #: Characters of text that are searched for words at once, and words that are counted at once.
-SLICE_CHARACTERS, STRETCH_WORDS = 1_000_000, 2_000_000
+SLICE_CHARACTERS, STRETCH_WORDS = 1_000_000, 3_000_000
 
 _ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _OUTSIDE = _ENDS | np.isin(np.arange(256), [0x20, 0x09])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_RUNS = "part int, size int, codes1 array<long>, codes2 array<long>, codes3 array<long>, counts array<long>, labels array<string>"
-_COUNTS = "size int, code1 long, code2 long, code3 long, n long, label string"
+_RUNS = "part int, size int, firsts array<long>, lasts array<long>, counts array<long>, labels array<string>"
+_COUNTS = "size int, code long, first long, last long, n long, label string"
 
 
-def _key(codes: list[np.ndarray]) -> np.ndarray:
-    key = codes[0]
-    for more in codes[1:]:
-        key = mix(key * _ODD + more)
-    return key
+def _joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Codes of phrases, given those of the longest phrases that they begin and end with."""
+    return mix(first * _ODD + last)
 
 
 def _words(texts: list[str], langs: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -65,29 +63,27 @@ def _words(texts: list[str], langs: list[str]) -> tuple[np.ndarray, np.ndarray,
     return codes, goes_on, names
 
 
-def _runs(size: int, codes: list[np.ndarray], parts: int, labels: dict[int, str] | None = None) -> pa.RecordBatch:
-    """Equal phrases counted, in runs of one key range each."""
-    key, first, n = np.unique(_key(codes), return_index=True, return_counts=True)
-    part = ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+def _runs(size: int, first: np.ndarray, last: np.ndarray, parts: int, labels: dict[int, str] | None = None) -> pa.RecordBatch:
+    """Equal phrases counted, in runs of one range of codes each."""
+    code, at, n = np.unique(first if size == 1 else _joined(first, last), return_index=True, return_counts=True)
+    part = ((code >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
     new = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
     offsets = pa.array(np.r_[new, len(part)], type=pa.int32())
-    lists = [c[first].view(np.int64) for c in codes] + [np.zeros(len(first), dtype=np.int64)] * (3 - len(codes))
-    names = [labels[c] for c in codes[0][first].tolist()] if labels else [None] * len(first)
-    columns = [
-        pa.array(part[new] + (size - 1) * parts, type=pa.int32()),
-        pa.array(np.full(len(new), size), type=pa.int32()),
-        *[pa.ListArray.from_arrays(offsets, pa.array(x)) for x in lists],
-        pa.ListArray.from_arrays(offsets, pa.array(n)),
-        pa.ListArray.from_arrays(offsets, pa.array(names, type=pa.string())),
-    ]
-    return pa.RecordBatch.from_arrays(columns, names=["part", "size", "codes1", "codes2", "codes3", "counts", "labels"])
+    names = [labels[c] for c in code.tolist()] if labels else [None] * len(code)
+    values = [first[at].view(np.int64), last[at].view(np.int64), n, pa.array(names, type=pa.string())]
+    columns = [part[new] + (size - 1) * parts, np.full(len(new), size)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x, type=pa.int32()) for x in columns] + [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in values],
+        names=["part", "size", "firsts", "lasts", "counts", "labels"],
+    )
 
 
 def phrase_counts(docs: DataFrame, least: int = 10, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Words, pairs and triples that occur at least `least` times in a language: ``size, code1, code2, code3, n, label``.
+    """Words, pairs and triples that occur at least `least` times in a language: ``size, code, first, last, n, label``.
 
-    Codes stand for words of a language. `label` names a word as its language, a tab and
-    the word itself. Rows of size 0 hold the number of all words of a language.
+    Codes stand for the words and phrases of a language. A pair has those of its words, a
+    triple those of its two pairs. `label` names a word as its language, a tab and the
+    word itself. Rows of size 0 hold the number of all words of a language.
     """
     parts = shuffle_partitions(docs)
 
@@ -97,10 +93,12 @@ def phrase_counts(docs: DataFrame, least: int = 10, text: str = "text", lang: st
 
         def stretch() -> Iterator[pa.RecordBatch]:
             codes, goes_on = (np.concatenate(x) for x in zip(*held))
-            two, three = np.flatnonzero(goes_on[:-1]), np.flatnonzero(goes_on[:-2] & goes_on[1:-1])
-            yield _runs(1, [codes], parts, names)
-            yield _runs(2, [codes[two], codes[two + 1]], parts)
-            yield _runs(3, [codes[three], codes[three + 1], codes[three + 2]], parts)
+            yield _runs(1, codes, codes, parts, names)
+            two = np.flatnonzero(goes_on[:-1])
+            yield _runs(2, codes[two], codes[two + 1], parts)
+            three = np.flatnonzero(goes_on[:-2] & goes_on[1:-1])
+            middle = codes[three + 1]
+            yield _runs(3, _joined(codes[three], middle), _joined(middle, codes[three + 2]), parts)
             held.clear()
             names.clear()
 
@@ -120,20 +118,20 @@ def phrase_counts(docs: DataFrame, least: int = 10, text: str = "text", lang: st
         table = pa.Table.from_batches(runs)
         size = table.column("size")[0].as_py()
         flat = {n: pa.concat_arrays([c.flatten() for c in table.column(n).chunks]) for n in table.column_names[2:]}
-        codes = [flat[f"codes{i}"].to_numpy() for i in (1, 2, 3)]
-        key = _key([c.view(np.uint64) for c in codes[:size]])
-        order = np.argsort(key)
-        key = key[order]
-        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        n = np.add.reduceat(flat["counts"].to_numpy()[order], first)
-        first = order[first]
+        firsts, lasts = (flat[n].to_numpy().view(np.uint64) for n in ("firsts", "lasts"))
+        codes = firsts if size == 1 else _joined(firsts, lasts)
+        order = np.argsort(codes)
+        new = codes[order]
+        new = np.flatnonzero(np.r_[True, new[1:] != new[:-1]])
+        n = np.add.reduceat(flat["counts"].to_numpy()[order], new)
+        first = order[new]
         labels = flat["labels"].take(pa.array(first)) if size == 1 else pa.nulls(len(first), pa.string())
         if size == 1:  # the languages' totals
             langs = pa.table({"lang": [x.rpartition("\t")[0] for x in labels.to_pylist()], "n": n}).group_by("lang").aggregate([("n", "sum")])
-            none = np.zeros(langs.num_rows, dtype=np.int64)
+            none = np.zeros(langs.num_rows, dtype=np.uint64)
             yield _counted(0, [none] * 3, langs.column("n_sum").to_numpy(), langs.column("lang").combine_chunks())
         often = np.flatnonzero(n >= least)
-        yield _counted(size, [c[first[often]] for c in codes], n[often], labels.take(pa.array(often)))
+        yield _counted(size, [c[first[often]] for c in (codes, firsts, lasts)], n[often], labels.take(pa.array(often)))
 
     texts = docs.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(lang, F.lit(NO_LANGUAGE)).alias("lang"))
     runs = texts.mapInArrow(count, _RUNS).repartitionById(3 * parts, "part")
@@ -158,8 +156,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list
 
 
 def _counted(size: int, codes: list[np.ndarray], n: np.ndarray, labels: pa.Array) -> pa.RecordBatch:
-    columns = [pa.array(np.full(len(n), size), type=pa.int32()), *map(pa.array, codes), pa.array(n), labels]
-    return pa.RecordBatch.from_arrays(columns, names=["size", "code1", "code2", "code3", "n", "label"])
+    columns = [pa.array(np.full(len(n), size), type=pa.int32()), *[pa.array(c.view(np.int64)) for c in codes], pa.array(n), labels]
+    return pa.RecordBatch.from_arrays(columns, names=["size", "code", "first", "last", "n", "label"])
 
 
 def _score(both: str, left: str, right: str) -> Column:
@@ -179,18 +177,18 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 10, percent: int
     of words in the language. Null texts have no words, null languages are ``und``.
     """
     counts = stage(phrase_counts(docs, least), "phrase-counts")
-    words = counts.where("size = 1").select("code1", "n", "label")
-    first = words.select("code1", F.col("n").alias("n1"), "label")
-    last = words.select(F.col("code1").alias("code2"), F.col("n").alias("n2"), _word("label").alias("word2"))
-    pairs = counts.where("size = 2").select("code1", "code2", F.col("n").alias("a"))
-    pairs = pairs.join(first.hint("merge"), "code1").join(last.hint("merge"), "code2")
-    pairs = stage(pairs.select("code1", "code2", "a", "n1", "n2", "label", "word2"), "pairs")
-    triples = counts.where("size = 3").select("code1", "code2", "code3", F.col("n").alias("a"))
-    prefix = pairs.select("code1", "code2", F.col("a").alias("n12"), "n1", "label", "word2")
+    words = counts.where("size = 1")
+    begin = words.select(F.col("code").alias("first"), F.col("n").alias("n1"), "label")
+    end = words.select(F.col("code").alias("last"), F.col("n").alias("n2"), _word("label").alias("word2"))
+    pairs = counts.where("size = 2").select("code", "first", "last", F.col("n").alias("a"))
+    pairs = pairs.join(begin.hint("merge"), "first").join(end.hint("merge"), "last").drop("first", "last")
+    pairs = stage(pairs, "pairs")
+    triples = counts.where("size = 3").select("first", "last", F.col("n").alias("a"))
+    prefix = pairs.select(F.col("code").alias("first"), F.col("a").alias("n12"), "n1", "label", "word2")
     suffix = pairs.select(
-        F.col("code1").alias("code2"), F.col("code2").alias("code3"), F.col("a").alias("n23"), F.col("n2").alias("n3"), F.col("word2").alias("word3")
+        F.col("code").alias("last"), F.col("a").alias("n23"), F.col("n2").alias("n3"), F.col("word2").alias("word3")
     )
-    long = triples.join(prefix.hint("merge"), ["code1", "code2"]).join(suffix.hint("merge"), ["code2", "code3"])
+    long = triples.join(prefix.hint("merge"), "first").join(suffix.hint("merge"), "last")
     cuts = long.withColumns({"cut1": _score("a", "n1", "n23"), "cut2": _score("a", "n12", "n3")})
     later = F.col("cut2") < F.col("cut1")
     three = cuts.select(
@@ -201,11 +199,9 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = 10, percent: int
         F.least("cut1", "cut2").alias("score"),
     )
     # How often a pair stands in its most frequent triple.
-    longer = triples.select("code1", "code2", F.col("a").alias("within")).union(triples.select("code2", "code3", "a"))
-    longer = longer.groupBy("code1", "code2").agg(F.max("within").alias("within"))
-    two = pairs.join(longer.hint("merge"), ["code1", "code2"], "left").where(
-        f"within IS NULL OR 100 * within < {int(percent)} * a"
-    )
+    longer = triples.select(F.col("first").alias("code"), F.col("a").alias("within")).union(triples.select("last", "a"))
+    longer = longer.groupBy("code").agg(F.max("within").alias("within"))
+    two = pairs.join(longer.hint("merge"), "code", "left").where(f"within IS NULL OR 100 * within < {int(percent)} * a")
     two = two.select(F.concat_ws(" ", "label", "word2").alias("label"), "a", F.col("n1").alias("l"), F.col("n2").alias("r"), _score("a", "n1", "n2").alias("score"))
     found = two.union(three).select(_language("label").alias("lang"), _word("label").alias("phrase"), "a", "l", "r", "score")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")

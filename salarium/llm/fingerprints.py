@@ -57,8 +57,10 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame, by: Sequence[str] = ("doc_
     sets = terms.groupBy(*keys, series.alias("__series"), F.when(F.col("__known"), depth).alias("__depth")).agg(
         F.bit_xor("term").alias("__set")
     )
-    smallest = sets.groupBy(*keys, "__series").agg(F.max(F.struct("__depth", "__set")).alias("__set"))
-    entry = F.struct("__series", F.substring(F.hex("__set.__set"), -8, 8).alias("hash"))
+    # One number holds the depth and half of the hash, so that Spark can keep the largest in place.
+    deepest = F.max(F.shiftleft(F.col("__depth").cast("long"), 32) + F.col("__set").bitwiseAND(0xFFFFFFFF))
+    smallest = sets.groupBy(*keys, "__series").agg(deepest.alias("__set"))
+    entry = F.struct("__series", F.lpad(F.hex(F.col("__set").bitwiseAND(0xFFFFFFFF)), 8, "0").alias("hash"))
     found = smallest.groupBy(*keys).agg(F.collect_list(F.when(F.col("__series").isNotNull(), entry)).alias("__sets"))
     hashes = F.map_from_entries("__sets")
     listed = F.transform(
@@ -105,8 +107,10 @@ def fingerprint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         _following(docs).join(docs.select("doc_id", F.length("text").cast("long").alias("n_chars")), "doc_id"), "following"
     )
     changed = F.expr("n_chars div 3").cast("int")
-    lent = following.join(docs.withColumnRenamed("doc_id", "next_id"), "next_id").select(
-        "doc_id", "next_id", "n_chars", F.substring("text", F.lit(1), changed).alias("lent")
+    # Both joins read the texts by id, so Spark shuffles them once.
+    lender = docs.alias("lender")
+    lent = following.join(lender, F.col("next_id") == F.col("lender.doc_id")).select(
+        following["doc_id"], "next_id", "n_chars", F.substring("lender.text", F.lit(1), changed).alias("lent")
     )
     kept = F.substring("text", F.lit(1), (F.col("n_chars") - changed).cast("int"))
     both = docs.join(lent, "doc_id").withColumn("edited", F.concat(kept, "lent"))
