@@ -30,7 +30,7 @@ from salarium.llm.tables import add_columns, add_from_text, corpus_table
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Encoded words in each of the two halves of a worker's memory.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 _SHIFT = 20
 
 
