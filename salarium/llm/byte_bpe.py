@@ -5,8 +5,7 @@ are merged pair by pair, lowest rank first. Words repeat, so the distinct new
 words of a batch are encoded together: an index lists, for every mergeable
 pair, the positions where it stands. Merges are then replayed in rank order over
 the whole batch, and each touches only the neighbours of the merged pair.
-A worker remembers the words that it has met lately, also from one task to the next,
-so words that are common in the corpus are merged once.
+A task remembers the words that it has met lately, so common words are merged once in it.
 """
 
 from __future__ import annotations
@@ -29,8 +28,8 @@ from salarium.llm.tables import add_columns, add_from_text, corpus_table
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY = "byte_bpe_50k.tiktoken"
-#: Encoded words in each of the two halves of a worker's memory.
-REMEMBERED = 100_000
+#: Encoded words in each of the two halves of a task's memory.
+REMEMBERED = 200_000
 _SHIFT = 20
 
 
@@ -143,22 +142,14 @@ class Memory:
         return known
 
 
-_memories: dict[str, Memory] = {}
-
-
-def _memory(vocabulary_path: str) -> Memory:
-    """What this worker remembers of a vocabulary."""
-    return _memories.setdefault(vocabulary_path, Memory())
-
-
 def encode(docs: DataFrame, vocabulary_path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add `into`: the token ids of `text`, without special tokens; none for null or empty texts."""
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_path))
-    split = regex.compile(SPLIT_PATTERN)
+    split, memory = regex.compile(SPLIT_PATTERN), Memory()
 
     def work(texts: list[str]) -> list[list]:
         words = [split.findall(t) for t in texts]
-        known = _memory(vocabulary_path).learn(set(chain.from_iterable(words)), shared.value)
+        known = memory.learn(set(chain.from_iterable(words)), shared.value)
         return [[np.frombuffer(b"".join(map(known.__getitem__, w)), dtype=np.int32) for w in words]]
 
     return add_from_text(docs, text, f"`{into}` array<int>", work)

@@ -28,6 +28,31 @@ MIN_SCORE = 0.5
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
+#: Countries by the length of their IBANs, as registered.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+_IBANS = "|".join(
+    rf"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, names in IBAN_COUNTRIES.items()
+)
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -66,7 +91,7 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.6, r"(?i)phone|tel|call|mobile|fax"),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?:{_IBANS})(?![A-Za-z0-9])",
         "",
         0.7,
         r"(?i)iban|account|bank|transfer",
@@ -135,22 +160,23 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _placed(matches: Column, between: Column) -> Column:
-    """Matches with their offsets, from the texts between them: array<struct<value,start>>."""
+def _placed(kind: str, matches: Column, between: Column) -> Column:
+    """Valid matches with their offsets, from the texts between all matches: array<struct<value,start>>.
+
+    Others are only counted along, as a text may hold very many numbers.
+    """
     empty = F.expr("struct(0 AS at, cast(array() AS array<struct<value:string,start:int>>) AS found)")
     step = F.arrays_zip(matches.alias("m"), F.slice(between, F.lit(1), F.size(matches)).alias("b"))
-    return F.aggregate(
-        step,
-        empty,
-        lambda s, x: F.struct(
-            (s["at"] + F.length(x["b"]) + F.length(x["m"])).alias("at"),
-            F.concat(
-                s["found"],
-                F.array(F.struct(x["m"].alias("value"), (s["at"] + F.length(x["b"])).alias("start"))),
-            ).alias("found"),
-        ),
-        lambda s: s["found"],
-    )
+
+    def add(s: Column, x: Column) -> Column:
+        start = s["at"] + F.length(x["b"])
+        more = F.concat(s["found"], F.array(F.struct(x["m"].alias("value"), start.alias("start"))))
+        return F.struct(
+            (start + F.length(x["m"])).alias("at"),
+            F.when(_valid(kind, x["m"]), more).otherwise(s["found"]).alias("found"),
+        )
+
+    return F.aggregate(step, empty, add, lambda s: s["found"])
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", into: str = "pii") -> DataFrame:
@@ -174,7 +200,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "pii") -
 
     def spans(kind: Kind) -> Column:
         matches = F.col(raw[kind.name])
-        placed = _placed(matches, F.split(source, kind.pattern, -1))
+        placed = _placed(kind.name, matches, F.split(source, kind.pattern, -1))
 
         def scored(x: Column) -> Column:
             start, end = x["start"], x["start"] + F.length(x["value"])
@@ -190,7 +216,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "pii") -
                 F.least(score, F.lit(1.0)).alias("score"),
             )
 
-        kept = F.transform(F.filter(placed, lambda x: _valid(kind.name, x["value"])), scored)
+        kept = F.transform(placed, scored)
         if not kind.always:
             kept = F.filter(kept, lambda s: s["score"] >= MIN_SCORE)
         return F.when(F.size(matches) > 0, kept).otherwise(F.array().cast(SPAN_TYPE))

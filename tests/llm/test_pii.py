@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -66,6 +67,22 @@ def test_odd_texts(spark):
     assert ("ssn", "078-05-1120") in extra[ODD[-1]]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers with made-up words behind them.
+    texts = ["IBAN DE89370400440532013000 BIC COBADEFFXXX", "IBAN GB82 WEST 1234 5698 7654 32 EUR 500"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in pii.redact(docs).collect()] == ["IBAN [IBAN] BIC COBADEFFXXX", "IBAN [IBAN] EUR 500"]
+
+
+def test_very_many_numbers_take_linear_time(spark):
+    text = " x ".join(str(n) for n in range(100_000, 500_000))
+    docs = spark.createDataFrame([(text + " jo@ex.org",)], "text string")
+    begin = time.monotonic()
+    spans = pii.find_personal_data(docs).first().pii
+    assert [s.kind for s in spans] == ["email"]
+    assert time.monotonic() - begin < 60
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_report_matches_a_plain_search(spark, data_root, tables):
     texts = spark.read.parquet(f"{data_root}/{tables}/documents.parquet").select("doc_id", "text").collect()
