@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from salarium.llm.components import connected_components
 from salarium.llm.shingles import mix, shingle_sets
-from salarium.llm.tables import BATCH_ROWS, add_from_text, corpus_table, whole_groups
+from salarium.llm.tables import add_from_text, corpus_table, small_batches, whole_groups
 from salarium.plans import stage
 
 #: The shortest sketch, in words of 64 bits.
@@ -190,7 +190,7 @@ def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
+        for batch in small_batches(batches):
             for own in _sets([t or "" for t in batch.column(0).to_pylist()], width):
                 if len(own) and (key := _set_key(own)) not in seen:
                     seen.add(key)
@@ -264,7 +264,7 @@ def _near_by_sketch(signed: DataFrame, sets: DataFrame, percent: int) -> DataFra
     blocks = members.groupBy("grp").agg(F.ceil(F.count("id") / BLOCK_DOCUMENTS).cast("long").alias("blocks"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches):
+        for table in whole_groups(small_batches(batches)):
             cell, ids, sizes = (table.column(n).to_numpy() for n in ("cell", "id", "n_shingles"))
             own = [np.frombuffer(x, dtype=np.uint64) for x in table.column("sketch").to_pylist()]
             for rows, sketches in _alike_length(cell, own):
@@ -281,7 +281,7 @@ def _linked(texts: DataFrame, groups: DataFrame, width: int, percent: int) -> Da
     """Pairs ``a, b`` that connect exactly the linked sets within each group (``node, root``)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches):
+        for table in whole_groups(small_batches(batches)):
             cell, ids = table.column("cell").to_numpy(), table.column("id").to_numpy()
             sets = list(_sets(table.column("text").to_pylist(), width))
             sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))

@@ -38,7 +38,7 @@ def add_columns(docs: DataFrame, columns: str, work: Callable[[pa.RecordBatch],
     names = [f.name for f in kept] + added.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + work(batch), names=names)
 
     return docs.mapInArrow(run, StructType(kept + added.fields))
@@ -61,6 +61,11 @@ def add_from_text(
     return add_columns(docs, columns, from_texts)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `BATCH_ROWS`."""
+    return (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], limit: int | None = None) -> Iterator[pa.Table]:
     """Sorted rows regrouped so that no group (equal values in the first column) is cut.
 
