@@ -93,7 +93,7 @@ def phrase_counts(docs: DataFrame, least: int = 10, text: str = "text", lang: st
 
         def stretch() -> Iterator[pa.RecordBatch]:
             codes, goes_on = (np.concatenate(x) for x in zip(*held))
-            yield _runs(1, codes, codes, parts, names)
+            yield _runs(1, codes, np.zeros_like(codes), parts, names)
             two = np.flatnonzero(goes_on[:-1])
             yield _runs(2, codes[two], codes[two + 1], parts)
             three = np.flatnonzero(goes_on[:-2] & goes_on[1:-1])
