@@ -6,8 +6,10 @@ boilerplate: weights on simple line features say how a line looks, and transitio
 weights say which labels follow each other. Viterbi decoding finds the best
 labelling, and a document stays when enough of its characters are in content lines.
 
-The field is fitted on documents with known quality, whose lines take the
-document's label, by gradient ascent on the likelihood.
+The field is fitted by gradient ascent on the likelihood, on documents with known
+quality. Lines of bad documents count as boilerplate, those of good ones as content,
+but for lines that stood earlier in the text and lines rich in the words of notices
+and menus.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ from salarium.llm.tables import add_from_text, corpus_table
 
 #: Labelled documents that the line model is fitted on, at most.
 TRAINING_DOCUMENTS = 1500
-#: Lines of one training document that count, at most.
-TRAINING_LINES = 60
+#: Longer training documents are cut into chains of so many lines; all of them count.
+CHAIN_LINES = 60
+#: Share of notice words from which a line of a good document is no content either.
+NOTICE_SHARE = 0.25
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Share of a document's word characters that content lines must hold.
@@ -34,14 +38,22 @@ MIN_CONTENT = 0.5
 _WORD = re.compile("[^\x20\x09-\x0d]+")
 _SYMBOLS = "#*$%&|<>"
 _LETTERS = re.compile(r"[^\W\d_]+")
-FEATURES = 8
+#: Pull of the weights towards zero while fitting.
+DECAY = 0.0001
+#: Words of notices, menus and footers.
+NOTICE_WORDS = frozenset(
+    "©|account|agreement|click|contact|cookie|cookies|copyright|disclaimer|home|legal|license|licensed|login|menu|"
+    "newsletter|policy|privacy|register|released|reserved|rights|share|sitemap|subscribe|terms|under".split("|")
+)
+FEATURES = 9
 
 
 def line_features(words: list[str], seen: bool) -> list[float]:
     """How a line with words looks; every value lies between 0 and 1.
 
     A constant, brevity, symbols, words in capitals, exclamation marks, repeated
-    words, characters that are no letters, and whether the line stood earlier.
+    words, characters that are no letters, whether the line stood earlier, and the
+    words of notices.
     """
     joined = "".join(words)
     size, n = len(joined), len(words)
@@ -57,6 +69,7 @@ def line_features(words: list[str], seen: bool) -> list[float]:
         1 - len(set(words)) / n,
         1 - letters / size,
         float(seen),
+        sum(w.strip(".,:;!?()|").lower() in NOTICE_WORDS for w in words) / n,
     ]
 
 
@@ -89,7 +102,7 @@ class LineModel:
     """A linear-chain field with two labels, 0 boilerplate and 1 content.
 
     `emission` weighs the line features for content against boilerplate;
-    ``transition[a][b]`` weighs label b after label a.
+    ``transition[a][b]`` weighs label b after label a. A first line counts as following content.
     """
 
     emission: list[float]
@@ -109,7 +122,7 @@ class LineModel:
                     (best0 + up if from0 else best1 + stay1) + score,
                 )
             else:
-                best1 = score
+                best0, best1 = down, stay1 + score
         label, labels = best1 >= best0, []
         for zero_from_zero, one_from_zero in reversed(back):
             labels.append(label)
@@ -117,31 +130,40 @@ class LineModel:
         return [label, *reversed(labels)] if features else []
 
     @classmethod
-    def fit(cls, documents: list[tuple[str, int]], rounds: int = 150, rate: float = 0.15) -> LineModel:
+    def fit(cls, documents: list[tuple[str, int]], rounds: int = 300, rate: float = 0.15) -> LineModel:
         """Fit to texts with their quality (0 or 1) by gradient ascent on the likelihood."""
         chains = []
         for text, quality in documents:
             lines, repeats = lines_of(text)
-            if lines:
-                chains.append((list(map(line_features, lines, repeats))[:TRAINING_LINES], quality))
+            features = list(map(line_features, lines, repeats))
+            content = [bool(quality) and not r and f[-1] < NOTICE_SHARE for r, f in zip(repeats, features)]
+            for at in range(0, len(lines), CHAIN_LINES):
+                chains.append((features[at : at + CHAIN_LINES], content[at : at + CHAIN_LINES], quality))
         if not chains:
             return cls([0.0] * FEATURES, [[0.0, 0.0], [0.0, 0.0]])
-        steps = max(len(f) for f, _ in chains)
+        steps = max(len(f) for f, _, _ in chains)
         x = np.zeros((len(chains), steps, FEATURES))
         present = np.zeros((len(chains), steps))
-        label = np.array([q for _, q in chains])
-        for i, (features, _) in enumerate(chains):
+        label = np.zeros((len(chains), steps))
+        good = np.array([q for _, _, q in chains])
+        for i, (features, content, _) in enumerate(chains):
             x[i, : len(features)] = features
             present[i, : len(features)] = 1
-        balance = np.where(label == 1, 0.5 / max(label.mean(), 1e-9), 0.5 / max(1 - label.mean(), 1e-9))
+            label[i, : len(features)] = content
+        # Lines of good and of bad documents weigh the same in sum.
+        share = present[good == 1].sum() / present.sum()
+        balance = np.where(good == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
         weights, moments = np.zeros(FEATURES + 4), np.zeros((2, FEATURES + 4))
-        links = present[:, 1:].sum(1) * balance
-        seen_links = np.array([(links * (label == 0)).sum(), 0, 0, (links * (label == 1)).sum()])
+        links, before, after = present[:, 1:] * balance[:, None], label[:, :-1], label[:, 1:]
+        seen_links = np.array(
+            [(links * (before == a) * (after == b)).sum() for a in (0, 1) for b in (0, 1)]
+        )
+        seen_links[2:] += (balance * (1 - label[:, 0])).sum(), (balance * label[:, 0]).sum()
         for turn in range(1, rounds + 1):
             emission, moves = x @ weights[:FEATURES], weights[FEATURES:].reshape(2, 2)
             unary = np.stack([np.zeros_like(emission), emission], axis=2)
             ahead, behind = np.zeros_like(unary), np.zeros_like(unary)
-            ahead[:, 0] = unary[:, 0]
+            ahead[:, 0] = unary[:, 0] + moves[1]
             for t in range(1, steps):
                 ahead[:, t] = unary[:, t] + np.logaddexp(
                     ahead[:, t - 1, :1] + moves[0], ahead[:, t - 1, 1:] + moves[1]
@@ -160,9 +182,10 @@ class LineModel:
                 - whole[:, None, None, None]
             )
             expected = np.einsum("dtab,dt,d->ab", pairs, present[:, 1:], balance).ravel()
-            surprise = (label[:, None] * present - content) * balance[:, None]
+            expected[2:] += (balance * (1 - content[:, 0])).sum(), (balance * content[:, 0]).sum()
+            surprise = (label - content) * balance[:, None]
             gradient = np.r_[np.einsum("dt,dtf->f", surprise, x), seen_links - expected]
-            gradient = gradient / present.sum() - 0.001 * weights
+            gradient = gradient / present.sum() - DECAY * weights
             moments[0] = 0.9 * moments[0] + 0.1 * gradient
             moments[1] = 0.99 * moments[1] + 0.01 * gradient**2
             weights += rate * (moments[0] / (1 - 0.9**turn)) / (np.sqrt(moments[1] / (1 - 0.99**turn)) + 1e-8)

@@ -9,12 +9,12 @@ from salarium.llm import quality_rules as qr
 
 
 def test_viterbi_finds_the_best_labelling():
-    model = qr.LineModel([0.5, -1.0, -2.0, 0.3, 0, 0, 1.5, -0.7], [[0.6, -0.4], [-0.9, 0.2]])
+    model = qr.LineModel([0.5, -1.0, -2.0, 0.3, 0, 0, 1.5, -0.7, 0.4], [[0.6, -0.4], [-0.9, 0.2]])
     features = [qr.line_features(w.split(), i % 2 == 0) for i, w in enumerate(["a b", "# ** x", "AB C! d", "1 2 3", "e e e"])]
 
     def score(labels):
         total = sum(sum(w * v for w, v in zip(model.emission, f)) for f, on in zip(features, labels) if on)
-        return total + sum(model.transition[a][b] for a, b in itertools.pairwise(labels))
+        return total + sum(model.transition[a][b] for a, b in itertools.pairwise((1, *labels)))
 
     best = max(itertools.product([0, 1], repeat=5), key=score)
     assert [int(x) for x in model.content_lines(features)] == list(best)
@@ -34,7 +34,7 @@ def plain_counts(text):
 def test_odd_texts(spark):
     texts = [None, "", " \n\n ", "a", "a b a b a b", "x\nx\n\n\nx ", "#|<\x0b>é é", "w " * 3000, "\n".join(f"line {i}" for i in range(900))]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, kept int")
-    rows = qr.judge_quality(docs, qr.LineModel([1.0] * 8, [[0, 0], [0, 0]])).collect()
+    rows = qr.judge_quality(docs, qr.LineModel([1.0] * qr.FEATURES, [[0, 0], [0, 0]])).collect()
     for r in rows:
         if len(r.text or "") < 5000:
             assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain_counts(r.text)
@@ -57,3 +57,20 @@ def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "good text " * 5)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert qr.judge_quality(docs, qr.fit_line_model(docs, none)).collect()[0].content_share == 1.0
+
+
+def test_footer_of_a_good_text_is_boilerplate(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = qr.fit_line_model(docs, spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"))
+    prose = [
+        "The river rose early that spring, and the people of the valley moved their herds uphill.",
+        "Nobody had expected so much water, since snow had been rare in the mountains all winter.",
+        "By May most families were back, mending fences and sowing late barley between the stones.",
+        "Their grandchildren still tell how an old ferryman saved eleven goats with one small boat.",
+    ]
+    footer = ["Copyright. All rights reserved.", "Privacy policy | Terms | Contact"]
+    lines, repeats = qr.lines_of("\n".join(prose + footer))
+    assert model.content_lines(list(map(qr.line_features, lines, repeats))) == [True] * 4 + [False] * 2
+    whole = spark.createDataFrame([(1, "\n".join(prose + footer))], "doc_id long, text string")
+    row = qr.judge_quality(whole, model).first()
+    assert 0 < row.content_share < 1 and row.kept
