@@ -4,7 +4,7 @@ Three shapes are reported wherever they stand: values assigned to a name such
 as ``password`` or ``api_key``, cloud access keys and long hexadecimal strings.
 
 Other secrets show by their randomness. Candidates are long strings of base64 or
-hexadecimal characters. A window slides over each, and its Shannon entropy follows
+hexadecimal characters, each in the narrowest class that holds its letters. A window slides over each, and its Shannon entropy follows
 from character counts updated by the one character that enters and the one that
 leaves. A candidate is reported when a window reaches the limit of its character
 class and no allow-list pattern explains it.
@@ -28,16 +28,22 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex")
 _NAMES = ("passw", "secret", "token", "apikey", "api_key")
 
-#: Characters in a window, and the bits per character from which it looks random.
+#: Characters in a window, and the bits per character from which it looks random: at
+#: least 19 of 20 random strings of the class reach them, even those of one window.
 WINDOW = 20
-ENTROPY_LIMITS = {"base64": 3.9, "hexadecimal": 3.2}
+ENTROPY_LIMITS = {"hexadecimal": 3.0, "capitals": 3.45, "lower": 3.5, "base64": 3.75}
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-_HEXADECIMAL = re.compile(r"[0-9A-Fa-f-]+")
+_CLASSES = {
+    "hexadecimal": re.compile(r"[0-9A-Fa-f-]+"),
+    "capitals": re.compile(r"[^a-z]+"),
+    "lower": re.compile(r"[^A-Z]+"),
+    "base64": re.compile(r".+"),
+}
 
 #: Random-looking strings that are no secrets.
 ALLOWED = re.compile(
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"  # identifiers of records
-    r"|[^0-9]*|[^A-Za-z]*"  # words joined by signs, and numbers
+    r"|[^0-9]*[0-9]{0,4}|[^A-Za-z]*"  # words joined by signs, perhaps with a number or year, and numbers
     r"|sha(?:1|256|384|512)-.*"  # published checksums
     r"|(?:/?[A-Za-z]+[0-9]*)(?:[/_-][A-Za-z]+[0-9]*)+/?"  # paths and hyphenated names
 )
@@ -79,7 +85,7 @@ def secrets_of(text: str) -> list[tuple[str, int, int]]:
     for m in _CANDIDATE.finditer(text):
         if ALLOWED.fullmatch(m[0]) or any(s < m.end() and m.start() < e for s, e in known):
             continue
-        kind = "hexadecimal" if _HEXADECIMAL.fullmatch(m[0]) else "base64"
+        kind = next(name for name, shape in _CLASSES.items() if shape.fullmatch(m[0]))
         if peak_entropy(m[0]) >= ENTROPY_LIMITS[kind]:
             spans.append((f"random-{kind}", *m.span()))
     order = {kind: n for n, kind in enumerate(KINDS)}
