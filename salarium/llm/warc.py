@@ -5,8 +5,8 @@ a revisit where an earlier page has the same payload. Request and metadata name
 response they belong to (WARC-Concurrent-To). Reading joins the records through these
 identifiers again, wherever they lie, and gives one nested row per capture.
 
-Archives are gzip files under a folder that executors share. A file is read by one
-task, so `RECORDS_PER_FILE` bounds what a task holds.
+Archives are gzip files under a folder that executors share, each of at most
+`RECORDS_PER_FILE` records. One task reads a file, record by record.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +28,10 @@ from salarium.plans import stage
 from salarium.plans.stage import work_folder
 
 RECORDS_PER_FILE = 15_000
+#: Payload that a reading task gathers before it hands its records on.
+BATCH_BYTES = 16_000_000
 _BREAK = "\r\n"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 RECORD = (
@@ -82,12 +87,14 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     pages = pages.join(shared, "digest", "left").withColumns(
         {"id": own, "original": F.when(first.isNotNull() & (target != own), target)}
     )
-    page = {"WARC-Target-URI": F.col("url")}
+    written = F.date_format(F.to_utc_timestamp(F.now(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    page = {"WARC-Date": written, "WARC-Target-URI": F.col("url")}
     answer = page | {
         "WARC-Record-ID": F.col("id"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
         "Content-Type": F.lit("application/http; msgtype=response"),
     }
+    revisit = answer | {"WARC-Refers-To": F.col("original"), "WARC-Profile": F.lit(_SAME_PAYLOAD)}
     http = f"HTTP/1.1 200 OK{_BREAK}Content-Type: text/html; charset=utf-8{_BREAK * 2}"
 
     def beside(kind: str, content: str) -> dict[str, Column]:
@@ -102,7 +109,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         _record("request", beside("request", "application/http; msgtype=request"), F.lit(f"GET / HTTP/1.1{_BREAK * 2}")),
         F.when(
             F.col("original").isNull(), _record("response", answer, F.concat(F.lit(http), F.col("html")))
-        ).otherwise(_record("revisit", answer | {"WARC-Refers-To": F.col("original")}, F.lit(http))),
+        ).otherwise(_record("revisit", revisit, F.lit(http))),
         _record("metadata", beside("metadata", "application/warc-fields"), fields),
     )
     # Two line breaks end a record, which the text writer puts after each row.
@@ -111,19 +118,21 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     ).text(folder, compression="gzip")
 
 
-def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of an unpacked archive, each as its headers and payload."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode().split(_BREAK)
-        headers = {k.lower(): v for k, v in (line.split(": ", 1) for line in lines[1:])}
-        start = end + 4
-        at = start + int(headers["content-length"])
-        block = data[start:at]
+def parse_records(archive: BinaryIO) -> Iterator[dict]:
+    """The records of an unpacked archive, each as its headers and payload.
+
+    The payload of an HTTP record is what follows its headers; nothing where they don't end.
+    """
+    while first := archive.readline():
+        if not first.strip():  # the empty lines between records
+            continue
+        headers = {}
+        while (line := archive.readline()).strip():
+            name, _, value = line.decode(errors="replace").partition(":")
+            headers[name.strip().lower()] = value.strip()
+        block = archive.read(int(headers.get("content-length", 0)))
         if headers.get("content-type", "").startswith("application/http"):
-            block = block[block.index(b"\r\n\r\n") + 4 :]
-        at += 4
+            block = block.partition(b"\r\n\r\n")[2]
         yield {"headers": headers, "payload": block}
 
 
@@ -136,15 +145,15 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     types = [pa.string()] * 6 + [pa.int64(), pa.binary()]
 
     def row(headers: dict, payload: bytes) -> tuple:
-        revisit = headers["warc-type"] == "revisit"
+        revisit = headers.get("warc-type") == "revisit"
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         return (
             headers.get("warc-record-id"),
-            headers["warc-type"],
+            headers.get("warc-type"),
             headers.get("warc-concurrent-to"),
             headers.get("warc-refers-to"),
             headers.get("warc-target-uri"),
-            headers["warc-payload-digest"].removeprefix("sha1:") if revisit else digest,
+            headers.get("warc-payload-digest", "").removeprefix("sha1:") or None if revisit else digest,
             None if revisit else len(payload),
             payload,
         )
@@ -152,12 +161,13 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                rows = []
-                for record in parse_records(gzip.decompress(content.as_py())):
+                rows, held = [], 0
+                for record in parse_records(gzip.open(io.BytesIO(content.as_py()))):
                     rows.append(row(**record))
-                    if len(rows) == 1000:
+                    held += len(record["payload"])
+                    if len(rows) == 1000 or held > BATCH_BYTES:
                         yield batch_of(rows)
-                        rows = []
+                        rows, held = [], 0
                 yield batch_of(rows)
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
@@ -197,11 +207,13 @@ def capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     captures = captures.select(F.expr("try_cast(page AS long)").alias("page_id"), *captures.columns[1:])
     revisited = captures.where("type = 'revisit'").select(F.col("refers_to").alias("record_id")).distinct()
     originals = captures.join(revisited, "record_id", "left_semi").groupBy(F.col("record_id").alias("refers_to"))
+    # Responses refer to nothing; their own ids keep them from meeting in one task.
+    captures = captures.withColumn("refers_to", F.coalesce("refers_to", "record_id"))
     originals = originals.agg(F.min("page_id").alias("original_page"), F.min("payload_bytes").alias("original_bytes"))
     return captures.join(originals, "refers_to", "left").select(
         "page_id",
         F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
         "payload_digest",
         F.col("type").alias("record_type"),
-        F.col("original_page").alias("refers_to"),
+        F.expr("if(type = 'revisit', original_page, NULL)").alias("refers_to"),
     )

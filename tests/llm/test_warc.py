@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import tempfile
 
 import pytest
@@ -49,4 +50,18 @@ def test_files_are_archives(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([(1, "http://a/", "hello")], "page_id long, url string, html string"), folder)
     data = b"".join(gzip.open(p).read() for p in tmp_path.glob("archives/*.gz"))
     assert data.count(b"WARC/1.1\r\n") == 3 and data.endswith(b"\r\n\r\n")
-    assert [r["headers"]["warc-type"] for r in warc.parse_records(data)] == ["request", "response", "metadata"]
+    assert [r["headers"]["warc-type"] for r in warc.parse_records(io.BytesIO(data))] == ["request", "response", "metadata"]
+    assert all(r["headers"]["warc-date"].endswith("Z") for r in warc.parse_records(io.BytesIO(data)))
+
+
+def test_archives_of_other_tools(spark, tmp_path):
+    """A revisit without a digest, a response without blank line, one gzip member for each record."""
+    records = [
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 3\r\n\r\na:b\r\n\r\n",
+        b"WARC/1.0\r\nwarc-type:revisit\r\nWARC-Record-ID: <urn:x:1>\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: 15\r\n\r\nHTTP/1.1 200 OK\r\n\r\n",
+    ]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    rows = {r.type: r for r in warc.read_records(spark, str(tmp_path)).collect()}
+    assert set(rows) == {"warcinfo", "revisit", "response"}
+    assert rows["revisit"].payload_digest is None and rows["response"].payload_bytes == 0
