@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salarium.operators import distribution as dist
 from salarium.operators import roles as rol
-from salarium.operators import card, contributions, corrections, employers, populations
+from salarium.operators import card, comparisons, contributions, corrections, employers, populations
 from salarium.operators.common import one_row_left
 from salarium.operators.model import (
     Payroll,
@@ -352,6 +352,22 @@ def identifiable_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return employers.identifiable_employees(_employer_runs(spark, tables_dir))
 
 
+def employer_pay_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employer's mean pay against everyone's, split into its mix of roles and what it pays for them."""
+    return comparisons.employer_pay_gap(_employer_runs(spark, tables_dir))
+
+
+def records_to_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose pay is far out of line with others in the same role."""
+    raw = spread(table(spark, tables_dir, "payroll_raw").select("file_id", "Position", "Gross"))
+    return comparisons.records_to_verify(raw, table(spark, tables_dir, "source_files"))
+
+
+def lookalike_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each role, the three others whose holders' pay is distributed most alike."""
+    return comparisons.lookalike_roles(payroll(spark, tables_dir).runs)
+
+
 def pay_populations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplemental and full-time staff, parted at the thousand dollars that divide them best."""
     return populations.pay_populations(payroll(spark, tables_dir).runs, weight="n")
@@ -575,6 +591,9 @@ JOB_NAMES = (
     "employer_payroll",
     "employer_role_pay",
     "identifiable_employees",
+    "employer_pay_gap",
+    "records_to_verify",
+    "lookalike_roles",
     "pay_populations",
     "role_pay_contributions",
     "role_families",
