@@ -44,10 +44,16 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, with a check that they decode to it."""
     path = f"{os.environ['TOKENIZER_DIR']}/{byte_bpe.VOCABULARY}"
-    tokens = byte_bpe.decode(byte_bpe.encode(docs, path), path)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select(
-        "doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", same.alias("decodes")
+    # A digest stands for the text in decoding, so that no task holds text, ids and decoded bytes at once.
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    ids = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text", digest.alias("digest")), path).drop("text")
+    return byte_bpe.decode(ids, path).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.sha2("decoded", 256) == F.col("digest")).alias("decodes"),
     )
 
 

@@ -7,8 +7,9 @@ benchmark item occur in it; an item with fewer words counts as one window.
 Winnowing makes the search small: of every ``WINDOW - GRAM + 1`` consecutive hashes of
 ``GRAM`` words, only the smallest is a fingerprint. Two texts that share a
 whole window share that minimum, so joining fingerprints misses no document.
-Documents with a common fingerprint are then compared window by window, which
-extends each hit to its full length and drops chance matches.
+Items of fewer words are looked up whole in the same pass. Documents with a common
+fingerprint are then compared window by window, which extends each hit to its full
+length and drops chance matches.
 
 Only Spark expressions are used.
 """
@@ -28,13 +29,16 @@ WINDOW = 13
 GRAM = 7
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
     """The words of a text; none for null."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), _CAPITALS, _SMALL)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), F.lit(0))
+    text = F.coalesce(text, F.lit(""))
+    # Where all characters are ASCII, `lower` changes A-Z alone, and much faster.
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _SMALL))
+    return F.array_remove(F.split(lowered, _BETWEEN_WORDS), "")
 
 
 def _from_each(values: Column, length: int, reduce: Callable[[Column], Column]) -> Column:
@@ -104,17 +108,22 @@ def benchmark_hits(
     texts, and items without words, match nothing.
     """
     windows = stage(benchmark_windows(items, item_id, item_text), "benchmark-windows")
+    lengths = [r["length"] for r in windows.select("length").distinct().collect()]  # at most WINDOW lengths
+    short = sorted(n for n in lengths if n < WINDOW)
     # Stored first, so that Spark knows its size and broadcasts it only when it is small.
-    marks = stage(
-        items.select(F.explode(fingerprints(words_of(F.col(item_text)))).alias("mark")).distinct(), "benchmark-marks"
-    )
-    marked = texts.select("row", F.explode(fingerprints(words_of(F.col("body")))).alias("mark"))
+    marks = items.select(F.explode(fingerprints(words_of(F.col(item_text)))).alias("mark"))
+    marks = stage(marks.union(windows.where(F.col("length") < WINDOW).select("window")).distinct(), "benchmark-marks")
+    # One pass over the texts finds those that may match. With `explode_outer`, Spark doesn't
+    # compute the marks a second time to leave out texts without any.
+    of_text = let(words_of(F.col("body")), lambda w: F.concat(fingerprints(w), *[gram_hashes(w, n) for n in short]))
+    marked = texts.select("row", F.explode_outer(of_text).alias("mark"))
     suspects = stage(marked.join(marks, "mark", "left_semi").select("row").distinct(), "suspects")
-    everything = texts.select("row", words_of(F.col("body")).alias("words")).where(F.size("words") > 0)
-    found = _occurrences(everything.join(suspects, "row", "left_semi"), windows, WINDOW)
-    lengths = [r["length"] for r in windows.where(F.col("length") < WINDOW).select("length").distinct().collect()]
-    for length in sorted(lengths):  # at most WINDOW - 1 lengths
-        found = found.unionByName(_occurrences(everything, windows, length))
+    words = stage(
+        texts.join(suspects, "row", "left_semi").select("row", words_of(F.col("body")).alias("words")), "suspect-words"
+    )
+    found = _occurrences(words, windows, WINDOW)
+    for length in short:
+        found = found.unionByName(_occurrences(words, windows, length))
     runs = found.groupBy("row").agg(
         F.collect_set(F.struct("start", "length")).alias("runs"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"),

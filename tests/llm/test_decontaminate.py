@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from salarium.llm import decontaminate as dc
 
@@ -55,6 +56,22 @@ def test_odd_texts(spark):
             assert (r.n_words, r.n_hit, r.item_ids, r.contaminated) == expected[r.text], r.text
 
 
+def test_words(spark):
+    texts = ["", " ", "One, TWO_three\n4", "É Été ABC", "\u212a K", "\x00a\x7fB\x80", "-x-", "日本 ÀB"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", dc.words_of(F.col("text")).alias("words"))
+    assert {r.text: r.words for r in rows.collect()} == {t: words(t) for t in texts}
+
+
+def test_texts_are_searched_once(spark, monkeypatch):
+    searched, words_of = [], dc.words_of
+    monkeypatch.setattr(dc, "words_of", lambda text: searched.append(text) or words_of(text))
+    texts = spark.createDataFrame([(1, "x " + PASSAGE), (2, "two words")], "row long, body string")
+    items = spark.createDataFrame([(1, PASSAGE), (2, "two words"), (3, "x")], "item_id long, text string")
+    assert {r.row: r.n_hit for r in dc.benchmark_hits(texts, items).collect()} == {1: 31, 2: 2}
+    # Once in all texts, once in those that may match; the words of both are kept for items of every length.
+    assert sum("body" in str(text) for text in searched) == 2
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, PASSAGE)], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

@@ -28,3 +28,10 @@ def test_similar_rows_leave_one(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
     assert sorted(str(r.doc_id) for r in kept) == ["2", "8", "9", "None"]
+
+
+def test_decoding_gets_no_texts(spark, capsys):
+    docs = spark.createDataFrame([(1, "a", "b", "some text")], "doc_id long, lang string, source string, text string")
+    corpus_pipeline.to_tokens(spark, docs, "").explain()
+    (decoding,) = [x for x in capsys.readouterr().out.splitlines() if "MapInArrow" in x and "decoded#" in x]
+    assert " text#" not in decoding
