@@ -365,7 +365,7 @@ def records_to_verify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookalike_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each role, the three others whose holders' pay is distributed most alike."""
-    return comparisons.lookalike_roles(payroll(spark, tables_dir).runs)
+    return comparisons.lookalike_roles(payroll(spark, tables_dir).people)
 
 
 def pay_populations(spark: SparkSession, tables_dir: str) -> DataFrame:

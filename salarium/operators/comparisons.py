@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salarium.functions import parse_money, position_pieces, role_base, role_count, role_suffix, trim_spaces
-from salarium.plans import exact_percentiles, join_keys, running_totals, stage
+from salarium.plans import exact_percentiles, join_keys, stage
+from salarium.plans.stage import shuffle_partitions
 
 #: A record stands out when its distance from the typical pay exceeds the usual distance so many times.
 SPREADS = 5
-#: Cuts in the pay scale at which distributions are compared first.
-CUTS = 100
+#: Cuts in the pay scale at which distributions are compared first: one less than a power of two.
+CUTS = 1023
 
 
 def first_role(positions: str = "positions") -> Column:
@@ -94,36 +95,45 @@ def _likely_pairs(paid: DataFrame, places: int) -> DataFrame:
 
     Shares of employees up to each cut in the pay scale bound a pair's distance from
     below and above. A pair stays unless enough others are surely closer for both roles.
+    `stretches` lists the classes of pay in which the pair may be farthest apart, each
+    with the difference (see `lookalike_roles`) at its start.
     """
     counts = paid.groupBy("role_base", "_class").agg(F.sum("n").alias("n"))
-    steps = F.sort_array(F.collect_list(F.struct("_class", "n")))  # at most CUTS + 1
-    shares = counts.groupBy("role_base").agg(steps.alias("steps"), F.sum("n").alias("all")).select(
-        "role_base",
-        F.transform(
-            F.sequence(F.lit(-1), F.lit(CUTS)),
-            lambda c: F.aggregate(
-                F.filter("steps", lambda s: s["_class"] <= c), F.lit(0).cast("long"), lambda sum_, s: sum_ + s["n"]
-            ) / F.col("all"),
-        ).alias("up_to"),
+    grid = counts.select("role_base").distinct().withColumn("_class", F.explode(F.sequence(F.lit(-1), F.lit(CUTS))))
+    so_far = F.sum(F.coalesce("n", F.lit(0))).over(Window.partitionBy("role_base").orderBy("_class"))
+    steps = grid.join(counts, ["role_base", "_class"], "left").select("role_base", "_class", so_far.alias("held"))
+    held = steps.groupBy("role_base").agg(
+        F.max("held").alias("all"), F.sort_array(F.collect_list(F.struct("_class", "held")))["held"].alias("held")
     )
-    shares = stage(shares, "role-shares")
-    a, b = shares.select(F.col("role_base").alias("a"), F.col("up_to").alias("x")), shares.select(
-        F.col("role_base").alias("b"), F.col("up_to").alias("y")
-    )
-    later = [F.slice(c, 2, CUTS + 1) for c in ("x", "y")]
-    # One row per pair of labels, not of employees.
-    bounds = a.join(b, F.col("a") != F.col("b")).select(
-        "a",
-        "b",
-        F.array_max(F.zip_with("x", "y", lambda x, y: F.abs(x - y))).alias("least"),
-        F.greatest(
-            F.array_max(F.zip_with(later[0], F.slice("y", 1, CUTS + 1), lambda x, y: x - y)),
-            F.array_max(F.zip_with(later[1], F.slice("x", 1, CUTS + 1), lambda y, x: y - x)),
-        ).alias("most"),
+    held = stage(held.withColumn("up_to", F.transform("held", lambda n: n / F.col("all"))), "role-shares")
+    a = held.select(F.col("role_base").alias("a"), F.col("all").alias("n_a"), F.col("held").alias("held_a"), F.col("up_to").alias("x"))
+    b = held.select(F.col("role_base").alias("b"), F.col("all").alias("n_b"), F.col("held").alias("held_b"), F.col("up_to").alias("y"))
+    least = F.array_max(F.zip_with("x", "y", lambda x, y: F.abs(x - y)))
+    first, later = [F.slice(c, 1, CUTS + 1) for c in ("x", "y")], [F.slice(c, 2, CUTS + 1) for c in ("x", "y")]
+    within = F.zip_with(
+        F.zip_with(later[0], first[1], lambda x, y: x - y),
+        F.zip_with(later[1], first[0], lambda y, x: y - x),
+        lambda above, under: F.greatest(above, under),
     )
+    # One row per pair of labels, not of employees; few bytes, but much to compute for each.
+    pairs = a.select("a", "x").repartition(shuffle_partitions(paid)).join(b.select("b", "y"), F.col("a") != F.col("b"))
+    bounds = stage(pairs.select("a", "b", least.alias("least"), F.array_max(within).alias("most")), "role-bounds")
     nearest = Window.partitionBy("a").orderBy("most", "b").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bounds = bounds.withColumn("reach", F.coalesce(F.nth_value("most", places).over(nearest), F.lit(1.0)))
-    return bounds.where("least <= reach + 1e-9").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    likely = bounds.where("least <= reach + 1e-9").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "least")
+    stretches = F.filter(
+        F.transform(
+            "within",
+            lambda most, i: F.struct(
+                i.alias("_class"),
+                most.alias("most"),
+                (F.get("held_a", i) * F.col("n_b") - F.get("held_b", i) * F.col("n_a")).alias("start"),
+            ),
+        ),
+        lambda s: s["most"] >= F.col("least") - 1e-9,
+    )
+    likely = likely.groupBy("a", "b").agg(F.min("least").alias("least")).join(a, "a").join(b, "b").withColumn("within", within)
+    return likely.select("a", "b", "n_a", "n_b", stretches.alias("stretches"))
 
 
 def lookalike_roles(runs: DataFrame, places: int = 3, weight: str = "n") -> DataFrame:
@@ -135,7 +145,8 @@ def lookalike_roles(runs: DataFrame, places: int = 3, weight: str = "n") -> Data
     ``-0`` and with pay count.
 
     Distributions are first compared at a few cuts; only pairs that may be among the
-    nearest are compared at every amount, each stretch between two cuts on its own.
+    nearest are compared at every amount, and only between cuts where they may be farthest
+    apart, each such stretch on its own.
     """
     sole = (role_count("positions") == 1) & role_suffix(first_role()).isNull() & F.col("gross_pay").isNotNull()
     paid = stage(
@@ -143,23 +154,27 @@ def lookalike_roles(runs: DataFrame, places: int = 3, weight: str = "n") -> Data
         "sole-role-pay",
     )
     marks = [i / (CUTS + 1) for i in range(1, CUTS + 1)]
-    cuts = paid.agg(F.percentile_approx("gross_pay", marks, 1000).alias("cuts"))  # only guides the work
-    below = F.size(F.filter("cuts", lambda c: c < F.col("gross_pay")))
+    cuts = paid.agg(F.percentile_approx("gross_pay", marks, 10_000).alias("cuts"))  # only guides the work
+    # The number of cuts below an amount, by halving.
+    halves = F.array(*[F.lit((CUTS + 1) >> i) for i in range(1, CUTS.bit_length() + 1)])
+    below = F.aggregate(
+        halves,
+        F.lit(0),
+        lambda at, half: F.when(F.get("cuts", at + half - 1) < F.col("gross_pay"), at + half).otherwise(at),
+    )
     paid = stage(paid.join(F.broadcast(cuts)).withColumn("_class", below).drop("cuts"), "sole-role-classes")
-    sizes = stage(paid.groupBy("role_base").agg(F.sum("n").alias("employees")), "role-sizes")
-
-    def named(side: str) -> DataFrame:
-        return sizes.select(F.col("role_base").alias(side), F.col("employees").alias(f"n_{side}"))
-
-    pairs = stage(_likely_pairs(paid, places).join(named("a"), "a").join(named("b"), "b"), "likely-pairs")
+    pairs = stage(_likely_pairs(paid, places), "likely-pairs")
+    stretches = pairs.select("a", "b", "n_a", "n_b", F.inline("stretches"))
     # Each side counts with the other's size, which keeps differences of shares in whole numbers.
-    sides = pairs.select("a", "b", F.col("a").alias("role_base"), F.col("n_b").alias("_by")).union(
-        pairs.select("a", "b", "b", -F.col("n_a"))
+    sides = stretches.select("a", "b", "_class", "start", F.col("a").alias("role_base"), F.col("n_b").alias("_by")).union(
+        stretches.select("a", "b", "_class", "start", "b", -F.col("n_a"))
     )
-    steps = paid.join(sides, "role_base").groupBy("a", "b", "_class", "gross_pay").agg(F.sum(F.col("n") * F.col("_by")).alias("step"))
-    gaps = running_totals(steps, [F.col("gross_pay")], {"before": F.col("step")}, "_class", ["a", "b"])
-    apart = gaps.groupBy("a", "b").agg(F.max(F.abs(F.col("before") + F.col("step"))).alias("gap"))
-    apart = stage(apart.join(pairs, ["a", "b"]), "role-distances")
+    keys = ["a", "b", "_class", "start"]
+    steps = paid.join(sides, ["role_base", "_class"]).groupBy(*keys, "gross_pay").agg(F.sum(F.col("n") * F.col("_by")).alias("step"))
+    so_far = F.sum("step").over(Window.partitionBy(*keys).orderBy("gross_pay").rowsBetween(Window.unboundedPreceding, 0))
+    gaps = steps.select("a", "b", F.abs(F.col("start") + so_far).alias("gap"))
+    apart = gaps.groupBy("a", "b").agg(F.max("gap").alias("gap"))
+    apart = stage(apart.join(pairs.drop("stretches"), ["a", "b"]), "role-distances")
     both = apart.select(F.col("a").alias("role_base"), F.col("b").alias("like_role"), "gap", F.col("n_a").alias("employees"), F.col("n_b").alias("like_employees")).union(
         apart.select("b", "a", "gap", "n_b", "n_a")
     )

@@ -243,6 +243,11 @@ class Payroll:
             self._typed = type_payroll(spread(wanted), self._position, self._pay)
         return self._typed
 
+    @property
+    def people(self) -> DataFrame:
+        """Typed rows as runs of one employee each, for reports that need neither ids nor a shuffle of all rows."""
+        return self.typed.withColumn("n", F.lit(1).cast("long"))
+
     @property
     def runs(self) -> DataFrame:
         if self._runs is None:

@@ -101,6 +101,17 @@ def test_lookalike_roles(spark, folder, people):
     assert got == nearest_roles(pay)
 
 
+def test_roles_are_compared_only_where_they_may_be_farthest_apart(spark, monkeypatch):
+    kept, store = {}, comparisons.stage
+    monkeypatch.setattr(comparisons, "stage", lambda df, label: kept.setdefault(label, store(df, label)))
+    runs = spark.range(6000).selectExpr(
+        "IF(id % 2 = 0, 'A', 'B') AS positions", "CAST(id * (1 + id % 2) AS decimal(12,2)) AS gross_pay", "1L AS n"
+    )
+    assert [r.distance for r in comparisons.lookalike_roles(runs).collect()] == [0.5, 0.5]
+    (pair,) = kept["likely-pairs"].collect()
+    assert 0 < len(pair.stretches) < comparisons.CUTS / 10
+
+
 def test_few_and_equal_roles(spark):
     rows = [("A", 1, 2), ("B", 1, 4), ("C", 1, 4), ("D", 9, 1), ("E-0", 1, 1), ("A;B", 1, 1), (None, 1, 1), ("F", None, 1)]
     runs = spark.createDataFrame(rows, "positions string, gross_pay int, n long").selectExpr(

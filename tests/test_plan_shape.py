@@ -3,6 +3,7 @@
 import pytest
 
 from salarium import jobs
+from salarium.operators.model import Payroll
 
 PLAN_JOBS = [
     "payroll_summary_rounded",
@@ -44,3 +45,9 @@ def test_ids_window_is_partitioned_by_bucket(spark, data_root, plan_text):
     # the window runs per range; the only single-partition exchange carries their totals.
     assert "rangepartitioning" not in text
     assert "hashpartitioning(_b" in text
+
+
+@pytest.mark.parametrize("name", ["lookalike_roles"])
+def test_reports_without_ids_number_no_employees(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(Payroll, "_stored", lambda self, label, build: pytest.fail(f"{name} needs no {label}"))
+    assert getattr(jobs, name)(spark, f"{data_root}/sf0.001").count() > 0
