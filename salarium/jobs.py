@@ -21,6 +21,7 @@ from salarium.operators.model import (
     Payroll,
     employees,
     gold,
+    run_roles,
     with_contract_days,
     with_role_count,
 )
@@ -313,7 +314,8 @@ def roles_of_multi_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pay_per_contract_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median pay and pay per contracted day per day count and base role."""
-    roles = payroll(spark, tables_dir).role_runs_staged()
+    roles = run_roles(payroll(spark, tables_dir).people).where("contract_days IS NOT NULL")
+    roles = stage(roles.select("contract_days", "role_base", "gross_pay", "n"), "contracted-roles")
     return rol.pay_per_contract_day(roles, weight="n")
 
 

@@ -139,9 +139,10 @@ def exact_percentiles(
     `by` columns, `n`, and one column per quantile, exact (decimal input gives
     decimals with two more places). Groups without a non-null value are absent.
 
-    Values are aggregated to (group, value, count), and counted by classes of
-    about one percent in width. Only the classes that hold a wanted rank are sorted,
-    each in a task of its own, so a group holding most rows is split across many.
+    Rows are counted by classes of about one percent in width. Only the values of classes
+    that hold a wanted rank are then gathered and sorted, each class in a task of its own,
+    so few rows are shuffled and a group holding most of them is split across many tasks.
+    `df` is read twice, so store it first where it is costly.
     """
     names = list(names or [f"p{int(round(q * 100))}" for q in quantiles])
     by = list(by)
@@ -149,11 +150,8 @@ def exact_percentiles(
     keys = by or ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
     w = F.col(weight) if weight else F.lit(1)
-    vals = (
-        base.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).alias("_v"))
-        .agg(F.sum(w).cast("long").alias("_w"))
-        .withColumn("_b", _magnitude(F.col("_v").cast("double")))
+    vals = base.where(F.col(value).isNotNull()).select(
+        *keys, F.col(value).alias("_v"), w.cast("long").alias("_w"), _magnitude(F.col(value).cast("double")).alias("_b")
     )
 
     # Each wanted position, and the 0-based ranks on both sides of it, given a group's size `_n`.
@@ -172,7 +170,11 @@ def exact_percentiles(
     )
     buckets = buckets.withColumns(dict(zip(ranks, at)))
     wanted = [(F.col(r) >= F.col("_start")) & (F.col(r) < F.col("_start") + F.col("_size")) for r in ranks]
-    rows = join_keys(vals, buckets.where(reduce(or_, wanted)).drop("_size"), [*keys, "_b"])
+    # Stored, so that Spark knows how small this table is and need not shuffle the values to join it.
+    buckets = stage(buckets.where(reduce(or_, wanted)).drop("_size"), "wanted-classes")
+    near = join_keys(vals, buckets.select(*keys, "_b"), [*keys, "_b"], "left_semi")
+    near = near.groupBy(*keys, "_b", "_v").agg(F.sum("_w").alias("_w"))
+    rows = join_keys(near, buckets, [*keys, "_b"])
     inner = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_end", F.col("_start") + F.sum("_w").over(inner))
     held = {r: (F.col(r) < F.col("_end")) & (F.col(r) >= F.col("_end") - F.col("_w")) for r in ranks}

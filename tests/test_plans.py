@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salarium.operators.distribution import concentration_curve
 from salarium.operators.model import Payroll, collapse_runs, key_runs, type_payroll
-from salarium.plans import exact_percentiles, expand_runs
+from salarium.plans import exact_percentiles, expand_runs, spread
 from tests.fixtures import raw_frame
 
 
@@ -148,3 +148,22 @@ def test_percentiles_keep_a_null_group(spark):
     )
     got = {r["g"]: r["p50"] for r in exact_percentiles(df, "v", [0.5], by=["g"]).collect()}
     assert got == {None: Decimal("2.0000"), "a": Decimal("2.0000")}
+
+
+def test_percentiles_gather_only_values_near_the_wanted_ranks(spark, capsys):
+    values = spark.range(1000).withColumnRenamed("id", "v")
+    median = exact_percentiles(values, "v", [0.5])
+    median.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")  # shuffled after most values are gone
+    assert median.first().p50 == 499.5
+
+
+def test_inputs_with_a_split_for_every_core_are_not_shuffled(spark):
+    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        assert spread(wide) is wide
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
