@@ -141,23 +141,12 @@ def payroll_summary_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
 def describe_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the gold number columns.
 
-    Employee ids are exactly 1..N, so their profile follows from N alone; the
-    other columns are profiled on the runs, weighted by head count.
+    Employee ids are exactly 1..N, so their profile follows from N alone, and no
+    employee needs to be numbered for it.
     """
-    p = payroll(spark, tables_dir)
-    runs = with_contract_days(p.runs)
-    ids = dist.describe_dense_key(runs, "employee_id", weight="n")
-    pay_quartiles = dist.rank_percentiles(p.keyed_staged(), [0.25, 0.5, 0.75]).select(
-        F.lit("gross_pay").alias("column"), "p25", "p50", "p75"
-    )
-    rest = dist.describe_numeric(
-        runs,
-        ["contract_days", "gross_pay"],
-        weight="n",
-        quartiles=pay_quartiles,
-        quartile_columns=["gross_pay"],  # the stored runs: counted from file metadata
-    )
-    return ids.unionByName(rest)
+    columns = ["contract_days", "gross_pay"]
+    numbers = stage(with_contract_days(payroll(spark, tables_dir).typed).select(*columns), "gold-numbers")
+    return dist.describe_dense_key(numbers, "employee_id").unionByName(dist.describe_numeric(numbers, columns))
 
 
 def _sole_teachers(p: Payroll) -> DataFrame:
