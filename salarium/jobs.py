@@ -286,8 +286,8 @@ def position_combinations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def primary_role_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve base roles taking most payroll when pay goes to each first role."""
-    p = payroll(spark, tables_dir)
-    return rol.primary_role_payroll(p.role_runs_staged(), p.runs, k=12, weight="n")
+    people = payroll(spark, tables_dir).people
+    return rol.primary_role_payroll(run_roles(people), people, k=12, weight="n")
 
 
 def pay_by_role_count(spark: SparkSession, tables_dir: str) -> DataFrame:

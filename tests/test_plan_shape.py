@@ -47,7 +47,7 @@ def test_ids_window_is_partitioned_by_bucket(spark, data_root, plan_text):
     assert "hashpartitioning(_b" in text
 
 
-@pytest.mark.parametrize("name", ["lookalike_roles", "segment_day_rates", "describe_gold"])
+@pytest.mark.parametrize("name", ["lookalike_roles", "segment_day_rates", "describe_gold", "primary_role_payroll"])
 def test_reports_without_ids_number_no_employees(spark, data_root, monkeypatch, name):
     monkeypatch.setattr(Payroll, "_stored", lambda self, label, build: pytest.fail(f"{name} needs no {label}"))
     assert getattr(jobs, name)(spark, f"{data_root}/sf0.001").count() > 0
