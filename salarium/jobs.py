@@ -19,15 +19,12 @@ from salarium.operators import card, comparisons, contributions, corrections, em
 from salarium.operators.common import one_row_left
 from salarium.operators.model import (
     Payroll,
-    employees,
-    gold,
     run_roles,
     with_contract_days,
     with_role_count,
 )
-from salarium.operators.model import salary_roles as role_rows
-from salarium.operators.quality import EXPORTED, ROLE_COLUMNS, check_report
-from salarium.plans import expand_runs, spread, stage
+from salarium.operators.quality import EXPORTED, check_report
+from salarium.plans import join_keys, spread, stage
 from salarium.sources import (
     append_rows,
     export_csv,
@@ -43,6 +40,7 @@ from salarium.sources import (
 from salarium.sources.layers import new_version
 
 LAYER_NAMES = ("salaries", "salary_roles", "salaries_gold")
+RECORD = ("positions", "gross_pay")
 GOLD_SCHEMA = "employee_id bigint, positions string, contract_days int, gross_pay decimal(12,2)"
 ROLES_SCHEMA = (
     "employee_id bigint, role_seq bigint, role string, role_base string, "
@@ -78,10 +76,10 @@ def build_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _replace_layers(spark: SparkSession, raw: DataFrame, aside: dict[str, DataFrame] | None = None) -> DataFrame:
     """Build all layers from `raw` and make them current, with the tables in `aside`."""
     written = {"bronze": save_version(raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns]), "bronze")}
-    keyed = Payroll(spark.table(written["bronze"])).keyed_staged()
-    written["salaries"] = save_version(employees(keyed), "salaries")
-    written["salary_roles"] = save_version(role_rows(keyed), "salary_roles")
-    written["salaries_gold"] = save_version(gold(keyed), "salaries_gold")
+    p = Payroll(spark.table(written["bronze"]))
+    written["salaries"] = save_version(p.employees(), "salaries")
+    written["salary_roles"] = save_version(p.roles(), "salary_roles")
+    written["salaries_gold"] = save_version(p.gold(), "salaries_gold")
     for name, rows in (aside or {}).items():
         written[name] = save_version(rows, name)
     switch_layers(spark, written)
@@ -111,17 +109,12 @@ def release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_salaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver employee table (ids by pay descending), stored and read back."""
-    return replace_table(employees(payroll(spark, tables_dir).keyed_staged()), "salaries")
+    return replace_table(payroll(spark, tables_dir).employees(), "salaries")
 
 
 def salary_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver role table (one row per position piece), stored and read back."""
-    return replace_table(_role_table(payroll(spark, tables_dir)), "salary_roles")
-
-
-def _role_table(p: Payroll) -> DataFrame:
-    """Silver role rows expanded from the stored role runs."""
-    return expand_runs(p.role_runs_staged()).select(*ROLE_COLUMNS)
+    return replace_table(payroll(spark, tables_dir).roles(), "salary_roles")
 
 
 # ---------------------------------------------------------------- distribution
@@ -410,8 +403,8 @@ def gated_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     if all(r["passed"] for r in report_rows):
         base = f"{work_dir(spark)}/salarium/exports/{new_version()}"
         docs = table(spark, tables_dir, "column_docs")
-        export_csv(gold(p.keyed_staged()), f"{base}/salaries_gold", order_by="employee_id")
-        export_csv(_role_table(p), f"{base}/salary_roles")
+        export_csv(p.gold(), f"{base}/salaries_gold")
+        export_csv(p.roles(), f"{base}/salary_roles")
         write_data_dictionary(docs, EXPORTED, f"{base}/data_dictionary")
         published = {
             "published_gold": publish_csv(spark, f"{base}/salaries_gold", "published_gold", GOLD_SCHEMA),
@@ -431,11 +424,10 @@ def published_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     which CSV can't tell from NULL.
     """
     p = payroll(spark, tables_dir)
-    keyed = p.keyed_staged()
     base = f"{work_dir(spark)}/salarium/roundtrip/{new_version()}"
-    export_csv(gold(keyed), f"{base}/salaries_gold", order_by="employee_id")
-    export_csv(_role_table(p), f"{base}/salary_roles")
-    check_same_rows(_role_table(p), read_published_csv(spark, f"{base}/salary_roles", ROLES_SCHEMA), "salary_roles")
+    export_csv(p.gold(), f"{base}/salaries_gold")
+    export_csv(p.roles(), f"{base}/salary_roles")
+    check_same_rows(p.roles(), read_published_csv(spark, f"{base}/salary_roles", ROLES_SCHEMA), "salary_roles")
     return read_published_csv(spark, f"{base}/salaries_gold", GOLD_SCHEMA)
 
 
@@ -493,6 +485,23 @@ def layers_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return described
 
 
+def column_figures(table: DataFrame, column: str) -> DataFrame:
+    """One row: rows of `table`, and non-null and distinct values of `column`, which alone is read.
+
+    Long integers are marked as bits in words of 64, so that an id of every row
+    shuffles one word for up to 64 ids.
+    """
+    filled = F.count(column).alias("filled")
+    if dict(table.dtypes)[column] != "bigint":
+        return table.agg(F.count(F.lit(1)).alias("n_rows"), filled, F.count_distinct(column).alias("distinct_values"))
+    bit = F.expr(f"shiftleft(1L, CAST(`{column}` & 63 AS int))")
+    words = table.groupBy(F.shiftright(column, 6).alias("_word")).agg(
+        F.count(F.lit(1)).alias("n_rows"), filled, F.bit_or(bit).alias("_bits")
+    )
+    sums = {"n_rows": F.col("n_rows"), "filled": F.col("filled"), "distinct_values": F.bit_count("_bits")}
+    return words.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for name, c in sums.items()])
+
+
 def land_bronze(
     spark: SparkSession, csv_dir: str, source_files: DataFrame, delivery: Column | None = None
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """From raw payroll text to the employee, role and gold tables.
 
 Employees with the same pay and the same position text are identical in every
-published column, so the model first collapses them into *runs*: one row per
-distinct (gross_pay, positions) with its head count ``n``. Ids, roles and the
-gold columns are computed once per run, and rows are expanded only when a
-row-level table is actually wanted. A pay value or position held by a large
-share of all employees is then a single row in every shuffle.
+published column, so reports collapse them into *runs*: one row per distinct
+(gross_pay, positions) with its head count ``n``. A pay value or position held by a
+large share of all employees is then a single row in every shuffle.
+
+Row-level tables start from all employees instead, sorted and numbered once
+(`Payroll.numbered`): most pay is unique, so runs would save no rows there.
 
 Employee ids run 1..N with no gaps by gross pay descending, then position text
 ascending (code-point order), NULLs last in both. A run owns the id range
@@ -29,11 +30,14 @@ from salarium.functions import (
     trim_spaces,
 )
 from salarium.functions.roles import ROLE_SEPARATOR
-from salarium.plans import expand_runs, range_buckets, running_totals
+from salarium.plans import expand_runs, in_number_order, numbered_rows, ordered_rows, range_buckets, running_totals
 from salarium.plans.stage import spread, stage
 from salarium.sources.layers import input_fingerprint, replace_table
 
 PAY_SUM_TYPE = "decimal(38,2)"
+EMPLOYEE_COLUMNS = ("employee_id", "positions", "gross_pay")
+GOLD_COLUMNS = ("employee_id", "positions", "contract_days", "gross_pay")
+ROLE_COLUMNS = ("employee_id", "role_seq", "role", "role_base", "contract_days", "role_suffix")
 
 
 def employee_order() -> list:
@@ -131,7 +135,7 @@ def assign_employee_id(typed: DataFrame) -> DataFrame:
     Tied rows are identical in every column, so which of them gets which id
     does not matter; the result is the same table on every run.
     """
-    return employees(key_runs(collapse_runs(typed)))
+    return numbered_rows(stage(ordered_rows(typed, employee_order()), "ordered"), "employee_id").select(*EMPLOYEE_COLUMNS)
 
 
 def explode_roles(emp: DataFrame, sep: str = ROLE_SEPARATOR) -> DataFrame:
@@ -225,6 +229,8 @@ class Payroll:
         self._keyed: DataFrame | None = None
         self._keyed_stored = False
         self._role_runs: DataFrame | None = None
+        self._numbered: DataFrame | None = None
+        self._position_runs: DataFrame | None = None
 
     def _stored(self, label: str, build) -> DataFrame:
         """`build()` written once: reused from the catalogue when the input is unchanged."""
@@ -248,6 +254,21 @@ class Payroll:
         """Typed rows as runs of one employee each, for reports that need neither ids nor a shuffle of all rows."""
         return self.typed.withColumn("n", F.lit(1).cast("long"))
 
+    @property
+    def position_runs(self) -> DataFrame:
+        """Employees per position text, with and without pay apart: their number ``n`` and highest pay.
+
+        Roles follow from the text alone, so reports on roles or missing pay need no
+        row for every amount.
+        """
+        if self._position_runs is None:
+            unpaid = F.col("gross_pay").isNull()
+            counts = self.typed.groupBy("positions", unpaid.alias("_unpaid")).agg(
+                F.max("gross_pay").alias("gross_pay"), F.count(F.lit(1)).alias("n")
+            )
+            self._position_runs = self._stored("positions", lambda: counts.drop("_unpaid"))
+        return self._position_runs
+
     @property
     def runs(self) -> DataFrame:
         if self._runs is None:
@@ -274,11 +295,22 @@ class Payroll:
             self._role_runs = self._stored("roles", lambda: run_roles(keyed))
         return self._role_runs
 
+    @property
+    def numbered(self) -> DataFrame:
+        """All employees with their ids, sorted and stored once for building several tables."""
+        if self._numbered is None:
+            ordered = self._stored("ordered", lambda: ordered_rows(self.typed, employee_order()))
+            self._numbered = numbered_rows(ordered, "employee_id")
+        return self._numbered
+
     def employees(self) -> DataFrame:
-        return employees(self.keyed)
+        """Silver employee rows."""
+        return self.numbered.select(*EMPLOYEE_COLUMNS)
 
     def roles(self) -> DataFrame:
-        return salary_roles(self.keyed)
+        """Silver role rows: one per employee and position piece."""
+        return run_roles(self.numbered).select(*ROLE_COLUMNS)
 
     def gold(self) -> DataFrame:
-        return gold(self.keyed)
+        """Gold employee rows in id order."""
+        return with_contract_days(in_number_order(self.numbered, "employee_id")).select(*GOLD_COLUMNS)

@@ -21,7 +21,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salarium.plans.stage import work_folder
+from salarium.plans.stage import COMPRESSION, work_folder
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -67,7 +67,7 @@ def _new_files(df: DataFrame, table: str) -> str:
 def save_version(df: DataFrame, name: str) -> str:
     """Write `df` as a new table of the layer `name`, not yet visible by that name; return the table's own name."""
     table = f"{name}_{new_version()}".lower()
-    df.write.option("path", _new_files(df, table)).saveAsTable(table)
+    df.write.options(path=_new_files(df, table), compression=COMPRESSION).saveAsTable(table)
     return table
 
 

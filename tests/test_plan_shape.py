@@ -1,8 +1,11 @@
 """Plans stay in the JVM and never put employee rows through one task."""
 
+import re
+
 import pytest
 
 from salarium import jobs
+from salarium.operators import corrections, model
 from salarium.operators.model import Payroll
 
 PLAN_JOBS = [
@@ -51,3 +54,16 @@ def test_ids_window_is_partitioned_by_bucket(spark, data_root, plan_text):
 def test_reports_without_ids_number_no_employees(spark, data_root, monkeypatch, name):
     monkeypatch.setattr(Payroll, "_stored", lambda self, label, build: pytest.fail(f"{name} needs no {label}"))
     assert getattr(jobs, name)(spark, f"{data_root}/sf0.001").count() > 0
+
+
+@pytest.mark.parametrize("layer", ["employees", "roles"])
+def test_layers_of_numbered_employees_shuffle_no_text(spark, data_root, plan_text, layer):
+    text = plan_text(getattr(jobs.payroll(spark, f"{data_root}/sf0.001"), layer)())
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert not [columns for columns in shuffled if "positions" in columns or "role" in columns]
+
+
+@pytest.mark.parametrize("name", ["build_layers"])
+def test_row_level_tables_group_no_employees(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(model, "collapse_runs", lambda typed: pytest.fail(f"{name} groups employees by their pay"))
+    assert getattr(jobs, name)(spark, f"{data_root}/sf0.001").count() > 0
