@@ -458,30 +458,17 @@ def layers_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     described = None
     for name in LAYER_NAMES:
         layer = session.table(name)
-        figures = layer.agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            *[F.count(c).alias(f"filled_{c}") for c in layer.columns],
-            *[F.count_distinct(c).alias(f"distinct_{c}") for c in layer.columns],
-        )
-        rows = figures.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(name).alias("table_name"),
-                            F.lit(c).alias("column_name"),
-                            F.lit(place).alias("place"),
-                            F.lit(kind).alias("data_type"),
-                            F.col("n_rows"),
-                            F.col(f"filled_{c}").alias("filled"),
-                            F.col(f"distinct_{c}").alias("distinct_values"),
-                        )
-                        for place, (c, kind) in enumerate(layer.dtypes, 1)
-                    ]
-                )
+        for place, (column, kind) in enumerate(layer.dtypes, 1):
+            row = column_figures(layer, column).select(
+                F.lit(name).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(place).alias("place"),
+                F.lit(kind).alias("data_type"),
+                "n_rows",
+                "filled",
+                "distinct_values",
             )
-        )
-        described = rows if described is None else described.union(rows)
+            described = row if described is None else described.union(row)
     return described
 
 

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from salarium.jobs import column_figures
 from salarium.operators.model import Payroll, gold
 from salarium.sources import (
     export_csv,
@@ -126,3 +127,11 @@ def test_read_back_infers_types_without_schema(spark, folder):
     assert types["employee_id"] in ("int", "bigint") and types["positions"] == "string"
     assert types["gross_pay"] in ("double", "decimal(8,2)", "decimal(9,2)")
     assert back.count() == len(GOLDEN)
+
+
+def test_column_figures_count_exactly(spark):
+    rows = [(-65, "a"), (-1, "A"), (0, None), (63, "a"), (64, ""), (64, "a "), (None, "a")]
+    table = spark.createDataFrame(rows, "id long, label string")
+    assert tuple(column_figures(table, "id").first()) == (7, 6, 5)
+    assert tuple(column_figures(table, "label").first()) == (7, 6, 4)
+    assert tuple(column_figures(table.limit(0), "id").first()) == (0, 0, 0)
