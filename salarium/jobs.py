@@ -421,12 +421,13 @@ def published_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export gold and roles as CSV (no gate), read both back typed; return gold as read.
 
     Fails when the role table doesn't read back as it was, but for empty strings,
-    which CSV can't tell from NULL.
+    which CSV can't tell from NULL. The files are packed: as plain text they would take
+    several times the space of all other steps.
     """
     p = payroll(spark, tables_dir)
     base = f"{work_dir(spark)}/salarium/roundtrip/{new_version()}"
-    export_csv(p.gold(), f"{base}/salaries_gold")
-    export_csv(p.roles(), f"{base}/salary_roles")
+    export_csv(p.gold(), f"{base}/salaries_gold", compression="gzip")
+    export_csv(p.roles(), f"{base}/salary_roles", compression="gzip")
     check_same_rows(p.roles(), read_published_csv(spark, f"{base}/salary_roles", ROLES_SCHEMA), "salary_roles")
     return read_published_csv(spark, f"{base}/salaries_gold", GOLD_SCHEMA)
 

@@ -149,11 +149,11 @@ def land_raw_csv(
     return map_to_columns(lines, catalogue, width, columns, delivery)
 
 
-def export_csv(df: DataFrame, path: str, order_by: str | None = None) -> str:
-    """Write `df` as headered CSV under `path` (a folder of part files)."""
+def export_csv(df: DataFrame, path: str, order_by: str | None = None, compression: str = "none") -> str:
+    """Write `df` as headered CSV under `path` (a folder of part files), plain or packed (``gzip``)."""
     if order_by is not None:
         df = df.repartitionByRange(order_by).sortWithinPartitions(order_by)
-    df.write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).mode("errorifexists").csv(path)
+    df.write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE, compression=compression).mode("errorifexists").csv(path)
     return path
 
 
