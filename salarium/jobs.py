@@ -371,15 +371,14 @@ def role_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, tables_dir: str, p: Payroll) -> DataFrame:
-    """The quality report on the runs of `p`, the column docs and the file catalogue."""
-    gold_runs = with_contract_days(p.runs)
+    """The quality report on the position texts of `p`, the column docs and the file catalogue."""
     return check_report(
-        gold=gold_runs,
-        roles=p.role_runs_staged(),
+        gold=with_contract_days(p.position_runs),
+        roles=run_roles(p.position_runs),
         docs=table(spark, tables_dir, "column_docs"),
         source_files=table(spark, tables_dir, "source_files"),
         expected=p.raw,
-        id_cols=("first_id",),
+        id_cols=("positions", "gross_pay"),
         weight="n",
     )
 
