@@ -63,7 +63,7 @@ def test_layers_of_numbered_employees_shuffle_no_text(spark, data_root, plan_tex
     assert not [columns for columns in shuffled if "positions" in columns or "role" in columns]
 
 
-@pytest.mark.parametrize("name", ["build_layers", "apply_corrections", "published_csv_roundtrip", "check_built_data"])
+@pytest.mark.parametrize("name", ["build_layers", "apply_corrections", "published_csv_roundtrip", "check_built_data", "gated_export"])
 def test_row_level_tables_group_no_employees(spark, data_root, monkeypatch, name):
     monkeypatch.setattr(model, "collapse_runs", lambda typed: pytest.fail(f"{name} groups employees by their pay"))
     assert getattr(jobs, name)(spark, f"{data_root}/sf0.001").count() > 0
