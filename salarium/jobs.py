@@ -99,11 +99,13 @@ def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee records that the corrected release adds to or removes from the one before."""
-    raw = table(spark, tables_dir, "payroll_raw")
-    corrected = corrections.corrected_payroll(raw, table(spark, tables_dir, "payroll_resent"))
-    after = Payroll(stage(corrected.select("Position", "Gross"), "corrected"))
+    raw, resent = table(spark, tables_dir, "payroll_raw"), table(spark, tables_dir, "payroll_resent")
+    kept, replaced, accepted = (Payroll(lines) for lines in corrections.split_deliveries(raw, resent))
+    # Only records of replaced or accepted lines can change in number; the others are left out early.
+    touched = stage(replaced.runs.select(*RECORD).union(accepted.runs.select(*RECORD)).distinct(), "touched")
+    same = stage(join_keys(kept.people, touched, RECORD, "left_semi").groupBy(*RECORD).agg(F.sum("n").alias("n")), "kept")
     return corrections.release_changes(
-        with_contract_days(payroll(spark, tables_dir).runs), with_contract_days(after.runs)
+        with_contract_days(same.unionByName(replaced.runs)), with_contract_days(same.unionByName(accepted.runs))
     )
 
 

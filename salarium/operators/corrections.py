@@ -19,15 +19,24 @@ def unreadable_lines(resent: DataFrame, pay: str = "Gross") -> DataFrame:
     return resent.where(~is_wellformed_money(pay))
 
 
+def split_deliveries(raw: DataFrame, resent: DataFrame, pay: str = "Gross") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Lines of `raw` that stay, those that are replaced, and the accepted lines of `resent`."""
+    files = resent.groupBy("file_id").agg(F.max(~is_wellformed_money(pay)).alias("_bad"))
+    accepted = files.where(~F.coalesce("_bad", F.lit(False))).select("file_id")
+    return (
+        raw.join(accepted, "file_id", "left_anti").select(raw.columns),
+        raw.join(accepted, "file_id", "left_semi").select(raw.columns),
+        resent.join(accepted, "file_id", "left_semi").select(raw.columns),
+    )
+
+
 def corrected_payroll(raw: DataFrame, resent: DataFrame, pay: str = "Gross") -> DataFrame:
     """`raw` with every accepted file of `resent` in place of its first delivery.
 
     Repeated lines stay repeated, and accepted files that `raw` lacks are added.
     """
-    files = resent.groupBy("file_id").agg(F.max(~is_wellformed_money(pay)).alias("_bad"))
-    accepted = files.where(~F.coalesce("_bad", F.lit(False))).select("file_id")
-    first = raw.join(accepted, "file_id", "left_anti")
-    return first.select(raw.columns).union(resent.join(accepted, "file_id", "left_semi").select(raw.columns))
+    kept, _, accepted = split_deliveries(raw, resent, pay)
+    return kept.union(accepted)
 
 
 def release_changes(before: DataFrame, after: DataFrame, weight: str = "n") -> DataFrame:
