@@ -323,9 +323,9 @@ def employer_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _employer_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs of identical employees per employer, stored once for several passes."""
+    """Employees with their employer."""
     raw = spread(table(spark, tables_dir, "payroll_raw").select("file_id", "Position", "Gross"))
-    return stage(employers.employer_runs(raw, table(spark, tables_dir, "source_files")), "employer-runs")
+    return employers.employer_runs(raw, table(spark, tables_dir, "source_files"))
 
 
 def employer_role_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
