@@ -27,12 +27,14 @@ from salarium.plans.stage import shuffle_partitions
 
 NO_LANGUAGE = "und"
 #: Characters of text that are searched for words at once, and words that are counted at once.
-SLICE_CHARACTERS, STRETCH_WORDS = 1_000_000, 3_000_000
+SLICE_CHARACTERS, STRETCH_WORDS = 250_000, 3_000_000
+#: The first bits of a code deal a stretch's phrases into shares, which are sorted and passed on one after the other.
+SHARE_BITS = 3
 
 _ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _OUTSIDE = _ENDS | np.isin(np.arange(256), [0x20, 0x09])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_RUNS = "part int, size int, firsts array<long>, lasts array<long>, counts array<long>, labels array<string>"
+_RUNS = "part int, size int, firsts array<long>, lasts array<long>, counts array<int>, labels array<string>"
 _COUNTS = "size int, code long, first long, last long, n long, label string"
 
 
@@ -41,8 +43,8 @@ def _joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return mix(first * _ODD + last)
 
 
-def _words(texts: list[str], langs: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Codes of all words, whether each is followed by another of its piece, and the word behind each new code.
+def _words(texts: list[str], langs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Codes of all words, whether each is followed by another of its piece, and the distinct codes with their words.
 
     A word's code depends on its language, so counts of languages never mix.
     """
@@ -58,24 +60,38 @@ def _words(texts: list[str], langs: list[str]) -> tuple[np.ndarray, np.ndarray,
     codes = mix(byte_hashes(data)(starts, ends - starts) + seeds[owner])
     piece = np.cumsum(_ENDS[octets])[starts]
     goes_on = np.r_[piece[1:] == piece[:-1], False] if len(starts) else np.empty(0, dtype=bool)
-    _, first = np.unique(codes, return_index=True)
-    names = {int(codes[i]): f"{langs[owner[i]]}\t{data[starts[i]:ends[i]].decode()}" for i in first.tolist()}
-    return codes, goes_on, names
-
-
-def _runs(size: int, first: np.ndarray, last: np.ndarray, parts: int, labels: dict[int, str] | None = None) -> pa.RecordBatch:
-    """Equal phrases counted, in runs of one range of codes each."""
-    code, at, n = np.unique(first if size == 1 else _joined(first, last), return_index=True, return_counts=True)
-    part = ((code >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-    new = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][: len(part)])
-    offsets = pa.array(np.r_[new, len(part)], type=pa.int32())
-    names = [labels[c] for c in code.tolist()] if labels else [None] * len(code)
-    values = [first[at].view(np.int64), last[at].view(np.int64), n, pa.array(names, type=pa.string())]
-    columns = [part[new] + (size - 1) * parts, np.full(len(new), size)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x, type=pa.int32()) for x in columns] + [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in values],
-        names=["part", "size", "firsts", "lasts", "counts", "labels"],
-    )
+    known, first = np.unique(codes, return_index=True)
+    names = [f"{langs[owner[i]]}\t{data[starts[i]:ends[i]].decode()}" for i in first.tolist()]
+    return codes, goes_on, known, pa.array(names, type=pa.string())
+
+
+def _runs(
+    size: int, codes: np.ndarray, wanted: np.ndarray, shorter: np.ndarray, parts: int, labels: tuple[np.ndarray, pa.Array] | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The `wanted` phrases counted, in runs of one range of codes each.
+
+    `shorter` has the codes of phrases with a word less, by the place where they begin.
+    """
+    share = (codes >> np.uint64(64 - SHARE_BITS)).astype(np.uint8)
+    for number in range(1 << SHARE_BITS):
+        at = np.flatnonzero(wanted & (share == number))
+        if not len(at):
+            continue
+        code, first, n = np.unique(codes[at], return_index=True, return_counts=True)
+        at = at[first]
+        part = ((code >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        new = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+        offsets = pa.array(np.r_[new, len(part)], type=pa.int32())
+        last = shorter[at + 1] if size > 1 else np.zeros_like(code)
+        values = [shorter[at].view(np.int64), last.view(np.int64), n.astype(np.int32)]
+        columns = [pa.array(x, type=pa.int32()) for x in (part[new] + (size - 1) * parts, np.full(len(new), size))]
+        columns += [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in values]
+        if labels:
+            known, names = labels
+            columns.append(pa.ListArray.from_arrays(offsets, names.take(pa.array(np.searchsorted(known, code)))))
+        else:
+            columns.append(pa.nulls(len(new), pa.list_(pa.string())))
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "size", "firsts", "lasts", "counts", "labels"])
 
 
 def phrase_counts(docs: DataFrame, least: int = 10, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -88,26 +104,26 @@ def phrase_counts(docs: DataFrame, least: int = 10, text: str = "text", lang: st
     parts = shuffle_partitions(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        names: dict[int, str] = {}
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]] = []
 
         def stretch() -> Iterator[pa.RecordBatch]:
-            codes, goes_on = (np.concatenate(x) for x in zip(*held))
-            yield _runs(1, codes, np.zeros_like(codes), parts, names)
-            two = np.flatnonzero(goes_on[:-1])
-            yield _runs(2, codes[two], codes[two + 1], parts)
-            three = np.flatnonzero(goes_on[:-2] & goes_on[1:-1])
-            middle = codes[three + 1]
-            yield _runs(3, _joined(codes[three], middle), _joined(middle, codes[three + 2]), parts)
+            codes, goes_on, known, names = zip(*held)
             held.clear()
-            names.clear()
-
+            codes, goes_on = np.concatenate(codes), np.concatenate(goes_on)
+            known, first = np.unique(np.concatenate(known), return_index=True)
+            names = pa.concat_arrays(names).take(pa.array(first))
+            yield from _runs(1, codes, np.ones(len(codes), dtype=bool), codes, parts, (known, names))
+            pairs, paired = _joined(codes[:-1], codes[1:]), goes_on[:-1]
+            yield from _runs(2, pairs, paired, codes, parts)
+            yield from _runs(3, _joined(pairs[:-1], pairs[1:]), paired[:-1] & paired[1:], pairs, parts)
+
+        words = 0
         for texts, langs in _slices(batches):
-            codes, goes_on, new = _words(texts, langs)
-            held.append((codes, goes_on))
-            names.update(new)
-            if sum(len(c) for c, _ in held) >= STRETCH_WORDS:
+            held.append(_words(texts, langs))
+            words += len(held[-1][0])
+            if words >= STRETCH_WORDS:
                 yield from stretch()
+                words = 0
         if held:
             yield from stretch()
 
@@ -115,15 +131,15 @@ def phrase_counts(docs: DataFrame, least: int = 10, text: str = "text", lang: st
         runs = [b for b in batches if b.num_rows]
         if not runs:
             return
-        table = pa.Table.from_batches(runs)
-        size = table.column("size")[0].as_py()
-        flat = {n: pa.concat_arrays([c.flatten() for c in table.column(n).chunks]) for n in table.column_names[2:]}
+        size = runs[0].column("size")[0].as_py()
+        flat = {n: pa.concat_arrays([b.column(n).flatten() for b in runs]) for n in runs[0].schema.names[2:]}
+        runs.clear()
         firsts, lasts = (flat[n].to_numpy().view(np.uint64) for n in ("firsts", "lasts"))
         codes = firsts if size == 1 else _joined(firsts, lasts)
         order = np.argsort(codes)
         new = codes[order]
         new = np.flatnonzero(np.r_[True, new[1:] != new[:-1]])
-        n = np.add.reduceat(flat["counts"].to_numpy()[order], new)
+        n = np.add.reduceat(flat["counts"].to_numpy()[order], new, dtype=np.int64)
         first = order[new]
         labels = flat["labels"].take(pa.array(first)) if size == 1 else pa.nulls(len(first), pa.string())
         if size == 1:  # the languages' totals
@@ -139,7 +155,7 @@ def phrase_counts(docs: DataFrame, least: int = 10, text: str = "text", lang: st
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[str]]]:
-    """Texts and languages, about a million characters at a time."""
+    """Texts and languages, about `SLICE_CHARACTERS` at a time."""
     texts: list[str] = []
     langs: list[str] = []
     size = 0

@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from salarium.llm.collocations import collocations
+from salarium.llm.collocations import _runs, collocations
 
 
 def expected(rows, top, least, percent):
@@ -60,3 +61,11 @@ def test_phrases_equal_plain_counts(spark, top, least, percent):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
+
+
+def test_counted_phrases_are_passed_on_in_shares():
+    codes = np.random.default_rng(5).integers(0, 2**64, 8000, dtype=np.uint64)
+    runs = list(_runs(2, np.r_[codes, codes], np.ones(16_000, dtype=bool), np.zeros(16_001, dtype=np.uint64), 5))
+    sizes = [len(r.column("counts").flatten()) for r in runs]
+    assert sum(sizes) == 8000 and max(sizes) < 2000
+    assert all(set(r.column("counts").flatten().to_pylist()) == {2} for r in runs)
