@@ -47,6 +47,8 @@ def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     # A digest stands for the text in decoding, so that no task holds text, ids and decoded bytes at once.
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     ids = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text", digest.alias("digest")), path).drop("text")
+    # Stored, so that encoding and decoding don't hold their vocabularies and batches in memory side by side.
+    ids = stage(ids, "token-ids")
     return byte_bpe.decode(ids, path).select(
         "doc_id",
         "lang",

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from salarium.llm.components import connected_components
 from salarium.llm.shingles import mix, shingle_sets
-from salarium.llm.tables import add_from_text, corpus_table, small_batches, whole_groups
+from salarium.llm.tables import add_from_text, corpus_table, light_batches, small_batches, whole_groups
 from salarium.plans import stage
 
 #: The shortest sketch, in words of 64 bits.
@@ -190,7 +190,7 @@ def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in small_batches(batches):
+        for batch in light_batches(batches):
             for own in _sets([t or "" for t in batch.column(0).to_pylist()], width):
                 if len(own) and (key := _set_key(own)) not in seen:
                     seen.add(key)

@@ -1,9 +1,11 @@
 """The stages together on a small set of tables."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from salarium.llm import decontaminate
+from salarium.llm.tables import light_batches
 from salarium.plans import stage
 
 
@@ -35,3 +37,16 @@ def test_decoding_gets_no_texts(spark, capsys):
     corpus_pipeline.to_tokens(spark, docs, "").explain()
     (decoding,) = [x for x in capsys.readouterr().out.splitlines() if "MapInArrow" in x and "decoded#" in x]
     assert " text#" not in decoding
+
+
+def test_encoding_and_decoding_run_one_after_the_other(spark, capsys):
+    docs = spark.createDataFrame([(1, "a", "b", "some text")], "doc_id long, lang string, source string, text string")
+    corpus_pipeline.to_tokens(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
+def test_long_texts_come_in_small_batches():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 10_000] * 950 + ["y" * 3_000_000]})
+    parts = list(light_batches([batch, batch.slice(0, 0), batch.slice(0, 3)]))
+    assert pa.Table.from_batches(parts).column("text").to_pylist() == batch.column("text").to_pylist() + ["x" * 10_000] * 3
+    assert max(p.num_rows for p in parts) <= 100
