@@ -101,9 +101,12 @@ def map_to_columns(
     """
     source = F.col("_metadata.file_name") if delivery is None else delivery
     lines = lines.select("*", source.alias("_file"))
+    # Where a column stands follows from the header, so it is looked up once for a file and not for each line.
+    places = [F.array_position("_names", c.lower()).cast("int").alias(f"_at{i}") for i, c in enumerate(columns)]
+    files = catalogue.select("file_id", "file_name", F.size("_names").alias("_fields"), *places)
     # The catalogue has a row per delivered file: Spark broadcasts it only when
     # its measured size is under the broadcast threshold, else it shuffles.
-    joined = lines.join(catalogue, F.col("_file") == F.col("file_name"), "left")
+    joined = lines.join(files, F.col("_file") == F.col("file_name"), "left")
     unknown = F.raise_error(F.concat(F.lit("delivered file is not in the catalogue: "), "_file"))
     # The reader keeps a line whole only if it has another number of fields than the
     # schema, so a line that isn't kept has `width` of them.
@@ -112,16 +115,13 @@ def map_to_columns(
     found = F.when(F.col(ODD_LINE).isNull(), F.lit(width)).otherwise(F.size(F.split(ODD_LINE, FIELD_END, -1)))
     file_id = (
         F.when(F.col("file_name").isNull(), unknown.cast("long"))
-        .when(found != F.size("_names"), unfit.cast("long"))
+        .when(found != F.col("_fields"), unfit.cast("long"))
         .otherwise(F.col("file_id").cast("long"))
     )
     fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
 
-    def pick(name: str) -> Column:
-        at = F.array_position(F.col("_names"), name.lower())
-        return F.when(at > 0, F.element_at(fields, at.cast("int")))
-
-    return joined.select(file_id.alias("file_id"), *[pick(c).alias(c) for c in columns])
+    values = [F.when(F.col(f"_at{i}") > 0, F.element_at(fields, F.col(f"_at{i}"))) for i in range(len(columns))]
+    return joined.select(file_id.alias("file_id"), *[v.alias(c) for v, c in zip(values, columns)])
 
 
 def land_raw_csv(

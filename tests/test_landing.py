@@ -111,3 +111,10 @@ def test_layers_open_by_name(spark, data_root):
     counts = {r["table_name"]: r["n_rows"] for r in columns}
     for name in jobs.LAYER_NAMES:
         assert session.sql(f"SELECT count(*) FROM {name}").first()[0] == counts[name]
+
+
+def test_headers_are_looked_up_once_for_a_file(spark, tmp_path, capsys):
+    land(spark, tmp_path / "in", {"a.csv": f"{HEADER}\nX,A,$5\n"}).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    for_lines, join, for_files = plan.partition("Join LeftOuter")
+    assert join and "array_position" not in for_lines and "array_position" in for_files
