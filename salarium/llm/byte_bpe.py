@@ -2,9 +2,11 @@
 
 A text is split into words by the vocabulary's pattern, and each word's bytes
 are merged pair by pair, lowest rank first. Words repeat, so the distinct new
-words of a batch are encoded together: an index lists, for every mergeable
-pair, the positions where it stands. Merges are then replayed in rank order over
-the whole batch, and each touches only the neighbours of the merged pair.
+words of a batch are encoded together: an index holds the rank of the mergeable
+pair at every position. Merges are then replayed in rank order over the whole
+batch, and each touches only the neighbours of the merged pair. Usual words lie side
+by side in arrays, so that the next merge of all of them is a single step. Long words,
+which need many steps, have an index that lists the positions of every pair.
 A task remembers the words that it has met lately, so common words are merged once in it.
 """
 
@@ -30,7 +32,12 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Encoded words in each of the two halves of a task's memory.
 REMEMBERED = 100_000
+#: Bytes of the longest words that are merged side by side.
+USUAL_BYTES = 30
 _SHIFT = 20
+# Bits that hold a position in a usual word, below the rank of the pair that stands there.
+_PLACE_BITS = 5
+_NO_PAIR = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -41,6 +48,9 @@ class Vocabulary:
     pairs: dict[int, int]
     byte_ranks: np.ndarray
     byte_pairs: np.ndarray
+    #: The keys of `pairs` in ascending order and what each gives, both with an end mark.
+    sorted_pairs: np.ndarray
+    merged: np.ndarray
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -63,11 +73,67 @@ class Vocabulary:
         for left in byte_ranks.tolist():
             for right in byte_ranks.tolist():
                 byte_pairs[left, right] = pairs.get(left << _SHIFT | right, -1)
-        return cls(tokens, pairs, byte_ranks, byte_pairs)
+        in_order = sorted(pairs)
+        sorted_pairs = np.array([*in_order, _NO_PAIR], dtype=np.int64)
+        merged = np.array([*map(pairs.get, in_order), -1], dtype=np.int64)
+        return cls(tokens, pairs, byte_ranks, byte_pairs, sorted_pairs, merged)
 
 
 def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
     """The token ids of each word, by one replay of the merges over all of them."""
+    usual = merge_side_by_side([w for w in words if len(w) <= USUAL_BYTES], vocabulary)
+    long = merge_by_position([w for w in words if len(w) > USUAL_BYTES], vocabulary)
+    if not long:
+        return usual
+    usual, long = iter(usual), iter(long)
+    return [next(usual if len(w) <= USUAL_BYTES else long) for w in words]
+
+
+def merge_side_by_side(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
+    """`replay_merges` for words of at most `USUAL_BYTES`: each step makes the next merge of every word."""
+    if not words:
+        return []
+    count, sizes = len(words), np.fromiter(map(len, words), dtype=np.int64)
+    height = int(sizes.max()) + 2
+    # A column for each word, with an empty row above and below, so that every symbol has neighbours.
+    symbols = np.full((height, count), -1, dtype=np.int64)
+    letters = np.array(words, dtype=f"S{height - 2}").view(np.uint8).reshape(count, height - 2).T
+    symbols[1:-1] = np.where(np.arange(height - 2)[:, None] < sizes, vocabulary.byte_ranks[letters], -1)
+    symbols = symbols.ravel()
+    after, before = np.arange(symbols.size) + count, np.arange(symbols.size) - count
+
+    def pairs_at(places: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Index entries, which compare by rank and then by position."""
+        pairs = np.where((left < 0) | (right < 0), -1, left << _SHIFT | right)
+        found = np.searchsorted(vocabulary.sorted_pairs, pairs)
+        known = vocabulary.sorted_pairs[found] == pairs
+        return np.where(known, vocabulary.merged[found] << _PLACE_BITS | places // count, _NO_PAIR)
+
+    index = np.full(symbols.size, _NO_PAIR)
+    ranks = vocabulary.byte_pairs[symbols[:-count], symbols[count:]]
+    paired = np.flatnonzero((ranks >= 0) & (symbols[:-count] >= 0) & (symbols[count:] >= 0))
+    index[paired] = ranks[paired].astype(np.int64) << _PLACE_BITS | paired // count
+    while True:
+        lowest = index.reshape(height, count).min(axis=0)
+        word = np.flatnonzero(lowest != _NO_PAIR)
+        if not len(word):
+            break
+        lowest = lowest[word]
+        at, rank = (lowest & (1 << _PLACE_BITS) - 1) * count + word, lowest >> _PLACE_BITS
+        gone, previous = after[at], before[at]
+        following = after[gone]
+        symbols[at], symbols[gone], index[gone] = rank, -1, _NO_PAIR
+        after[at], before[following] = following, at
+        index[at] = pairs_at(at, rank, symbols[following])
+        index[previous] = pairs_at(previous, symbols[previous], rank)
+    symbols = symbols.reshape(height, count).T
+    left = symbols >= 0
+    ids, ends = symbols[left].tolist(), np.cumsum(left.sum(axis=1)).tolist()
+    return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def merge_by_position(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]:
+    """`replay_merges` for words of any length, in time that hardly depends on how long each is."""
     if not words:
         return []
     merged = vocabulary.pairs.get

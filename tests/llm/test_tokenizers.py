@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -49,6 +50,26 @@ def test_merges_match_the_library_on_random_words(folder, library):
     assert got == [library._core_bpe.encode_single_piece(w.encode()) for w in words]
 
 
+def test_usual_words_are_merged_together(folder, library):
+    """Pairs of new words are looked up for all words at once, not one by one."""
+    asked = []
+
+    class Pairs(dict):
+        def get(self, pair, default=None):
+            asked.append(pair)
+            return super().get(pair, default)
+
+    vocabulary = byte_bpe.Vocabulary.read(f"{folder}/byte_bpe_50k.tiktoken")
+    vocabulary = replace(vocabulary, pairs=Pairs(vocabulary.pairs))
+    pick = random.Random(7)
+    # Made-up words, up to the longest usual one, with bytes that arrays might take for padding.
+    words = ["".join(pick.choices("aeinrst\0é", k=n)).encode()[:30] for n in range(1, 31) for _ in range(20)]
+    assert byte_bpe.replay_merges(words, vocabulary) == [library._core_bpe.encode_single_piece(w) for w in words]
+    assert not asked
+    assert byte_bpe.replay_merges([b"th" * 16, b"the"], vocabulary)[1] == library._core_bpe.encode_single_piece(b"the")
+    assert asked
+
+
 def test_encode_and_decode_odd_texts(spark, folder, library):
     path = f"{folder}/byte_bpe_50k.tiktoken"
     docs = spark.createDataFrame([(t, "x") for t in ODD], "text string, decoded string")
